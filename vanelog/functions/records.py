@@ -6,13 +6,14 @@ that hold a hash of the line. Only a line that is exactly one JSON value leaves
 """
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from vanelog.functions.numbers import try_number
 from vanelog.schema import LONG, TEXT, struct_of
 
 _STRICT = {
@@ -39,23 +40,40 @@ def json_field(record: Column, path: str) -> Column:
     return reduce(lambda parent, name: parent[name], path.split("."), record)
 
 
-def exact_record(line: Column, schema: StructType) -> Column:
-    """A line as a struct, if it is one strict JSON object whose fields fit ``schema``; otherwise null."""
-    return _unseal(F.from_json(_seal(line), _envelope(schema), _STRICT), line)
+def parse_record(line: Column, schema: StructType) -> Column:
+    """A line as a struct of text and numbers, if it is exactly one strict JSON object; otherwise null.
 
+    Nearly every line has its numbers in the right type and is read once, straight into those types. Only the
+    others take the slower way through a variant and text, which saves quoted and fractional numbers and
+    turns the unusable ones into null.
+    """
+    sealed, as_text = _seal(line), _envelope(_as_text(schema)).simpleString()
+    direct = F.from_json(sealed, _envelope(schema), _STRICT)
+    lenient = F.try_variant_get(F.try_parse_json(sealed), "$", as_text)
+    return F.coalesce(
+        _unseal(direct, line, lambda record: record),
+        _unseal(lenient, line, lambda record: _from_text(record, _sealable(schema))),
+    )
 
-def lenient_record(line: Column, schema: StructType) -> Column:
-    """A line as a struct, if it is one strict JSON object; otherwise null.
 
-    Fields are cast to ``schema`` and are null where that fails. This takes about three times as long as
-    :func:`exact_record`.
-    """
-    envelope = F.try_variant_get(F.try_parse_json(_seal(line)), "$", _envelope(schema).simpleString())
-    return _unseal(envelope, line)
+def _as_text(data_type: DataType) -> DataType:
+    if isinstance(data_type, StructType):
+        return struct_of(**{field.name: _as_text(field.dataType) for field in data_type})
+    return TEXT
+
+
+def _from_text(text: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StructType):
+        return F.struct(*(_from_text(text[field.name], field.dataType).alias(field.name) for field in data_type))
+    return text if data_type == TEXT else try_number(text, data_type)
+
+
+def _sealable(schema: StructType) -> StructType:
+    return struct_of(schema, line_seal=LONG)
 
 
 def _envelope(schema: StructType) -> StructType:
-    return struct_of(items=ArrayType(struct_of(schema, line_seal=LONG)), fault=TEXT)
+    return struct_of(items=ArrayType(_sealable(schema)), fault=TEXT)
 
 
 def _seal(line: Column) -> Column:
@@ -63,11 +81,12 @@ def _seal(line: Column) -> Column:
     return F.concat(F.lit('{"items":['), seal, F.lit(","), line, F.lit(","), seal, F.lit("]}"))
 
 
-def _unseal(envelope: Column, line: Column) -> Column:
+def _unseal(envelope: Column, line: Column, convert: Callable[[Column], Column]) -> Column:
     def middle(parsed: Column) -> Column:
         items, seal = parsed["items"], F.xxhash64(line)
+        record = F.get(items, 1)
         sealed = (F.get(items, 0)["line_seal"] == seal) & (F.get(items, 2)["line_seal"] == seal)
-        return F.when(parsed["fault"].isNull() & sealed, F.get(items, 1))
+        return F.when(parsed["fault"].isNull() & sealed & record.isNotNull(), convert(record))
 
     # The lambda gives the parse a name, so that it runs once however often the check refers to it.
     return F.get(F.transform(F.array(envelope), middle), 0)

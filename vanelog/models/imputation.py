@@ -65,4 +65,5 @@ def impute_temperature(readings: DataFrame, held_out: Column | None = None) -> D
     """Estimate every missing temperature, and also the ``held_out`` ones, which are not learned from."""
     pairs = sensor_pairs(readings)
     wanted = F.col("actual").isNull() if held_out is None else F.col("actual").isNull() | held_out
-    return estimate_temperature(pairs.where(wanted), materialize(fit_calibration(pairs.where(~wanted))))
+    calibration = materialize(fit_calibration(pairs.where(~wanted)))
+    return estimate_temperature(pairs.where(wanted).distinct(), calibration)

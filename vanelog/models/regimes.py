@@ -30,8 +30,8 @@ def weather_regimes(readings: DataFrame, regimes: int = 6, seed: int = 0) -> Dat
         .agg(*(F.avg(value).alias(name) for name, value in measures.items()))
         .dropna()
     )
-    count, *moments = hours.agg(F.count("*"), *(F.struct(F.avg(name), F.stddev_pop(name)) for name in measures)).first()
-    if not count:
+    moments = hours.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in measures)).first()
+    if not any(deviation for _, deviation in moments):
         return hours.withColumn("regime", F.lit(0))
     scaled = ((F.col(name) - mean) / (deviation or 1.0) for name, (mean, deviation) in zip(measures, moments))
     points = hours.withColumn("features", array_to_vector(F.array(*scaled)))

@@ -9,7 +9,7 @@ from vanelog.functions.times import day_of, days, floor_minutes, hour_number, mi
 from vanelog.operators.merge import keyed
 from vanelog.operators.neighbours import nearest_peers
 from vanelog.operators.ordered import chain_width, number_chains
-from vanelog.operators.rollup import mask_outliers, rollup
+from vanelog.operators.rollup import BUCKET, bucketed, mask_outliers, rollup
 from vanelog.schema import KEY
 
 COMPASS = ["N", "NE", "E", "SE", "S", "SW", "W", "NW"]
@@ -160,6 +160,28 @@ def wind_rose(readings: DataFrame) -> DataFrame:
     )
 
 
+def vector_wind(readings: DataFrame, width_minutes: int = 60) -> DataFrame:
+    """Per station and bucket, the direction and speed of the mean wind vector, so 350° and 10° give 0°.
+
+    ``steadiness`` is that speed over the plain mean speed: 1 for a wind that never turns. Winds that cancel
+    out have no direction.
+    """
+    speed, direction = F.col("vel_avg_mph"), F.col("dir_avg_deg")
+    east, north = (F.avg(speed * wave(F.radians(direction))) for wave in (F.sin, F.cos))
+    resultant = F.hypot(east, north)
+    return (
+        bucketed(readings, width_minutes)
+        .where(direction.between(0, 360) & usable_speed().isNotNull())
+        .groupBy(*BUCKET)
+        .agg(
+            F.count("*").alias("n_readings"),
+            F.when(resultant > 1e-6, F.round(F.degrees(F.atan2(east, north)) + 360, 1) % 360).alias("direction"),
+            resultant.alias("speed"),
+            F.try_divide(resultant, F.avg(speed)).alias("steadiness"),
+        )
+    )
+
+
 def fill_short_gaps(readings: DataFrame, width_minutes: int = 5, gap_minutes: int = 60) -> DataFrame:
     """An even temperature series, with straight lines between buckets at most ``gap_minutes`` apart."""
     time, value, step, steps = F.col("timestamp"), F.col("temperature"), F.col("step"), F.col("steps")

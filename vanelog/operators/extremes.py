@@ -1,6 +1,7 @@
 """The gauges: all-time extremes and current values per station, and their captions."""
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,10 @@ from vanelog.catalog import FALLBACK_GAUGE, FALLBACK_LABEL, METRICS, Metric, per
 from vanelog.functions.times import seconds_between
 from vanelog.operators.marks import latest_timestamp
 from vanelog.operators.merge import keyed
+from vanelog.operators.rollup import BUCKET, bucketed
+from vanelog.schema import LONG, REAL, TEXT, TIME, struct_of
+
+DAILY_EXTREMES = struct_of(station=TEXT, timestamp=TIME, metric=TEXT, min_val=REAL, max_val=REAL, n_values=LONG)
 
 
 def present_values(readings: DataFrame, metric: Metric) -> DataFrame:
@@ -16,30 +21,22 @@ def present_values(readings: DataFrame, metric: Metric) -> DataFrame:
     return readings.select("station", "dt", metric.value().alias("value")).dropna(subset=["station", "value"])
 
 
-def station_extremes(
-    readings: DataFrame,
-    metrics: Sequence[Metric] = METRICS,
-    within: Sequence[Column] = (),
-    keep_empty: bool = False,
-) -> DataFrame:
+def station_extremes(readings: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFrame:
     """(station, metric, min_val, max_val, n_values) over single readings, neither masked nor windowed.
 
-    ``within`` adds grouping columns. A station without a finite value of a metric has no row for it, unless
-    ``keep_empty`` is set.
+    A station without a finite value of a metric has no row for it.
     """
+    return readings.dropna(subset="station").groupBy("station").agg(_extremes(tuple(metrics))).dropna()
 
-    def extremes(metric: Metric) -> dict[str, Column]:
-        value = metric.value()
-        return {"min_val": F.min(value), "max_val": F.max(value), "n_values": F.count(value)}
 
-    groups = readings.where(F.col("station").isNotNull()).groupBy("station", *within)
-    found = groups.agg(per_metric(extremes, metrics))
-    return found if keep_empty else found.dropna(subset="min_val")
+def daily_extremes(readings: DataFrame) -> DataFrame:
+    """The extremes of each station and day. Every metric has a row, with nulls if the day has no value."""
+    return bucketed(readings, 24 * 60).groupBy(*BUCKET).agg(_extremes(METRICS))
 
 
 def combine_extremes(parts: DataFrame) -> DataFrame:
     """The extremes of a whole history from those of its parts."""
-    groups = parts.dropna(subset="min_val").groupBy("station", "metric")
+    groups = parts.dropna().groupBy("station", "metric")
     return groups.agg(
         F.min("min_val").alias("min_val"), F.max("max_val").alias("max_val"), F.sum("n_values").alias("n_values")
     )
@@ -91,3 +88,12 @@ def describe_metrics(rows: DataFrame) -> DataFrame:
             "range_hi": look_up(lambda metric: metric.gauge[1], FALLBACK_GAUGE[1]).cast("double"),
         }
     )
+
+
+@cache
+def _extremes(metrics: tuple[Metric, ...]) -> Column:
+    def of_metric(metric: Metric) -> dict[str, Column]:
+        value = metric.value()
+        return {"min_val": F.min(value), "max_val": F.max(value), "n_values": F.count(value)}
+
+    return per_metric(of_metric, metrics)

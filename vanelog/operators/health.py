@@ -1,9 +1,9 @@
 """How the stations themselves are doing: outages, restarts, clocks, stuck sensors and connections."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vanelog.catalog import RANGES
+from vanelog.catalog import RANGES, Range
 from vanelog.functions.numbers import finite
 from vanelog.functions.times import day_of, floor_minutes, minutes, seconds_between
 from vanelog.operators.components import connected_components
@@ -53,6 +53,19 @@ def reporting_gaps(readings: DataFrame, gap_minutes: int = 60) -> DataFrame:
     )
 
 
+def availability(readings: DataFrame) -> DataFrame:
+    """Per station and range, the share of the range's hours, counted back from its end, that have a reading."""
+
+    def coverage(span: Range) -> Column:
+        online = F.count_if(F.col("hours_ago") < span.days * 24)
+        share = online / (span.days * 24)
+        return F.struct(F.lit(span.name).alias("range_name"), online.alias("hours_online"), share.alias("share"))
+
+    hours_ago = F.floor(seconds_between(F.col("dt"), latest_timestamp(readings).scalar()) / 3600)
+    hours = keyed(readings).select("station", hours_ago.alias("hours_ago")).distinct()
+    return hours.groupBy("station").agg(F.inline(F.array(*map(coverage, RANGES))))
+
+
 def boot_sessions(readings: DataFrame) -> DataFrame:
     """Each station's history cut at restarts, which show as a fall in uptime and reset the device counter."""
     uptimes = readings.select("station", "dt", F.col("uptime_seconds").alias("state")).dropna()

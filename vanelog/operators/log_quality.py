@@ -34,23 +34,34 @@ def file_summary(lines: DataFrame) -> DataFrame:
 
 
 def field_quality(lines: DataFrame) -> DataFrame:
-    """Per feed and measure, how many records lack it, hold a null, or hold a usable or unusable value."""
-    records = parse_lines(lines, MEASURES).where("is_record")
-    records = records.withColumn("raw", F.from_json("line", "map<string,string>"))
-    records = records.withColumn("names", F.map_keys("raw"))
-
-    def counts(measure: str) -> Column:
-        named = F.count_if(F.array_contains("names", measure))
-        filled, usable = F.count(F.col("raw")[measure]), F.count(measure)
-        return F.struct(
-            F.lit(measure).alias("field"),
-            (F.count("*") - named).alias("absent"),
-            (named - filled).alias("json_null"),
-            usable.alias("usable"),
-            (filled - usable).alias("unusable"),
-        )
+    """Per feed and measure, how many records lack it, hold a null, or hold a usable or unusable value.
 
-    return records.groupBy("feed").agg(F.inline(F.array(*map(counts, MEASURES))))
+    A feed's records come in few shapes, so shapes are counted first and only then spread over the measures.
+    """
+    measures, field, raw = F.lit(MEASURES), F.col("field"), F.col("raw")
+    lost = F.expr("array_compact(array({}))".format(", ".join(f"nvl2({name}, null, '{name}')" for name in MEASURES)))
+    shapes = (
+        parse_lines(lines, MEASURES)
+        .where("is_record")
+        .withColumn("lost", lost)
+        .withColumn("raw", F.when(F.size("lost") > 0, F.from_json("line", "map<string,string>")))
+        .groupBy(
+            "feed",
+            "lost",
+            F.array_except("lost", F.map_keys(raw)).alias("unnamed"),
+            F.filter("lost", lambda name: raw[name].isNotNull()).alias("junk"),
+        )
+        .count()
+    )
+    state = (
+        F.when(~F.array_contains("lost", field), "usable")
+        .when(F.array_contains("unnamed", field), "absent")
+        .when(F.array_contains("junk", field), "unusable")
+        .otherwise("json_null")
+    )
+    states = ("absent", "json_null", "usable", "unusable")
+    counts = (F.sum(F.when(F.col("state") == name, F.col("count")).otherwise(0)).alias(name) for name in states)
+    return shapes.withColumn("field", F.explode(measures)).withColumn("state", state).groupBy("feed", "field").agg(*counts)
 
 
 def unknown_fields(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vanelog.schema import COLUMNS, KEY, VALUE_COLUMNS
+from vanelog.schema import KEY, VALUE_COLUMNS
 
 
 class Policy(StrEnum):
@@ -17,7 +17,7 @@ class Policy(StrEnum):
 
 
 def has_key() -> Column:
-    return F.col("station").isNotNull() & F.col("dt").isNotNull()
+    return F.expr("station IS NOT NULL AND dt IS NOT NULL")
 
 
 def keyed(readings: DataFrame) -> DataFrame:
@@ -31,9 +31,9 @@ def dedup_latest(readings: DataFrame, order: Sequence[str] = ("millis",), count_
     Ties go to the greater remaining columns in table order, and nulls lose, so the winner never depends on
     the order of the input. ``count_as`` names an extra column with the number of rows that each key had.
     """
-    winners = best_versions(readings, "winner", order).select(*KEY, "winner.*", "copies")
-    extra = [name for name in order if name not in COLUMNS]
-    return winners.select(*COLUMNS, *extra, *([F.col("copies").alias(count_as)] if count_as else []))
+    kept = [*VALUE_COLUMNS, *(name for name in order if name not in VALUE_COLUMNS)]
+    counts = [f"copies AS {count_as}"] if count_as else []
+    return best_versions(readings, "best", order).selectExpr(*KEY, *(f"best.{name}" for name in kept), *counts)
 
 
 def best_versions(readings: DataFrame, name: str, order: Sequence[str] = ("millis",)) -> DataFrame:
@@ -42,8 +42,8 @@ def best_versions(readings: DataFrame, name: str, order: Sequence[str] = ("milli
     Such structs compare as the rows rank. Taking their maximum is an ordinary aggregation, so a key that was
     sent a billion times is reduced before the shuffle.
     """
-    version = F.struct(*order, *(column for column in VALUE_COLUMNS if column not in order))
-    return keyed(readings).groupBy(*KEY).agg(F.max(version).alias(name), F.count("*").alias("copies"))
+    ranked = ", ".join(dict.fromkeys([*order, *VALUE_COLUMNS]))
+    return keyed(readings).groupBy(*KEY).agg(F.expr(f"max(struct({ranked})) AS {name}"), F.expr("count(*) AS copies"))
 
 
 def match_stored(stored: DataFrame, source: DataFrame) -> DataFrame:
@@ -57,14 +57,14 @@ def merge_changes(stored: DataFrame, source: DataFrame, policy: Policy) -> DataF
     """The readings that a merge must write, each with the ``outcome`` inserted or updated."""
     new, old = F.col("new"), F.col("old")
     replaces = new != old if Policy(policy) is Policy.SOURCE_WINS else new > old
-    outcome = F.when(old.isNull(), "inserted").otherwise("updated")
     changes = match_stored(stored, source).where(old.isNull() | replaces)
-    return changes.select(*KEY, "new.*", outcome.alias("outcome")).select(*COLUMNS, "outcome")
+    values = (f"new.{name}" for name in VALUE_COLUMNS)
+    return changes.selectExpr(*KEY, *values, "if(old IS NULL, 'inserted', 'updated') AS outcome")
 
 
 def overwrite_rows(target: DataFrame, rows: DataFrame) -> DataFrame:
     """``target`` with ``rows`` added, each in place of any row with its key. A null key never matches."""
-    return rows.select(*target.columns).unionByName(target.join(rows.select(*KEY), KEY, "left_anti"))
+    return rows.selectExpr(*target.columns).unionByName(target.join(rows.select(*KEY), KEY, "left_anti"))
 
 
 def upsert(target: DataFrame, source: DataFrame, policy: Policy = Policy.SOURCE_WINS) -> DataFrame:

@@ -6,8 +6,8 @@ from functools import cache, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vanelog.functions.numbers import finite, try_number
-from vanelog.functions.records import exact_record, json_field, lenient_record, record_schema
+from vanelog.functions.numbers import finite
+from vanelog.functions.records import json_field, parse_record, record_schema
 from vanelog.functions.text import FEED_PREFIX, LOG_SUFFIX, is_blank
 from vanelog.functions.times import Offsets, parse_timestamp
 from vanelog.schema import COLUMNS, FIELDS, KEY, REAL, TEXT, TIME, Field
@@ -29,8 +29,9 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = COLUMNS, offsets: Off
     ``is_record`` says whether the line is exactly one strict JSON object, and ``dt_text`` is its time as
     written. Asking only for the columns that are needed saves converting the others.
     """
-    exact, lenient, typed = _parser(tuple(columns), Offsets(offsets))
-    return lines.withColumn("exact", exact).withColumn("lenient", lenient).select(*lines.columns, *typed)
+    record, typed = _parser(tuple(columns), Offsets(offsets))
+    # A filter is pushed through a projection by repeating its expressions, but not through a generator.
+    return lines.withColumn("record", F.explode(F.array(record))).select(*lines.columns, *typed)
 
 
 def valid_json(lines: DataFrame) -> DataFrame:
@@ -67,37 +68,20 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 @cache
-def _parser(columns: tuple[str, ...], offsets: Offsets) -> tuple[Column, Column, list[Column]]:
-    """The two parses of a line, and the columns that are drawn from them.
+def _parser(columns: tuple[str, ...], offsets: Offsets) -> tuple[Column, list[Column]]:
+    """The parse of ``line``, and the columns that are drawn from it under the name ``record``.
 
-    Nearly every line has its numbers in the right type and is read once, straight into those types. Only
-    the others are read again as text, to save quoted and fractional numbers. The result is cached because
-    it has hundreds of nodes and a stream asks for it in every batch.
+    The result is cached because it has hundreds of nodes and a stream asks for it in every batch.
     """
     types = {FIELDS[name].path: FIELDS[name].type for name in ("dt", *columns)}
-    typed_schema = record_schema({path: TEXT if kind == TIME else kind for path, kind in types.items()})
-    text_schema = record_schema(dict.fromkeys(types, TEXT))
-    line, exact, lenient = F.col("line"), F.col("exact"), F.col("lenient")
+    schema = record_schema({path: TEXT if kind == TIME else kind for path, kind in types.items()})
+    record = F.col("record")
 
     def value(field: Field) -> Column:
-        direct, text = json_field(exact, field.path), json_field(lenient, field.path)
-        if field.type == TEXT:
-            return F.coalesce(direct, text)
+        found = json_field(record, field.path)
         if field.type == TIME:
-            return parse_timestamp(F.coalesce(direct, text), offsets)
-        return F.coalesce(finite(direct) if field.type == REAL else direct, try_number(text, field.type))
-
-    return (
-        _once(exact_record(line, typed_schema)),
-        _once(F.when(exact.isNull(), lenient_record(line, text_schema))),
-        [
-            (exact.isNotNull() | lenient.isNotNull()).alias("is_record"),
-            value(Field(TEXT, "dt")).alias("dt_text"),
-            *(value(FIELDS[name]).alias(name) for name in columns),
-        ],
-    )
-
+            return parse_timestamp(found, offsets)
+        return finite(found) if field.type == REAL else found
 
-def _once(value: Column) -> Column:
-    # Filters are pushed through a projection by repeating its expressions, but not through a generator.
-    return F.explode(F.array(value))
+    facts = [record.isNotNull().alias("is_record"), record["dt"].alias("dt_text")]
+    return parse_record(F.col("line"), schema), facts + [value(FIELDS[name]).alias(name) for name in columns]

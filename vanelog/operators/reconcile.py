@@ -109,6 +109,25 @@ def conflicting_resends(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def overruled_resends(deliveries: DataFrame) -> DataFrame:
+    """Keys whose last received version loses because its counter is lower, as after a restart or a wrap."""
+    counter, received = F.col("millis"), F.col("server_svr_dt")
+    winner, last = F.col("winner"), F.col("last")
+    return (
+        keyed(deliveries)
+        .groupBy(*KEY)
+        .agg(F.max(F.struct(counter, received)).alias("winner"), F.max(F.struct(received, counter)).alias("last"))
+        .where((last["server_svr_dt"] > winner["server_svr_dt"]) & (last["millis"] < winner["millis"]))
+        .select(
+            *KEY,
+            winner["millis"].alias("winning_millis"),
+            winner["server_svr_dt"].alias("winner_received"),
+            last["millis"].alias("last_millis"),
+            last["server_svr_dt"].alias("last_received"),
+        )
+    )
+
+
 def rule_violations(readings: DataFrame) -> DataFrame:
     """Per station and broken rule, the number of violating rows, of checked rows, and the last bad time."""
     station = F.coalesce("station", F.lit("")).alias("station")

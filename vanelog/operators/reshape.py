@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 from vanelog.catalog import METRIC_NAMES, Metric, per_metric
 from vanelog.functions.text import series_name, series_title
 from vanelog.functions.times import iso_seconds
+from vanelog.operators.rollup import mask_outliers
 
 MAX_PIVOT_STATIONS = 1_000
 
 
-def pivot_wide(buckets: DataFrame, stations: Sequence[str] | None = None) -> DataFrame:
+def pivot_wide(buckets: DataFrame, stations: Sequence[str] | None = None, masked: bool = False) -> DataFrame:
     """One row per time and one column ``<station>_<metric>`` per series, ordered by metric, then station.
 
     A list of stations fixes the columns. Without one they are found in the data, and series without a value
-    are left out; a fleet too large to be a schema is refused in favour of :func:`wide_cells`.
+    are left out; a fleet too large to be a schema is refused in favour of :func:`wide_cells`. ``masked``
+    empties the cells that are beyond the chart limits, and keeps their rows.
     """
     if stations is None:
         series = _series_in(buckets)
@@ -30,9 +32,9 @@ def pivot_wide(buckets: DataFrame, stations: Sequence[str] | None = None) -> Dat
     # Pivoting on a number keeps dots and backticks in station names away from Spark's column resolution.
     names = sorted({station for _, station in series})
     slots = {station: slot for slot, station in enumerate(names, start=1)}
+    charted = mask_outliers(_charted(buckets)) if masked else _charted(buckets)
     wide = (
-        _charted(buckets)
-        .withColumn("slot", F.array_position(F.lit(names).cast("array<string>"), F.col("station")))
+        charted.withColumn("slot", F.array_position(F.lit(names).cast("array<string>"), F.col("station")))
         .groupBy("timestamp")
         .pivot("slot", list(slots.values()))
         .agg(*(F.avg(metric).alias(metric) for metric in METRIC_NAMES))
@@ -77,11 +79,12 @@ def series_arrays(buckets: DataFrame, metric: Metric, masked: bool = True) -> Da
     Meant for the rollup of a range, where the axis is bounded: the longest has 8,761 buckets.
     """
     charted, value = _charted(buckets), F.col(metric.name)
-    axis = charted.select("timestamp").distinct().agg(F.collect_list("timestamp")).scalar()
+    times = F.sort_array(F.collect_set("timestamp"))
+    axis = charted.agg(F.struct(times.alias("times"), F.transform(times, iso_seconds).alias("labels"))).scalar()
     point = F.struct("timestamp", (metric.mask(value) if masked else value).alias("value"))
     # Spark searches a map linearly, so filling the gaps and sorting beats one lookup per bucket.
     gaps = F.transform(
-        F.array_except("axis", "points.timestamp"),
+        F.array_except("axis.times", "points.timestamp"),
         lambda time: F.struct(time.alias("timestamp"), F.lit(None).cast("double").alias("value")),
     )
     return (
@@ -93,7 +96,7 @@ def series_arrays(buckets: DataFrame, metric: Metric, masked: bool = True) -> Da
         .select(
             "station",
             series_name(F.col("station"), F.lit(metric.name)).alias("series_name"),
-            F.transform("points.timestamp", iso_seconds).alias("x"),
+            F.col("axis.labels").alias("x"),
             F.col("points.value").alias("y"),
         )
     )

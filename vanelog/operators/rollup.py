@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vanelog.catalog import LIMITED_METRICS, METRIC_NAMES, METRICS, RANGES, Metric, per_metric, range_named
-from vanelog.functions.times import days, floor_minutes
+from vanelog.functions.times import days, floor_minutes, minutes
 from vanelog.operators.marks import latest_timestamp
 from vanelog.operators.merge import keyed
 from vanelog.schema import LONG, REAL, TEXT, TIME, struct_of
@@ -30,10 +30,14 @@ def trailing_window(readings: DataFrame, range_name: str) -> DataFrame:
     return readings.where(F.col("dt") >= window_bounds(readings, range_name).select("start").scalar())
 
 
+def bucketed(readings: DataFrame, width_minutes: int) -> DataFrame:
+    """The readings that have a full key, with the start of their bucket as ``timestamp``."""
+    return keyed(readings).withColumn("timestamp", floor_minutes("dt", width_minutes))
+
+
 def rollup(readings: DataFrame, width_minutes: int, metrics: Sequence[Metric] = METRICS) -> DataFrame:
     """One row per station and bucket, with its start as ``timestamp``, ``n_readings`` and the metrics."""
-    bucketed = keyed(readings).withColumn("timestamp", floor_minutes("dt", width_minutes))
-    return bucketed.groupBy(*BUCKET).agg(*_aggregates(metrics))
+    return bucketed(readings, width_minutes).groupBy(*BUCKET).agg(*_aggregates(metrics))
 
 
 def range_rollup(readings: DataFrame, range_name: str) -> DataFrame:
@@ -60,6 +64,19 @@ def rollup_tiers(readings: DataFrame) -> DataFrame:
     return tiers.agg(*_aggregates(METRICS)).withColumn("width_minutes", width)
 
 
+def range_from_tiers(tiers: DataFrame, readings: DataFrame, range_name: str) -> DataFrame:
+    """The result of :func:`range_rollup`, taken from stored tiers that are up to date.
+
+    A range starts in the middle of a bucket, so that one bucket is computed from the readings.
+    """
+    width = range_named(range_name).bucket_minutes
+    start = window_bounds(readings, range_name).select("start").scalar()
+    whole = tiers.where((F.col("width_minutes") == width) & (F.col("timestamp") >= start))
+    opening = rollup(readings.where(F.col("dt").between(start, start + minutes(width))), width)
+    columns = ["timestamp", "station", *METRIC_NAMES]
+    return whole.select(*columns).union(opening.where(F.col("timestamp") < start).select(*columns))
+
+
 def mask_outliers(buckets: DataFrame, metrics: Sequence[Metric] = LIMITED_METRICS) -> DataFrame:
     """Null the aggregates that are beyond their metric's limits, whatever the bucket width."""
     return buckets.withColumns({metric.name: metric.mask(F.col(metric.name)) for metric in metrics})

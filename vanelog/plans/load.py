@@ -35,13 +35,13 @@ def merge_lines(
 
     The caller holds the table's lock.
     """
-    rejected = F.col("reason").isNotNull()
+    classified = classify_lines(station_logs(lines), COLUMNS, offsets)
     # Only rejects need their text and origin; leaving these out makes the staged copy several times smaller.
-    origin = (F.when(rejected, F.col(name)).alias(name) for name in LINES.names)
+    origin = (f"nvl2(reason, {name}, null) AS {name}" for name in LINES.names)
     with Scratch(table.spark) as scratch:
-        parsed = scratch.keep(classify_lines(station_logs(lines), COLUMNS, offsets).select(*COLUMNS, "reason", *origin))
+        parsed = scratch.keep(classified.selectExpr(*COLUMNS, "reason", *origin))
         Rejects.of_lines(table).write(parsed.where(F.col("reason") != "blank"), load)
-        return merge_into(table, parsed.where(~rejected), policy)
+        return merge_into(table, parsed.where(F.col("reason").isNull()), policy)
 
 
 def quarantine(lines: DataFrame, path: str, line_key: str = "line_id") -> DataFrame:

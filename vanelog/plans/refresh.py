@@ -36,7 +36,7 @@ class Cycle:
     """One turn of :func:`poll`: its number from 1, and either its result or its error."""
 
     number: int
-    result: Refresh | None = None
+    result: object = None
     error: Exception | None = None
 
 
@@ -51,7 +51,7 @@ def refresh(
     """Sync all stations from their marks, then merge the mirror into the table. Absent storage is created.
 
     The whole mirror is merged, so lines that an interrupted run landed are picked up by the next. Where that
-    is too much to read each time, run only the sync and let the ingest stream load what is new.
+    is too much to read each time, :func:`vanelog.streaming.ingest.catch_up` loads only what is new.
 
     ``after_sync`` gets the id of the sync before the table changes, and can veto the merge by raising, say
     when too many downloads failed. A second refresh of the table is refused with ``UpdateInProgress``.
@@ -66,7 +66,7 @@ def refresh(
 
 
 def poll(
-    update: Callable[[], Refresh], pause_seconds: float = PAUSE_SECONDS, cycles: int | None = None
+    update: Callable[[], object], pause_seconds: float = PAUSE_SECONDS, cycles: int | None = None
 ) -> Iterator[Cycle]:
     """Call ``update`` repeatedly with a pause in between, yielding each cycle. A failure does not end it."""
     for number in islice(count(1), cycles):

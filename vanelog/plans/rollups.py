@@ -1,11 +1,12 @@
 """Stored rollups, and keeping them right when readings come late or are corrected."""
 
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vanelog.functions.times import floor_minutes
-from vanelog.operators.merge import keyed
-from vanelog.operators.rollup import BUCKET, ROLLUP, rollup, rollup_tiers
+from vanelog.operators.rollup import BUCKET, ROLLUP, bucketed, rollup, rollup_tiers
 from vanelog.sources.outputs import publish
 from vanelog.sources.table import Period, TimeTable
 
@@ -20,23 +21,34 @@ def build_rollup(readings: TimeTable, rollups: TimeTable, width_minutes: int) ->
     rollups.replace(rollup(readings.read(), width_minutes))
 
 
+def update_rollup(readings: TimeTable, rollups: TimeTable, changes: DataFrame, width_minutes: int) -> None:
+    """Recompute the buckets in which ``changes`` fall, after those were merged into ``readings``."""
+    if readings.period != rollups.period:
+        raise ValueError("a rollup must be partitioned by the same period as its readings")
+    refresh_buckets(rollups, changes, width_minutes, readings.read, lambda rows: rollup(rows, width_minutes))
+
+
 def touched_buckets(changes: DataFrame, width_minutes: int) -> DataFrame:
     """(station, timestamp, changed): the buckets that hold the given readings, and how many each holds."""
-    buckets = keyed(changes).groupBy("station", floor_minutes("dt", width_minutes).alias("timestamp"))
-    return buckets.agg(F.count("*").alias("changed"))
+    return bucketed(changes, width_minutes).groupBy(*BUCKET).agg(F.count("*").alias("changed"))
 
 
-def update_rollup(readings: TimeTable, rollups: TimeTable, changes: DataFrame, width_minutes: int) -> None:
-    """Recompute the buckets in which ``changes`` fall, after those were merged into ``readings``.
+def refresh_buckets(
+    summary: TimeTable,
+    changes: DataFrame,
+    width_minutes: int,
+    read: Callable[[set[date]], DataFrame],
+    summarize: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Replace the rows of a stored per-bucket summary for the buckets in which ``changes`` fall.
 
-    A bucket is computed anew from the table, not adjusted, so replaced values drop out and repeating the
-    update is harmless. Only the partitions that the changes touch are read or written.
+    ``read`` gives the readings of some partitions, and ``summarize`` makes summary rows from readings. A
+    bucket is computed anew, not adjusted, so replaced values drop out and repeating the update is harmless.
+    Only the partitions that the changes touch are read or written.
     """
-    if readings.period != rollups.period:
-        raise ValueError("a rollup must be partitioned by the same period as its readings")
-    partitions, touched = readings.partitions_of(keyed(changes)), touched_buckets(changes, width_minutes)
-    fresh = rollup(readings.read(partitions), width_minutes).join(touched, BUCKET, "left_semi")
-    rollups.replace(rollups.read(partitions).join(touched, BUCKET, "left_anti").unionByName(fresh))
+    partitions, touched = summary.partitions_of(changes, "dt"), touched_buckets(changes, width_minutes)
+    fresh = summarize(bucketed(read(partitions), width_minutes).join(touched, BUCKET, "left_semi"))
+    summary.replace(summary.read(partitions).join(touched, BUCKET, "left_anti").unionByName(fresh))
 
 
 def publish_tiers(readings: DataFrame, folder: str) -> DataFrame:

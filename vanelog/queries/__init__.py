@@ -5,3 +5,24 @@ The snapshot is only read. A job that writes gets its own :class:`~vanelog.queri
 Beside most queries stands a constant ``<NAME>_SQL`` that states the same result in DuckDB's SQL, as plainly
 as possible and with no thought for scale. The tests hold each query to it.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_MODULES = ("syncing", "loading", "merging", "dashboard", "audits", "fleet", "weather", "streams")
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query by its name."""
+    modules = [import_module(f"{__name__}.{name}") for name in _MODULES]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -112,6 +112,21 @@ GROUP BY station, dt HAVING versions > 1
 """
 
 
+def overruled_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys whose latest re-send is discarded because its device counter is lower than an earlier one's."""
+    return reconcile.overruled_resends(Snapshot(spark, data_dir).incoming_readings())
+
+
+OVERRULED_RESENDS_SQL = f"""
+SELECT station, dt, max(millis) AS winning_millis,
+       first(server_svr_dt ORDER BY millis DESC NULLS LAST, server_svr_dt DESC NULLS LAST) AS winner_received,
+       first(millis ORDER BY server_svr_dt DESC NULLS LAST, millis DESC NULLS LAST) AS last_millis,
+       max(server_svr_dt) AS last_received
+FROM {sql.DELIVERED} GROUP BY station, dt
+HAVING last_received > winner_received AND last_millis < winning_millis
+"""
+
+
 def repeated_hour_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct readings that share one key because offsets are dropped, as when clocks go back in autumn."""
     return log_quality.offset_collisions(Snapshot(spark, data_dir).mirror_lines())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vanelog.operators import extremes, rollup
-from vanelog.operators.reshape import pivot_wide, wide_cells
+from vanelog.operators.reshape import json_records, pivot_wide, select_metric, wide_cells
 from vanelog.operators.rollup import order_rollup, range_rollup
 from vanelog.plans.dashboard import export_records, metric_report, publish_pages
 from vanelog.plans.rollups import publish_tiers
@@ -68,6 +68,15 @@ ROLLUP_TIERS_SQL = " UNION ALL ".join(
 )
 
 
+def year_from_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year chart served from the stored tiers, with only its partial first hour taken from readings."""
+    readings = Snapshot(spark, data_dir).readings()
+    return order_rollup(rollup.range_from_tiers(rollup_tiers(spark, data_dir), readings, "year"))
+
+
+YEAR_FROM_TIERS_SQL = ROLLUP_YEAR_SQL
+
+
 def wide_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stations side by side over the month range: one row per time, with a map of its values."""
     return wide_cells(range_rollup(Snapshot(spark, data_dir).readings(), "month")).orderBy("timestamp")
@@ -99,6 +108,25 @@ FROM {_range_values("year")} WHERE station IN {COMPARED_STATIONS} GROUP BY 1 ORD
 """
 
 
+def comparison_records(
+    spark: SparkSession, data_dir: str, stations: tuple[str, ...] = COMPARED_STATIONS
+) -> DataFrame:
+    """The masked temperatures of chosen stations over the year range, as one JSON record per hour."""
+    wide = pivot_wide(range_rollup(Snapshot(spark, data_dir).readings(), "year"), stations, masked=True)
+    return json_records(select_metric(wide, "temperature"))
+
+
+_COMPARED_MEMBERS = ", ".join(
+    "'{0}', CASE WHEN {0} BETWEEN -40 AND 140 THEN {0} END".format(f"{station}_temperature")
+    for station in COMPARED_STATIONS
+)
+
+COMPARISON_RECORDS_SQL = f"""
+SELECT timestamp, json_object('timestamp', timestamp, {_COMPARED_MEMBERS})::VARCHAR AS record
+FROM ({COMPARE_STATIONS_SQL})
+"""
+
+
 def metric_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the last day of wind speed as one JSON record per minute, with explicit nulls."""
     work = Workspace(spark, data_dir)

@@ -27,6 +27,21 @@ WHERE gap_seconds > 3600
 """
 
 
+def station_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each station and range, the share of hours with a reading: how much of its chart has data."""
+    return health.availability(Snapshot(spark, data_dir).readings())
+
+
+STATION_AVAILABILITY_SQL = " UNION ALL ".join(
+    f"""
+    SELECT station, '{name}' AS range_name, count(DISTINCT ago) FILTER (ago < {days * 24}) AS hours_online,
+           hours_online / {days * 24} AS share
+    FROM (SELECT station, floor({sql.seconds("dt", sql.LATEST)} / 3600) AS ago FROM {sql.KEYED})
+    GROUP BY station"""
+    for name, (days, _) in sql.RANGE_SIZES.items()
+)
+
+
 def boot_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's history split at device restarts."""
     return health.boot_sessions(Snapshot(spark, data_dir).readings())

@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vanelog.operators.marks import high_water_marks
-from vanelog.plans.rollups import rollup_table
 from vanelog.queries import sql_parts as sql
 from vanelog.queries.workspace import Workspace
-from vanelog.sources.outputs import published
 from vanelog.streaming.deliveries import replay
 from vanelog.streaming.monitors import LimitAlerts, MarkFilter, OnlineSpells
-from vanelog.streaming.summaries import extremes_stream, rollup_stream
+from vanelog.streaming.summaries import LiveExtremes, LiveRollup
 
 
 def stream_mark_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,12 +33,9 @@ FROM judged GROUP BY station, batch_no
 def stream_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep five-minute rollups current while readings come late, twice or corrected; return the last state."""
     work = Workspace(spark, data_dir)
-    rollups, checkpoint = rollup_table(spark, work.path("rollup"), work.period), work.path("checkpoint")
-    replay(
-        work.snapshot.incoming_readings(),
-        lambda stream: rollup_stream(stream, work.table(), rollups, checkpoint, every=None),
-    )
-    return rollups.read()
+    job = LiveRollup(spark, work.path("rollups"), work.period)
+    replay(work.snapshot.incoming_readings(), lambda stream: job.start(stream, every=None))
+    return job.rollup()
 
 
 STREAM_ROLLUP_SQL = f"SELECT * FROM {sql.buckets(sql.winners('incoming_readings'), 5)}"
@@ -49,12 +44,9 @@ STREAM_ROLLUP_SQL = f"SELECT * FROM {sql.buckets(sql.winners('incoming_readings'
 def stream_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the all-time gauges current, also when a correction takes back a record; return the last state."""
     work = Workspace(spark, data_dir)
-    table, folder, checkpoint = work.restore_table(), work.path("gauges"), work.path("checkpoint")
-    replay(
-        work.snapshot.incoming_readings(),
-        lambda stream: extremes_stream(stream, table, folder, checkpoint, every=None),
-    )
-    return published(spark, folder, "extremes")
+    job = LiveExtremes(work.restore_table(), work.path("gauges"))
+    replay(work.snapshot.incoming_readings(), lambda stream: job.start(stream, every=None))
+    return job.extremes()
 
 
 STREAM_EXTREMES_SQL = f"""

@@ -101,6 +101,22 @@ FROM {sql.KEYED} WHERE dir_avg_deg BETWEEN 0 AND 360 AND vel_avg_mph BETWEEN 0 A
 """
 
 
+def hourly_vector_wind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's true mean wind direction per hour, which the charted mean gets wrong around north."""
+    return climate.vector_wind(Snapshot(spark, data_dir).readings())
+
+
+HOURLY_VECTOR_WIND_SQL = f"""
+SELECT station, timestamp, n_readings,
+       CASE WHEN speed > 1e-6 THEN round(degrees(atan2(east, north)) + 360, 1) % 360 END AS direction,
+       speed, speed / nullif(plain_speed, 0) AS steadiness
+FROM (SELECT station, {sql.bucket(60)} AS timestamp, count(*) AS n_readings, avg(vel_avg_mph) AS plain_speed,
+             avg(vel_avg_mph * sin(radians(dir_avg_deg))) AS east,
+             avg(vel_avg_mph * cos(radians(dir_avg_deg))) AS north, sqrt(east * east + north * north) AS speed
+      FROM {sql.KEYED} WHERE dir_avg_deg BETWEEN 0 AND 360 AND vel_avg_mph BETWEEN 0 AND 60 GROUP BY 1, 2)
+"""
+
+
 def fill_short_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """An even five-minute temperature series per station, with short holes bridged and outages left open."""
     return climate.fill_short_gaps(Snapshot(spark, data_dir).readings())

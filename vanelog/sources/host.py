@@ -71,7 +71,8 @@ class RecordedHost:
             .when(status != HTTPStatus.OK.value, F.concat(F.lit("HTTP "), status.cast("string")))
             .when(F.col("body").isNull(), "no body")
         )
-        return manifest.join(self.responses, ["feed", "file_name"], "left").select(
+        # Bodies are many times larger than their compressed size suggests, so they must not be broadcast.
+        return manifest.join(self.responses.hint("merge"), ["feed", "file_name"], "left").select(
             *manifest.columns, F.when(error.isNull(), F.col("body")).alias("body"), error.alias("error")
         )
 

@@ -3,12 +3,20 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from vanelog.schema import DELIVERIES, INT, LINES, LONG, READINGS, STATIONS, TEXT, struct_of
 from vanelog.sources.files import hadoop_path
 from vanelog.sources.host import RecordedHost
 
+SCHEMAS = {
+    "stations": STATIONS,
+    "index_pages": struct_of(page_id=LONG, feed=TEXT, html=TEXT),
+    "host_files": struct_of(feed=TEXT, file_name=TEXT, http_status=INT, body=TEXT),
+    "mirror_lines": struct_of(struct_of(line_id=LONG), LINES),
+    "readings": READINGS,
+    "incoming_readings": DELIVERIES,
+}
+
 # By default Spark gives a scan task at least this many bytes, however many cores are idle.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
@@ -21,38 +29,38 @@ class Snapshot:
     folder: str
 
     def stations(self) -> DataFrame:
-        return self._read("stations", STATIONS)
+        return self._read("stations")
 
     def index_pages(self) -> DataFrame:
-        return self._read("index_pages", struct_of(page_id=LONG, feed=TEXT, html=TEXT))
+        return self._read("index_pages")
 
     def host_files(self) -> DataFrame:
-        return self._read("host_files", struct_of(feed=TEXT, file_name=TEXT, http_status=INT, body=TEXT))
+        return self._read("host_files")
 
     def host(self) -> RecordedHost:
         return RecordedHost(self.index_pages(), self.host_files())
 
     def mirror_lines(self) -> DataFrame:
         """The mirrored lines. Logs compress so well that a small export is spread out for parsing."""
-        lines = self._read("mirror_lines", struct_of(struct_of(line_id=LONG), LINES))
+        lines = self._read("mirror_lines")
         cores = self.spark.sparkContext.defaultParallelism
         if self.size_bytes("mirror_lines") < cores * _SMALLEST_SPLIT_BYTES:
             return lines.repartition(cores, "line_id")
         return lines
 
     def readings(self) -> DataFrame:
-        return self._read("readings", READINGS)
+        return self._read("readings")
 
     def incoming_readings(self) -> DataFrame:
-        return self._read("incoming_readings", DELIVERIES)
+        return self._read("incoming_readings")
 
     def size_bytes(self, name: str) -> int:
         """The stored size of a table; 0 if the export lacks it."""
         system, location = hadoop_path(self.spark, self._path(name))
         return system.getContentSummary(location).getLength() if system.exists(location) else 0
 
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._path(name))
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

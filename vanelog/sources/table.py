@@ -50,9 +50,9 @@ class TimeTable:
         """The right to change the table. Plain Parquet has no transactions, so writers take turns."""
         return update_lock(self.spark, self.path, wait_seconds)
 
-    def partition(self) -> Column:
+    def partition(self, time_column: str | None = None) -> Column:
         """The partition that a row's time belongs to."""
-        day = day_of(self.time_column)
+        day = day_of(time_column or self.time_column)
         return day if self.period is Period.DAY else F.trunc(day, "month")
 
     def partitions(self) -> set[date]:
@@ -66,9 +66,10 @@ class TimeTable:
                 found.add(date.fromisoformat(value))
         return found
 
-    def partitions_of(self, rows: DataFrame) -> set[date]:
+    def partitions_of(self, rows: DataFrame, time_column: str | None = None) -> set[date]:
         """The partitions that ``rows`` belong to, stored or not."""
-        return {start for (start,) in rows.select(self.partition()).distinct().collect()} - {None}
+        starts = rows.select(self.partition(time_column)).distinct().collect()
+        return {start for (start,) in starts if start}
 
     def read(self, partitions: Iterable[date] | None = None) -> DataFrame:
         """The whole table or only some partitions, in which case no other folder is even listed."""
@@ -104,7 +105,7 @@ class TimeTable:
     def writer(self, arranged: DataFrame) -> DataFrameWriter:
         """A writer for rows that have the partition column and are already spread over tasks."""
         return (
-            arranged.select(*self.schema.names, self.period.value)
+            arranged.selectExpr(*self.schema.names, self.period.value)
             .sortWithinPartitions(self.period.value, "station", self.time_column)
             .write.partitionBy(self.period.value)
             .option("partitionOverwriteMode", "dynamic")

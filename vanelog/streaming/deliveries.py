@@ -29,6 +29,8 @@ def replay(deliveries: DataFrame, start: Callable[[DataFrame], StreamingQuery])
         deliveries.hint("rebalance", "batch_no").write.parquet(waiting, partitionBy="batch_no")
         stream = stream_deliveries(spark, inbox, deliveries.schema)
         names = [name for name in files.child_names(spark, waiting) if name.startswith("batch_no=")]
+        if not names:
+            start(stream).awaitTermination()
         for name in sorted(names, key=lambda name: int(name.partition("=")[2])):
             files.rename(spark, f"{waiting}/{name}", f"{inbox}/{name}")
             start(stream).awaitTermination()

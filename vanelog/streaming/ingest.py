@@ -7,9 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vanelog.catalog import range_named
 from vanelog.functions.times import Offsets
+from vanelog.operators.marks import high_water_marks
 from vanelog.operators.merge import Policy
 from vanelog.operators.rollup import mask_outliers, range_rollup
 from vanelog.plans.load import merge_lines
+from vanelog.plans.sync import sync_stations
+from vanelog.sources.host import LogHost
+from vanelog.sources.mirror import Mirror
 from vanelog.sources.outputs import publish
 from vanelog.sources.table import TimeTable
 from vanelog.streaming.batches import EVERY, LOCK_WAIT_SECONDS, each_batch
@@ -39,6 +43,24 @@ def ingest_stream(
     return each_batch(lines, ingest, checkpoint, every)
 
 
+def catch_up(
+    stations: DataFrame,
+    host: LogHost,
+    mirror: Mirror,
+    table: TimeTable,
+    checkpoint: str,
+    offsets: Offsets = Offsets.DROP,
+) -> str:
+    """A refresh that parses only what is new: sync, then run the ingest stream until the mirror is used up.
+
+    Returns the id of the sync. Lines that an interrupted run landed are still unread, and are loaded now.
+    """
+    with table.lock():
+        sync_id = sync_stations(stations, host, high_water_marks(table.read()), mirror, offsets)
+    ingest_stream(mirror.stream(), table, checkpoint, every=None, offsets=offsets).awaitTermination()
+    return sync_id
+
+
 def live_dashboard(
     lines: DataFrame,
     table: TimeTable,

@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType
 
 from vanelog.catalog import LIMITED_METRICS, Metric, per_metric
 from vanelog.operators.health import activity_spans, online_spells
-from vanelog.operators.marks import against_marks
+from vanelog.operators.marks import against_marks, high_water_marks
 from vanelog.operators.merge import keyed
 from vanelog.plans.upsert import insert_missing
 from vanelog.schema import DELIVERIES, INT, KEY, LONG, REAL, TEXT, TIME, struct_of
@@ -18,7 +19,7 @@ from vanelog.sources.table import Period, TimeTable
 from vanelog.streaming.batches import EVERY, CarriedState, each_batch
 
 _MARKS = struct_of(station=TEXT, last_ts=TIME)
-_TALLIES = struct_of(station=TEXT, batch_no=INT, accepted=LONG, dropped=LONG, mark_after=TIME)
+_JUDGED = struct_of(DELIVERIES, mark_after=TIME, is_new=BooleanType())
 _ALERTS = struct_of(station=TEXT, dt=TIME, metric=TEXT, value=REAL, batch_no=INT)
 _SEEN = struct_of(station=TEXT, dt=TIME, batch_id=LONG)
 _SPELLS = struct_of(station=TEXT, first_dt=TIME, last_dt=TIME, n_readings=LONG)
@@ -40,28 +41,31 @@ class MarkFilter:
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             marks = state.before(batch_id, first_marks)
-            judged = against_marks(batch, marks)
-            tallies = judged.groupBy("station", "batch_no").agg(
-                F.count_if("is_new").alias("accepted"),
-                F.count_if(~F.col("is_new")).alias("dropped"),
-                F.max("mark_after").alias("mark_after"),
-            )
-            self._write(judged.where("is_new").select(*batch.columns), "accepted", batch_id)
-            risen = self._write(tallies, "tallies", batch_id).select("station", F.col("mark_after").alias("last_ts"))
-            state.save(marks.unionByName(risen).groupBy("station").agg(F.max("last_ts").alias("last_ts")), batch_id)
+            judged = publish(against_marks(batch, marks), f"{self.folder}/rows", f"batch_id={batch_id}", ["is_new"])
+            times = judged.select(*KEY).union(marks.select("station", "last_ts"))
+            state.save(high_water_marks(times), batch_id)
 
         return each_batch(deliveries, handle, f"{self.folder}/checkpoint", every)
 
     def accepted(self) -> DataFrame:
         """The rows that were passed on."""
-        return read_if_present(self.spark, f"{self.folder}/accepted", DELIVERIES).drop("batch_id")
+        return self._judged().where("is_new").select(*DELIVERIES.names)
+
+    def dropped(self) -> DataFrame:
+        """The rows that were not. They are kept apart, for a backfill."""
+        return self._judged().where(~F.col("is_new")).select(*DELIVERIES.names)
 
     def tallies(self) -> DataFrame:
         """Per station and delivery, the numbers of accepted and dropped rows, and the mark afterwards."""
-        return read_if_present(self.spark, f"{self.folder}/tallies", _TALLIES).drop("batch_id")
-
-    def _write(self, rows: DataFrame, name: str, batch_id: int) -> DataFrame:
-        return publish(rows, f"{self.folder}/{name}", f"batch_id={batch_id}")
+        deliveries = self._judged().groupBy("station", "batch_no")
+        return deliveries.agg(
+            F.count_if("is_new").alias("accepted"),
+            F.count_if(~F.col("is_new")).alias("dropped"),
+            F.max("mark_after").alias("mark_after"),
+        )
+
+    def _judged(self) -> DataFrame:
+        return read_if_present(self.spark, f"{self.folder}/rows", _JUDGED)
 
 
 @dataclass(frozen=True)

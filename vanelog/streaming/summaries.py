@@ -1,75 +1,90 @@
 """Rollups and extremes that stay right when streamed readings come late, twice or corrected.
 
-Each batch is first merged into a readings table. The summary is then recomputed wherever the batch had a
-row, changed or not: after a crash between the two steps, the replayed merge finds nothing to change.
+Every batch is appended to a history of all delivered versions. The buckets in which it has a row are then
+summarized anew from their winners. Appending means that a correction never rewrites a day of readings, and a
+batch that is replayed only adds copies, which cannot change a winner.
 """
 
-from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType
-
-from vanelog.operators.extremes import combine_extremes, station_extremes
-from vanelog.operators.merge import Policy, keyed
-from vanelog.plans.rollups import build_rollup, update_rollup
-from vanelog.plans.upsert import merge_into
-from vanelog.schema import LONG, REAL, TEXT, struct_of
-from vanelog.sources.outputs import publish
-from vanelog.sources.table import TimeTable
-from vanelog.streaming.batches import EVERY, LOCK_WAIT_SECONDS, each_batch
-
-_PARTIAL_EXTREMES = struct_of(station=TEXT, since=DateType(), metric=TEXT, min_val=REAL, max_val=REAL, n_values=LONG)
-
-
-def rollup_stream(
-    readings: DataFrame,
-    table: TimeTable,
-    rollups: TimeTable,
-    checkpoint: str,
-    width_minutes: int = 5,
-    every: str | None = EVERY,
-) -> StreamingQuery:
-    """Merge streamed readings into ``table``, and keep ``rollups`` equal to the rollup of that table."""
-
-    def summarize(batch: DataFrame, batch_id: int) -> None:
-        if batch_id:
-            update_rollup(table, rollups, batch, width_minutes)
-        else:
-            build_rollup(table, rollups, width_minutes)
-
-    return _merge_stream(readings, table, summarize, checkpoint, every)
-
-
-def extremes_stream(
-    readings: DataFrame, table: TimeTable, folder: str, checkpoint: str, every: str | None = EVERY
-) -> StreamingQuery:
-    """Merge streamed readings into ``table``, and publish its all-time ``extremes`` in ``folder``.
-
-    A running minimum could not take back a corrected record. Extremes are therefore kept per partition of the
-    table; those of touched partitions are recomputed, and all are then combined.
+
+from vanelog.operators.extremes import DAILY_EXTREMES, combine_extremes, daily_extremes
+from vanelog.operators.merge import dedup_latest, keyed
+from vanelog.operators.rollup import rollup
+from vanelog.plans.rollups import refresh_buckets, rollup_table
+from vanelog.sources.files import exists
+from vanelog.sources.outputs import publish, published
+from vanelog.sources.table import Period, TimeTable
+from vanelog.streaming.batches import EVERY, each_batch
+
+
+@dataclass(frozen=True)
+class LiveRollup:
+    """A stored rollup of the winning readings of a stream. Its files lie in ``folder``."""
+
+    spark: SparkSession
+    folder: str
+    period: Period = Period.DAY
+    width_minutes: int = 5
+
+    def start(self, readings: DataFrame, every: str | None = EVERY) -> StreamingQuery:
+        """Follow a stream, updating the rollup after each batch."""
+        history = TimeTable(self.spark, f"{self.folder}/history", self.period)
+
+        def summarize(versions: DataFrame) -> DataFrame:
+            return rollup(dedup_latest(versions), self.width_minutes)
+
+        def handle(batch: DataFrame, _batch_id: int) -> None:
+            history.append(batch)
+            refresh_buckets(self._table(), batch, self.width_minutes, history.read, summarize)
+
+        return each_batch(keyed(readings), handle, f"{self.folder}/checkpoint", every)
+
+    def rollup(self) -> DataFrame:
+        """The current rollup."""
+        return self._table().read()
+
+    def _table(self) -> TimeTable:
+        return rollup_table(self.spark, f"{self.folder}/rollup", self.period)
+
+
+@dataclass(frozen=True)
+class LiveExtremes:
+    """The all-time extremes of a stored table and a stream together. Its files lie in ``folder``.
+
+    A running minimum could not take back a corrected record. Extremes are therefore kept per station and
+    day; those of the touched days are recomputed, and all days are then combined. ``stored`` is only read.
     """
-    parts = TimeTable(table.spark, f"{folder}/partial_extremes", table.period, _PARTIAL_EXTREMES, "since")
-
-    def summarize(batch: DataFrame, batch_id: int) -> None:
-        touched = table.partitions_of(keyed(batch)) if batch_id else table.partitions()
-        since = table.partition().alias("since")
-        parts.replace(station_extremes(table.read(touched), within=[since], keep_empty=True))
-        publish(combine_extremes(parts.read()), folder, "extremes")
-
-    return _merge_stream(readings, table, summarize, checkpoint, every)
-
-
-def _merge_stream(
-    readings: DataFrame,
-    table: TimeTable,
-    summarize: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    every: str | None,
-) -> StreamingQuery:
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with table.lock(LOCK_WAIT_SECONDS):
-            merge_into(table, batch, Policy.NEWEST_WINS)
-            summarize(batch, batch_id)
-
-    return each_batch(readings, handle, checkpoint, every)
+
+    stored: TimeTable
+    folder: str
+
+    def start(self, readings: DataFrame, every: str | None = EVERY) -> StreamingQuery:
+        """Follow a stream, publishing the extremes after each batch."""
+        history = TimeTable(self.stored.spark, f"{self.folder}/history", self.stored.period)
+
+        def versions(partitions: set[date]) -> DataFrame:
+            return self.stored.read(partitions).unionByName(history.read(partitions))
+
+        def handle(batch: DataFrame, _batch_id: int) -> None:
+            history.append(batch)
+            refresh_buckets(self._days(), batch, 24 * 60, versions, lambda rows: daily_extremes(dedup_latest(rows)))
+            self._publish()
+
+        if not exists(self.stored.spark, f"{self.folder}/checkpoint"):
+            self._days().replace(daily_extremes(self.stored.read()))
+            self._publish()
+        return each_batch(keyed(readings), handle, f"{self.folder}/checkpoint", every)
+
+    def extremes(self) -> DataFrame:
+        """The extremes as last published."""
+        return published(self.stored.spark, self.folder, "extremes")
+
+    def _publish(self) -> None:
+        publish(combine_extremes(self._days().read()), self.folder, "extremes")
+
+    def _days(self) -> TimeTable:
+        return TimeTable(self.stored.spark, f"{self.folder}/days", self.stored.period, DAILY_EXTREMES, "timestamp")
