@@ -47,7 +47,8 @@ def write_awkward_snapshot(folder: Path) -> str:
     chance = random.Random(7)
     stored = list({(row["station"], row["dt"]): row for row in (_reading(chance) for _ in range(500))}.values())
     resent = [{**row, "millis": chance.choice(_CHOICES["millis"])} for row in chance.choices(stored, k=80)]
-    incoming = [{**row, "batch_no": chance.choice([2, 9, 10])} for row in resent * 2 + [_reading(chance) for _ in range(300)]]
+    fresh = [_reading(chance) for _ in range(300)]
+    incoming = [{**row, "batch_no": chance.choice([2, 9, 10])} for row in resent * 2 + fresh]
     # Stations are cut off at different times, so that their marks differ.
     stored = [row for row in stored if row["station"] != "wx_A" and not _after_mark(row)]
     names = ["20240309.txt", "20240310.txt", "20240310_b c+%41.txt", "20240311.txt", "99999999.txt"]
@@ -59,7 +60,7 @@ def write_awkward_snapshot(folder: Path) -> str:
     listing = "".join(f'<li><A class=log HREF = "{name}">{name}</A>' for name in [*names, "20240312.txt.gz"])
     return write_snapshot(
         folder,
-        stations=[(feed, f"https://logs.example/{n}/", chance.choice([None, "Süd"])) for n, feed in enumerate(STATIONS[1:])],
+        stations=[(feed, f"https://logs.example/{feed}/", chance.choice([None, "Süd"])) for feed in STATIONS[1:]],
         index_pages=[(n, feed, listing if n != 9 else None) for n, feed in enumerate(STATIONS * 2)],
         host_files=[
             (*file, chance.choice([*[200] * 12, 500, None]), chance.choice(["\n", "\r\n"]).join(texts))
@@ -92,6 +93,7 @@ def _reading(chance: random.Random) -> dict:
     return {
         "station": STATIONS[number] if chance.random() < 0.97 else None,
         "dt": _time(chance) if chance.random() < 0.97 else None,
+        "server_svr_dt": _time(chance) if chance.random() < 0.9 else None,
         "server_rmt_ip": f"198.51.100.{number + chance.choice([0, 0, 0, 1])}" if number != 4 else None,
         **{name: chance.choice(values) for name, values in _CHOICES.items()},
     }

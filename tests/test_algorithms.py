@@ -17,7 +17,7 @@ from vanelog.operators.climate import rain_events, similar_stations
 from vanelog.operators.components import connected_components
 from vanelog.operators.distribution import PERCENTILES, exact_median, metric_quantiles, sigma_clip
 from vanelog.operators.neighbours import nearest_peers
-from vanelog.operators.ordered import find_runs, max_before, number_rows
+from vanelog.operators.ordered import find_runs, hourly_moments, max_before, number_rows
 from vanelog.queries import weather
 from vanelog.sources.snapshot import Snapshot
 
@@ -51,10 +51,10 @@ def test_runs_are_stitched_across_hours(chance, min_length):
             points += [("wx_a", time, state)] * chance.choice([1, 1, 1, 2])
     runs = [[time for _, time, _ in run] for _, run in groupby(points, key=lambda point: point[2])]
     starts = [run[0] for run in runs[1:]] + [None]
-    expected = [(run[0], run[-1], len(run), following) for run, following in zip(runs, starts) if len(run) >= min_length]
+    expected = [(run[0], run[-1], len(run), after) for run, after in zip(runs, starts) if len(run) >= min_length]
 
     source = frame(points, "station string, dt timestamp_ntz, state int")
-    found = find_runs(source, ["station"], lambda previous, current: previous != current, min_length)
+    found = find_runs(hourly_moments(source), ["station"], lambda previous, current: previous != current, min_length)
     assert rows(found, "first_dt", "last_dt", "n_readings", "next_dt") == expected
 
 
@@ -103,12 +103,14 @@ def test_sigma_clipping_is_exact_even_where_a_cut_splits_a_bin(chance):
     }
     odd = [reading(None, "constant", temps_avg_f=math.nan), reading(None, None, temps_avg_f=1.0), reading(None, "none")]
     stored = readings(*(reading(None, name, temps_avg_f=value) for name in stations for value in stations[name]), *odd)
-    assert close(rows(sigma_clip(stored, TEMPERATURE)), [(name, *clipped_exactly(stations[name])) for name in sorted(stations)])
+    expected = [(name, *clipped_exactly(stations[name])) for name in sorted(stations)]
+    assert close(rows(sigma_clip(stored, TEMPERATURE)), expected)
 
 
 def test_sigma_clipping_of_an_export(spark, medium_export):
     values = rows(Snapshot(spark, medium_export).readings().select("station", "temps_avg_f").dropna())
-    expected = [(name, *clipped_exactly([row[1] for row in group])) for name, group in groupby(values, lambda row: row[0])]
+    stations = groupby(values, key=lambda row: row[0])
+    expected = [(name, *clipped_exactly([value for _, value in group])) for name, group in stations]
     assert close(rows(weather.sigma_clipped_extremes(spark, medium_export)), expected)
 
 
@@ -139,9 +141,8 @@ def test_nearest_peers_are_exact_across_cells_and_among_twins(chance):
 
 
 def test_only_stations_with_a_whole_curve_are_compared():
-    def curve(station, level, hours):
+    def curve(station, level, hours=(0, 4, 8, 12, 16, 20)):
         return [reading(f"2024-03-01 {hour:02}:00", station, temps_avg_f=level) for hour in hours]
 
-    all_day = range(0, 24, 4)
-    stored = readings(*curve("a", 10.0, all_day), *curve("a", 500.0, [1]), *curve("b", 12.0, all_day), *curve("c", 10.0, [0]))
+    stored = readings(*curve("a", 10.0), *curve("a", 500.0, [1]), *curve("b", 12.0), *curve("c", 10.0, [0]))
     assert close(rows(similar_stations(stored)), [("a", 1, "b", math.sqrt(24)), ("b", 1, "a", math.sqrt(24))])

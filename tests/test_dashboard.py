@@ -30,7 +30,8 @@ def day():
 
 
 @pytest.mark.parametrize(
-    ("range_name", "start"), [("day", "2024-12-30"), ("week", "2024-12-24"), ("month", "2024-12-01"), ("year", "2024-01-01")]
+    ("range_name", "start"),
+    [("day", "2024-12-30"), ("week", "2024-12-24"), ("month", "2024-12-01"), ("year", "2024-01-01")],
 )
 def test_a_range_is_a_fixed_number_of_days_with_both_ends(range_name, start):
     end = at("2024-12-31")
@@ -73,7 +74,8 @@ def test_a_table_without_times_gives_empty_charts():
 
 def test_records_keep_their_times_when_no_station_has_the_metric():
     buckets = range_rollup(readings(reading("2024-03-01 10:00", temps_avg_f=1.0)), "day")
-    assert rows(reshape.metric_records(buckets, WIND_SPEED), "series", "record") == [(0, '{"timestamp":"2024-03-01T10:00:00"}')]
+    records = reshape.metric_records(buckets, WIND_SPEED)
+    assert rows(records, "series", "record") == [(0, '{"timestamp":"2024-03-01T10:00:00"}')]
 
 
 def test_exported_records_are_json_lines_in_time_order(spark, small_export, tmp_path):

@@ -87,7 +87,8 @@ def test_formats_and_differences_ignore_the_session_zone():
     midnight = F.lit("2024-03-10").cast("timestamp_ntz")
     check(times.iso_seconds, {SKIPPED_TIME: "2024-03-10T02:37:11"}, "timestamp_ntz")
     check(times.date_key, {at("2024-03-09 23:59:59"): "20240309"}, "timestamp_ntz")
-    check(lambda value: times.seconds_between(midnight, value), {at("2024-03-10 04:00:00.25"): 14400.25}, "timestamp_ntz")
+    since_midnight = {at("2024-03-10 04:00:00.25"): 14400.25}
+    check(lambda value: times.seconds_between(midnight, value), since_midnight, "timestamp_ntz")
 
 
 def test_anchors_are_found_in_any_style_and_nowhere_else():

@@ -23,11 +23,11 @@ def test_compaction_merges_files_keeps_rows_and_then_rests(table):
         table.append(readings(reading("2024-03-01 10:00", station, wifi_ssid="☁")))
     before, files = rows(table.read()), data_files(table.path)
 
-    assert maintenance.compact_table(table) == {date(2024, 3, 1)}
+    assert maintenance.compact_table(table) == {date(2024, 3, 1): 3}
     assert rows(table.read()) == before
     assert rows(maintenance.describe_partitions(table), "stored_rows", "stations", "files") == [(1, 1, 1), (3, 1, 1)]
     assert len(files & data_files(table.path)) == 1
-    assert maintenance.compact_table(table) == set()
+    assert maintenance.compact_table(table) == {}
 
 
 def test_compaction_leaves_a_large_day_in_several_files(table):
@@ -35,7 +35,7 @@ def test_compaction_leaves_a_large_day_in_several_files(table):
         times = (at("2024-03-01") + timedelta(seconds=part * 1000 + second) for second in range(1000))
         table.append(readings(*map(reading, times)))
     maintenance.compact_table(table, rows_per_file=2000)
-    [(files, stored)] = rows(maintenance.file_counts(table), "files", "rows")
+    [(files, stored)] = rows(maintenance.describe_partitions(table), "files", "stored_rows")
     assert 1 < files <= 4 and stored == 8000
 
 

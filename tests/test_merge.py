@@ -39,7 +39,8 @@ def test_the_highest_counter_wins_then_the_greater_columns():
 
 @pytest.mark.parametrize(("policy", "after_stale_resend"), [(Policy.SOURCE_WINS, 40), (Policy.NEWEST_WINS, 50)])
 def test_upsert_replaces_whole_rows_and_deletes_nothing(policy, after_stale_resend):
-    stored = readings(*(reading(FRIDAY, name, millis=5, temps_avg_f=50.0) for name in ("newer", "older", "stored", None)))
+    names = ("newer", "older", "stored", None)
+    stored = readings(*(reading(FRIDAY, name, millis=5, temps_avg_f=50.0) for name in names))
     source = readings(
         reading(FRIDAY, "newer", millis=6),
         reading(FRIDAY, "older", millis=4, temps_avg_f=40.0),
@@ -56,7 +57,8 @@ def test_upsert_replaces_whole_rows_and_deletes_nothing(policy, after_stale_rese
 
 
 def test_a_merge_rewrites_only_days_with_an_update(table):
-    table.append(readings(*(reading(day, millis=1) for day in (FRIDAY, SATURDAY, SUNDAY)), reading(SUNDAY, None), reading(None)))
+    keyless = [reading(SUNDAY, None), reading(None)]
+    table.append(readings(*(reading(day, millis=1) for day in (FRIDAY, SATURDAY, SUNDAY)), *keyless))
     before = data_files(table.path)
     source = readings(reading(FRIDAY, millis=1), reading(SATURDAY, "wx_b"), reading(SUNDAY, millis=2))
 

@@ -57,12 +57,14 @@ def test_the_rain_forecast_beats_even_the_best_constant(spark, medium_export):
 @pytest.mark.parametrize(("model", "output"), [(forecast_temperature, "forecast"), (predict_rain, "probability")])
 def test_a_forecast_does_not_see_its_target_hour(history, model, output):
     hour = history.agg(F.max("dt")).first()[0].replace(minute=0, second=0, microsecond=0) - timedelta(hours=10)
-    changed = {"temps_avg_f": F.col("temps_avg_f") - 9, "rain_inc_in": 3 - F.col("rain_inc_in"), "hum_avg_pct": F.lit(1.0)}
-    tampered = history.withColumns(
-        {name: F.when(F.expr(f"dt >= '{hour}'"), value).otherwise(F.col(name)) for name, value in changed.items()}
-    )
-    honest, other = (rows(model(source).where(f"target_hour = '{hour}'"), "station", output) for source in (history, tampered))
-    assert honest and close(honest, other)
+    later, columns = F.expr(f"dt >= '{hour}'"), ("temps_avg_f", "rain_inc_in", "hum_avg_pct", "lux_avg_lx")
+    tampered = history.withColumns({name: F.when(later, 1).otherwise(F.col(name)) for name in columns})
+
+    def outputs(source):
+        return dict(rows(model(source).where(f"target_hour = '{hour}'"), "station", output))
+
+    honest, other = outputs(history), outputs(tampered)
+    assert honest and all(close(value, other[station]) for station, value in honest.items())
 
 
 def test_forecasts_work_without_anything_or_with_little_to_learn_from():
@@ -104,6 +106,11 @@ def test_planted_faults_within_the_limits_are_found(history):
     assert others.anomalous.mean() < 0.03
 
 
+def test_a_reading_without_a_believable_value_scores_zero():
+    stored = readings(reading("2024-03-01", temps_avg_f=490.0), reading("2024-03-02", hum_avg_pct=50.0))
+    assert rows(score_anomalies(stored), "signal", "score", "anomalous") == [(None, 0, False), ("humidity", 0, False)]
+
+
 @pytest.mark.parametrize(
     ("query", "output"),
     [

@@ -20,7 +20,8 @@ GOOD = log_line(NOON, millis=7, temps_avg_f=1.5, note={"text": 'a "b" \\ ü', "l
 
 
 def test_every_line_gets_the_first_reason_that_applies():
-    malformed = [GOOD[:-9], GOOD + GOOD, f"{GOOD},{GOOD}", f"{GOOD} x", f"[{GOOD}]", GOOD.replace('"', "'"), "null", "7"]
+    malformed = [GOOD[:-9], GOOD + GOOD, f"{GOOD},{GOOD}", f"{GOOD} x", f"[{GOOD}]", "null", "7"]
+    malformed += [GOOD.replace('"', "'")]
     malformed += [GOOD.replace("1.5", number) for number in ("NaN", "01", "+1", "1.")]
     expected = {
         GOOD: None,
@@ -56,8 +57,8 @@ def test_a_bad_field_costs_only_itself():
             "server": "down",
         }
     )
-    found = {name: value for name, value in parse_readings(lines(line).select("line")).first().asDict().items() if value}
-    assert found == {
+    found = parse_readings(lines(line).select("line")).first().asDict()
+    assert {name: value for name, value in found.items() if value is not None} == {
         "station": "wx_a",
         "hostname": "wx_a",
         "dt": at(NOON),
@@ -74,7 +75,7 @@ def test_a_number_too_large_for_a_double_is_null():
 
 
 def test_only_txt_files_of_station_folders_are_loaded():
-    sources = [("wx_a", "deep/1.txt"), ("wx_a", "deep/1.txt"), ("old_wx_a", "1.txt"), ("wx_a", "1.txt.bak"), ("WX_a", "1.txt")]
+    sources = [("wx_a", "deep/1.txt")] * 2 + [("old_wx_a", "1.txt"), ("wx_a", "1.txt.bak"), ("WX_a", "1.txt")]
     together = union_stations(*(lines(GOOD, feed=feed, file_path=path) for feed, path in sources))
     assert rows(station_logs(together), "feed", "file_path") == sources[:2]
 

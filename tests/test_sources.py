@@ -44,7 +44,8 @@ def test_error_pages_and_timeouts_give_an_error_instead_of_a_body():
         raise HTTPError(url, 503, "busy", None, None)
 
     requests = frame([("https://logs.example/busy",), ("https://logs.example/slow",)], "url string")
-    assert rows(fetch_files(requests, 5, opener), "body", "error") == [(None, "HTTP 503"), (None, "TimeoutError: after 5")]
+    answers = fetch_files(requests, 5, opener)
+    assert rows(answers, "body", "error") == [(None, "HTTP 503"), (None, "TimeoutError: after 5")]
 
 
 def test_a_log_tree_keeps_every_line_and_its_origin(spark, tmp_path):

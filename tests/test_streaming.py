@@ -68,7 +68,8 @@ def test_a_running_dashboard_forgets_replaced_and_expired_readings(spark, table,
         query.processAllAvailable()
     finally:
         query.stop()
-    assert rows(published(spark, out, "chart"), "timestamp", "temperature") == [(at(NOON), 2), (at("2024-03-02 12:00"), None)]
+    chart = published(spark, out, "chart")
+    assert rows(chart, "timestamp", "temperature") == [(at(NOON), 2), (at("2024-03-02 12:00"), None)]
 
 
 def test_a_live_rollup_counts_only_winners(spark, tmp_path, deliver):

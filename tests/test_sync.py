@@ -41,7 +41,8 @@ def test_a_file_without_new_lines_writes_nothing(mirror):
 
 
 def test_a_failure_holds_back_later_files_of_its_own_feed_only(mirror):
-    host = host_with({"wx_a/20240301.txt": "1", "wx_a/20240302.txt": None, "wx_a/20240303.txt": "3", "wx_b/20240303.txt": "b"})
+    interrupted = {"wx_a/20240301.txt": "1", "wx_a/20240302.txt": None, "wx_a/20240303.txt": "3"}
+    host = host_with(interrupted | {"wx_b/20240303.txt": "b"})
     sync_stations(registry("wx_a", "wx_b"), host, marks(), mirror)
     assert rows(mirror.lines(), "line") == [("1",), ("b",)]
     assert rows(mirror.sync_log().where("outcome != 'ok'"), "file_name", "outcome", "error") == [
@@ -58,6 +59,17 @@ def test_a_full_copy_replaces_the_earlier_one_even_when_it_is_empty(mirror):
         assert rows(mirror.lines().where("line != ''"), "line") == [("kept",), ("new",), ("new",)]
 
 
+def test_appended_lines_share_a_file_and_go_when_their_log_is_replaced(mirror):
+    stations, feeds = registry("wx_a", "wx_b"), ("wx_a", "wx_b")
+    for body, last_times in ((EARLY, {}), (LATE, dict.fromkeys(feeds, "2024-03-02"))):
+        host = host_with({f"{feed}/20240302.txt": body for feed in feeds})
+        sync_stations(stations, host, marks(**last_times), mirror)
+    assert mirror.lines().count() == 4 and len(data_files(mirror.path)) == 3
+
+    sync_stations(stations, host_with({f"{feed}/20240302.txt": MARK for feed in feeds}), marks(), mirror)
+    assert rows(mirror.lines().where("line != ''"), "feed", "line") == [("wx_a", MARK), ("wx_b", MARK)]
+
+
 def test_refreshes_follow_a_growing_log_and_then_change_nothing(mirror, table):
     def merged(files):
         return refresh(registry("wx_a"), host_with(files), mirror, table).merged

@@ -23,7 +23,7 @@ _LEAST_SPREAD = {
     "rain_inches": 0.1,
 }
 
-# A station with fewer values of a signal is judged by the fleet's profile.
+# A station with fewer values of a signal is measured against the fleet's profile.
 _LEAST_VALUES = 30
 
 
@@ -33,17 +33,23 @@ def score_anomalies(readings: DataFrame, threshold: float = 3.0) -> DataFrame:
     A station's normal behaviour is the 5th, 50th and 95th percentile of each signal, which faults barely
     move. A value scores its distance from the median, in units of the spread on that side: about 1 at the
     outer percentiles. Gives (station, dt, score, signal, value, expected, anomalous), where ``anomalous``
-    means a score above ``threshold``. Values beyond the chart limits are known to be bad and are not scored.
+    means a score above ``threshold``. Values beyond the chart limits are known to be bad and are not scored;
+    a reading with nothing else scores 0.
     """
-    signals = _signals(readings)
-    profiles = materialize(signals.rollup("station").agg(F.struct(*map(_profile, _LEAST_SPREAD)).alias("normal")))
-    fleet = profiles.where(F.col("station").isNull()).select("normal").scalar()
+    signals, names = _signals(readings), list(_LEAST_SPREAD)
+    scores, worst = F.col("scores"), F.col("worst")
     return (
         signals.distinct()
-        .join(profiles, "station")
-        .withColumn("fleet", fleet)
-        .select(*KEY, F.inline(F.array(F.greatest(*map(_surprise, _LEAST_SPREAD)))))
-        .dropna(subset="score")
+        .join(_profiles(signals), "station")
+        .withColumn("scores", F.array(*map(_score, names)))
+        .withColumn("worst", F.array_position(scores, F.array_max(scores)) - 1)
+        .select(
+            *KEY,
+            F.zeroifnull(F.get(scores, worst)).alias("score"),
+            F.get(F.lit(names), worst).alias("signal"),
+            F.get(F.array(*names), worst).alias("value"),
+            F.get(F.array(*(f"{name}_median" for name in names)), worst).alias("expected"),
+        )
         .withColumn("anomalous", F.col("score") > threshold)
     )
 
@@ -66,14 +72,24 @@ def _signals(readings: DataFrame) -> DataFrame:
     )
 
 
-def _profile(signal: str) -> Column:
-    trusted = (F.count(signal) >= _LEAST_VALUES) | (F.grouping("station") == 1)
-    return F.when(trusted, F.percentile_approx(signal, [0.05, 0.5, 0.95], 200)).alias(signal)
+def _profiles(signals: DataFrame) -> DataFrame:
+    """Per station and signal, the columns ``<signal>_median``, ``<signal>_below`` and ``<signal>_above``."""
 
+    def percentiles(name: str) -> Column:
+        trusted = (F.count(name) >= _LEAST_VALUES) | (F.grouping("station") == 1)
+        return F.when(trusted, F.percentile_approx(name, [0.05, 0.5, 0.95], 200)).alias(name)
 
-def _surprise(signal: str) -> Column:
-    value, profile = F.col(signal), F.coalesce(f"normal.{signal}", f"fleet.{signal}")
-    median = profile[1]
-    spread = F.when(value > median, profile[2] - median).otherwise(median - profile[0])
-    score = F.abs(value - median) / F.greatest(spread, F.lit(_LEAST_SPREAD[signal]))
-    return F.struct(score.alias("score"), F.lit(signal).alias("signal"), value.alias("value"), median.alias("expected"))
+    learned = materialize(signals.rollup("station").agg(F.struct(*map(percentiles, _LEAST_SPREAD)).alias("own")))
+    fleet = learned.where(F.col("station").isNull()).select("own").scalar()
+    columns = {}
+    for name, least in _LEAST_SPREAD.items():
+        low, median, high = (F.coalesce(f"own.{name}", f"fleet.{name}")[index] for index in range(3))
+        columns[f"{name}_median"] = median
+        columns[f"{name}_below"] = F.greatest(median - low, F.lit(least))
+        columns[f"{name}_above"] = F.greatest(high - median, F.lit(least))
+    return learned.withColumn("fleet", fleet).withColumns(columns).drop("own", "fleet")
+
+
+def _score(name: str) -> Column:
+    deviation = F.col(name) - F.col(f"{name}_median")
+    return F.greatest(deviation / F.col(f"{name}_above"), -deviation / F.col(f"{name}_below"))

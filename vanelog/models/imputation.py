@@ -57,8 +57,8 @@ def fit_calibration(pairs: DataFrame) -> DataFrame:
 def estimate_temperature(pairs: DataFrame, calibration: DataFrame) -> DataFrame:
     """(station, dt, actual, estimate). A station without a calibration gets the fleet's mean offset."""
     own = F.col("offset") + F.col("slope") * (F.col("second") - F.col("centre"))
-    correction = F.coalesce(own, calibration.agg(F.avg("offset")).scalar(), F.lit(0.0))
-    return pairs.join(calibration, "station", "left").select(*KEY, "actual", (F.col("second") + correction).alias("estimate"))
+    estimate = F.col("second") + F.coalesce(own, calibration.agg(F.avg("offset")).scalar(), F.lit(0.0))
+    return pairs.join(calibration, "station", "left").select(*KEY, "actual", estimate.alias("estimate"))
 
 
 def impute_temperature(readings: DataFrame, held_out: Column | None = None) -> DataFrame:

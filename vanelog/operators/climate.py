@@ -89,18 +89,19 @@ def trailing_day(readings: DataFrame) -> DataFrame:
             F.min(TEMPERATURE.value()).alias("temp_min_24h"),
             F.max(TEMPERATURE.value()).alias("temp_max_24h"),
         )
+        .withColumn("hour", hour_number("dt"))
     )
     earlier_hours = Window.partitionBy("station").orderBy("hour").rangeBetween(-23, -1)
     whole_hours = (
-        moments.groupBy("station", hour_number("dt").alias("hour"))
+        moments.groupBy("station", "hour")
         .agg(*(fold(name).alias(name) for name, fold in folds.items()))
         .select("station", "hour", part(F.lit(True), earlier_hours).alias("between"))
     )
     echo, same_hour = F.col("echo"), Window.partitionBy("station", "hour")
+    echoes = moments.withColumns({"dt": F.col("dt") + days(1), "hour": F.col("hour") + 24, "echo": F.lit(True)})
     return (
-        moments.withColumn("echo", F.explode(F.lit([False, True])))
-        .withColumn("dt", F.col("dt") + days(echo.cast("int")))
-        .withColumn("hour", hour_number("dt"))
+        moments.withColumn("echo", F.lit(False))
+        .unionByName(echoes)
         .withColumn("tail", part(echo, same_hour.orderBy(F.desc("dt"))))
         .where(~echo)
         .withColumn("head", part(F.lit(True), same_hour.orderBy("dt")))

@@ -17,7 +17,7 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     """
     edges = materialize(_directed(pairs))
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges.toDF("node", "root")
 
 
@@ -28,7 +28,7 @@ def _directed(pairs: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", node)
+    return materialize(edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("least")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

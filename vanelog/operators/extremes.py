@@ -1,7 +1,6 @@
 """The gauges: all-time extremes and current values per station, and their captions."""
 
 from collections.abc import Callable, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ def station_extremes(readings: DataFrame, metrics: Sequence[Metric] = METRICS) -
 
     A station without a finite value of a metric has no row for it.
     """
-    return readings.dropna(subset="station").groupBy("station").agg(_extremes(tuple(metrics))).dropna()
+    return readings.dropna(subset="station").groupBy("station").agg(_extremes(metrics)).dropna()
 
 
 def daily_extremes(readings: DataFrame) -> DataFrame:
@@ -90,8 +89,7 @@ def describe_metrics(rows: DataFrame) -> DataFrame:
     )
 
 
-@cache
-def _extremes(metrics: tuple[Metric, ...]) -> Column:
+def _extremes(metrics: Sequence[Metric]) -> Column:
     def of_metric(metric: Metric) -> dict[str, Column]:
         value = metric.value()
         return {"min_val": F.min(value), "max_val": F.max(value), "n_values": F.count(value)}

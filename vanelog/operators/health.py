@@ -1,5 +1,7 @@
 """How the stations themselves are doing: outages, restarts, clocks, stuck sensors and connections."""
 
+import operator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from vanelog.operators.components import connected_components
 from vanelog.operators.distribution import exact_median
 from vanelog.operators.marks import latest_timestamp
 from vanelog.operators.merge import keyed
-from vanelog.operators.ordered import chain_width, find_runs, number_chains, number_rows
+from vanelog.operators.ordered import chain_width, find_runs, hourly_moments, number_chains, number_rows
 from vanelog.sources.scratch import materialize
 
 # Sensors whose value changes all the time when they work.
@@ -49,7 +51,8 @@ def reporting_gaps(readings: DataFrame, gap_minutes: int = 60) -> DataFrame:
         .withColumnRenamed("last_dt", "gap_start")
         .withColumn("gap_end", F.coalesce(resumed, latest_timestamp(readings).scalar()))
         .where(end > start + minutes(gap_minutes))
-        .select("station", start, end, seconds_between(start, end).alias("gap_seconds"), resumed.isNull().alias("ongoing"))
+        .withColumns({"gap_seconds": seconds_between(start, end), "ongoing": resumed.isNull()})
+        .select("station", "gap_start", "gap_end", "gap_seconds", "ongoing")
     )
 
 
@@ -69,7 +72,7 @@ def availability(readings: DataFrame) -> DataFrame:
 def boot_sessions(readings: DataFrame) -> DataFrame:
     """Each station's history cut at restarts, which show as a fall in uptime and reset the device counter."""
     uptimes = readings.select("station", "dt", F.col("uptime_seconds").alias("state")).dropna()
-    sessions = materialize(find_runs(uptimes, ["station"], lambda previous, current: current < previous))
+    sessions = materialize(find_runs(hourly_moments(uptimes), ["station"], operator.gt))
     return number_rows(sessions, ["station"], [day_of("first_dt")], ["first_dt"], "session_no").select(
         "station",
         "session_no",
@@ -83,18 +86,22 @@ def boot_sessions(readings: DataFrame) -> DataFrame:
 
 def stuck_sensor_runs(readings: DataFrame, min_length: int = 10) -> DataFrame:
     """Stretches of at least ``min_length`` equal values. A missing value does not end a stretch."""
-    values = (finite(F.col(sensor).cast("double")).alias(sensor) for sensor in RESTLESS_SENSORS)
-    points = readings.select("station", "dt", *values).unpivot(["station", "dt"], None, "sensor", "state").dropna()
-    runs = find_runs(points, ["station", "sensor"], lambda previous, current: current != previous, min_length)
+    states = (
+        F.struct(F.lit(sensor).alias("sensor"), finite(F.col(sensor).cast("double")).alias("state"))
+        for sensor in RESTLESS_SENSORS
+    )
+    moments = hourly_moments(keyed(readings).select("station", "dt", *RESTLESS_SENSORS))
+    points = moments.select("*", F.inline(F.array(*states))).dropna(subset="state")
+    runs = find_runs(points, ["station", "sensor"], operator.ne, min_length)
     return runs.select("station", "sensor", "first_dt", "last_dt", "n_readings", F.col("first_state").alias("value"))
 
 
 def network_history(readings: DataFrame) -> DataFrame:
     """Each station's periods with one local address, network name and public address."""
     complete = keyed(readings).dropna(subset=_CONNECTION)
-    points = complete.select("station", "dt", F.struct(*_CONNECTION).alias("state"))
-    return find_runs(points, ["station"], lambda previous, current: current != previous).select(
-        "station", F.col("first_dt").alias("valid_from"), F.col("next_dt").alias("valid_to"), "first_state.*", "n_readings"
+    points = hourly_moments(complete.select("station", "dt", F.struct(*_CONNECTION).alias("state")))
+    return find_runs(points, ["station"], operator.ne).selectExpr(
+        "station", "first_dt AS valid_from", "next_dt AS valid_to", "first_state.*", "n_readings"
     )
 
 
@@ -123,7 +130,7 @@ def uplink_groups(readings: DataFrame) -> DataFrame:
     address = F.col("server_rmt_ip").alias("address")
     uses = materialize(readings.where(F.col("station").isNotNull()).select("station", address).distinct())
     # Linking every user of an address to its least user connects them without listing their pairs.
-    hubs = uses.dropna().groupBy("address").agg(F.min("station").alias("hub"))
+    hubs = materialize(uses.dropna().groupBy("address").agg(F.min("station").alias("hub")))
     roots = connected_components(uses.join(hubs, "address").select("station", "hub")).toDF("station", "root")
     members = (
         uses.select("station")
@@ -135,7 +142,7 @@ def uplink_groups(readings: DataFrame) -> DataFrame:
     groups = members.groupBy("group_id").agg(
         F.count("*").alias("group_size"), F.sum(F.zeroifnull("count")).alias("addresses")
     )
-    return members.join(groups, "group_id").select("station", "group_id", "group_size", "addresses")
+    return members.join(materialize(groups), "group_id").select("station", "group_id", "group_size", "addresses")
 
 
 def active_station_counts(readings: DataFrame) -> DataFrame:
@@ -145,13 +152,13 @@ def active_station_counts(readings: DataFrame) -> DataFrame:
     station's next day takes over. A running total of these changes needs no distinct count per window.
     """
     day = F.col("day")
-    ranges = F.array(*(F.struct(F.lit(span.name).alias("range_name"), F.lit(span.days).alias("days")) for span in RANGES))
+    ranges = [F.struct(F.lit(span.name).alias("range_name"), F.lit(span.days).alias("days")) for span in RANGES]
     station_days = (
         keyed(readings)
         .groupBy("station", F.unix_date(day_of("dt")).alias("day"))
         .agg(F.count("*").alias("n"))
         .withColumn("next_day", F.lead(day).over(Window.partitionBy("station").orderBy(day)))
-        .select("*", F.inline(ranges))
+        .select("*", F.inline(F.array(*ranges)))
     )
     changes = station_days.selectExpr(
         "range_name",

@@ -38,7 +38,7 @@ def field_quality(lines: DataFrame) -> DataFrame:
 
     A feed's records come in few shapes, so shapes are counted first and only then spread over the measures.
     """
-    measures, field, raw = F.lit(MEASURES), F.col("field"), F.col("raw")
+    field, raw = F.col("field"), F.col("raw")
     lost = F.expr("array_compact(array({}))".format(", ".join(f"nvl2({name}, null, '{name}')" for name in MEASURES)))
     shapes = (
         parse_lines(lines, MEASURES)
@@ -61,7 +61,8 @@ def field_quality(lines: DataFrame) -> DataFrame:
     )
     states = ("absent", "json_null", "usable", "unusable")
     counts = (F.sum(F.when(F.col("state") == name, F.col("count")).otherwise(0)).alias(name) for name in states)
-    return shapes.withColumn("field", F.explode(measures)).withColumn("state", state).groupBy("feed", "field").agg(*counts)
+    fields = shapes.withColumn("field", F.explode(F.lit(MEASURES))).withColumn("state", state)
+    return fields.groupBy("feed", "field").agg(*counts)
 
 
 def unknown_fields(lines: DataFrame) -> DataFrame:

@@ -51,10 +51,10 @@ def mark_report(readings: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def missed_readings(records: DataFrame, stored: DataFrame) -> DataFrame:
+def missed_readings(records: DataFrame, stored: DataFrame, marks: DataFrame) -> DataFrame:
     """The winning records that lie behind their station's mark and yet are not stored."""
     unstored = dedup_latest(records).join(stored.select(*KEY).distinct(), KEY, "left_anti")
-    behind = unstored.join(high_water_marks(stored), "station").where(F.col("dt") < F.col("last_ts"))
+    behind = unstored.join(marks, "station").where(F.col("dt") < F.col("last_ts"))
     return behind.select(*COLUMNS)
 
 

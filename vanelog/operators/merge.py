@@ -25,6 +25,11 @@ def keyed(readings: DataFrame) -> DataFrame:
     return readings.where(has_key())
 
 
+def has_repeated_keys(readings: DataFrame) -> bool:
+    """Whether any station and time occur twice. Only the keys are read and shuffled."""
+    return not keyed(readings).groupBy(*KEY).count().where(F.col("count") > 1).isEmpty()
+
+
 def dedup_latest(readings: DataFrame, order: Sequence[str] = ("millis",), count_as: str | None = None) -> DataFrame:
     """One whole row per station and time: the greatest by ``order``, by default the highest device counter.
 
@@ -48,9 +53,9 @@ def best_versions(readings: DataFrame, name: str, order: Sequence[str] = ("milli
 
 def match_stored(stored: DataFrame, source: DataFrame) -> DataFrame:
     """Per key of ``source``, its winning values as ``new`` and the stored values, if any, as ``old``."""
-    # With a small source, the semi-join drops the unmatched stored rows before they are shuffled.
-    matches = stored.join(source.select(*KEY).distinct(), KEY, "left_semi")
-    return best_versions(source, "new").join(best_versions(matches, "old"), KEY, "left").drop("copies")
+    # Where the source's keys are small enough to broadcast, Spark applies this semi-join before the shuffle.
+    matches = best_versions(stored, "old").join(source.select(*KEY).distinct(), KEY, "left_semi")
+    return best_versions(source, "new").join(matches, KEY, "left").drop("copies")
 
 
 def merge_changes(stored: DataFrame, source: DataFrame, policy: Policy) -> DataFrame:

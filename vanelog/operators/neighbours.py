@@ -41,7 +41,7 @@ def nearest_peers(points: DataFrame, peers: int, cell_size: int = 512) -> DataFr
         .where(F.col("cell") != F.col("home"))
     )
     found = at_home.unionByName(_search(travellers.select("cell", "vector"), candidates, wanted))
-    best = _closest(found, "vector", wanted).select("vector", "peer", "distance")
+    best = materialize(_closest(found, "vector", wanted).select("vector", "peer", "distance"))
     others = points.join(best, "vector").where(F.col("peer") != F.col("station"))
     return _closest(others, "station", peers).select("station", "place", "peer", "distance")
 
@@ -65,7 +65,8 @@ def _search(seekers: DataFrame, candidates: DataFrame, wanted: int) -> DataFrame
             distances = np.linalg.norm(np.stack(part["vector"])[:, None] - vectors, axis=2)
             best = np.argsort(distances, axis=1, kind="stable")[:, :wanted]
             repeated = part.loc[part.index.repeat(best.shape[1])]
-            found.append(repeated.assign(peer=names[best].ravel(), distance=np.take_along_axis(distances, best, 1).ravel()))
+            nearest = np.take_along_axis(distances, best, axis=1)
+            found.append(repeated.assign(peer=names[best].ravel(), distance=nearest.ravel()))
         return pd.concat(found)
 
     by_cell = seekers.groupBy("cell").cogroup(candidates.select("cell", "station", "vector").groupBy("cell"))

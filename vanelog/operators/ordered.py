@@ -66,23 +66,24 @@ def _before(
     return joined.withColumn("_before", combine(F.col("_before"), F.col("_carried"))).drop("_carried")
 
 
-def find_runs(points: DataFrame, keys: Sequence[str], breaks: Combine, min_length: int = 1) -> DataFrame:
-    """Cut the (keys, dt, state) rows of each group into runs, wherever ``breaks(previous, current)`` holds.
+def hourly_moments(points: DataFrame) -> DataFrame:
+    """The distinct (station, dt, ...) rows with their ``hour`` and ``n_readings``, spread by station and hour."""
+    moments = points.groupBy(*points.columns).agg(F.count("*").alias("n_readings"))
+    return moments.withColumn("hour", truncate_time("dt", "hour")).repartition("station", "hour")
+
+
+def find_runs(moments: DataFrame, keys: Sequence[str], breaks: Combine, min_length: int = 1) -> DataFrame:
+    """Cut :func:`hourly_moments` with a ``state`` into runs, wherever ``breaks(previous, current)`` holds.
 
     Gives the keys, first_dt, last_dt, first_state, last_state, n_readings, and next_dt, which is the start of
     the following run. Runs are found within each hour first. Only the two pieces that touch the ends of an
     hour can go on beyond it, so at most two rows per hour of a group ever meet in one task.
     """
     time, state, length = F.col("dt"), F.col("state"), F.col("n_readings")
-    moments = (
-        points.groupBy(*keys, "dt", "state")
-        .agg(F.count("*").alias("n_readings"))
-        .withColumn("hour", truncate_time("dt", "hour"))
-        .withColumns({"first_dt": time, "last_dt": time, "first_state": state, "last_state": state})
-        .withColumns({"opens": F.lit(False), "next_dt": F.lit(None).cast("timestamp_ntz")})
-    )
+    ends = {"first_dt": time, "last_dt": time, "first_state": state, "last_state": state}
+    singles = moments.withColumns({**ends, "opens": F.lit(False), "next_dt": F.lit(None).cast("timestamp_ntz")})
     complete = F.col("opens") & F.col("next_dt").isNotNull()
-    pieces = _join_pieces(moments, [*keys, "hour"], breaks).where(~complete | (length >= min_length))
+    pieces = _join_pieces(singles, [*keys, "hour"], breaks).where(~complete | (length >= min_length))
     runs = _join_pieces(pieces.withColumn("lane", F.when(complete, F.col("hour"))), [*keys, "lane"], breaks)
     return runs.where(length >= min_length).drop("lane", "opens")
 

@@ -29,7 +29,7 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = COLUMNS, offsets: Off
     ``is_record`` says whether the line is exactly one strict JSON object, and ``dt_text`` is its time as
     written. Asking only for the columns that are needed saves converting the others.
     """
-    record, typed = _parser(tuple(columns), Offsets(offsets))
+    record, typed = _parser(lines.sparkSession.sparkContext.applicationId, tuple(columns), Offsets(offsets))
     # A filter is pushed through a projection by repeating its expressions, but not through a generator.
     return lines.withColumn("record", F.explode(F.array(record))).select(*lines.columns, *typed)
 
@@ -68,10 +68,10 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 @cache
-def _parser(columns: tuple[str, ...], offsets: Offsets) -> tuple[Column, list[Column]]:
+def _parser(_application: str, columns: tuple[str, ...], offsets: Offsets) -> tuple[Column, list[Column]]:
     """The parse of ``line``, and the columns that are drawn from it under the name ``record``.
 
-    The result is cached because it has hundreds of nodes and a stream asks for it in every batch.
+    The result has hundreds of nodes and a stream asks for it in every batch, so it is cached per application.
     """
     types = {FIELDS[name].path: FIELDS[name].type for name in ("dt", *columns)}
     schema = record_schema({path: TEXT if kind == TIME else kind for path, kind in types.items()})

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vanelog.catalog import METRIC_NAMES, Metric, per_metric
+from vanelog.catalog import METRIC_NAMES, RANGE_NAMES, Metric, per_metric
 from vanelog.functions.text import series_name, series_title
 from vanelog.functions.times import iso_seconds
 from vanelog.operators.rollup import mask_outliers
@@ -89,6 +89,8 @@ def series_arrays(buckets: DataFrame, metric: Metric, masked: bool = True) -> Da
     )
     return (
         charted.where(value.isNotNull())
+        # Filling can multiply the data, so the number of tasks is fixed instead of following the input's size.
+        .repartition(buckets.sparkSession.sparkContext.defaultParallelism, "station")
         .groupBy("station")
         .agg(F.collect_list(point).alias("points"))
         .withColumn("axis", axis)
@@ -131,18 +133,21 @@ def metric_records(buckets: DataFrame, metric: Metric) -> DataFrame:
 def chart_points(range_buckets: DataFrame) -> DataFrame:
     """One row per range, metric, station and bucket with an aggregate; ``value`` is null where it is masked."""
 
-    def values(metric: Metric) -> dict[str, Column]:
-        return {"aggregate": F.col(metric.name), "value": metric.mask(F.col(metric.name))}
-
-    points = range_buckets.select("range_name", "station", _time_label(), *METRIC_NAMES).select("*", per_metric(values))
-    return points.where(F.col("aggregate").isNotNull()).select(
-        "range_name",
-        "metric",
-        "station",
-        "timestamp",
-        "value",
-        series_name(F.col("station"), F.col("metric")).alias("series_name"),
-        series_title(F.col("range_name"), F.col("metric")).alias("title"),
+    def point(metric: Metric) -> dict[str, Column]:
+        # Titles are made from constants, so each is worked out once instead of once per point.
+        titles = F.array(*(series_title(F.lit(name), F.lit(metric.name)) for name in RANGE_NAMES))
+        return {
+            "aggregate": F.col(metric.name),
+            "value": metric.mask(F.col(metric.name)),
+            "title": F.map_from_arrays(F.lit(RANGE_NAMES), titles)[F.col("range_name")],
+        }
+
+    return (
+        range_buckets.select("range_name", "station", _time_label(), *METRIC_NAMES)
+        .select("*", per_metric(point))
+        .where(F.col("aggregate").isNotNull())
+        .withColumn("series_name", series_name(F.col("station"), F.col("metric")))
+        .select("range_name", "metric", "station", "timestamp", "value", "series_name", "title")
     )
 
 

@@ -25,9 +25,18 @@ def window_bounds(readings: DataFrame, range_name: str) -> DataFrame:
     return latest_timestamp(readings).select((F.col("latest") - look_back).alias("start"), F.col("latest").alias("end"))
 
 
+def window_start(readings: DataFrame, range_name: str) -> Column:
+    """The start of a range as a constant, found by one small job. It is null for a table without times.
+
+    A constant reaches the scan, and lets the branches of a plan that share a range also share its shuffle.
+    """
+    (start,) = window_bounds(readings, range_name).select(F.col("start").cast("string")).first()
+    return F.lit(start).cast("timestamp_ntz")
+
+
 def trailing_window(readings: DataFrame, range_name: str) -> DataFrame:
-    """The readings within a range, both ends included. The bound is pushed down into the scan."""
-    return readings.where(F.col("dt") >= window_bounds(readings, range_name).select("start").scalar())
+    """The readings within a range, both ends included."""
+    return readings.where(F.col("dt") >= window_start(readings, range_name))
 
 
 def bucketed(readings: DataFrame, width_minutes: int) -> DataFrame:
@@ -70,7 +79,7 @@ def range_from_tiers(tiers: DataFrame, readings: DataFrame, range_name: str) ->
     A range starts in the middle of a bucket, so that one bucket is computed from the readings.
     """
     width = range_named(range_name).bucket_minutes
-    start = window_bounds(readings, range_name).select("start").scalar()
+    start = window_start(readings, range_name)
     whole = tiers.where((F.col("width_minutes") == width) & (F.col("timestamp") >= start))
     opening = rollup(readings.where(F.col("dt").between(start, start + minutes(width))), width)
     columns = ["timestamp", "station", *METRIC_NAMES]
@@ -114,13 +123,12 @@ def _aggregates(metrics: Sequence[Metric]) -> list[Column]:
 def _range_buckets(readings: DataFrame) -> DataFrame:
     """Each reading once per range that holds it, with ``range_name`` and that range's ``timestamp``."""
     longest, time = RANGES[-1], F.col("dt")
-    earliest = window_bounds(readings, longest.name).select("start").scalar()
-    recent = readings.where(time >= earliest).withColumn("elapsed", time - earliest)
+    earliest = window_start(readings, longest.name)
     buckets = {
-        span.name: F.when(F.col("elapsed") >= days(longest.days - span.days), floor_minutes(time, span.bucket_minutes))
+        span.name: F.when(time >= earliest + days(longest.days - span.days), floor_minutes(time, span.bucket_minutes))
         for span in RANGES
     }
-    return _fan_out(recent, buckets, "range_name")
+    return _fan_out(readings.where(time >= earliest), buckets, "range_name")
 
 
 def _fan_out(readings: DataFrame, buckets: Mapping[str, Column], label: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vanelog.functions.times import Offsets
 from vanelog.operators.manifest import split_lines
-from vanelog.operators.marks import missed_readings
+from vanelog.operators.marks import high_water_marks, missed_readings
 from vanelog.operators.merge import Policy
 from vanelog.operators.parse import classify_lines, parse_readings, rejected_lines, station_logs
 from vanelog.plans.upsert import MergeSummary, merge_into
@@ -60,6 +60,7 @@ def backfill(logs: DataFrame, table: TimeTable, offsets: Offsets = Offsets.DROP)
     """
     records = parse_readings(split_lines(logs.select("body")), COLUMNS, offsets)
     with table.lock():
-        missed = materialize(missed_readings(records, table.read()))
+        stored = table.read()
+        missed = materialize(missed_readings(records, stored, materialize(high_water_marks(stored))))
         table.append(missed)
     return missed

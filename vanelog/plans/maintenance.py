@@ -3,14 +3,14 @@
 import math
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from vanelog.functions.times import Offsets, day_of
 from vanelog.operators.log_quality import compact_lines
-from vanelog.operators.merge import dedup_latest, has_key
+from vanelog.operators.merge import dedup_latest, has_key, has_repeated_keys
 from vanelog.operators.parse import parse_readings, station_logs
-from vanelog.schema import COLUMNS, KEY
+from vanelog.schema import COLUMNS
 from vanelog.sources.outputs import publish
 from vanelog.sources.scratch import Scratch
 from vanelog.sources.table import TimeTable
@@ -28,47 +28,43 @@ class IntegrityError(RuntimeError):
     """A check of the table after a write found something that should not be."""
 
 
-def file_counts(table: TimeTable) -> DataFrame:
-    """Per partition, the number of data ``files`` and of ``rows``. Only file footers are read."""
-    per_file = table.scan().groupBy(table.period.value, "_metadata.file_name").count()
-    return per_file.groupBy(table.period.value).agg(F.count("*").alias("files"), F.sum("count").alias("rows"))
-
-
 def describe_partitions(table: TimeTable) -> DataFrame:
-    """Per partition, its rows, distinct stations, first and last time, and number of files."""
-    period = table.period.value
-    contents = table.scan().groupBy(period).agg(
+    """Per partition, its rows, distinct stations, first and last time, and number of data files."""
+    rows = table.scan().withColumn("file", F.col("_metadata.file_name"))
+    return rows.groupBy(table.period.value).agg(
         F.count("*").alias("stored_rows"),
         F.count_distinct("station").alias("stations"),
         F.min(table.time_column).alias("first_dt"),
         F.max(table.time_column).alias("last_dt"),
+        F.count_distinct("file").alias("files"),
     )
-    return contents.join(file_counts(table).drop("rows"), period)
 
 
-def compact_table(table: TimeTable, rows_per_file: int = ROWS_PER_FILE) -> set[date]:
-    """Rewrite the partitions that have far more files than their rows need, and return which they were.
+def compact_table(table: TimeTable, rows_per_file: int = ROWS_PER_FILE) -> dict[date, int]:
+    """Rewrite the partitions that have far more files than their rows need; return how many each had.
 
     Row counts and checksums are compared afterwards. A second run finds nothing to do.
     """
-    period = table.period.value
+    period, file_name = table.period.value, "_metadata.file_name"
     with table.lock():
-        needed = {
-            start: math.ceil(rows / rows_per_file)
-            for start, files, rows in file_counts(table).dropna().collect()
-            if files > math.ceil(rows / rows_per_file) * _TOLERATED_EXCESS
-        }
+        stored = table.scan()
+        sizes = stored.groupBy(period, file_name).count().groupBy(period).agg(F.count("*"), F.sum("count"))
+        found, needed = {}, {}
+        for start, files, rows in sizes.dropna().collect():
+            if files > math.ceil(rows / rows_per_file) * _TOLERATED_EXCESS:
+                found[start], needed[start] = files, math.ceil(rows / rows_per_file)
         if not needed:
-            return set()
-        before = _fingerprint(table.read(needed))
+            return {}
         files_needed = F.expr("map({})".format(", ".join(f"date'{start}', {n}" for start, n in needed.items())))
-        block = F.xxhash64("_metadata.file_name", F.floor(F.col("_metadata.row_index") / _ROWS_PER_BLOCK))
-        tasks = max(table.spark.sparkContext.defaultParallelism, math.ceil(before[0] / rows_per_file))
-        rows = table.scan(needed).withColumn("file", F.pmod(block, files_needed[F.col(period)]))
-        table.writer(rows.repartition(tasks, period, "file")).mode("overwrite").parquet(table.path)
+        fragmented = stored.where(F.map_contains_key(files_needed, F.col(period)))
+        before = _fingerprint(fragmented.drop(period))
+        block = F.xxhash64(file_name, F.floor(F.col("_metadata.row_index") / _ROWS_PER_BLOCK))
+        tasks = max(table.spark.sparkContext.defaultParallelism, math.ceil(before["rows"] / rows_per_file))
+        arranged = fragmented.withColumn("file", F.pmod(block, files_needed[F.col(period)]))
+        table.writer(arranged.repartition(tasks, period, "file")).mode("overwrite").parquet(table.path)
         if _fingerprint(table.read(needed)) != before:
             raise IntegrityError(f"compacting {table.path} changed its rows")
-    return set(needed)
+    return found
 
 
 def compact_mirror(lines: DataFrame, folder: str) -> DataFrame:
@@ -76,8 +72,9 @@ def compact_mirror(lines: DataFrame, folder: str) -> DataFrame:
 
     The copy is a mirror in its own right, and loads to the same table. The old one is left to its owner.
     """
-    compacted = compact_lines(station_logs(lines)).hint("rebalance", "feed")
-    return publish(compacted.sortWithinPartitions("feed", "file_path", "line_no"), folder, "mirror", ["feed"])
+    compacted = compact_lines(station_logs(lines)).withColumn("folder", F.col("feed")).hint("rebalance", "folder")
+    arranged = compacted.sortWithinPartitions("folder", "file_path", "line_no")
+    return publish(arranged, folder, "mirror", ["folder"]).drop("folder")
 
 
 def rebuild_day(table: TimeTable, lines: DataFrame, day: date, offsets: Offsets = Offsets.DROP) -> DataFrame:
@@ -96,12 +93,11 @@ def rebuild_day(table: TimeTable, lines: DataFrame, day: date, offsets: Offsets
             raise ValueError(f"the mirror holds no reading of {day}")
         table.replace(table.read(partition).where(~on_day).unionByName(rebuilt))
         repaired = table.read(partition).where(on_day)
-        if not repaired.groupBy(*KEY).count().where(F.col("count") > 1).isEmpty():
+        if has_repeated_keys(repaired):
             raise IntegrityError(f"{day} still has repeated keys in {table.path}")
     return repaired
 
 
-def _fingerprint(rows: DataFrame) -> tuple[int, int]:
-    """The number of rows, and a checksum that does not depend on their order."""
-    count, checksum = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)"))).first()
-    return count, int(checksum or 0)
+def _fingerprint(rows: DataFrame) -> Row:
+    """The number of ``rows``, and a checksum that does not depend on their order."""
+    return rows.agg(F.count("*").alias("rows"), F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)"))).first()

@@ -1,5 +1,7 @@
 """Data quality: what is wrong in the logs, and where host, mirror and table disagree."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vanelog.operators import log_quality, reconcile
@@ -23,7 +25,8 @@ WITH pieces AS (
     FROM host_files WHERE http_status = 200
     UNION ALL SELECT feed, file_path, line, false FROM mirror_lines),
 texts AS (
-    SELECT feed, file_name, {sql.stripped("piece")} AS text, bool_or(on_host) AS hosted, bool_or(NOT on_host) AS mirrored,
+    SELECT feed, file_name, {sql.stripped("piece")} AS text,
+           bool_or(on_host) AS hosted, bool_or(NOT on_host) AS mirrored,
            count(*) FILTER (on_host AND {sql.stripped("piece")} <> '') AS h,
            count(*) FILTER (NOT on_host AND {sql.stripped("piece")} <> '') AS m
     FROM pieces WHERE {sql.is_dated_log("file_name")} GROUP BY 1, 2, 3)
@@ -163,7 +166,7 @@ def validate_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _out_of_order(column: str) -> str:
-    pairs = [(column.format(low), column.format(high)) for low, high in (("min", "avg"), ("avg", "max"), ("min", "max"))]
+    pairs = combinations(map(column.format, ("min", "avg", "max")), 2)
     return " OR ".join(f"({a} > {b} AND isfinite({a}::DOUBLE) AND isfinite({b}::DOUBLE))" for a, b in pairs)
 
 

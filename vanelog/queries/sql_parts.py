@@ -105,7 +105,10 @@ def buckets(rows: str, minutes: int) -> str:
 
 def metric_values(rows: str) -> str:
     """Every finite value of a station, as the row's other columns with ``metric`` and ``value``."""
-    parts = (f"SELECT *, '{name}' AS metric, {column}::DOUBLE AS value FROM source" for name, column in METRIC_COLUMNS.items())
+    parts = (
+        f"SELECT *, '{name}' AS metric, {column}::DOUBLE AS value FROM source"
+        for name, column in METRIC_COLUMNS.items()
+    )
     return f"""(
         WITH source AS (SELECT * FROM {rows})
         SELECT * FROM ({" UNION ALL ".join(parts)}) WHERE station IS NOT NULL AND isfinite(value))"""

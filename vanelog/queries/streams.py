@@ -19,14 +19,14 @@ def stream_mark_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_MARK_FILTER_SQL = f"""
-WITH judged AS (
+WITH marked AS (
     SELECT station, batch_no, dt,
            greatest(last_ts, max(dt) OVER (PARTITION BY station ORDER BY batch_no
                                            RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS mark
     FROM {sql.DELIVERED} LEFT JOIN {sql.MARKS} USING (station))
 SELECT station, batch_no, count(*) FILTER (mark IS NULL OR dt > mark) AS accepted,
        count(*) FILTER (dt <= mark) AS dropped, max(greatest(mark, dt)) AS mark_after
-FROM judged GROUP BY station, batch_no
+FROM marked GROUP BY station, batch_no
 """
 
 

@@ -4,7 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vanelog.operators.merge import dedup_latest, has_key
+from vanelog.operators.merge import dedup_latest, has_key, has_repeated_keys
 from vanelog.sources.log_tree import export_logs, scan_logs
 from vanelog.sources.mirror import Mirror
 from vanelog.sources.scratch import Scratch
@@ -39,7 +39,9 @@ class Workspace(Scratch):
     def restore_table(self) -> TimeTable:
         """Fill the table with the exported readings. Copies of a key become one row; keyless rows stay."""
         table, readings = self.table(), self.snapshot.readings()
-        table.append(dedup_latest(readings).unionByName(readings.where(~has_key())))
+        if has_repeated_keys(readings):
+            readings = dedup_latest(readings).unionByName(readings.where(~has_key()))
+        table.append(readings)
         return table
 
     def restore_mirror(self) -> Mirror:

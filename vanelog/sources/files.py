@@ -4,6 +4,10 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# By default a file stream passes over files whose modification time is a week behind the newest, which would
+# lose those that are moved or copied in with their old times.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path as that file system takes it."""

@@ -30,7 +30,7 @@ def scan_logs(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_logs(spark: SparkSession, root: str) -> DataFrame:
     """As :func:`scan_logs`, as a stream. Each file is read once, so files must be complete when they appear."""
-    return _with_origin(spark.readStream.options(**_OPTIONS).text(root), root)
+    return _with_origin(spark.readStream.options(**_OPTIONS, **files.FILES_OF_ANY_AGE).text(root), root)
 
 
 def export_logs(lines: DataFrame, root: str) -> int:

@@ -1,16 +1,19 @@
-"""The landing area: a copy of the host's log files, in one folder per feed."""
+"""The landing area: a copy of the host's log files, with a folder for each feed."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vanelog.schema import INT, LINES, LONG, TEXT, struct_of
+from vanelog.functions.text import file_date
+from vanelog.schema import LINES, LONG, TEXT, struct_of
 from vanelog.sources import files
 
 # sync_id names the sync that landed a line, and action says whether it came with a whole file.
 # The partition column is last, which is where a file stream delivers it.
-_STORED = struct_of(file_path=TEXT, line_no=INT, line=TEXT, sync_id=TEXT, action=TEXT, feed=TEXT)
+_STORED = struct_of(LINES, sync_id=TEXT, action=TEXT, folder=TEXT)
+
+_FILE = ["feed", "file_path"]
 
 SYNC_LOG = struct_of(
     sync_id=TEXT,
@@ -29,8 +32,9 @@ SYNC_LOG = struct_of(
 class Mirror:
     """Log files kept as Parquet rows, one per line, with the file's name and the line's place in it.
 
-    A sync thus adds a few files per feed, not one per log, and growth always shows as new files. A file
-    stream needs that, because it never looks again at a file that it has read.
+    Whole files land in their feed's folder. Lines that are appended later land in a folder that all feeds
+    share for that month, or every poll would leave one tiny file per station. Either way growth shows as new
+    files, which a stream needs: it never looks again at a file that it has read.
     """
 
     spark: SparkSession
@@ -46,7 +50,7 @@ class Mirror:
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The mirrored lines as a stream, optionally with a bound on the stored files read per batch."""
         self.create()
-        # A file can vanish between listing and reading when its feed is rewritten; the new files follow.
+        # A file can vanish between listing and reading when its folder is rewritten; the new files follow.
         reader = self.spark.readStream.schema(_STORED).option("ignoreMissingFiles", "true")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -70,23 +74,29 @@ class Mirror:
         self.land_append(lines.withColumns({"sync_id": F.lit("adopted"), "action": F.lit("full")}))
 
     def land_append(self, lines: DataFrame) -> None:
-        """Add lines, keeping what is there. Feeds without a new line get no new file."""
-        self._write(lines, "append")
-
-    def land_full(self, lines: DataFrame, feeds: DataFrame) -> None:
-        """Rewrite the folders of ``feeds``: add ``lines``, and drop earlier copies of their whole files."""
-        whole_files = lines.where(F.col("action") == "full").select("feed", "file_path").distinct()
-        kept = self._stored().join(feeds, "feed", "left_semi").join(whole_files, whole_files.columns, "left_anti")
-        self._write(kept.unionByName(lines.select(*_STORED.names)), "overwrite")
+        """Add lines, keeping what is there. Without lines, no file is written."""
+        self._write(_with_folder(lines), "append")
+
+    def land_full(self, lines: DataFrame, replaced: DataFrame) -> None:
+        """Put ``lines`` in place of the mirrored files ``replaced``, rewriting the folders that hold those."""
+        stored, gone = self._stored(), F.col("gone").isNotNull()
+        folders = stored.join(replaced, _FILE, "left_semi").select("folder").union(replaced.select("feed")).distinct()
+        kept = (
+            stored.join(folders, "folder", "left_semi")
+            .join(replaced.withColumn("gone", F.lit(True)), _FILE, "left")
+            # Appended lines are blanked, not dropped: a folder that is given no rows would not be rewritten.
+            .where(~gone | (F.col("action") == "append"))
+            .withColumn("line", F.when(gone, "").otherwise(F.col("line")))
+        )
+        self._write(kept.drop("gone").unionByName(_with_folder(lines)), "overwrite")
 
     def _write(self, lines: DataFrame, mode: str) -> None:
         (
-            lines.select(*_STORED.names)
-            .hint("rebalance", "feed")
-            .sortWithinPartitions("feed", "file_path", "line_no")
+            lines.hint("rebalance", "folder")
+            .sortWithinPartitions("folder", *_FILE, "line_no")
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, partitionBy="feed")
+            .parquet(self.path, partitionBy="folder")
         )
 
     def _stored(self) -> DataFrame:
@@ -94,3 +104,9 @@ class Mirror:
 
     def _log_path(self) -> str:
         return f"{self.path}/_sync/log"
+
+
+def _with_folder(lines: DataFrame) -> DataFrame:
+    shared = F.concat(F.lit("appended-"), F.substring(file_date(F.col("file_path")), 1, 6))
+    folder = F.when(F.col("action") == "append", shared).otherwise(F.col("feed"))
+    return lines.withColumn("folder", folder).select(*_STORED.names)

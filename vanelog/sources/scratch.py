@@ -39,7 +39,11 @@ class Scratch:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Write ``frame`` to the shared folder once, for a lazy result that reads it several times."""
+    """Write ``frame`` to the shared folder once, for a lazy result that goes on reading from it.
+
+    Besides saving recomputation, this helps where rows are joined to their own group's totals. Spark then
+    knows the real size of the totals, and can split a hot key, which it cannot do next to an aggregation.
+    """
     return Scratch(frame.sparkSession).keep(frame)
 
 

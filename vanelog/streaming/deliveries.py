@@ -14,7 +14,7 @@ from vanelog.sources.scratch import Scratch
 def stream_deliveries(spark: SparkSession, inbox: str, schema: StructType = DELIVERIES) -> DataFrame:
     """The rows of the deliveries that arrive in ``inbox``. Move a delivery's folder in when it is complete."""
     files.make_folder(spark, inbox)
-    return spark.readStream.schema(schema).parquet(inbox)
+    return spark.readStream.schema(schema).options(**files.FILES_OF_ANY_AGE).parquet(inbox)
 
 
 def replay(deliveries: DataFrame, start: Callable[[DataFrame], StreamingQuery]) -> None:

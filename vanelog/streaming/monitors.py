@@ -19,7 +19,7 @@ from vanelog.sources.table import Period, TimeTable
 from vanelog.streaming.batches import EVERY, CarriedState, each_batch
 
 _MARKS = struct_of(station=TEXT, last_ts=TIME)
-_JUDGED = struct_of(DELIVERIES, mark_after=TIME, is_new=BooleanType())
+_MARKED = struct_of(DELIVERIES, mark_after=TIME, is_new=BooleanType())
 _ALERTS = struct_of(station=TEXT, dt=TIME, metric=TEXT, value=REAL, batch_no=INT)
 _SEEN = struct_of(station=TEXT, dt=TIME, batch_id=LONG)
 _SPELLS = struct_of(station=TEXT, first_dt=TIME, last_dt=TIME, n_readings=LONG)
@@ -41,31 +41,31 @@ class MarkFilter:
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             marks = state.before(batch_id, first_marks)
-            judged = publish(against_marks(batch, marks), f"{self.folder}/rows", f"batch_id={batch_id}", ["is_new"])
-            times = judged.select(*KEY).union(marks.select("station", "last_ts"))
+            marked = publish(against_marks(batch, marks), f"{self.folder}/rows", f"batch_id={batch_id}", ["is_new"])
+            times = marked.select(*KEY).union(marks.select("station", "last_ts"))
             state.save(high_water_marks(times), batch_id)
 
         return each_batch(deliveries, handle, f"{self.folder}/checkpoint", every)
 
     def accepted(self) -> DataFrame:
         """The rows that were passed on."""
-        return self._judged().where("is_new").select(*DELIVERIES.names)
+        return self._marked().where("is_new").select(*DELIVERIES.names)
 
     def dropped(self) -> DataFrame:
         """The rows that were not. They are kept apart, for a backfill."""
-        return self._judged().where(~F.col("is_new")).select(*DELIVERIES.names)
+        return self._marked().where(~F.col("is_new")).select(*DELIVERIES.names)
 
     def tallies(self) -> DataFrame:
         """Per station and delivery, the numbers of accepted and dropped rows, and the mark afterwards."""
-        deliveries = self._judged().groupBy("station", "batch_no")
+        deliveries = self._marked().groupBy("station", "batch_no")
         return deliveries.agg(
             F.count_if("is_new").alias("accepted"),
             F.count_if(~F.col("is_new")).alias("dropped"),
             F.max("mark_after").alias("mark_after"),
         )
 
-    def _judged(self) -> DataFrame:
-        return read_if_present(self.spark, f"{self.folder}/rows", _JUDGED)
+    def _marked(self) -> DataFrame:
+        return read_if_present(self.spark, f"{self.folder}/rows", _MARKED)
 
 
 @dataclass(frozen=True)
