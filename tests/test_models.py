@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import reading, readings, rows
-from tests.compare import close
+from tests.compare import assert_matches_sql, close
 from vanelog.models.anomalies import score_anomalies
 from vanelog.models.forecast import forecast_temperature, predict_rain
 from vanelog.models.imputation import impute_temperature
@@ -112,16 +112,23 @@ def test_a_reading_without_a_believable_value_scores_zero():
 
 
 @pytest.mark.parametrize(
-    ("query", "output"),
+    ("query", "output", "statement"),
     [
-        (weather.impute_temperature, "estimate"),
-        (weather.forecast_next_hour_temperature, "forecast"),
-        (weather.predict_rain_next_hour, "probability"),
-        (weather.weather_regimes, "regime"),
-        (weather.score_reading_anomalies, "score"),
+        (weather.impute_temperature, "estimate", weather.ROWS_TO_IMPUTE_SQL),
+        (weather.forecast_next_hour_temperature, "forecast", weather.TEMPERATURE_TARGETS_SQL),
+        (weather.predict_rain_next_hour, "probability", weather.RAIN_TARGETS_SQL),
+        (weather.weather_regimes, "regime", weather.COMPLETE_HOURS_SQL),
     ],
+    ids=["imputation", "temperature", "rain", "regimes"],
 )
-def test_awkward_rows_give_one_finite_output_per_key(spark, awkward_export, query, output):
-    found = query(spark, awkward_export).collect()
-    assert found and all(math.isfinite(row[output]) for row in found)
-    assert len({row[:2] for row in found}) == len(found)
+def test_the_right_awkward_rows_get_a_finite_output(spark, awkward_export, query, output, statement):
+    found = query(spark, awkward_export)
+    assert_matches_sql(found.drop(output), statement, awkward_export)
+    assert {math.isfinite(value) for (value,) in rows(found, output)} == {True}
+
+
+def test_every_awkward_key_gets_one_finite_score(spark, awkward_export):
+    found = weather.score_reading_anomalies(spark, awkward_export)
+    keys = keyed(Snapshot(spark, awkward_export).readings()).select("station", "dt").distinct()
+    assert rows(found, "station", "dt") == rows(keys)
+    assert all(math.isfinite(score) for (score,) in rows(found, "score"))

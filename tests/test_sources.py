@@ -105,4 +105,6 @@ def test_publishing_replaces_its_own_dataset_and_nothing_else(tmp_path):
     (tmp_path / "notes").write_text("mine")
     publish(frame([("a", 1), ("b", 2)], "part string, n int"), str(tmp_path), "data", ["part"])
     assert rows(publish(frame([("a", 3)], "part string, n int"), str(tmp_path), "data", ["part"])) == [("a", 3)]
-    assert (tmp_path / "notes").exists()
+    with pytest.raises(FileExistsError):
+        publish(frame([(1,)], "n int"), str(tmp_path), "notes")
+    assert (tmp_path / "notes").read_text() == "mine"

@@ -1,5 +1,8 @@
 """Readings that are within the fixed chart limits and yet implausible for their station."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,38 +12,37 @@ from vanelog.operators.merge import keyed
 from vanelog.schema import KEY
 from vanelog.sources.scratch import materialize
 
-# The least spread granted to each signal, in its own unit. Without it, a station that has only ever reported
-# one value, such as no rain, would find any other infinitely surprising.
-_LEAST_SPREAD = {
-    "temperature": 8.0,
-    "sensor_gap": 1.0,
-    "temperature_swing": 1.0,
-    "humidity": 8.0,
-    "pressure": 800.0,
-    "wind_speed": 5.0,
-    "gust_excess": 3.0,
-    "lux": 200.0,
-    "rain_inches": 0.1,
-}
-
 # A station with fewer values of a signal is measured against the fleet's profile.
 _LEAST_VALUES = 30
 
 
+class _Signal(NamedTuple):
+    """A quantity whose normal range is learned, leaving out the share ``tail`` of values on each side.
+
+    Without ``least_spread``, a station that has only ever reported one value, such as no rain, would find
+    any other infinitely surprising.
+    """
+
+    name: str
+    value: Column
+    least_spread: float
+    tail: float = 0.05
+
+
 def score_anomalies(readings: DataFrame, threshold: float = 3.0) -> DataFrame:
-    """Score every reading by its most unusual signal.
+    """Score every reading by its most unusual signal, as (station, dt, score, signal, value, expected).
 
-    A station's normal behaviour is the 5th, 50th and 95th percentile of each signal, which faults barely
-    move. A value scores its distance from the median, in units of the spread on that side: about 1 at the
-    outer percentiles. Gives (station, dt, score, signal, value, expected, anomalous), where ``anomalous``
-    means a score above ``threshold``. Values beyond the chart limits are known to be bad and are not scored;
+    A station's normal behaviour is the median and two outer percentiles of each signal, which faults barely
+    move. A value scores its distance from the median in units of the spread on that side, and is
+    ``anomalous`` above ``threshold``. Values beyond the chart limits are known to be bad and are not scored;
     a reading with nothing else scores 0.
     """
-    signals, names = _signals(readings), list(_LEAST_SPREAD)
-    scores, worst = F.col("scores"), F.col("worst")
+    signals, scores, worst = _signals(), F.col("scores"), F.col("worst")
+    names = [signal.name for signal in signals]
+    values = keyed(readings).select(*KEY, *(signal.value.alias(signal.name) for signal in signals))
     return (
-        signals.distinct()
-        .join(_profiles(signals), "station")
+        values.distinct()
+        .join(_profiles(values, signals), "station")
         .withColumn("scores", F.array(*map(_score, names)))
         .withColumn("worst", F.array_position(scores, F.array_max(scores)) - 1)
         .select(
@@ -54,39 +56,43 @@ def score_anomalies(readings: DataFrame, threshold: float = 3.0) -> DataFrame:
     )
 
 
-def _signals(readings: DataFrame) -> DataFrame:
-    """The sensors' levels, and differences that stay small in any weather while the sensors work."""
-    temperature, speed = TEMPERATURE.believable(), WIND_SPEED.believable()
+def _signals() -> list[_Signal]:
+    """The sensors' levels, and differences that stay small in any weather while the sensors work.
+
+    The differences are learned from the middle half only, since a stuck sensor can spoil days of them.
+    """
+    temperature, speed, humidity = TEMPERATURE.believable(), WIND_SPEED.believable(), finite(F.col("hum_avg_pct"))
     low, high, second = (TEMPERATURE.mask(F.col(name)) for name in ("temps_min_f", "temps_max_f", "tempb_avg_f"))
-    return keyed(readings).select(
-        *KEY,
-        temperature.alias("temperature"),
-        (temperature - second).alias("sensor_gap"),
-        (high - low).alias("temperature_swing"),
-        finite(F.col("hum_avg_pct")).alias("humidity"),
-        F.col("pres_avg_pa").cast("double").alias("pressure"),
-        speed.alias("wind_speed"),
-        (WIND_SPEED.mask(F.col("vel_max_mph")) - speed).alias("gust_excess"),
-        LUX.believable().alias("lux"),
-        RAIN.believable().alias("rain_inches"),
-    )
+    return [
+        _Signal("temperature", temperature, 8.0),
+        _Signal("humidity", humidity, 12.0),
+        _Signal("pressure", F.col("pres_avg_pa").cast("double"), 800.0),
+        _Signal("wind_speed", speed, 5.0),
+        _Signal("lux", LUX.believable(), 400.0),
+        _Signal("rain_inches", RAIN.believable(), 0.1),
+        _Signal("sensor_gap", temperature - second, 1.5, tail=0.25),
+        _Signal("temperature_swing", high - low, 1.0, tail=0.25),
+        _Signal("gust_excess", WIND_SPEED.mask(F.col("vel_max_mph")) - speed, 4.0, tail=0.25),
+        _Signal("oversaturation", humidity - F.least(humidity, F.lit(100)), 1.0, tail=0.25),
+    ]
 
 
-def _profiles(signals: DataFrame) -> DataFrame:
+def _profiles(values: DataFrame, signals: Sequence[_Signal]) -> DataFrame:
     """Per station and signal, the columns ``<signal>_median``, ``<signal>_below`` and ``<signal>_above``."""
 
-    def percentiles(name: str) -> Column:
-        trusted = (F.count(name) >= _LEAST_VALUES) | (F.grouping("station") == 1)
-        return F.when(trusted, F.percentile_approx(name, [0.05, 0.5, 0.95], 200)).alias(name)
+    def percentiles(signal: _Signal) -> Column:
+        trusted = (F.count(signal.name) >= _LEAST_VALUES) | (F.grouping("station") == 1)
+        shares = [signal.tail, 0.5, 1 - signal.tail]
+        return F.when(trusted, F.percentile_approx(signal.name, shares, 200)).alias(signal.name)
 
-    learned = materialize(signals.rollup("station").agg(F.struct(*map(percentiles, _LEAST_SPREAD)).alias("own")))
+    learned = materialize(values.rollup("station").agg(F.struct(*map(percentiles, signals)).alias("own")))
     fleet = learned.where(F.col("station").isNull()).select("own").scalar()
     columns = {}
-    for name, least in _LEAST_SPREAD.items():
+    for name, _, least_spread, _ in signals:
         low, median, high = (F.coalesce(f"own.{name}", f"fleet.{name}")[index] for index in range(3))
         columns[f"{name}_median"] = median
-        columns[f"{name}_below"] = F.greatest(median - low, F.lit(least))
-        columns[f"{name}_above"] = F.greatest(high - median, F.lit(least))
+        columns[f"{name}_below"] = F.greatest(median - low, F.lit(least_spread))
+        columns[f"{name}_above"] = F.greatest(high - median, F.lit(least_spread))
     return learned.withColumn("fleet", fleet).withColumns(columns).drop("own", "fleet")
 
 

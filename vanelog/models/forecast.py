@@ -101,7 +101,10 @@ def _hourly(readings: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
 
 
 def _neighbour(name: str, step: int) -> Column:
-    """The station's value in the next (1) or previous (-1) clock hour; null if that hour has no row."""
+    """The station's value in the next (1) or previous (-1) clock hour; null if that hour has no row.
+
+    The window sees one row per hour, however often the station reports.
+    """
     in_order = Window.partitionBy("station").orderBy("hour")
     adjacent = F.lead("hour", step).over(in_order) == F.col("hour") + minutes(60 * step)
     return F.when(adjacent, F.lead(name, step).over(in_order))

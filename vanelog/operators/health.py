@@ -166,6 +166,7 @@ def active_station_counts(readings: DataFrame) -> DataFrame:
                     day + days,                 -n,  0,
                     least(day + days, next_day), 0L, -1) AS (day, readings, stations)""",
     )
+    # Both windows see at most one row per calendar day.
     so_far = Window.partitionBy("range_name").orderBy(day)
     return (
         changes.groupBy("range_name", "day")

@@ -64,7 +64,7 @@ def against_marks(deliveries: DataFrame, marks: DataFrame) -> DataFrame:
     The mark that a delivery meets is the given one, raised by the newest times of the earlier deliveries.
     """
     rows, before = keyed(deliveries), F.col("mark_before")
-    # The hour is part of the join key only to spread a busy station over many tasks.
+    # Joining on the hour too spreads a busy station over many tasks; the window sees one row per such chunk.
     chunk = ["station", "batch_no", "hour"]
     chunked = rows.withColumn("hour", truncate_time("dt", "hour"))
     so_far = Window.partitionBy("station").orderBy("batch_no")

@@ -156,21 +156,56 @@ def impute_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     return imputation.impute_temperature(Snapshot(spark, data_dir).readings(), held_out)
 
 
+# For this and the next models, SQL states which rows are returned and all columns but the learned one.
+ROWS_TO_IMPUTE_SQL = f"""
+SELECT DISTINCT station, dt, CASE WHEN temps_avg_f BETWEEN -40 AND 140 THEN temps_avg_f END AS actual
+FROM {sql.KEYED} WHERE tempb_avg_f BETWEEN -40 AND 140 AND (actual IS NULL OR day(dt) IN (5, 10, 15, 20, 25, 30))
+"""
+
+
+def _recent_hour_pairs(value: str, usable: str) -> str:
+    return f"""(
+        WITH hours AS (
+            SELECT station, {sql.bucket(60)} AS start, {value} AS value FROM {sql.KEYED} WHERE {usable} GROUP BY 1, 2)
+        SELECT a.station, b.start AS target_hour, a.value AS previous, b.value AS actual
+        FROM hours a JOIN hours b ON a.station = b.station AND b.start = a.start + INTERVAL 1 HOUR
+        WHERE b.start > {sql.LATEST} - INTERVAL 48 HOUR)"""
+
+
 def forecast_next_hour_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each station's temperature one hour ahead for the last two days, learning from all before."""
     return forecast.forecast_temperature(Snapshot(spark, data_dir).readings())
 
 
+TEMPERATURE_TARGETS_SQL = f"SELECT * FROM {_recent_hour_pairs('avg(temps_avg_f)', 'temps_avg_f BETWEEN -40 AND 140')}"
+
+
 def predict_rain_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of rain in each station's next hour for the last two days, learned from all before."""
     return forecast.predict_rain(Snapshot(spark, data_dir).readings())
 
 
+RAIN_TARGETS_SQL = f"""
+SELECT station, target_hour, actual AS rained
+FROM {_recent_hour_pairs("max(rain_inc_in) > 0", "rain_inc_in BETWEEN 0 AND 3")}
+"""
+
+
 def weather_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All station-hours, clustered into six typical kinds of weather."""
     return regimes.weather_regimes(Snapshot(spark, data_dir).readings())
 
 
+COMPLETE_HOURS_SQL = f"""
+SELECT station, {sql.bucket(60)} AS timestamp,
+       avg(temps_avg_f) FILTER (temps_avg_f BETWEEN -40 AND 140) AS temperature,
+       avg(hum_avg_pct) FILTER (hum_avg_pct BETWEEN 0 AND 100) AS humidity,
+       avg(vel_avg_mph) FILTER (vel_avg_mph BETWEEN 0 AND 60) AS wind_speed,
+       avg(lux_avg_lx) FILTER (lux_avg_lx BETWEEN 0 AND 3000) AS lux
+FROM {sql.KEYED} GROUP BY 1, 2 HAVING temperature + humidity + wind_speed + lux IS NOT NULL
+"""
+
+
 def score_reading_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every reading against its station's normal behaviour, and name its most unusual signal."""
     return anomalies.score_anomalies(Snapshot(spark, data_dir).readings())

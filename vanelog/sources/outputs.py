@@ -4,13 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vanelog.sources import files
+
 
 def publish(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as the Parquet dataset ``name`` inside ``folder``, and return a scan of it.
 
-    An earlier dataset of that name is replaced. Nothing else in the folder is touched.
+    A dataset that was published under that name before is replaced. Nothing else is ever touched.
     """
-    path = f"{folder}/{name}"
+    path = _claim(rows.sparkSession, folder, name)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
@@ -23,4 +25,13 @@ def published(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def publish_text(lines: DataFrame, folder: str, name: str) -> None:
     """Write one text column as the dataset ``name``. Sorted rows stay sorted across the numbered files."""
-    lines.write.mode("overwrite").text(f"{folder}/{name}")
+    lines.write.mode("overwrite").text(_claim(lines.sparkSession, folder, name))
+
+
+def _claim(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of a dataset, after making sure that writing there cannot destroy anyone else's files."""
+    path, receipt = f"{folder}/{name}", f"{folder}/_published/{name}"
+    if files.exists(spark, path) and not files.exists(spark, receipt):
+        raise FileExistsError(f"{path} was not published by this library and will not be replaced")
+    files.make_folder(spark, receipt)
+    return path

@@ -26,7 +26,7 @@ def replay(deliveries: DataFrame, start: Callable[[DataFrame], StreamingQuery])
     spark = deliveries.sparkSession
     with Scratch(spark) as scratch:
         waiting, inbox = scratch.path("waiting"), scratch.path("inbox")
-        deliveries.hint("rebalance", "batch_no").write.parquet(waiting, partitionBy="batch_no")
+        deliveries.write.parquet(waiting, partitionBy="batch_no")
         stream = stream_deliveries(spark, inbox, deliveries.schema)
         names = [name for name in files.child_names(spark, waiting) if name.startswith("batch_no=")]
         if not names:

@@ -12,6 +12,7 @@ from vanelog.operators.merge import Policy
 from vanelog.operators.rollup import mask_outliers, range_rollup
 from vanelog.plans.load import merge_lines
 from vanelog.plans.sync import sync_stations
+from vanelog.sources.files import exists
 from vanelog.sources.host import LogHost
 from vanelog.sources.mirror import Mirror
 from vanelog.sources.outputs import publish
@@ -79,4 +80,6 @@ def live_dashboard(
     def publish_chart() -> None:
         publish(mask_outliers(range_rollup(table.read_recent(span.days), span.name)), folder, "chart")
 
+    if not exists(table.spark, f"{folder}/chart"):
+        publish_chart()
     return ingest_stream(lines, table, checkpoint, every, offsets, after_merge=publish_chart)
