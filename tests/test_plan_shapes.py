@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from vanelog.operators.merge import dedup_latest, keyed
+from tests.builders import lines
+from vanelog.operators.merge import dedup_latest, keyed, match_stored
 from vanelog.operators.parse import parse_readings
 from vanelog.operators.rollup import all_range_rollups, rollup_tiers
 from vanelog.queries import all_queries
+from vanelog.sources.mirror import Mirror
 from vanelog.sources.snapshot import Snapshot
 
 LAZY_QUERIES = """
@@ -61,5 +63,26 @@ def test_single_readings_are_never_shuffled_by_station_alone(query_plan, name):
     assert re.search("dt#|start|bucket|_groupingexpression", first_shuffle)
 
 
+def test_a_small_source_filters_the_stored_rows_before_they_are_aggregated(spark, small_export, plan_of):
+    data = Snapshot(spark, small_export)
+    plan = plan_of(match_stored(data.readings(), data.incoming_readings()))
+    assert re.search(r"SortAggregate .*\n.*Sort .*\n.*BroadcastHashJoin LeftSemi", plan)
+
+
+def test_a_page_shares_its_rollup_and_never_broadcasts_its_series(spark, small_export, plan_of):
+    page = all_queries()["metric_page"](spark, small_export)
+    page.collect()
+    plan = plan_of(page)
+    assert "ReusedExchange" in plan and not re.search(r"BroadcastExchange\nInput .* y#", plan)
+
+
+def test_replacing_a_file_reads_only_its_folders(mirror, plan_of, monkeypatch):
+    mirror.adopt(lines("old"))
+    plans = []
+    monkeypatch.setattr(Mirror, "_write", lambda _self, rows, _mode: plans.append(plan_of(rows)))
+    mirror.land_full(lines("new").selectExpr("*", "'' sync_id", "'full' action"), lines("").select("feed", "file_path"))
+    assert re.search("PartitionFilters: .*dynamicpruning", plans[0])
+
+
 def test_top_stations_are_cut_before_the_shuffle(query_plan):
     assert re.search(r"WindowGroupLimit\n.*\nArguments: .*Partial", query_plan("daily_top_stations"))

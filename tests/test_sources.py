@@ -5,11 +5,14 @@ import time
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.error import HTTPError
+from urllib.request import urlopen
 
 import pytest
+from pyspark import TaskContext
 
-from tests.builders import frame, lines, rows
-from vanelog.plans.sync import download_logs
+from tests.builders import frame, lines, readings, rows
+from vanelog.operators.marks import high_water_marks
+from vanelog.plans.sync import download_logs, sync_stations
 from vanelog.schema import LINES, STATIONS
 from vanelog.sources.host import HttpHost, fetch_files
 from vanelog.sources.lock import UpdateInProgress, update_lock
@@ -48,6 +51,23 @@ def test_error_pages_and_timeouts_give_an_error_instead_of_a_body():
     assert rows(answers, "body", "error") == [(None, "HTTP 503"), (None, "TimeoutError: after 5")]
 
 
+def test_a_task_lost_in_the_middle_of_a_sync_loses_and_doubles_nothing(mirror, tmp_path):
+    def opener(url, timeout):
+        if url.endswith("02.txt") and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return urlopen(url, timeout=timeout)
+
+    names = [f"2024030{day}.txt" for day in (1, 2, 3)]
+    (tmp_path / "index.html").write_text("".join(f"<a href={name}>" for name in names))
+    for name in names:
+        (tmp_path / name).write_text(name)
+    stations = frame([("wx_a", f"{tmp_path.as_uri()}/", None)], STATIONS)
+    host = HttpHost(connections=1, index_name="index.html", opener=opener)
+
+    sync_stations(stations, host, high_water_marks(readings()), mirror)
+    assert rows(mirror.lines(), "file_path", "line") == list(zip(names, names))
+
+
 def test_a_log_tree_keeps_every_line_and_its_origin(spark, tmp_path):
     root = tmp_path / "wx_root ü+%20" / "logs"
     wanted = [("wx_a", "1.txt", 1, ""), ("wx_a", "1.txt", 2, "a\rb\r"), ("wx_b+c", "wx_x/d e/%41.txt", 1, "ü")]

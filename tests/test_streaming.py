@@ -39,7 +39,7 @@ def deliver(spark, tmp_path):
 
 def test_ingest_resumes_with_only_new_lines_and_survives_a_replay(mirror, table, tmp_path):
     def lines_read() -> int:
-        query = ingest_stream(mirror.stream(), table, str(tmp_path / "checkpoint"), every=None)
+        query = ingest_stream(mirror.stream(files_per_batch=1), table, str(tmp_path / "checkpoint"), every=None)
         query.awaitTermination()
         return sum(progress.numInputRows for progress in query.recentProgress)
 

@@ -43,9 +43,10 @@ def test_a_file_without_new_lines_writes_nothing(mirror):
 def test_a_failure_holds_back_later_files_of_its_own_feed_only(mirror):
     interrupted = {"wx_a/20240301.txt": "1", "wx_a/20240302.txt": None, "wx_a/20240303.txt": "3"}
     host = host_with(interrupted | {"wx_b/20240303.txt": "b"})
-    sync_stations(registry("wx_a", "wx_b"), host, marks(), mirror)
+    sync_stations(registry("wx_a", "wx_b", "wx_unreachable"), host, marks(), mirror)
     assert rows(mirror.lines(), "line") == [("1",), ("b",)]
     assert rows(mirror.sync_log().where("outcome != 'ok'"), "file_name", "outcome", "error") == [
+        (None, "failed", "no listing"),
         ("20240302.txt", "failed", "HTTP 503"),
         ("20240303.txt", "held_back", None),
     ]

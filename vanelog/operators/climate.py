@@ -89,7 +89,8 @@ def trailing_day(readings: DataFrame) -> DataFrame:
             F.min(TEMPERATURE.value()).alias("temp_min_24h"),
             F.max(TEMPERATURE.value()).alias("temp_max_24h"),
         )
-        .withColumn("hour", hour_number("dt"))
+        # A column that cannot be null gets no inferred filters, so the three uses below share one scan.
+        .withColumn("hour", F.zeroifnull(hour_number("dt")))
     )
     earlier_hours = Window.partitionBy("station").orderBy("hour").rangeBetween(-23, -1)
     whole_hours = (

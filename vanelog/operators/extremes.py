@@ -17,7 +17,8 @@ DAILY_EXTREMES = struct_of(station=TEXT, timestamp=TIME, metric=TEXT, min_val=RE
 
 def present_values(readings: DataFrame, metric: Metric) -> DataFrame:
     """(station, dt, value) for every finite value of a metric that has a station."""
-    return readings.select("station", "dt", metric.value().alias("value")).dropna(subset=["station", "value"])
+    values = readings.select("station", "dt", metric.value().alias("value"))
+    return values.where(F.col("station").isNotNull() & F.col("value").isNotNull())
 
 
 def station_extremes(readings: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFrame:
@@ -25,7 +26,8 @@ def station_extremes(readings: DataFrame, metrics: Sequence[Metric] = METRICS) -
 
     A station without a finite value of a metric has no row for it.
     """
-    return readings.dropna(subset="station").groupBy("station").agg(_extremes(metrics)).dropna()
+    stations = readings.where(F.col("station").isNotNull()).groupBy("station")
+    return stations.agg(_extremes(metrics)).where(F.col("n_values") > 0)
 
 
 def daily_extremes(readings: DataFrame) -> DataFrame:
@@ -35,7 +37,7 @@ def daily_extremes(readings: DataFrame) -> DataFrame:
 
 def combine_extremes(parts: DataFrame) -> DataFrame:
     """The extremes of a whole history from those of its parts."""
-    groups = parts.dropna().groupBy("station", "metric")
+    groups = parts.where(F.col("n_values") > 0).groupBy("station", "metric")
     return groups.agg(
         F.min("min_val").alias("min_val"), F.max("max_val").alias("max_val"), F.sum("n_values").alias("n_values")
     )

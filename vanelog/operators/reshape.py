@@ -87,10 +87,11 @@ def series_arrays(buckets: DataFrame, metric: Metric, masked: bool = True) -> Da
         F.array_except("axis.times", "points.timestamp"),
         lambda time: F.struct(time.alias("timestamp"), F.lit(None).cast("double").alias("value")),
     )
+    # Filling can multiply the data, so the number of tasks is fixed instead of shrinking with the input.
+    tasks = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         charted.where(value.isNotNull())
-        # Filling can multiply the data, so the number of tasks is fixed instead of following the input's size.
-        .repartition(buckets.sparkSession.sparkContext.defaultParallelism, "station")
+        .repartition(tasks, "station")
         .groupBy("station")
         .agg(F.collect_list(point).alias("points"))
         .withColumn("axis", axis)

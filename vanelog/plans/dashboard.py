@@ -22,7 +22,9 @@ def metric_report(readings: DataFrame, stations: DataFrame, metric_name: str, ra
     series = series_arrays(range_rollup(readings, range_name), metric)
     gauges = describe_metrics(label_stations(station_extremes(readings, [metric]), stations))
     title = series_title(F.lit(range_name), F.col("metric")).alias("title")
-    return gauges.join(series, "station", "left").select(
+    # Series are far larger than the buckets that Spark estimates them by, so they must not be broadcast.
+    page = gauges.hint("shuffle_hash").join(series, "station", "left")
+    return page.select(
         "station", "label", title, "axis_label", "series_name", "x", "y", "min_val", "max_val", "range_lo", "range_hi"
     )
 

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from vanelog.functions.text import file_date
 from vanelog.schema import LINES, LONG, TEXT, struct_of
 from vanelog.sources import files
+from vanelog.sources.scratch import Scratch
 
 # sync_id names the sync that landed a line, and action says whether it came with a whole file.
 # The partition column is last, which is where a file stream delivers it.
 _STORED = struct_of(LINES, sync_id=TEXT, action=TEXT, folder=TEXT)
 
 _FILE = ["feed", "file_path"]
+_SHARED = "appended-"
 
 SYNC_LOG = struct_of(
     sync_id=TEXT,
@@ -62,7 +64,7 @@ class Mirror:
         return landed.select("feed", F.col("file_path").alias("file_name"), "line_no", "action", "line")
 
     def sync_log(self) -> DataFrame:
-        """What became of every file that any sync requested."""
+        """What became of every file that any sync requested. A listing without an answer has no file name."""
         return files.read_if_present(self.spark, self._log_path(), SYNC_LOG)
 
     def record(self, outcomes: DataFrame) -> None:
@@ -79,16 +81,19 @@ class Mirror:
 
     def land_full(self, lines: DataFrame, replaced: DataFrame) -> None:
         """Put ``lines`` in place of the mirrored files ``replaced``, rewriting the folders that hold those."""
-        stored, gone = self._stored(), F.col("gone").isNotNull()
-        folders = stored.join(replaced, _FILE, "left_semi").select("folder").union(replaced.select("feed")).distinct()
-        kept = (
-            stored.join(folders, "folder", "left_semi")
-            .join(replaced.withColumn("gone", F.lit(True)), _FILE, "left")
-            # Appended lines are blanked, not dropped: a folder that is given no rows would not be rewritten.
-            .where(~gone | (F.col("action") == "append"))
-            .withColumn("line", F.when(gone, "").otherwise(F.col("line")))
-        )
-        self._write(kept.drop("gone").unionByName(_with_folder(lines)), "overwrite")
+        stored, folder, gone = self._stored(), F.col("folder"), F.col("gone").isNotNull()
+        shared = stored.where(folder.startswith(_SHARED)).join(replaced, _FILE, "left_semi").select(folder)
+        with Scratch(self.spark) as scratch:
+            # Spark prunes partitions by a join only if the other side is measurably small and has a filter.
+            folders = scratch.keep(shared.union(replaced.select("feed")).distinct()).where(folder > "")
+            kept = (
+                stored.join(folders, "folder", "left_semi")
+                .join(replaced.withColumn("gone", F.lit(True)), _FILE, "left")
+                # Appended lines are blanked, not dropped: a folder that is given no rows would not be rewritten.
+                .where(~gone | (F.col("action") == "append"))
+                .withColumn("line", F.when(gone, "").otherwise(F.col("line")))
+            )
+            self._write(kept.drop("gone").unionByName(_with_folder(lines)), "overwrite")
 
     def _write(self, lines: DataFrame, mode: str) -> None:
         (
@@ -107,6 +112,6 @@ class Mirror:
 
 
 def _with_folder(lines: DataFrame) -> DataFrame:
-    shared = F.concat(F.lit("appended-"), F.substring(file_date(F.col("file_path")), 1, 6))
+    shared = F.concat(F.lit(_SHARED), F.substring(file_date(F.col("file_path")), 1, 6))
     folder = F.when(F.col("action") == "append", shared).otherwise(F.col("feed"))
     return lines.withColumn("folder", folder).select(*_STORED.names)

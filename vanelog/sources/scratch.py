@@ -2,7 +2,6 @@
 
 import tempfile
 import uuid
-from functools import cache
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +12,16 @@ from vanelog.sources.files import hadoop_path
 class Scratch:
     """A new folder below ``spark.checkpoint.dir``.
 
-    As a context manager it is removed on exit. Otherwise it stays, so that a lazy result can go on reading
-    from it, and is left to the retention rule of the shared folder.
+    As a context manager it is removed on exit. Otherwise it stays until the application ends, so that a lazy
+    result can go on reading from it.
     """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = f"{shared_folder(spark)}/vanelog-{uuid.uuid4().hex}"
+        self._system, self._own_folder = hadoop_path(spark, self._folder)
+        self._system.mkdirs(self._own_folder)
+        self._system.deleteOnExit(self._own_folder)
 
     def path(self, name: str) -> str:
         return f"{self._folder}/{name}"
@@ -34,8 +36,8 @@ class Scratch:
         return self
 
     def __exit__(self, *_error) -> None:
-        system, own_folder = hadoop_path(self._spark, self._folder)
-        system.delete(own_folder, True)
+        self._system.delete(self._own_folder, True)
+        self._system.cancelDeleteOnExit(self._own_folder)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -55,9 +57,4 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    return _local_folder().name
-
-
-@cache
-def _local_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="vanelog-", ignore_cleanup_errors=True)
+    return f"file:{tempfile.gettempdir()}"
