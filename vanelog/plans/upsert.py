@@ -20,6 +20,9 @@ class MergeSummary:
     inserted: int = 0
     updated: int = 0
 
+    def __str__(self) -> str:
+        return f"{self.inserted} readings inserted, {self.updated} updated"
+
 
 def merge_into(table: TimeTable, source: DataFrame, policy: Policy) -> MergeSummary:
     """Upsert ``source``, which is read several times, into a table whose lock the caller holds."""

@@ -1,11 +1,14 @@
 """Results that are written whole and replaced by the next run."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vanelog.sources import files
 
+log = logging.getLogger(__name__)
+
 
 def publish(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as the Parquet dataset ``name`` inside ``folder``, and return a scan of it.
@@ -34,4 +37,5 @@ def _claim(spark: SparkSession, folder: str, name: str) -> str:
     if files.exists(spark, path) and not files.exists(spark, receipt):
         raise FileExistsError(f"{path} was not published by this library and will not be replaced")
     files.make_folder(spark, receipt)
+    log.info("publishing %s", path)
     return path

@@ -122,3 +122,10 @@ def ensure_table(spark: SparkSession, path: str, period: Period = Period.DAY) ->
     table = TimeTable(spark, path, next((found for found in Period if found in stored), Period(period)))
     table.create()
     return table
+
+
+def open_table(spark: SparkSession, path: str) -> TimeTable:
+    """The readings table at ``path``, which must exist. A mistyped path must not pass for an empty table."""
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"there is no table at {path}")
+    return ensure_table(spark, path)

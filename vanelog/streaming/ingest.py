@@ -1,5 +1,6 @@
 """Keeping the readings table, and the chart drawn from it, current as log lines land."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ from vanelog.sources.outputs import publish
 from vanelog.sources.table import TimeTable
 from vanelog.streaming.batches import EVERY, LOCK_WAIT_SECONDS, each_batch
 
+log = logging.getLogger(__name__)
+
 
 def ingest_stream(
     lines: DataFrame,
@@ -36,7 +39,8 @@ def ingest_stream(
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         with table.lock(LOCK_WAIT_SECONDS):
-            merge_lines(batch, table, Policy.NEWEST_WINS, offsets, load=f"batch-{batch_id}")
+            merged = merge_lines(batch, table, Policy.NEWEST_WINS, offsets, load=f"batch-{batch_id}")
+            log.info("batch %d: %s", batch_id, merged)
             if after_merge:
                 after_merge()
 
