@@ -60,6 +60,7 @@ def test_times_can_be_moved_to_utc():
             "2024-03-01T10:00:00-0030": at("2024-03-01 10:30"),
             "2024-03-01T10:00:00Z": at("2024-03-01 10:00"),
             "2024-03-01T10:00:00": at("2024-03-01 10:00"),
+            "0001-01-01T00:00:00+0100": None,
         },
     )
 

@@ -54,6 +54,13 @@ def test_a_damaged_day_is_rebuilt_from_any_file_and_others_stay(spark, tmp_path,
         maintenance.rebuild_day(table, logs, date(2024, 3, 3))
 
 
+def test_times_at_the_ends_of_the_calendar_do_not_stop_a_load(table):
+    ends = ["0001-01-01T00:00:00", "1582-10-10T00:00:00", "9999-12-31T23:59:59"]
+    for millis in (1, 2):
+        load_logs(lines(*(log_line(time, millis=millis) for time in ends)), table)
+    assert rows(table.read().selectExpr("replace(string(dt), ' ', 'T')", "millis")) == [(time, 2) for time in ends]
+
+
 def test_a_compacted_mirror_is_a_mirror(spark, tmp_path):
     maintenance.compact_mirror(lines("b", "", " a\r", "b", "a"), str(tmp_path))
     assert rows(Mirror(spark, str(tmp_path / "mirror")).lines()) == rows(lines("b", "a"))

@@ -4,12 +4,25 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import at, data_files, deliveries, frame, lines, log_line, reading, readings, rows
+from tests.builders import (
+    at,
+    data_files,
+    deliveries,
+    frame,
+    host_with,
+    lines,
+    log_line,
+    reading,
+    readings,
+    registry,
+    rows,
+)
 from vanelog.sources.log_tree import export_logs, stream_logs
 from vanelog.sources.outputs import published
 from vanelog.sources.rejects import Rejects
+from vanelog.streaming.batches import running_summary
 from vanelog.streaming.deliveries import stream_deliveries
-from vanelog.streaming.ingest import ingest_stream, live_dashboard
+from vanelog.streaming.ingest import catch_up, ingest_stream, live_dashboard
 from vanelog.streaming.monitors import LimitAlerts, MarkFilter, OnlineSpells
 from vanelog.streaming.summaries import LiveExtremes, LiveRollup
 
@@ -56,6 +69,28 @@ def test_ingest_resumes_with_only_new_lines_and_survives_a_replay(mirror, table,
     assert rows(Rejects.of_lines(table).read(), "reason") == [("malformed",), ("no_time",)]
 
 
+def test_catching_up_follows_a_growing_log(mirror, table):
+    landed = []
+    for times in ([TEN], [TEN, NOON], [TEN, NOON, ELEVEN]):
+        host = host_with({"wx_a/20240301.txt": "\n".join(map(log_line, times))})
+        landed.append(rows(mirror.landed_by(catch_up(registry("wx_a"), host, mirror, table)), "action", "line_no"))
+    assert landed == [[("full", 1)], [("append", 2)], []]
+    assert rows(table.read(), "dt") == [(at(TEN),), (at(NOON),)]
+
+
+def test_a_running_summary_never_opens_a_file_twice(table, tmp_path):
+    def stations():
+        return rows(running_summary(table.stream().select("station"), lambda seen: seen.distinct(), str(tmp_path)))
+
+    assert stations() == []
+    table.append(readings(reading(TEN)))
+    assert stations() == [("wx_a",)]
+    for name in data_files(table.path):
+        Path(table.path, name).write_text("made unreadable for the test")
+    table.append(readings(reading(TEN, "wx_b"), reading(NOON)))
+    assert stations() == stations() == [("wx_a",), ("wx_b",)]
+
+
 def test_a_running_dashboard_forgets_replaced_and_expired_readings(spark, table, tmp_path):
     root, out = tmp_path / "logs", str(tmp_path)
     export_logs(lines(log_line(TEN, temps_avg_f=1), log_line(NOON, millis=1, temps_avg_f=500)), str(root))

@@ -3,6 +3,7 @@
 import pytest
 
 from tests.builders import at, data_files, frame, host_with, lines, log_line, registry, rows
+from vanelog.functions.times import Offsets
 from vanelog.plans import refresh as refreshing
 from vanelog.plans.refresh import poll, refresh
 from vanelog.plans.sync import sync_stations
@@ -33,6 +34,14 @@ def test_a_sync_skips_old_files_appends_to_known_ones_and_copies_new_ones(mirror
     assert rows(mirror.sync_log(), "file_name") == [("20240302.txt",), ("20240302_b.txt",)]
 
 
+def test_a_mark_in_utc_does_not_skip_the_rest_of_the_local_day(mirror):
+    evening = [log_line(f"2024-03-01T{hour}:00:00-0500") for hour in (20, 21)]
+    mirror.adopt(lines(evening[0]))
+    host = host_with({"wx_a/20240301.txt": "\n".join(evening)})
+    sync_id = sync_stations(registry("wx_a"), host, marks(wx_a="2024-03-02 01:00"), mirror, Offsets.UTC)
+    assert rows(mirror.landed_by(sync_id), "line") == [(evening[1],)]
+
+
 def test_a_file_without_new_lines_writes_nothing(mirror):
     mirror.adopt(lines(MARK, file_path="20240302.txt"))
     before = data_files(mirror.path)

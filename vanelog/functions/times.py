@@ -4,6 +4,7 @@ Station times are zoneless. ``date_trunc``, ``date_format`` and ``timestamp_diff
 the session time zone and move those that fall into a daylight-saving gap, so nothing here uses them.
 """
 
+from datetime import MAXYEAR, MINYEAR, date
 from enum import StrEnum
 
 from pyspark.sql import Column
@@ -42,7 +43,8 @@ def parse_timestamp(text: Column, offsets: Offsets = Offsets.DROP) -> Column:
     wall_clock = F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
     if Offsets(offsets) is Offsets.DROP:
         return wall_clock
-    return wall_clock - minutes(F.coalesce(offset_minutes(text), F.lit(0)))
+    utc = wall_clock - minutes(F.zeroifnull(offset_minutes(text)))
+    return F.when(F.year(utc).between(MINYEAR, MAXYEAR), utc)
 
 
 def minutes(count: Column | int) -> Column:
@@ -79,6 +81,11 @@ def day_of(time: str) -> Column:
     return F.col(time).cast("date")
 
 
+def date_literal(day: date) -> Column:
+    """A constant day. ``lit`` fails for the early years that an unset clock can report."""
+    return F.expr(f"DATE '{day}'")
+
+
 def hour_number(time: str) -> Column:
     """Whole clock hours from 1970 to the named time column, for range frames over hourly rows."""
     return F.unix_date(day_of(time)) * 24 + F.hour(time)

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. Batch and streaming jobs share them."""
+"""Transformations from DataFrames to DataFrames. Batch and streaming jobs share them.
+
+None of them changes stored data. Those that iterate, or need an intermediate result twice, write it to the
+shared scratch folder.
+"""

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from vanelog.functions.times import Offsets, day_of
+from vanelog.functions.times import Offsets, date_literal, day_of
 from vanelog.operators.log_quality import compact_lines
 from vanelog.operators.merge import dedup_latest, has_key, has_repeated_keys
 from vanelog.operators.parse import parse_readings, station_logs
@@ -82,7 +82,7 @@ def rebuild_day(table: TimeTable, lines: DataFrame, day: date, offsets: Offsets
 
     Records count by their own time, whatever file they are in. All other days keep their rows.
     """
-    partition, on_day = [table.period.start_of(day)], has_key() & (day_of("dt") == F.lit(day))
+    partition, on_day = [table.period.start_of(day)], has_key() & (day_of("dt") == date_literal(day))
     logs = station_logs(lines)
     if Offsets(offsets) is Offsets.DROP:
         # Unless it is hidden in escapes, the date stands in the line, which spares parsing all the others.

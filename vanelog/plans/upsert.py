@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vanelog.functions.times import date_literal
 from vanelog.operators.merge import Policy, dedup_latest, has_key, keyed, merge_changes, overwrite_rows
 from vanelog.schema import KEY
 from vanelog.sources.rejects import Rejects
@@ -47,7 +48,7 @@ def apply_changes(table: TimeTable, changes: DataFrame) -> MergeSummary:
     updated = F.col("outcome") == "updated"
     counts = changes.groupBy(table.partition()).agg(F.count_if(~updated), F.count_if(updated)).collect()
     to_rewrite = [start for start, _, updates in counts if updates]
-    rewritten = table.partition().isin(to_rewrite)
+    rewritten = table.partition().isin(*map(date_literal, to_rewrite))
     if to_rewrite:
         table.replace(overwrite_rows(table.read(to_rewrite), changes.where(rewritten)))
     if len(to_rewrite) < len(counts):

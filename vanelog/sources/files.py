@@ -53,3 +53,16 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet folder with the given schema, or no rows if nothing has been written there yet."""
     return spark.read.schema(schema).parquet(path) if exists(spark, path) else empty_frame(spark, schema)
+
+
+def stream_new_files(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """The rows of each Parquet file that appears below ``path``. Partition columns come last in ``schema``.
+
+    A file can vanish between listing and reading when its partition is rewritten. It is then skipped, and its
+    rows arrive with the files that replaced it.
+    """
+    make_folder(spark, path)
+    reader = spark.readStream.schema(schema).options(ignoreMissingFiles=True, **FILES_OF_ANY_AGE)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)

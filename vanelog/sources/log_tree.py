@@ -3,11 +3,12 @@
 import posixpath
 import uuid
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,14 +45,13 @@ def export_logs(lines: DataFrame, root: str) -> int:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = FileSystem.from_uri(root_uri)
-        rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["text"].to_pylist()))
-        for path, texts in groupby(rows, itemgetter(0)):
+        for path, texts in groupby(_runs_of_text(batches), itemgetter(0)):
             if ".." in path.split("/"):
                 raise ValueError(f"{path!r} leads out of the log tree")
             target = f"{base}/{path}"
             draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}"
             system.create_dir(posixpath.dirname(target))
-            with system.open_output_stream(draft, buffer_size=1 << 20) as stream:
+            with system.open_output_stream(draft, compression=None) as stream:
                 stream.writelines(text for _, text in texts)
             system.move(draft, target)
             yield pa.record_batch({"path": [path]})
@@ -66,6 +66,14 @@ def export_logs(lines: DataFrame, root: str) -> int:
     )
 
 
+def _runs_of_text(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """Each batch's consecutive lines of one path, joined."""
+    for batch in batches:
+        runs = pc.run_end_encode(batch["path"])
+        for path, (start, end) in zip(runs.values.to_pylist(), pairwise([0, *runs.run_ends.to_pylist()])):
+            yield path, b"".join(batch["text"][start:end].to_numpy(zero_copy_only=False))
+
+
 def _uri(spark: SparkSession, root: str) -> str:
     return quote(files.qualified(spark, root), safe="/:@")
 

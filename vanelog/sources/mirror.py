@@ -11,7 +11,6 @@ from vanelog.sources import files
 from vanelog.sources.scratch import Scratch
 
 # sync_id names the sync that landed a line, and action says whether it came with a whole file.
-# The partition column is last, which is where a file stream delivers it.
 _STORED = struct_of(LINES, sync_id=TEXT, action=TEXT, folder=TEXT)
 
 _FILE = ["feed", "file_path"]
@@ -51,12 +50,7 @@ class Mirror:
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The mirrored lines as a stream, optionally with a bound on the stored files read per batch."""
-        self.create()
-        # A file can vanish between listing and reading when its folder is rewritten; the new files follow.
-        reader = self.spark.readStream.schema(_STORED).option("ignoreMissingFiles", "true")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(self.path).select(*LINES.names)
+        return files.stream_new_files(self.spark, self.path, _STORED, files_per_batch).select(*LINES.names)
 
     def landed_by(self, sync_id: str) -> DataFrame:
         """The lines that one sync landed, as (feed, file_name, line_no, action, line)."""

@@ -83,7 +83,7 @@ class TimeTable:
 
     def scan(self, partitions: Iterable[date] | None = None) -> DataFrame:
         """As :meth:`read`, but with the partition column."""
-        schema = struct_of(self.schema, **{self.period.value: DateType()})
+        schema = self._stored_schema()
         if partitions is None:
             return files.read_if_present(self.spark, self.path, schema)
         folders = [f"{self.path}/{self.period}={start}" for start in self.partitions() & set(partitions)]
@@ -91,6 +91,10 @@ class TimeTable:
             return files.empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*sorted(folders))
 
+    def stream(self) -> DataFrame:
+        """Every row that is written to the table. A row comes again whenever its partition is rewritten."""
+        return files.stream_new_files(self.spark, self.path, self._stored_schema()).drop(self.period.value)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files."""
         self.writer(self._balanced(rows)).mode("append").parquet(self.path)
@@ -111,6 +115,9 @@ class TimeTable:
             .option("partitionOverwriteMode", "dynamic")
         )
 
+    def _stored_schema(self) -> StructType:
+        return struct_of(self.schema, **{self.period.value: DateType()})
+
     def _balanced(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a quiet period one file and splits a busy one over many tasks.
         return rows.withColumn(self.period.value, self.partition()).hint("rebalance", self.period.value)

@@ -63,3 +63,18 @@ class CarriedState:
 
     def _slot(self, batch_id: int) -> str:
         return f"{self.path}/slot={batch_id % 2}"
+
+
+def running_summary(stream: DataFrame, summarize: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
+    """A summary of everything that a stream has held so far, reading only what is new since the last call.
+
+    ``summarize`` must keep the columns, and give the same result for rows as for their summary, however often
+    they repeat; a maximum or a set of distinct values does. Summary and progress are kept in ``folder``.
+    """
+    state = CarriedState(stream.sparkSession, f"{folder}/summary", stream.schema)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        state.save(summarize(state.before(batch_id).unionByName(batch)), batch_id)
+
+    each_batch(stream, handle, f"{folder}/checkpoint", every=None).awaitTermination()
+    return state.latest()

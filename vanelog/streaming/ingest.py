@@ -13,12 +13,14 @@ from vanelog.operators.merge import Policy
 from vanelog.operators.rollup import mask_outliers, range_rollup
 from vanelog.plans.load import merge_lines
 from vanelog.plans.sync import sync_stations
+from vanelog.schema import KEY
 from vanelog.sources.files import exists
 from vanelog.sources.host import LogHost
+from vanelog.sources.lock import update_lock
 from vanelog.sources.mirror import Mirror
 from vanelog.sources.outputs import publish
 from vanelog.sources.table import TimeTable
-from vanelog.streaming.batches import EVERY, LOCK_WAIT_SECONDS, each_batch
+from vanelog.streaming.batches import EVERY, LOCK_WAIT_SECONDS, each_batch, running_summary
 
 log = logging.getLogger(__name__)
 
@@ -49,23 +51,37 @@ def ingest_stream(
 
 
 def catch_up(
-    stations: DataFrame,
-    host: LogHost,
-    mirror: Mirror,
-    table: TimeTable,
-    checkpoint: str,
-    offsets: Offsets = Offsets.DROP,
+    stations: DataFrame, host: LogHost, mirror: Mirror, table: TimeTable, offsets: Offsets = Offsets.DROP
 ) -> str:
-    """A refresh that parses only what is new: sync, then run the ingest stream until the mirror is used up.
+    """A refresh that reads only new files: sync, then run the ingest stream until the mirror is used up.
 
     Returns the id of the sync. Lines that an interrupted run landed are still unread, and are loaded now.
     """
-    with table.lock():
-        sync_id = sync_stations(stations, host, high_water_marks(table.read()), mirror, offsets)
-    ingest_stream(mirror.stream(), table, checkpoint, every=None, offsets=offsets).awaitTermination()
+    sync_id = sync_incrementally(stations, host, mirror, table, offsets)
+    ingest_stream(mirror.stream(), table, ingest_checkpoint(table), every=None, offsets=offsets).awaitTermination()
     return sync_id
 
 
+def sync_incrementally(
+    stations: DataFrame, host: LogHost, mirror: Mirror, table: TimeTable, offsets: Offsets = Offsets.DROP
+) -> str:
+    """Sync without scanning table and mirror: marks and known files are carried over from the last call."""
+
+    def newest(times: DataFrame) -> DataFrame:
+        return high_water_marks(times).withColumnRenamed("last_ts", "dt")
+
+    with update_lock(table.spark, f"{table.path}/_marks"):
+        marks = high_water_marks(running_summary(table.stream().select(*KEY), newest, f"{table.path}/_marks"))
+        names = mirror.stream().select("feed", "file_path")
+        mirrored = running_summary(names, lambda rows: rows.distinct(), f"{mirror.path}/_files")
+        return sync_stations(stations, host, marks, mirror, offsets, mirrored)
+
+
+def ingest_checkpoint(table: TimeTable) -> str:
+    """A place for the ingest's progress inside the table's folder, so that neither can outlive the other."""
+    return f"{table.path}/_ingest"
+
+
 def live_dashboard(
     lines: DataFrame,
     table: TimeTable,
