@@ -80,7 +80,8 @@ def test_medians_are_exact(chance):
         "single": [-0.5],
     }
     source = frame([(key, value) for key, values in groups.items() for value in values], "key string, value double")
-    assert dict(rows(exact_median(source, ["key"], "value"))) == {key: statistics.median(groups[key]) for key in groups}
+    medians = exact_median(source.groupBy("key", "value").count(), ["key"], "value")
+    assert dict(rows(medians)) == {key: statistics.median(groups[key]) for key in groups}
 
 
 def clipped_exactly(values: list[float]) -> tuple:

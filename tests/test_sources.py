@@ -2,7 +2,6 @@
 
 import os
 import time
-from pathlib import Path
 from types import SimpleNamespace
 from urllib.error import HTTPError
 from urllib.request import urlopen
@@ -14,11 +13,12 @@ from tests.builders import frame, lines, readings, rows
 from vanelog.operators.marks import high_water_marks
 from vanelog.plans.sync import download_logs, sync_stations
 from vanelog.schema import LINES, STATIONS
+from vanelog.sources.files import exists
 from vanelog.sources.host import HttpHost, fetch_files
 from vanelog.sources.lock import UpdateInProgress, update_lock
 from vanelog.sources.log_tree import export_logs, scan_logs
 from vanelog.sources.outputs import publish
-from vanelog.sources.scratch import Scratch, shared_folder
+from vanelog.sources.scratch import Scratch, materialize, shared_folder
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -106,19 +106,22 @@ def test_the_claim_of_a_crashed_job_expires(spark, tmp_path):
         assert stale.exists()
 
 
-def test_scratch_lies_in_the_checkpoint_folder_and_removes_only_itself(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    before = set(shared.iterdir())
+def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
+    lasting = materialize(spark.range(2))
     with Scratch(spark) as scratch:
         assert scratch.keep(spark.range(3)).count() == 3
-        assert len(set(shared.iterdir()) - before) == 1
-    assert set(shared.iterdir()) == before
+        assert scratch.path("").startswith(shared_folder(spark)) and exists(spark, scratch.path(""))
+    assert not exists(spark, scratch.path("")) and lasting.count() == 2
 
 
 def test_a_cluster_must_name_a_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    def session(master, conf):
+        return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+
+    assert shared_folder(session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
+    assert shared_folder(session("local[2]", {})).startswith("file:")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        shared_folder(session("yarn", {}))
 
 
 def test_publishing_replaces_its_own_dataset_and_nothing_else(tmp_path):

@@ -50,16 +50,16 @@ def metric_quantiles(readings: DataFrame, accuracy: int = 5_000) -> DataFrame:
     )
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The keys and the exact ``median`` of a finite ``value``; of an even count, the mean of the middle two.
+def exact_median(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The keys and the exact ``median`` from (keys, value, count); of an even count, the mean of the middle two.
 
     The built-in median holds all distinct values of a group in memory. Here a histogram finds the bins with
-    the middle ranks, and values are ranked only within their bin.
+    the middle ranks, and values are ranked only within their bin. ``counts`` is read twice.
     """
     count, rank, reached = F.col("count"), F.col("rank"), F.col("reached")
     in_bin = [*keys, "bin"]
     holds_rank = (reached - count < rank) & (rank <= reached)
-    distinct = rows.groupBy(*keys, value).count().withColumn("bin", _bin(F.col(value)))
+    distinct = counts.withColumn("bin", _bin(F.col(value)))
     group = Window.partitionBy(*keys)
     middles = (
         distinct.groupBy(*in_bin)
@@ -81,33 +81,22 @@ def sigma_clip(readings: DataFrame, metric: Metric, sigmas: float = 3.0) -> Data
     between bins. A station whose cut splits a bin is binned again from its remaining values. For sensors
     that report tenths, one pass is enough.
     """
+    if sigmas < 1:
+        raise ValueError("clipping at under one standard deviation could remove every value")
 
     def clip(bins: pa.Table) -> pa.Table:
         return _clip_bins(bins, sigmas)
 
-    value, count = F.col("value"), F.col("count")
-    origin = F.sinh(F.col("bin") / _BINS_PER_UNIT)
-    values = present_values(readings, metric).groupBy("station", "value").count().withColumn("bin", _bin(value))
-    remaining = values.withColumns({"total": F.lit(None).cast("bigint"), "rounds": F.lit(0)})
+    counts = present_values(readings, metric).groupBy("station", "value").count()
+    remaining = counts.withColumns({"bin": _bin(F.col("value")), "total": F.lit(0), "rounds": F.lit(0)})
     finished = []
     while True:
-        histogram = remaining.groupBy("station", "bin", "total", "rounds").agg(
-            F.sum(count).alias("count"),
-            F.sum(count * (value - origin)).alias("offsets"),
-            F.sum(count * (value - origin) ** 2).alias("squares"),
-            F.min(value).alias("low"),
-            F.max(value).alias("high"),
-        )
-        clipped = materialize(histogram.withColumn("origin", origin).groupBy("station").applyInArrow(clip, _CLIPPED))
+        clipped = materialize(_bin_moments(remaining).groupBy("station").applyInArrow(clip, _CLIPPED))
         finished.append(clipped.where("settled"))
         unsettled = clipped.where(~F.col("settled"))
         if unsettled.isEmpty():
             break
-        # Joining on the bin as well spreads a station with many distinct values over many tasks.
-        bounds = unsettled.withColumn("bin", F.explode(F.sequence(_bin(F.col("min_val")), _bin(F.col("max_val")))))
-        remaining = values.join(bounds, ["station", "bin"]).where(value.between(F.col("min_val"), F.col("max_val")))
-        remaining = materialize(remaining.select(*values.columns, "total", "rounds"))
-        values = remaining.drop("total", "rounds")
+        remaining = materialize(_within_bounds(remaining, unsettled))
 
     return reduce(DataFrame.unionByName, finished).select(
         "station",
@@ -121,9 +110,32 @@ def sigma_clip(readings: DataFrame, metric: Metric, sigmas: float = 3.0) -> Data
 
 
 def _bin(value: Column) -> Column:
+    # Spark's asinh squares its argument and loses precision below zero, hence the bound and the sign.
     return F.floor(F.signum(value) * F.asinh(F.least(F.abs(value), F.lit(1e150))) * _BINS_PER_UNIT)
 
 
+def _bin_moments(counts: DataFrame) -> DataFrame:
+    """Each bin's count, extremes and first two moments. Taking these about the bin's origin keeps them precise."""
+    value, count, origin = F.col("value"), F.col("count"), F.sinh(F.col("bin") / _BINS_PER_UNIT)
+    return counts.groupBy("station", "total", "rounds", "bin").agg(
+        origin.alias("origin"),
+        F.sum(count).alias("count"),
+        F.sum(count * (value - origin)).alias("offsets"),
+        F.sum(count * (value - origin) ** 2).alias("squares"),
+        F.min(value).alias("low"),
+        F.max(value).alias("high"),
+    )
+
+
+def _within_bounds(counts: DataFrame, unsettled: DataFrame) -> DataFrame:
+    """The values that the unsettled stations have left, with their progress so far."""
+    low, high = F.col("min_val"), F.col("max_val")
+    # Joining on the bin as well spreads a station with many distinct values over many tasks.
+    bounds = unsettled.withColumn("bin", F.explode(F.sequence(_bin(low), _bin(high))))
+    joined = counts.drop("total", "rounds").join(bounds.hint("merge"), ["station", "bin"])
+    return joined.where(F.col("value").between(low, high)).select(*counts.columns)
+
+
 def _clip_bins(bins: pa.Table, sigmas: float) -> pa.Table:
     """Clip one station's histogram until nothing more goes, or until a cut splits a bin."""
     names = ("count", "origin", "offsets", "squares", "low", "high")

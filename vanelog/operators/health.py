@@ -107,20 +107,21 @@ def network_history(readings: DataFrame) -> DataFrame:
 
 def receipt_delays(readings: DataFrame, late_seconds: float = 120) -> DataFrame:
     """Per station and day of receipt, how far the host's clock was ahead of the station's."""
-    group, delay = ["station", "day"], F.col("delay")
-    delays = readings.dropna(subset=["station", "dt", "server_svr_dt"]).select(
+    group, delay, count = ["station", "day"], F.col("delay"), F.col("count")
+    delays = readings.select(
         "station",
         day_of("server_svr_dt").alias("day"),
         seconds_between(F.col("dt"), F.col("server_svr_dt")).alias("delay"),
     )
-    totals = delays.groupBy(*group).agg(
-        F.count("*").alias("n_readings"),
+    counts = materialize(delays.groupBy(*group, delay).count().dropna())
+    totals = counts.groupBy(*group).agg(
+        F.sum(count).alias("n_readings"),
         F.min(delay).alias("min_delay"),
         F.max(delay).alias("max_delay"),
-        F.count_if(delay < 0).alias("ahead"),
-        F.count_if(delay > late_seconds).alias("late"),
+        F.sum(F.when(delay < 0, count).otherwise(0)).alias("ahead"),
+        F.sum(F.when(delay > late_seconds, count).otherwise(0)).alias("late"),
     )
-    return totals.join(exact_median(delays, group, "delay"), group).select(
+    return totals.join(exact_median(counts, group, "delay"), group).select(
         *group, "n_readings", "min_delay", F.col("median").alias("median_delay"), "max_delay", "ahead", "late"
     )
 

@@ -9,8 +9,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A small batch can touch hundreds of days; more tasks than its size asks for write those files sooner.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64kb",
-    # Listing folders is otherwise one task for each, even on a handful of cores.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # One refresh compiles more classes than the default cache holds, so every cycle would compile them again.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the call site of every column expression costs several extra calls into the JVM for each.
@@ -20,6 +18,20 @@ SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or get the session. Without ``master``, that and all sizes are left to ``spark-submit``."""
+    """Start or get the session. On a cluster, all sizes are left to ``spark-submit``."""
     builder = SparkSession.builder.appName("vanelog").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark):
+        # On one machine, hundreds of shuffle tasks, or a task for each folder to list, are only overhead.
+        for_one_machine = {
+            "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": 10_000,
+        }
+        for name, value in for_one_machine.items():
+            spark.conf.set(name, spark.conf.get(name, None) or value)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -6,6 +6,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vanelog.session import is_local
 from vanelog.sources.files import hadoop_path
 
 
@@ -51,10 +52,9 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return f"file:{tempfile.gettempdir()}"

@@ -36,7 +36,8 @@ def ingest_stream(
     """Upsert each batch of a stream of lines, such as ``Mirror.stream()``, into the table.
 
     A batch holds only new lines, so a record has to outrank the stored row to replace it. That makes the
-    table independent of how the lines are split, ordered or repeated. Rejects are kept per batch.
+    table independent of how the lines are split, ordered or repeated. Rejects are kept per batch, so a
+    bad line is listed once for each time that it lands.
     """
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
