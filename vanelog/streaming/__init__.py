@@ -2,5 +2,6 @@
 
 Readings can be months late and stations lag each other by weeks, so no watermark could ever expire a state
 store without losing data. State lives in partitioned tables instead. Each batch reads only the partitions
-that it touches, and every write can be repeated, so a replayed batch changes nothing.
+that it touches, and every write can be repeated, so a replayed batch changes no result. Batches hold the lock
+of the table that they add files to, so it can be compacted while the stream runs.
 """

@@ -16,7 +16,7 @@ from vanelog.schema import DELIVERIES, INT, KEY, LONG, REAL, TEXT, TIME, struct_
 from vanelog.sources.files import read_if_present
 from vanelog.sources.outputs import publish
 from vanelog.sources.table import Period, TimeTable
-from vanelog.streaming.batches import EVERY, CarriedState, each_batch
+from vanelog.streaming.batches import EVERY, LOCK_WAIT_SECONDS, CarriedState, each_batch
 
 _MARKS = struct_of(station=TEXT, last_ts=TIME)
 _MARKED = struct_of(DELIVERIES, mark_after=TIME, is_new=BooleanType())
@@ -85,7 +85,8 @@ class LimitAlerts:
         def handle(batch: DataFrame, _batch_id: int) -> None:
             first = F.max_by(F.struct("value", "batch_no"), F.struct(-F.col("batch_no"), "value")).alias("first")
             alerts = batch.groupBy(*KEY, "metric").agg(first).select(*KEY, "metric", "first.*")
-            insert_missing(self._table(), alerts, [*KEY, "metric"])
+            with self._table().lock(LOCK_WAIT_SECONDS):
+                insert_missing(self._table(), alerts, [*KEY, "metric"])
 
         breaches = deliveries.select(*KEY, "batch_no", per_metric(breach, LIMITED_METRICS)).dropna()
         return each_batch(breaches, handle, f"{self.folder}/checkpoint", every)
@@ -112,11 +113,12 @@ class OnlineSpells:
         seen = TimeTable(self.spark, f"{self.folder}/seen", self.period, _SEEN)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            insert_missing(seen, batch.distinct().withColumn("batch_id", F.lit(batch_id).cast(LONG)))
-            # Reading the new times back by their batch finds them again when the batch is replayed.
-            new_times = seen.read(seen.partitions_of(batch)).where(F.col("batch_id") == batch_id)
-            spans = self._state().before(batch_id).unionByName(activity_spans(new_times, self.gap_minutes))
-            self._state().save(online_spells(spans, self.gap_minutes), batch_id)
+            with seen.lock(LOCK_WAIT_SECONDS):
+                insert_missing(seen, batch.distinct().withColumn("batch_id", F.lit(batch_id).cast(LONG)))
+                # Reading the new times back by their batch finds them again when the batch is replayed.
+                new_times = seen.read(seen.partitions_of(batch)).where(F.col("batch_id") == batch_id)
+                spans = self._state().before(batch_id).unionByName(activity_spans(new_times, self.gap_minutes))
+                self._state().save(online_spells(spans, self.gap_minutes), batch_id)
 
         return each_batch(keyed(readings).select(*KEY), handle, f"{self.folder}/checkpoint", every)
 

@@ -18,7 +18,7 @@ from vanelog.plans.rollups import refresh_buckets, rollup_table
 from vanelog.sources.files import exists
 from vanelog.sources.outputs import publish, published
 from vanelog.sources.table import Period, TimeTable
-from vanelog.streaming.batches import EVERY, each_batch
+from vanelog.streaming.batches import EVERY, LOCK_WAIT_SECONDS, each_batch
 
 
 @dataclass(frozen=True)
@@ -38,8 +38,9 @@ class LiveRollup:
             return rollup(dedup_latest(versions), self.width_minutes)
 
         def handle(batch: DataFrame, _batch_id: int) -> None:
-            history.append(batch)
-            refresh_buckets(self._table(), batch, self.width_minutes, history.read, summarize)
+            with history.lock(LOCK_WAIT_SECONDS):
+                history.append(batch)
+                refresh_buckets(self._table(), batch, self.width_minutes, history.read, summarize)
 
         return each_batch(keyed(readings), handle, f"{self.folder}/checkpoint", every)
 
@@ -69,9 +70,13 @@ class LiveExtremes:
         def versions(partitions: set[date]) -> DataFrame:
             return self.stored.read(partitions).unionByName(history.read(partitions))
 
+        def summarize(rows: DataFrame) -> DataFrame:
+            return daily_extremes(dedup_latest(rows))
+
         def handle(batch: DataFrame, _batch_id: int) -> None:
-            history.append(batch)
-            refresh_buckets(self._days(), batch, 24 * 60, versions, lambda rows: daily_extremes(dedup_latest(rows)))
+            with history.lock(LOCK_WAIT_SECONDS):
+                history.append(batch)
+                refresh_buckets(self._days(), batch, 24 * 60, versions, summarize)
             self._publish()
 
         if not exists(self.stored.spark, f"{self.folder}/checkpoint"):
