@@ -8,43 +8,44 @@ the product, worked out by one task. Three bounds follow from the sizes of the s
 - Two linked rows are alike in size, so it passes over blocks where that column's rows are too small or too large.
 
 A tile reports each of its rows once, with a count of its links and one row that it is connected to. So pairs never
-become Spark rows, and a large group of near copies is shared out over many tasks.
+become Spark rows, and a large group of near copies is shared out over many tasks. Counting the links in such a
+group still takes all its tiles. Where only components are wanted, a few tiles connect it and the rest are skipped.
 """
 
 import math
+from dataclasses import dataclass
 from fractions import Fraction
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vanelog.llm.batches import balanced_slices
 from vanelog.llm.columns import unwrap, wrap
 from vanelog.llm.incidence import incidence_rows
-from vanelog.llm.words import ranges
+from vanelog.llm.tiles import links_in_tile
 from vanelog.operators.components import connected_components
 from vanelog.sources.scratch import Scratch, materialize
 
 # Besides its entries a row weighs this much, which bounds the rows of a block and so the cells of a tile.
 _ROW_WEIGHT = 256
-# A column that adds to more than this share of a tile's cells is cheaper to multiply as a dense vector.
-_DENSE_SHARE = 1 / 256
-_WORKING_CELLS = 1 << 20
 _LARGEST_BROADCAST_IDS = 4_000_000
 
 
 def jaccard_join(
-    docs: DataFrame, threshold: float = 0.75, width: int = 5, block_weight: int = 1 << 17, hot_from: int = 1000
+    docs: DataFrame,
+    threshold: float = 0.75,
+    width: int = 5,
+    count_links: bool = True,
+    block_weight: int = 1 << 17,
+    hot_from: int = 1000,
 ) -> DataFrame:
     """Link documents (doc_id, text) whose sets of shingles have a Jaccard similarity of ``threshold`` or more.
 
-    Returns one row for each id: ``n_shingles``, the least id that links lead to as ``component_id``, and the number
-    of documents that it is linked with as ``n_links``. Shingles are ``width`` words between ASCII white space, with
-    A to Z lower-cased, and are compared by 64-bit hashes. A shorter text is one shingle. A text that is null or
-    has no words links with nothing. Rows without an id are left out; of rows with one id, the greatest text counts.
+    Returns one row for each id: ``n_shingles``, the least id that links lead to as ``component_id``, and with
+    ``count_links`` the number of documents that it is linked with as ``n_links``.
+
+    Shingles are ``width`` words between ASCII white space, with A to Z lower-cased, and are compared by 64-bit
+    hashes. A shorter text is one shingle. A text that is null or has no words links with nothing. Rows without an
+    id are left out; of rows with one id, the greatest text counts.
 
     ``block_weight`` (entries in a block of rows) and ``hot_from`` only share out the work.
     """
@@ -56,38 +57,25 @@ def jaccard_join(
 
     with Scratch(docs.sparkSession) as scratch:
         distinct = scratch.keep(_distinct_sets(rows))
-        blocks = _blocks(distinct, block_weight, scratch)
-        blocked = scratch.keep(rows.select("doc_id", "size", "columns").join(blocks, "doc_id"))
-        tiles = blocked.join(_visits(blocked, bound, scratch), "doc_id").withColumns(
-            {"low": F.least("block", "other_block"), "high": F.greatest("block", "other_block")}
-        )
-        found = scratch.keep(
-            tiles.groupBy("low", "high").applyInArrow(
-                lambda tile: _links_in_tile(tile, bound), "doc_id long, connected_to long, links long"
-            )
-        )
-        roots = connected_components(found.select("doc_id", "connected_to")).toDF("doc_id", "root")
-        links = found.groupBy("doc_id").agg(F.sum("links").alias("links"))
+        product = _Product(rows, bound, block_weight, scratch)
+        found = product.all_links(distinct) if count_links else product.connecting_links(distinct)
         by_set = materialize(
-            distinct.join(roots, "doc_id", "left")
-            .join(links, "doc_id", "left")
+            distinct.join(_roots(found), "doc_id", "left")
+            .join(found.groupBy("doc_id").agg(F.sum("links").alias("links")), "doc_id", "left")
             .select(
                 "digest",
                 F.coalesce("root", "doc_id").alias("component_id"),
-                (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
             )
         )
-    return sizes.join(rows.select("doc_id", "digest").join(by_set, "digest"), "doc_id", "left").select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-    )
+    joined = sizes.join(rows.select("doc_id", "digest").join(by_set, "digest"), "doc_id", "left")
+    links = [F.zeroifnull("n_links").alias("n_links")] if count_links else []
+    return joined.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), *links)
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
     """Keep one row of each group of linked documents, that with the least id. Rows without an id all stay."""
-    joined = jaccard_join(docs, threshold, width)
+    joined = jaccard_join(docs, threshold, width, count_links=False)
     surplus = materialize(joined.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
     if surplus.count() <= _LARGEST_BROADCAST_IDS:
         surplus = F.broadcast(surplus)
@@ -104,107 +92,95 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return unwrap(rows.join(repeated, "doc_id", "left_anti").select("row").union(chosen.select("row")))
 
 
+@dataclass(frozen=True)
+class _Product:
+    """Multiplies those of ``rows`` that are named in a frame of distinct sets. Rows of one ``group`` are kept close."""
+
+    rows: DataFrame
+    bound: Fraction
+    block_weight: int
+    scratch: Scratch
+
+    def all_links(self, distinct: DataFrame) -> DataFrame:
+        blocked = self._blocked(distinct)
+        prefixes = self._prefixes(blocked)
+        return self._multiply(blocked, prefixes.join(self.scratch.keep(_holders(prefixes)), "column"))
+
+    def connecting_links(self, distinct: DataFrame) -> DataFrame:
+        """Enough links for the same components, at a cost that is linear in the size of a group of near copies."""
+        # First each row meets its own block, and the first block that holds each of its rarest columns.
+        blocked = self._blocked(distinct)
+        prefixes = self._prefixes(blocked)
+        firsts = self.scratch.keep(prefixes.groupBy("column").agg(F.min("block").alias("first")))
+        holders = _holders(prefixes).join(firsts, "column")
+        served = F.explode(F.array_distinct(F.array("other_block", "first"))).alias("block")
+        in_own_or_from_first = prefixes.join(holders.select("*", served), ["column", "block"])
+        to_first = prefixes.join(holders.where(F.col("other_block") == F.col("first")), "column")
+        found = self._multiply(blocked, in_own_or_from_first.unionByName(to_first))
+
+        # Then all meet, but for the rows of the component that most of a column's rows are already in.
+        regrouped = distinct.join(_roots(found), "doc_id", "left").withColumn("group", F.coalesce("root", "doc_id"))
+        blocked = self._blocked(self.scratch.keep(regrouped))
+        groups = self._prefixes(blocked).groupBy("column", "group").count().groupBy("column")
+        leading = groups.agg(F.max_by("group", F.struct("count", "group")).alias("leading"), F.count("*").alias("n"))
+        prefixes = (
+            self._prefixes(blocked)
+            .join(self.scratch.keep(leading.where(F.col("n") > 1)), "column")
+            .withColumn("leads", F.col("group") == F.col("leading"))
+        )
+        met_by = F.when(F.col("leads"), F.lit([False])).otherwise(F.lit([False, True]))
+        holders = self.scratch.keep(_holders(prefixes.withColumn("leads", F.explode(met_by)), "leads"))
+        return found.union(self._multiply(blocked, prefixes.join(holders, ["column", "leads"])))
+
+    def _blocked(self, distinct: DataFrame) -> DataFrame:
+        """A group's rows share a ``block``, or are salted over several if they would fill over a quarter of it."""
+        groups = self.scratch.keep(distinct.groupBy("group").agg(F.sum("weight").alias("group_weight")))
+        blocks = math.ceil((groups.agg(F.sum("group_weight")).first()[0] or 1) / self.block_weight)
+        salt = F.pmod(F.xxhash64("doc_id"), F.ceil(4 * F.col("group_weight") / self.block_weight))
+        block = F.pmod(F.xxhash64("group", salt), F.lit(blocks)).alias("block")
+        placed = distinct.join(groups, "group").select("doc_id", "copies", "group", block)
+        return self.scratch.keep(self.rows.select("doc_id", "size", "columns").join(placed, "doc_id"))
+
+    def _prefixes(self, blocked: DataFrame) -> DataFrame:
+        """Each row's rarest columns: so many that the others are too few for a link."""
+        needed = F.expr(f"(size * {self.bound.numerator} - 1) div {self.bound.denominator} + 1")
+        rarest = F.slice("columns", 1, (F.size("columns") - needed + 1).cast("int"))
+        return blocked.select("doc_id", "group", "block", "size", F.explode(rarest).alias("column"))
+
+    def _multiply(self, blocked: DataFrame, meetings: DataFrame) -> DataFrame:
+        """Send each row to its tiles with the blocks that ``meetings`` of prefixes and holders name."""
+        top, bottom = self.bound.as_integer_ratio()
+        visits = (
+            meetings.where((F.col("first_id") != F.col("doc_id")) | (F.col("last_id") != F.col("doc_id")))
+            .where(F.col("largest") * bottom >= F.col("size") * top)
+            .where(F.col("smallest") * top <= F.col("size") * bottom)
+            .select("doc_id", "other_block")
+            .distinct()
+        )
+        sides = {"low": F.least("block", "other_block"), "high": F.greatest("block", "other_block")}
+        tiles = blocked.join(visits, "doc_id").withColumns(sides).groupBy(*sides)
+        found = "doc_id long, connected_to long, links long"
+        return self.scratch.keep(tiles.applyInArrow(lambda tile: links_in_tile(tile, Fraction(top, bottom)), found))
+
+
 def _distinct_sets(rows: DataFrame) -> DataFrame:
     return rows.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"),
         F.count("*").alias("copies"),
-        F.min("anchor").alias("anchor"),
+        F.min("anchor").alias("group"),
         (F.min("size") + _ROW_WEIGHT).alias("weight"),
     )
 
 
-def _blocks(distinct: DataFrame, block_weight: int, scratch: Scratch) -> DataFrame:
-    """Rows with one anchor share a block, or are salted over several if they would fill over a quarter of it."""
-    anchors = scratch.keep(distinct.groupBy("anchor").agg(F.sum("weight").alias("anchor_weight")))
-    blocks = math.ceil((anchors.agg(F.sum("anchor_weight")).first()[0] or 1) / block_weight)
-    salt = F.pmod(F.xxhash64("doc_id"), F.ceil(4 * F.col("anchor_weight") / block_weight))
-    block = F.pmod(F.xxhash64("anchor", salt), F.lit(blocks))
-    return distinct.join(anchors, "anchor").select("doc_id", "copies", block.alias("block"))
-
-
-def _visits(blocked: DataFrame, bound: Fraction, scratch: Scratch) -> DataFrame:
-    """(doc_id, other_block) for each block in which a row may have a partner, be it the row's own."""
-    needed = F.expr(f"(size * {bound.numerator} + {bound.denominator - 1}) div {bound.denominator}")
-    rarest = F.slice("columns", 1, (F.size("columns") - needed + 1).cast("int"))
-    prefixes = blocked.select("doc_id", "block", "size", F.explode(rarest).alias("column"))
-    holders = scratch.keep(
-        prefixes.groupBy("column", F.col("block").alias("other_block")).agg(
-            F.count("*").alias("holders"), F.min("size").alias("smallest"), F.max("size").alias("largest")
-        )
-    )
-    return (
-        prefixes.join(holders, "column")
-        .where((F.col("other_block") != F.col("block")) | (F.col("holders") > 1))
-        .where(F.col("largest") * bound.denominator >= F.col("size") * bound.numerator)
-        .where(F.col("smallest") * bound.numerator <= F.col("size") * bound.denominator)
-        .select("doc_id", "other_block")
-        .distinct()
+def _holders(prefixes: DataFrame, *keys: str) -> DataFrame:
+    """For each column and block, the range of the ids and of the sizes of the rows that have it among their rarest."""
+    return prefixes.groupBy("column", *keys, F.col("block").alias("other_block")).agg(
+        F.min("doc_id").alias("first_id"),
+        F.max("doc_id").alias("last_id"),
+        F.min("size").alias("smallest"),
+        F.max("size").alias("largest"),
     )
 
 
-def _links_in_tile(tile: pa.Table, bound: Fraction) -> pa.Table:
-    """For each row with a link in this tile: the least row that it is connected to here, and its links."""
-    tile = tile.sort_by("doc_id")
-    ids, size, copies, block = (tile[name].to_numpy() for name in ("doc_id", "size", "copies", "block"))
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-
-    overlap = overlap_counts(tile["columns"].take(left), tile["columns"].take(right))
-    linked = overlap * (bound.numerator + bound.denominator) >= bound.numerator * np.add.outer(size[left], size[right])
-    across, down = np.nonzero(np.triu(linked, 1) if low == high else linked)
-    one, other = left[across], right[down]
-
-    links = (np.bincount(one, copies[other], len(ids)) + np.bincount(other, copies[one], len(ids))).astype(np.int64)
-    found = pa.table({"doc_id": ids, "connected_to": ids[_least_connected(len(ids), one, other)], "links": links})
-    return found.filter(links > 0)
-
-
-def overlap_counts(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
-    """The product of two sparse 0/1 matrices, the second transposed, each given as lists of its rows' columns."""
-    left_values, right_values = pc.list_flatten(left).to_numpy(), pc.list_flatten(right).to_numpy()
-    numbered, distinct = pd.factorize(np.append(left_values, right_values))
-    one = _ByColumn(left, numbered[: len(left_values)], len(distinct))
-    other = _ByColumn(right, numbered[len(left_values) :], len(distinct))
-    overlap = np.zeros((len(left), len(right)), np.int64)
-    cells = one.heights * other.heights
-    is_dense = cells > _DENSE_SHARE * overlap.size
-
-    sparse = np.flatnonzero((cells > 0) & ~is_dense)
-    for part in balanced_slices(cells[sparse], _WORKING_CELLS):
-        partner_columns = np.repeat(sparse[part], one.heights[sparse[part]])
-        across = np.repeat(one.rows_of(sparse[part]), other.heights[partner_columns])
-        np.add.at(overlap.ravel(), across * len(right) + other.rows_of(partner_columns), 1)
-    dense = np.flatnonzero(is_dense)
-    for part in balanced_slices(np.full(len(dense), len(left) + len(right)), _WORKING_CELLS):
-        overlap += (one.dense(dense[part]).T @ other.dense(dense[part])).astype(np.int64)
-    return overlap
-
-
-class _ByColumn:
-    """A sparse 0/1 matrix in compressed columns."""
-
-    def __init__(self, rows: pa.ChunkedArray, column: np.ndarray, columns: int):
-        self.heights = np.bincount(column, minlength=columns)
-        self._starts = np.cumsum(self.heights) - self.heights
-        self._rows = np.repeat(np.arange(len(rows)), pc.list_value_length(rows).to_numpy())[np.argsort(column)]
-        self._size = len(rows)
-
-    def rows_of(self, columns: np.ndarray) -> np.ndarray:
-        return self._rows[ranges(self._starts[columns], self.heights[columns])]
-
-    def dense(self, columns: np.ndarray) -> np.ndarray:
-        matrix = np.zeros((len(columns), self._size), np.float32)
-        matrix[np.repeat(np.arange(len(columns)), self.heights[columns]), self.rows_of(columns)] = 1
-        return matrix
-
-
-def _least_connected(nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The least node that each node can reach over the edges from ``one`` to ``other``."""
-    least = np.arange(nodes)
-    while len(one):
-        np.minimum.at(least, np.maximum(one, other), np.minimum(one, other))
-        while not np.array_equal(least, further := least[least]):
-            least = further
-        apart = least[one] != least[other]
-        one, other = least[one[apart]], least[other[apart]]
-    return least
+def _roots(found: DataFrame) -> DataFrame:
+    return connected_components(found.select("doc_id", "connected_to")).toDF("doc_id", "root")
