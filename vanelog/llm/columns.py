@@ -1,6 +1,5 @@
 """Column expressions that the operators share, and a way to keep a caller's columns apart from working ones."""
 
-import json
 import operator
 from collections.abc import Callable, Sequence
 
@@ -18,9 +17,8 @@ def wrap(frame: DataFrame, **working: Column) -> DataFrame:
 def unwrap(wrapped: DataFrame, **added: Column) -> DataFrame:
     """The caller's columns again, followed by the added ones, which replace any of the same name."""
     kept = [name for name in wrapped.schema["row"].dataType.names if name.lower() not in added]
-    return wrapped.select(
-        *(F.col("row")[name].alias(name) for name in kept), *(column.alias(name) for name, column in added.items())
-    )
+    # Names are given last. Otherwise Spark could take a working column for the caller's column of that name.
+    return wrapped.select(*(F.col("row")[name] for name in kept), *added.values()).toDF(*kept, *added)
 
 
 def word_count(text: Column) -> Column:
@@ -28,9 +26,10 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("long")
 
 
-def literal_array(values: Sequence, element_type: str) -> Column:
-    """A constant array, sent to the JVM in one call instead of one for each element."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+def literal_array(numbers: Sequence[float], element_type: str) -> Column:
+    """A constant array, sent to the JVM in one call instead of one for each element. The optimizer parses it once."""
+    listed = F.split(F.lit(",".join(map(str, numbers))), ",") if numbers else F.array()
+    return listed.cast(f"array<{element_type}>")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

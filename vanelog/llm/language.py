@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vanelog.llm.batches import BATCH_BYTES, balanced_slices, byte_sizes, share, shuffle_partitions, with_batch_columns
-from vanelog.llm.columns import literal_array
 from vanelog.llm.sampling import stratified_sample
 from vanelog.llm.words import Words, ranges, split_words, utf8_bytes
 from vanelog.sources.scratch import Scratch
@@ -137,7 +136,7 @@ def train_language_model(
     languages, counts = list(sizes), list(sizes.values())
     log_chances = _smoothed(np.zeros((len(pieces.pieces), len(languages))))
     if languages:
-        number = (F.array_position(literal_array(languages, "string"), F.col("lang")) - 1).cast("int")
+        number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
         numbered = labelled.dropna(subset="lang").select("doc_id", "text", number.alias("language"))
         sample = stratified_sample(numbered, docs_per_language, F.col("doc_id"), "language", counts)
         with Scratch(labelled.sparkSession) as scratch:

@@ -88,7 +88,7 @@ def labelled_samples(docs: DataFrame, sample_docs: int = 200, generated: int = 4
     that are common in code. As many random strings are digests, written in the alphabets that keys use.
     """
     numbers = docs.sparkSession.range(generated)
-    code_words = literal_array(_CODE_WORDS, "string")
+    code_words = F.lit(_CODE_WORDS)
     from_code = numbers.select(
         F.array(*(_pick(code_words, F.col("id"), F.lit(place)) for place in range(3))).alias("words")
     )
@@ -208,6 +208,7 @@ def _identifier(words: Column) -> Column:
         F.array_join(capitalised, ""),
         F.concat(words[0], capitalised[1], capitalised[2]),
         F.concat(words[0], capitalised[1], F.right(number, F.lit(2))),
+        F.concat(words[0], F.right(number, F.lit(1)), capitalised[1], capitalised[2]),
         F.concat_ws("_", words[0], words[1], number),
     )
     return _pick(spellings, words, F.lit("spelling"))
