@@ -3,10 +3,12 @@
 import operator
 from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_NUMBER_TYPES = {"int": np.int32, "long": np.int64, "double": np.float64}
 
 
 def wrap(frame: DataFrame, **working: Column) -> DataFrame:
@@ -27,9 +29,8 @@ def word_count(text: Column) -> Column:
 
 
 def literal_array(numbers: Sequence[float], element_type: str) -> Column:
-    """A constant array, sent to the JVM in one call instead of one for each element. The optimizer parses it once."""
-    listed = F.split(F.lit(",".join(map(str, numbers))), ",") if numbers else F.array()
-    return listed.cast(f"array<{element_type}>")
+    """An array as one constant. From a list, Spark would make an expression with a node for each element."""
+    return F.lit(np.array(numbers, _NUMBER_TYPES[element_type]))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
