@@ -39,7 +39,7 @@ class Training:
     dimensions: int = 8
     passes: int = 2
     steps: int = 6_000
-    learning_rate: float = 0.5
+    learning_rate: float = 2.0
     seed: int = 0
 
 
