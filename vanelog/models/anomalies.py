@@ -12,8 +12,8 @@ from vanelog.operators.merge import keyed
 from vanelog.schema import KEY
 from vanelog.sources.scratch import materialize
 
-# A station with fewer values of a signal is measured against the fleet's profile.
-_LEAST_VALUES = 30
+# The fleet's profile is blended into each station's own with the weight of this many values.
+_FLEET_WEIGHT = 10
 
 
 class _Signal(NamedTuple):
@@ -81,15 +81,18 @@ def _profiles(values: DataFrame, signals: Sequence[_Signal]) -> DataFrame:
     """Per station and signal, the columns ``<signal>_median``, ``<signal>_below`` and ``<signal>_above``."""
 
     def percentiles(signal: _Signal) -> Column:
-        trusted = (F.count(signal.name) >= _LEAST_VALUES) | (F.grouping("station") == 1)
-        shares = [signal.tail, 0.5, 1 - signal.tail]
-        return F.when(trusted, F.percentile_approx(signal.name, shares, 200)).alias(signal.name)
+        found = F.percentile_approx(signal.name, [signal.tail, 0.5, 1 - signal.tail], 200)
+        return F.struct(F.count(signal.name).alias("n"), found.alias("at")).alias(signal.name)
+
+    def blended(name: str, index: int) -> Column:
+        own, of_fleet = F.col(f"own.{name}"), F.col(f"fleet.{name}.at")[index]
+        return of_fleet + F.zeroifnull(own["at"][index] - of_fleet) * own["n"] / (own["n"] + _FLEET_WEIGHT)
 
     learned = materialize(values.rollup("station").agg(F.struct(*map(percentiles, signals)).alias("own")))
     fleet = learned.where(F.col("station").isNull()).select("own").scalar()
     columns = {}
     for name, _, least_spread, _ in signals:
-        low, median, high = (F.coalesce(f"own.{name}", f"fleet.{name}")[index] for index in range(3))
+        low, median, high = (blended(name, index) for index in range(3))
         columns[f"{name}_median"] = median
         columns[f"{name}_below"] = F.greatest(median - low, F.lit(least_spread))
         columns[f"{name}_above"] = F.greatest(high - median, F.lit(least_spread))
