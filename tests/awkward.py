@@ -54,7 +54,8 @@ def write_awkward_snapshot(folder: Path) -> str:
     names = ["20240309.txt", "20240310.txt", "20240310_b c+%41.txt", "20240311.txt", "99999999.txt"]
     logs = {(feed, name): [_line(chance, feed) for _ in range(12)] for feed in STATIONS for name in names}
     mirrored = {file: texts[:7] + texts[:2] for file, texts in logs.items() if chance.random() < 0.6}
-    for path in ("deep/er/20240101.txt", "20240101.txt.bak", "20240101.TXT"):
+    hidden = "_old/x.txt", ".sync/x.txt", "_late.txt", "20240101_10:30.txt"
+    for path in ("deep/er/20240101.txt", "20240101.txt.bak", "20240101.TXT", *hidden):
         mirrored["wx_a", path] = [_line(chance, "wx_a") for _ in range(40)]
     pieces = [(*file, number, text) for file, texts in mirrored.items() for number, text in enumerate(texts, start=1)]
     listing = "".join(f'<li><A class=log HREF = "{name}">{name}</A>' for name in [*names, "20240312.txt.gz"])

@@ -20,13 +20,14 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
-    """The same columns and the same rows, in any order, up to floating-point noise."""
+def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> int:
+    """The same columns and the same rows, in any order, up to floating-point noise. Returns the number of rows."""
     actual, expected = frame.toArrow(), run_sql(statement, data_dir)
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert close(found, wanted), f"{found} != {wanted}"
+    return actual.num_rows
 
 
 def close(found: object, wanted: object) -> bool:

@@ -60,10 +60,9 @@ def test_a_pivot_finds_its_series_and_drops_only_what_is_wholly_empty(day):
     ]
 
 
-def test_a_fleet_too_large_for_columns_is_refused(day, monkeypatch):
-    monkeypatch.setattr(reshape, "MAX_PIVOT_STATIONS", 1)
-    with pytest.raises(ValueError, match="wide_cells"):
-        reshape.pivot_wide(range_rollup(day, "day"))
+def test_a_large_fleet_gets_all_its_columns():
+    fleet = readings(*(reading("2024-03-01 10:00", f"wx_{number}", lux_avg_lx=1) for number in range(1100)))
+    assert len(reshape.pivot_wide(range_rollup(fleet, "day")).columns) == 1101
 
 
 def test_a_table_without_times_gives_empty_charts():

@@ -12,18 +12,25 @@ from vanelog.plans.load import backfill, load_logs, quarantine
 from vanelog.plans.rollups import build_rollup, rollup_table, update_rollup
 from vanelog.plans.upsert import merge_into
 from vanelog.sources.mirror import Mirror
+from vanelog.sources.outputs import published_path
+from vanelog.sources.rejects import Rejects
 from vanelog.sources.table import Period, TimeTable
 
 pytestmark = pytest.mark.usefixtures("spark")
 
 
-def test_compaction_merges_files_keeps_rows_and_then_rests(table):
+def served(*texts: str):
+    return frame([("host_a", "20240301.txt", "\n".join(texts))], "feed string, file_name string, body string")
+
+
+def test_compaction_merges_files_keeps_rows_and_then_rests(spark, tmp_path):
+    table = TimeTable(spark, str(tmp_path), buckets=1)
     table.append(readings(reading("2024-03-02 10:00")))
     for station in ("wx_a", "wx_a", None):
         table.append(readings(reading("2024-03-01 10:00", station, wifi_ssid="☁")))
     before, files = rows(table.read()), data_files(table.path)
 
-    assert maintenance.compact_table(table) == {date(2024, 3, 1): 3}
+    assert maintenance.compact_table(table) == {(date(2024, 3, 1), 0): 3}
     assert rows(table.read()) == before
     assert rows(maintenance.describe_partitions(table), "stored_rows", "stations", "files") == [(1, 1, 1), (3, 1, 1)]
     assert len(files & data_files(table.path)) == 1
@@ -39,6 +46,16 @@ def test_compaction_leaves_a_large_day_in_several_files(table):
     assert 1 < files <= 4 and stored == 8000
 
 
+def test_a_compaction_that_would_lose_a_row_leaves_the_table_as_it_was(table, monkeypatch):
+    for hour in (10, 11):
+        table.append(readings(reading(f"2024-03-01 {hour}:00")))
+    files, regroup = data_files(table.path), maintenance._into_files
+    monkeypatch.setattr(maintenance, "_into_files", lambda *arguments: regroup(*arguments).limit(1))
+    with pytest.raises(maintenance.IntegrityError):
+        maintenance.compact_table(table)
+    assert data_files(table.path) == files and table.read().count() == 2
+
+
 @pytest.mark.parametrize("period", Period)
 def test_a_damaged_day_is_rebuilt_from_any_file_and_others_stay(spark, tmp_path, period):
     table = TimeTable(spark, str(tmp_path), period)
@@ -47,6 +64,7 @@ def test_a_damaged_day_is_rebuilt_from_any_file_and_others_stay(spark, tmp_path,
     load_logs(logs, table)
     intact = rows(table.read())
     table.replace(table.read().where("hour(dt) != 9").union(table.read().where("hour(dt) = 15")))
+    table.append(readings(*(reading("2024-03-02 10:00", f"stray_{number}") for number in range(9))))
 
     assert maintenance.rebuild_day(table, logs, date(2024, 3, 2)).count() == 2
     assert rows(table.read()) == intact
@@ -63,28 +81,45 @@ def test_times_at_the_ends_of_the_calendar_do_not_stop_a_load(table):
 
 def test_a_compacted_mirror_is_a_mirror(spark, tmp_path):
     maintenance.compact_mirror(lines("b", "", " a\r", "b", "a"), str(tmp_path))
-    assert rows(Mirror(spark, str(tmp_path / "mirror")).lines()) == rows(lines("b", "a"))
+    assert rows(Mirror(spark, published_path(spark, str(tmp_path), "mirror")).lines()) == rows(lines("b", "a"))
 
 
-def test_a_backfill_inserts_only_behind_the_mark_and_only_once(table):
+def test_a_backfill_inserts_only_behind_the_mark_and_only_once(table, mirror):
     table.append(readings(reading("2024-03-01 10:00", millis=1)))
     before = data_files(table.path)
     sent = [log_line(f"2024-03-01T{hour}:00:00", millis=2) for hour in ("09", "10", "11")]
-    logs = frame([("\n".join([*sent, log_line("2024-03-01T08:00:00", "wx_new")]),)], "body string")
+    logs = served(*sent, log_line("2024-03-01T08:00:00", "wx_new"))
 
-    assert rows(backfill(logs, table), "dt") == [(at("2024-03-01 09:00"),)]
-    assert backfill(logs, table).isEmpty()
+    assert rows(backfill(logs, table, mirror), "dt") == [(at("2024-03-01 09:00"),)]
+    assert backfill(logs, table, mirror).isEmpty()
     assert rows(table.read(), "millis") == [(1,), (2,)] and before < data_files(table.path)
 
 
-def test_quarantine_keeps_repeated_lines_but_adds_none_on_a_rerun(tmp_path):
-    bad = lines("junk", "junk", "", log_line("2024-03-01T10:00:00"))
-    for _ in range(2):
-        assert rows(quarantine(bad, str(tmp_path), line_key="line_no"), "line_no") == [(1,), (2,)]
+def test_a_rebuilt_day_keeps_its_backfilled_readings(table, mirror):
+    mirror.adopt(lines(log_line("2024-03-01T10:00:00")))
+    load_logs(mirror.lines(), table)
+    backfill(served(log_line("2024-03-01T09:00:00")), table, mirror)
+    assert maintenance.rebuild_day(table, mirror.lines(), date(2024, 3, 1)).count() == 2
+
+
+def test_a_load_replaces_the_rejects_of_its_own_files_only(table):
+    for logs in (lines("a"), lines("b", "b", feed="wx_b"), lines("a")):
+        load_logs(logs, table)
+    assert rows(Rejects.of_lines(table).read(), "line") == [("a",), ("b",), ("b",)]
+    load_logs(lines(log_line("2024-03-01T10:00:00"), feed="wx_b"), table)
+    assert rows(Rejects.of_lines(table).read(), "line") == [("a",)]
+
+
+def test_quarantine_keeps_repeated_lines_but_adds_none_on_a_rerun(mirror, tmp_path):
+    for copies in (1, 2):
+        mirror.adopt(lines("junk", "junk", "", log_line("2024-03-01T10:00:00")))
+        for _ in range(2):
+            kept = quarantine(mirror.lines(), str(tmp_path / "quarantine"))
+            assert rows(kept, "line_no") == [(1,)] * copies + [(2,)] * copies
 
 
 def test_an_updated_rollup_equals_a_new_one_and_spares_other_days(spark, table, tmp_path):
-    hourly = rollup_table(spark, str(tmp_path / "hourly"))
+    hourly = rollup_table(table, str(tmp_path / "hourly"))
     times = ["2024-03-01 10:00", "2024-03-02 10:00", "2024-03-02 10:30", "2024-03-02 11:00"]
     table.append(readings(*(reading(time, millis=1, temps_avg_f=50.0) for time in times)))
     build_rollup(table, hourly, 60)

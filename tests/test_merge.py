@@ -7,13 +7,18 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.builders import at, data_files, deliveries, reading, readings, rows
+from tests.awkward import write_snapshot
+from tests.builders import at, data_files, deliveries, lines, log_line, reading, readings, rows
+from vanelog.functions.times import Offsets
 from vanelog.operators.merge import Policy, dedup_latest, upsert
 from vanelog.operators.reconcile import station_changes
-from vanelog.plans.upsert import MergeSummary, apply_deliveries, merge_into
-from vanelog.schema import COLUMNS
+from vanelog.plans.load import load_logs
+from vanelog.plans.upsert import MergeSummary, apply_deliveries, import_readings, merge_into
+from vanelog.queries import all_queries
+from vanelog.queries.workspace import Workspace
+from vanelog.schema import COLUMNS, READINGS
 from vanelog.sources.rejects import Rejects
-from vanelog.sources.table import Period, TimeTable, ensure_table
+from vanelog.sources.table import DefinitionConflict, Period, TimeTable, ensure_table, open_table
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -72,6 +77,27 @@ def test_a_merge_rewrites_only_days_with_an_update(table):
     assert data_files(table.path) == after
 
 
+@pytest.mark.parametrize("name", ["upsert_source_wins", "upsert_newest_wins", "merge_load"])
+def test_one_correction_rewrites_one_bucket_of_one_day(spark, tmp_path, monkeypatch, name):
+    restore, restored = Workspace.restore_table, {}
+
+    def restore_and_list(work):
+        table = restore(work)
+        restored[table.path] = data_files(table.path)
+        return table
+
+    monkeypatch.setattr(Workspace, "restore_table", restore_and_list)
+    export = write_snapshot(
+        tmp_path,
+        readings=[reading(day, f"wx_{letter}", millis=1) for day in (FRIDAY, SATURDAY) for letter in "abcdefghijklmn"],
+        incoming_readings=[reading(SATURDAY, millis=2, batch_no=1)],
+        mirror_lines=[(1, "wx_a", "1.txt", 1, log_line(f"{SATURDAY}:00", millis=2))],
+    )
+    assert rows(all_queries()[name](spark, export).where("millis = 2"), "station", "dt") == [("wx_a", at(SATURDAY))]
+    [(path, before)] = restored.items()
+    assert len(before) == 8 and [gone[:14] for gone in before - data_files(path)] == ["day=2024-03-02"]
+
+
 def test_deliveries_apply_in_order_and_keyless_rows_are_rejected_once(table):
     sent = deliveries(
         reading(FRIDAY, millis=9, batch_no=1),
@@ -107,9 +133,33 @@ def test_a_new_table_is_empty_and_an_existing_one_keeps_its_period(spark, tmp_pa
     monthly = ensure_table(spark, str(tmp_path), Period.MONTH)
     assert monthly.read().columns == COLUMNS and monthly.read().isEmpty()
     monthly.append(readings(reading(SATURDAY)))
-    assert ensure_table(spark, str(tmp_path)).partitions() == {date(2024, 3, 1)}
+    assert ensure_table(spark, str(tmp_path)).periods() == {date(2024, 3, 1)}
     with pytest.raises(ValueError, match="partitioned by month"):
-        TimeTable(spark, str(tmp_path), Period.DAY).partitions()
+        TimeTable(spark, str(tmp_path), Period.DAY).periods()
+
+
+def test_an_empty_table_shows_its_columns_to_any_reader(spark, tmp_path):
+    created = ensure_table(spark, str(tmp_path), buckets=7)
+    assert spark.read.parquet(str(tmp_path)).schema == READINGS
+    assert open_table(spark, str(tmp_path)) == created
+
+
+def test_a_table_keeps_its_clock_and_refuses_another(spark, tmp_path):
+    table, logs = ensure_table(spark, str(tmp_path), offsets=Offsets.UTC), lines(log_line(f"{FRIDAY}:00-0500"), "junk")
+    with pytest.raises(DefinitionConflict, match="offsets utc, not drop"):
+        load_logs(logs, table, Offsets.DROP)
+    assert not list(tmp_path.rglob("*.parquet"))
+    load_logs(logs, ensure_table(spark, str(tmp_path)))
+    assert rows(table.read(), "dt") == [(at("2024-03-01 15:00"),)]
+
+
+def test_other_datasets_are_not_taken_for_a_table_but_can_be_imported(spark, table, tmp_path):
+    other = readings(reading(FRIDAY), reading(FRIDAY), reading(FRIDAY, None)).selectExpr("*", "date(dt) AS day")
+    other.write.parquet(str(tmp_path / "other"), partitionBy="day")
+    with pytest.raises(DefinitionConflict, match="import its rows"):
+        ensure_table(spark, str(tmp_path / "other"))
+    assert import_readings(table, other) == MergeSummary(inserted=1)
+    assert rows(Rejects.of_rows(table).read(), "reason") == [("no_station",)]
 
 
 def test_recent_reads_open_only_recent_partitions(table):

@@ -5,12 +5,12 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.builders import lines
+from tests.builders import reading, readings
 from vanelog.operators.merge import dedup_latest, keyed, match_stored
 from vanelog.operators.parse import parse_readings
-from vanelog.operators.rollup import all_range_rollups, rollup_tiers
+from vanelog.operators.rollup import all_range_rollups, range_from_tiers, rollup_tiers, trailing_window
+from vanelog.plans.rollups import publish_tiers
 from vanelog.queries import all_queries
-from vanelog.sources.mirror import Mirror
 from vanelog.sources.snapshot import Snapshot
 
 LAZY_QUERIES = """
@@ -76,12 +76,11 @@ def test_a_page_shares_its_rollup_and_never_broadcasts_its_series(spark, small_e
     assert "ReusedExchange" in plan and not re.search(r"BroadcastExchange\nInput .* y#", plan)
 
 
-def test_replacing_a_file_reads_only_its_folders(mirror, plan_of, monkeypatch):
-    mirror.adopt(lines("old"))
-    plans = []
-    monkeypatch.setattr(Mirror, "_write", lambda _self, rows, _mode: plans.append(plan_of(rows)))
-    mirror.land_full(lines("new").selectExpr("*", "'' sync_id", "'full' action"), lines("").select("feed", "file_path"))
-    assert re.search("PartitionFilters: .*dynamicpruning", plans[0])
+def test_a_range_prunes_the_partitions_of_readings_and_of_tiers(table, tmp_path, plan_of):
+    table.append(readings(reading("2023-01-01"), reading("2024-03-02 10:00")))
+    assert re.search(r"PartitionFilters: .*day#\d+ >= 2024-03-01", plan_of(trailing_window(table.scan(), "day")))
+    year = range_from_tiers(publish_tiers(table.read(), str(tmp_path)), table.read(), "year")
+    assert re.search(r"PartitionFilters: .*width_minutes#\d+ = 60.*month#\d+ >= 2023-03-01", plan_of(year))
 
 
 def test_top_stations_are_cut_before_the_shuffle(query_plan):

@@ -16,8 +16,8 @@ from vanelog.schema import LINES, STATIONS
 from vanelog.sources.files import exists
 from vanelog.sources.host import HttpHost, fetch_files
 from vanelog.sources.lock import UpdateInProgress, update_lock
-from vanelog.sources.log_tree import export_logs, scan_logs
-from vanelog.sources.outputs import publish
+from vanelog.sources.log_tree import arrow_uri, export_logs, scan_logs
+from vanelog.sources.outputs import publish, published
 from vanelog.sources.scratch import Scratch, materialize, shared_folder
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -77,6 +77,21 @@ def test_a_log_tree_keeps_every_line_and_its_origin(spark, tmp_path):
     assert rows(scan_logs(spark, str(root))) == [(feed, path, None, line) for feed, path, _, line in wanted]
 
 
+@pytest.mark.parametrize("chunk_bytes", [1, 7, 1 << 20])
+def test_lines_keep_their_numbers_however_a_file_is_cut(spark, tmp_path, chunk_bytes):
+    texts = ["first", "", "ü" * 40, "", "", "no final line feed"]
+    (tmp_path / "wx_a" / "_in").mkdir(parents=True)
+    (tmp_path / "wx_a" / "_in" / ".10:30.txt").write_text("\n".join(texts), encoding="utf-8-sig")
+    (tmp_path / "wx_a" / "empty.txt").touch()
+    found = scan_logs(spark, str(tmp_path), numbered=True, chunk_bytes=chunk_bytes)
+    assert rows(found) == rows(lines(*texts, file_path="_in/.10:30.txt"))
+
+
+def test_hadoop_locations_become_uris_that_pyarrow_knows():
+    assert arrow_uri("s3a://logs/a b/50%") == "s3://logs/a%20b/50%25"
+    assert arrow_uri("hdfs://name:8020/logs") == "hdfs://name:8020/logs"
+
+
 def test_a_path_cannot_lead_out_of_the_log_tree(tmp_path):
     with pytest.raises(Exception, match="leads out of the log tree"):
         export_logs(lines("x", file_path="../../escaped.txt"), str(tmp_path / "logs"))
@@ -131,3 +146,11 @@ def test_publishing_replaces_its_own_dataset_and_nothing_else(tmp_path):
     with pytest.raises(FileExistsError):
         publish(frame([(1,)], "n int"), str(tmp_path), "notes")
     assert (tmp_path / "notes").read_text() == "mine"
+
+
+def test_a_failed_publication_leaves_the_last_one_readable(spark, tmp_path):
+    for count in (1, 2):
+        publish(spark.range(count), str(tmp_path), "data")
+        with pytest.raises(Exception, match="made to fail"):
+            publish(spark.range(1).selectExpr("bigint(raise_error('made to fail')) AS id"), str(tmp_path), "data")
+        assert published(spark, str(tmp_path), "data").count() == count

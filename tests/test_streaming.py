@@ -4,25 +4,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import (
-    at,
-    data_files,
-    deliveries,
-    frame,
-    host_with,
-    lines,
-    log_line,
-    reading,
-    readings,
-    registry,
-    rows,
-)
+from tests.builders import at, data_files, deliveries, frame, lines, log_line, reading, readings, rows
 from vanelog.sources.log_tree import export_logs, stream_logs
 from vanelog.sources.outputs import published
 from vanelog.sources.rejects import Rejects
-from vanelog.streaming.batches import running_summary
 from vanelog.streaming.deliveries import stream_deliveries
-from vanelog.streaming.ingest import catch_up, ingest_stream, live_dashboard
+from vanelog.streaming.ingest import ingest_stream, live_dashboard
 from vanelog.streaming.monitors import LimitAlerts, MarkFilter, OnlineSpells
 from vanelog.streaming.summaries import LiveExtremes, LiveRollup
 
@@ -69,28 +56,6 @@ def test_ingest_resumes_with_only_new_lines_and_survives_a_replay(mirror, table,
     assert rows(Rejects.of_lines(table).read(), "reason") == [("malformed",), ("no_time",)]
 
 
-def test_catching_up_follows_a_growing_log(mirror, table):
-    landed = []
-    for times in ([TEN], [TEN, NOON], [TEN, NOON, ELEVEN]):
-        host = host_with({"wx_a/20240301.txt": "\n".join(map(log_line, times))})
-        landed.append(rows(mirror.landed_by(catch_up(registry("wx_a"), host, mirror, table)), "action", "line_no"))
-    assert landed == [[("full", 1)], [("append", 2)], []]
-    assert rows(table.read(), "dt") == [(at(TEN),), (at(NOON),)]
-
-
-def test_a_running_summary_never_opens_a_file_twice(table, tmp_path):
-    def stations():
-        return rows(running_summary(table.stream().select("station"), lambda seen: seen.distinct(), str(tmp_path)))
-
-    assert stations() == []
-    table.append(readings(reading(TEN)))
-    assert stations() == [("wx_a",)]
-    for name in data_files(table.path):
-        Path(table.path, name).write_text("made unreadable for the test")
-    table.append(readings(reading(TEN, "wx_b"), reading(NOON)))
-    assert stations() == stations() == [("wx_a",), ("wx_b",)]
-
-
 def test_a_running_dashboard_forgets_replaced_and_expired_readings(spark, table, tmp_path):
     root, out = tmp_path / "logs", str(tmp_path)
     export_logs(lines(log_line(TEN, temps_avg_f=1), log_line(NOON, millis=1, temps_avg_f=500)), str(root))
@@ -154,3 +119,50 @@ def test_a_late_reading_joins_two_spells(spark, tmp_path, deliver):
     assert job.spells().count() == 2
     deliver(job.start, reading(ELEVEN, batch_no=2), reading(NOON, batch_no=2))
     assert rows(job.spells()) == [("wx_a", at(TEN), at(NOON), 3)]
+
+
+def spoil_all_but(folder: Path, *wanted: str) -> dict[Path, bytes]:
+    """Make the data files outside the wanted partitions unreadable for the test, and return their contents."""
+    others = (path for path in folder.rglob("*.parquet") if not any(part in str(path) for part in wanted))
+    contents = {path: path.read_bytes() for path in others}
+    for path in contents:
+        path.write_text("spoiled")
+    return contents
+
+
+@pytest.fixture
+def spread_readings():
+    """Two stations of different buckets, each in two months, and once on either side of a midnight."""
+    times = ("2024-01-31 23:30", "2024-02-01 00:30", TEN)
+    return [reading(time, station, temps_avg_f=50.0, batch_no=1) for time in times for station in ("wx_a", "wx_b")]
+
+
+def test_a_delivery_opens_only_the_spells_of_its_own_bucket_and_day(spark, table, tmp_path, deliver, spread_readings):
+    job, [(day, bucket)] = OnlineSpells(spark, str(tmp_path)), table.partitions_of(readings(reading(TEN)))
+    deliver(job.start, *spread_readings)
+    own = f"day={day}/bucket={bucket}"
+    spoiled = spoil_all_but(tmp_path / "spells", own) | spoil_all_but(tmp_path / "seen", own)
+    deliver(job.start, reading(ELEVEN, batch_no=2))
+
+    assert len({path.parent for path in spoiled}) == 10
+    for path, content in spoiled.items():
+        path.write_bytes(content)
+    overnight = at("2024-01-31 23:30"), at("2024-02-01 00:30"), 2
+    assert rows(job.spells()) == [
+        ("wx_a", *overnight),
+        ("wx_a", at(TEN), at(ELEVEN), 2),
+        ("wx_b", *overnight),
+        ("wx_b", at(TEN), at(TEN), 1),
+    ]
+
+
+def test_a_delivery_opens_only_the_extremes_of_its_own_bucket_and_month(table, tmp_path, deliver, spread_readings):
+    table.append(readings(*spread_readings))
+    job, [(day, bucket)] = LiveExtremes(table, str(tmp_path)), table.partitions_of(readings(reading(TEN)))
+    deliver(job.start, reading(None, batch_no=1))
+    spoiled = spoil_all_but(tmp_path / "days", f"day={day}/bucket={bucket}")
+    spoiled |= spoil_all_but(tmp_path / "months", f"bucket={bucket}")
+    deliver(job.start, reading(ELEVEN, temps_avg_f=60.0, batch_no=2))
+
+    assert len(spoiled) == 8
+    assert rows(job.extremes()) == [("wx_a", "temperature", 50, 60, 4), ("wx_b", "temperature", 50, 50, 3)]

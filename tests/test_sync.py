@@ -1,5 +1,7 @@
 """Syncs and refreshes against a made-up host."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.builders import at, data_files, frame, host_with, lines, log_line, registry, rows
@@ -8,6 +10,7 @@ from vanelog.plans import refresh as refreshing
 from vanelog.plans.refresh import poll, refresh
 from vanelog.plans.sync import sync_stations
 from vanelog.plans.upsert import MergeSummary
+from vanelog.sources.host import RecordedHost
 from vanelog.sources.lock import UpdateInProgress
 from vanelog.sources.rejects import Rejects
 
@@ -61,6 +64,36 @@ def test_a_failure_holds_back_later_files_of_its_own_feed_only(mirror):
     ]
 
 
+def test_files_behind_a_dead_link_are_not_asked_for_until_it_answers(mirror, monkeypatch):
+    download, asked = RecordedHost.download, []
+
+    def record_and_download(host, manifest):
+        asked[-1] += [name[7] for (name,) in rows(manifest, "file_name")]
+        return download(host, manifest)
+
+    monkeypatch.setattr(RecordedHost, "download", record_and_download)
+    for second in (None, None, "2"):
+        asked.append([])
+        host = host_with({"wx_a/20240301.txt": "1", "wx_a/20240302.txt": second, "wx_a/20240303.txt": "3"})
+        sync_stations(registry("wx_a"), host, marks(), mirror)
+    assert asked == [["1", "2", "3"], ["1", "2"], ["1", "2", "3"]]
+    assert rows(mirror.sync_log(2), "outcome") == [("failed",), ("held_back",), ("ok",)]
+    assert rows(mirror.lines(), "line") == [("1",), ("2",), ("3",)]
+
+
+def test_replacing_a_log_opens_no_other_month_and_no_other_feed(mirror):
+    mirror.adopt(lines("old").union(lines("other feed", feed="wx_b")).union(lines(EARLY, file_path="20240401.txt")))
+    sync_stations(registry("wx_a"), host_with({"wx_a/20240401.txt": LATE}), marks(wx_a="2024-03-01"), mirror)
+    others = {name for name in data_files(mirror.path) if "202404" in name or "wx_b" in name}
+    for name in others:
+        Path(mirror.path, name).write_text("made unreadable for the test")
+
+    with mirror.landing() as sync_id:
+        mirror.land_full(lines("new").selectExpr("*", "'full' action"), lines("").select("feed", "file_path"), sync_id)
+    assert len(others) == 3 and others < data_files(mirror.path)
+    assert rows(mirror.landed_by(sync_id), "line") == [("new",)]
+
+
 def test_a_full_copy_replaces_the_earlier_one_even_when_it_is_empty(mirror):
     mirror.adopt(lines("old").union(lines("kept", file_path="notes.txt")).union(lines("old", feed="wx_b")))
     host = host_with({"wx_a/20240301.txt": "new\nnew", "wx_b/20240301.txt": ""})

@@ -35,14 +35,18 @@ def daily_extremes(readings: DataFrame) -> DataFrame:
     return bucketed(readings, 24 * 60).groupBy(*BUCKET).agg(_extremes(METRICS))
 
 
-def combine_extremes(parts: DataFrame) -> DataFrame:
-    """The extremes of a whole history from those of its parts."""
-    groups = parts.where(F.col("n_values") > 0).groupBy("station", "metric")
-    return groups.agg(
+def merged_extremes(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The extremes of each metric over all parts with the same ``keys``."""
+    return parts.groupBy(*keys, "metric").agg(
         F.min("min_val").alias("min_val"), F.max("max_val").alias("max_val"), F.sum("n_values").alias("n_values")
     )
 
 
+def combine_extremes(parts: DataFrame) -> DataFrame:
+    """The extremes of a whole history from those of its parts."""
+    return merged_extremes(parts.where(F.col("n_values") > 0), ["station"])
+
+
 def extremes_map(extremes: DataFrame) -> DataFrame:
     """Pack extremes as one ``{station: {min, max}}`` document per metric, both as a map and as JSON.
 

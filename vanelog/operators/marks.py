@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from vanelog.catalog import RANGES
 from vanelog.functions.times import date_key, seconds_between, truncate_time
-from vanelog.operators.merge import dedup_latest, keyed
-from vanelog.schema import COLUMNS, KEY
+from vanelog.operators.merge import keyed
+from vanelog.schema import KEY
 
 # Sorts before every file name, so a station without a mark is synced from its first file.
 NO_MARK = "00000000"
@@ -52,10 +52,9 @@ def mark_report(readings: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def missed_readings(records: DataFrame, stored: DataFrame, marks: DataFrame) -> DataFrame:
-    """The winning records that lie behind their station's mark and yet are not stored."""
-    unstored = dedup_latest(records).join(stored.select(*KEY).distinct(), KEY, "left_anti")
-    behind = unstored.join(marks, "station").where(F.col("dt") < F.col("last_ts"))
-    return behind.select(*COLUMNS)
+    """The records that lie behind their station's mark and yet are not stored."""
+    behind = records.join(marks, "station").where(F.col("dt") < F.col("last_ts")).drop("last_ts")
+    return behind.join(stored.select(*KEY), KEY, "left_anti")
 
 
 def against_marks(deliveries: DataFrame, marks: DataFrame) -> DataFrame:

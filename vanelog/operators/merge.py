@@ -47,8 +47,7 @@ def best_versions(readings: DataFrame, name: str, order: Sequence[str] = ("milli
     Such structs compare as the rows rank. Taking their maximum is an ordinary aggregation, so a key that was
     sent a billion times is reduced before the shuffle.
     """
-    ranked = ", ".join(dict.fromkeys([*order, *VALUE_COLUMNS]))
-    return keyed(readings).groupBy(*KEY).agg(F.expr(f"max(struct({ranked})) AS {name}"), F.expr("count(*) AS copies"))
+    return keyed(readings).groupBy(*KEY).agg(F.expr(f"max({_ranked(order)}) AS {name}"), F.expr("count(*) AS copies"))
 
 
 def match_stored(stored: DataFrame, source: DataFrame) -> DataFrame:
@@ -60,11 +59,16 @@ def match_stored(stored: DataFrame, source: DataFrame) -> DataFrame:
 
 def merge_changes(stored: DataFrame, source: DataFrame, policy: Policy) -> DataFrame:
     """The readings that a merge must write, each with the ``outcome`` inserted or updated."""
-    new, old = F.col("new"), F.col("old")
-    replaces = new != old if Policy(policy) is Policy.SOURCE_WINS else new > old
-    changes = match_stored(stored, source).where(old.isNull() | replaces)
-    values = (f"new.{name}" for name in VALUE_COLUMNS)
-    return changes.selectExpr(*KEY, *values, "if(old IS NULL, 'inserted', 'updated') AS outcome")
+    return _changes(match_stored(stored, source), policy)
+
+
+def changes_between(stored: DataFrame, winners: DataFrame, policy: Policy) -> DataFrame:
+    """As :func:`merge_changes`, in a single join, where neither side has a key twice."""
+
+    def versions(rows: DataFrame, name: str) -> DataFrame:
+        return keyed(rows).selectExpr(*KEY, f"{_ranked(('millis',))} AS {name}")
+
+    return _changes(versions(winners, "new").join(versions(stored, "old"), KEY, "left"), policy)
 
 
 def overwrite_rows(target: DataFrame, rows: DataFrame) -> DataFrame:
@@ -93,3 +97,15 @@ def change_log(stored: DataFrame, source: DataFrame) -> DataFrame:
         old["millis"].alias("old_millis"),
         new["millis"].alias("new_millis"),
     )
+
+
+def _ranked(order: Sequence[str]) -> str:
+    return f"struct({', '.join(dict.fromkeys([*order, *VALUE_COLUMNS]))})"
+
+
+def _changes(matched: DataFrame, policy: Policy) -> DataFrame:
+    new, old = F.col("new"), F.col("old")
+    replaces = new != old if Policy(policy) is Policy.SOURCE_WINS else new > old
+    changes = matched.where(old.isNull() | replaces)
+    values = (f"new.{name}" for name in VALUE_COLUMNS)
+    return changes.selectExpr(*KEY, *values, "if(old IS NULL, 'inserted', 'updated') AS outcome")

@@ -14,14 +14,12 @@ from vanelog.functions.text import series_name, series_title
 from vanelog.functions.times import iso_seconds
 from vanelog.operators.rollup import mask_outliers
 
-MAX_PIVOT_STATIONS = 1_000
-
 
 def pivot_wide(buckets: DataFrame, stations: Sequence[str] | None = None, masked: bool = False) -> DataFrame:
     """One row per time and one column ``<station>_<metric>`` per series, ordered by metric, then station.
 
     A list of stations fixes the columns. Without one they are found in the data, and series without a value
-    are left out; a fleet too large to be a schema is refused in favour of :func:`wide_cells`. ``masked``
+    are left out. For a fleet too large to be a schema, use :func:`wide_cells` instead. ``masked``
     empties the cells that are beyond the chart limits, and keeps their rows.
     """
     if stations is None:
@@ -43,6 +41,31 @@ def pivot_wide(buckets: DataFrame, stations: Sequence[str] | None = None, masked
     return wide.select(_time_label(), *cells).orderBy("timestamp")
 
 
+def wide_columns(wide: DataFrame) -> DataFrame:
+    """One row for each series of a range's wide table, with all its ``cells`` in time order, nulls included."""
+    names = wide.columns[1:]
+    slots = [f"cell_{position}" for position in range(len(names))]
+    cells = wide.toDF("timestamp", *slots).selectExpr(
+        "timestamp", f"posexplode(cast(array({', '.join(slots)}) AS array<double>)) AS (place, value)"
+    )
+    filled_at = F.when(F.col("value").isNotNull(), F.col("timestamp"))
+    series = cells.groupBy("place").agg(
+        F.min(filled_at).alias("first_timestamp"),
+        F.max(filled_at).alias("last_timestamp"),
+        F.sort_array(F.collect_list(F.struct("timestamp", "value")))["value"].alias("cells"),
+    )
+    name, parts = F.lit(names).cast("array<string>")[F.col("place")], rf"(?s)\A(.*)_({'|'.join(METRIC_NAMES)})\z"
+    return series.select(
+        name.alias("column_name"),
+        (F.col("place") + 1).alias("position"),
+        F.regexp_extract(name, parts, 1).alias("station"),
+        F.regexp_extract(name, parts, 2).alias("metric"),
+        "first_timestamp",
+        "last_timestamp",
+        "cells",
+    )
+
+
 def select_metric(wide: DataFrame, metric_name: str) -> DataFrame:
     """Keep ``timestamp`` and the columns that end in ``_<metric_name>``. No row is dropped."""
     return wide.drop(*(name for name in wide.columns if name != "timestamp" and not name.endswith(f"_{metric_name}")))
@@ -161,9 +184,6 @@ def _time_label() -> Column:
 
 
 def _series_in(buckets: DataFrame) -> list[tuple[str, str]]:
-    """The (metric, station) pairs that have a value."""
+    """The (metric, station) pairs that have a value. Each becomes a column, so all have to be known here."""
     counts = buckets.groupBy("station").agg(*(F.count(name).alias(name) for name in METRIC_NAMES))
-    found = counts.take(MAX_PIVOT_STATIONS + 1)
-    if len(found) > MAX_PIVOT_STATIONS:
-        raise ValueError(f"more than {MAX_PIVOT_STATIONS} stations: name the ones to pivot, or use wide_cells")
-    return [(name, row["station"]) for row in found for name in METRIC_NAMES if row[name]]
+    return [(name, row["station"]) for row in counts.collect() for name in METRIC_NAMES if row[name]]

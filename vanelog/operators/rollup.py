@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vanelog.catalog import LIMITED_METRICS, METRIC_NAMES, METRICS, RANGES, Metric, per_metric, range_named
-from vanelog.functions.times import days, floor_minutes, minutes
+from vanelog.functions.times import day_of, days, floor_minutes, minutes
 from vanelog.operators.marks import latest_timestamp
 from vanelog.operators.merge import keyed
 from vanelog.schema import LONG, REAL, TEXT, TIME, struct_of
 
 BUCKET = ["station", "timestamp"]
+TIER_WIDTHS = tuple(span.bucket_minutes for span in RANGES)
 ROLLUP = struct_of(station=TEXT, timestamp=TIME, n_readings=LONG, **dict.fromkeys(METRIC_NAMES, REAL))
 
 
@@ -35,8 +36,8 @@ def window_start(readings: DataFrame, range_name: str) -> Column:
 
 
 def trailing_window(readings: DataFrame, range_name: str) -> DataFrame:
-    """The readings within a range, both ends included."""
-    return readings.where(F.col("dt") >= window_start(readings, range_name))
+    """The readings within a range, both ends included. Of a dataset partitioned by time, older folders stay shut."""
+    return _since(readings, "dt", window_start(readings, range_name))
 
 
 def bucketed(readings: DataFrame, width_minutes: int) -> DataFrame:
@@ -65,12 +66,12 @@ def all_range_rollups(readings: DataFrame) -> DataFrame:
     return _range_buckets(readings).groupBy("range_name", *BUCKET).agg(*_aggregates(METRICS))
 
 
-def rollup_tiers(readings: DataFrame) -> DataFrame:
-    """The whole history at the bucket width of every range, told apart by ``width_minutes``."""
-    widths = {str(span.bucket_minutes): floor_minutes("dt", span.bucket_minutes) for span in RANGES}
-    width = F.col("width_minutes").cast("int")
+def rollup_tiers(readings: DataFrame, widths_minutes: Sequence[int] = TIER_WIDTHS) -> DataFrame:
+    """The whole history at several bucket widths, told apart by ``width_minutes``, with each bucket's ``month``."""
+    widths = {str(width): floor_minutes("dt", width) for width in widths_minutes}
+    width, month = F.col("width_minutes").cast("int"), F.trunc(day_of("timestamp"), "month")
     tiers = _fan_out(readings, widths, "width_minutes").groupBy("width_minutes", *BUCKET)
-    return tiers.agg(*_aggregates(METRICS)).withColumn("width_minutes", width)
+    return tiers.agg(*_aggregates(METRICS)).withColumns({"width_minutes": width, "month": month})
 
 
 def range_from_tiers(tiers: DataFrame, readings: DataFrame, range_name: str) -> DataFrame:
@@ -80,7 +81,7 @@ def range_from_tiers(tiers: DataFrame, readings: DataFrame, range_name: str) ->
     """
     width = range_named(range_name).bucket_minutes
     start = window_start(readings, range_name)
-    whole = tiers.where((F.col("width_minutes") == width) & (F.col("timestamp") >= start))
+    whole = _since(tiers.where(F.col("width_minutes") == width), "timestamp", start)
     opening = rollup(readings.where(F.col("dt").between(start, start + minutes(width))), width)
     columns = ["timestamp", "station", *METRIC_NAMES]
     return whole.select(*columns).union(opening.where(F.col("timestamp") < start).select(*columns))
@@ -116,6 +117,15 @@ def mask_audit(readings: DataFrame) -> DataFrame:
     return audit.where(F.col("n_values") > 0)
 
 
+def _since(rows: DataFrame, time_column: str, start: Column) -> DataFrame:
+    """The rows from ``start`` on. Spark does not infer a filter on partition columns from one on the time."""
+    day = start.cast("date")
+    bounds = {time_column: start, "day": day, "month": F.trunc(day, "month")}
+    for name in sorted(bounds.keys() & set(rows.columns)):
+        rows = rows.where(F.col(name) >= bounds[name])
+    return rows
+
+
 def _aggregates(metrics: Sequence[Metric]) -> list[Column]:
     return [F.count("*").alias("n_readings"), *(metric.aggregate().alias(metric.name) for metric in metrics)]
 

@@ -1,26 +1,39 @@
-"""The data behind the dashboard: one page for each metric and range."""
+"""The data behind the dashboard: one page for each metric and range.
 
-from pyspark.sql import DataFrame
+Each job takes a stored table, of which it then opens only the days of its range, or any frame of readings.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vanelog.catalog import metric_named
+from vanelog.catalog import RANGES, metric_named, range_named
 from vanelog.functions.text import series_title
 from vanelog.operators.extremes import describe_metrics, label_stations, station_extremes
-from vanelog.operators.reshape import chart_points, metric_records, series_arrays
+from vanelog.operators.reshape import chart_points, metric_records, pivot_wide, series_arrays, wide_columns
 from vanelog.operators.rollup import all_range_rollups, range_rollup
-from vanelog.sources.outputs import publish, publish_text
-from vanelog.sources.scratch import materialize
+from vanelog.session import exact_column_names
+from vanelog.sources.outputs import publish, publish_text, published
+from vanelog.sources.scratch import Scratch, materialize
+from vanelog.sources.table import TimeTable
+
+Readings = TimeTable | DataFrame
+
 
+def range_buckets(readings: Readings, range_name: str) -> DataFrame:
+    """The rollup of a range. Its end, too, is found among the range's own days."""
+    return range_rollup(_within(readings, range_name), range_name)
 
-def metric_report(readings: DataFrame, stations: DataFrame, metric_name: str, range_name: str) -> DataFrame:
+
+def metric_report(readings: Readings, stations: DataFrame, metric_name: str, range_name: str) -> DataFrame:
     """One page, as one row per station: its masked series, its all-time gauges and all captions.
 
-    A station that has been silent for the whole range keeps its gauges and has no series. An unknown metric
-    or range raises ``ValueError``.
+    Only the gauges read the whole history, and of that only two columns. A station that has been silent for the
+    whole range keeps its gauges and has no series. An unknown metric or range raises ``ValueError``.
     """
     metric = metric_named(metric_name)
-    series = series_arrays(range_rollup(readings, range_name), metric)
-    gauges = describe_metrics(label_stations(station_extremes(readings, [metric]), stations))
+    series = series_arrays(range_buckets(readings, range_name), metric)
+    history = readings.read() if isinstance(readings, TimeTable) else readings
+    gauges = describe_metrics(label_stations(station_extremes(history, [metric]), stations))
     title = series_title(F.lit(range_name), F.col("metric")).alias("title")
     # Series are far larger than the buckets that Spark estimates them by, so they must not be broadcast.
     page = gauges.hint("shuffle_hash").join(series, "station", "left")
@@ -29,20 +42,41 @@ def metric_report(readings: DataFrame, stations: DataFrame, metric_name: str, ra
     )
 
 
-def publish_pages(readings: DataFrame, folder: str) -> DataFrame:
+def publish_pages(readings: Readings, folder: str) -> DataFrame:
     """Write the chart points of all pages as ``pages`` in ``folder``, one folder per range and metric.
 
     All pages come from one query over one listing of the table's files, so they show the same state.
     """
-    return publish(chart_points(all_range_rollups(readings)), folder, "pages", ["range_name", "metric"])
+    points = chart_points(all_range_rollups(_within(readings, RANGES[-1].name)))
+    return publish(points, folder, "pages", ["range_name", "metric"])
 
 
-def export_records(readings: DataFrame, metric_name: str, range_name: str, folder: str) -> DataFrame:
+def export_records(readings: Readings, metric_name: str, range_name: str, folder: str) -> DataFrame:
     """Write a metric's series side by side as JSON lines in time order, as ``<range>_<metric>`` in ``folder``.
 
     Returns the records with their times and counts.
     """
     metric = metric_named(metric_name)
-    records = materialize(metric_records(range_rollup(readings, range_name), metric)).orderBy("timestamp")
+    records = materialize(metric_records(range_buckets(readings, range_name), metric)).orderBy("timestamp")
     publish_text(records.select("record"), folder, f"{range_name}_{metric_name}")
     return records
+
+
+def publish_wide(readings: Readings, range_name: str, folder: str) -> None:
+    """Write a range in time order as ``wide_<range>`` in ``folder``, with a column for every series in the data.
+
+    Stations may differ only in case, so read the table with ``spark.sql.caseSensitive`` set.
+    """
+    buckets = range_buckets(readings, range_name)
+    with Scratch(buckets.sparkSession) as scratch, exact_column_names(buckets.sparkSession):
+        publish(pivot_wide(scratch.keep(buckets)), folder, f"wide_{range_name}")
+
+
+def published_series(spark: SparkSession, range_name: str, folder: str) -> DataFrame:
+    """The table that :func:`publish_wide` wrote, as one row for each of its series."""
+    with exact_column_names(spark):
+        return materialize(wide_columns(published(spark, folder, f"wide_{range_name}")))
+
+
+def _within(readings: Readings, range_name: str) -> DataFrame:
+    return readings.read_recent(range_named(range_name).days) if isinstance(readings, TimeTable) else readings

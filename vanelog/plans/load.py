@@ -3,64 +3,81 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vanelog.functions.text import FEED_PREFIX
 from vanelog.functions.times import Offsets
-from vanelog.operators.manifest import split_lines
+from vanelog.operators.manifest import split_lines, spread_lines
 from vanelog.operators.marks import high_water_marks, missed_readings
-from vanelog.operators.merge import Policy
-from vanelog.operators.parse import classify_lines, parse_readings, rejected_lines, station_logs
+from vanelog.operators.merge import Policy, dedup_latest
+from vanelog.operators.parse import classify_lines, parse_lines, rejected_lines, station_logs
 from vanelog.plans.upsert import MergeSummary, merge_into
 from vanelog.schema import COLUMNS, LINES
 from vanelog.sources.files import read_if_present
 from vanelog.sources.lock import update_lock
+from vanelog.sources.mirror import Mirror
 from vanelog.sources.rejects import Rejects
 from vanelog.sources.scratch import Scratch, materialize
 from vanelog.sources.table import TimeTable
 
+# Recovered lines are mirrored under a feed of their own, where no sync takes them for a copy of their file.
+BACKFILL_FEED = f"{FEED_PREFIX}backfill"
 
-def load_logs(lines: DataFrame, table: TimeTable, offsets: Offsets = Offsets.DROP) -> MergeSummary:
-    """Merge a whole mirror into the table, which is created if it is absent.
 
-    For each station and time, the mirror's best record replaces whatever is stored. Loading the same lines
-    again writes no readings.
+def load_logs(lines: DataFrame, table: TimeTable, offsets: Offsets | None = None) -> MergeSummary:
+    """Merge whole log files into the table, which is created if it is absent.
+
+    For each station and time, the best record replaces whatever is stored. Loading the same lines again writes no
+    readings. Without ``offsets`` the table's own rule holds; another rule is refused before anything is written.
     """
-    table.create()
+    offsets = table.create(offsets)
     with table.lock():
         return merge_lines(lines, table, Policy.SOURCE_WINS, offsets)
 
 
 def merge_lines(
-    lines: DataFrame, table: TimeTable, policy: Policy, offsets: Offsets, load: str = "mirror"
+    lines: DataFrame, table: TimeTable, policy: Policy, offsets: Offsets, load: str | None = None
 ) -> MergeSummary:
-    """Parse lines once, record the rejects under the name ``load``, and upsert the rest.
+    """Parse lines once, record the rejects, and upsert the rest. The caller holds the table's lock.
 
-    The caller holds the table's lock.
+    Parts of files need a name for their ``load``. Whole files have none, and replace those files' earlier rejects.
     """
     classified = classify_lines(station_logs(lines), COLUMNS, offsets)
-    # Only rejects need their text and origin; leaving these out makes the staged copy several times smaller.
-    origin = (f"nvl2(reason, {name}, null) AS {name}" for name in LINES.names)
+    # Only rejects need their text; leaving it out makes the staged copy several times smaller.
+    origin = "feed", "file_path", *(f"nvl2(reason, {name}, null) AS {name}" for name in ("line_no", "line"))
     with Scratch(table.spark) as scratch:
         parsed = scratch.keep(classified.selectExpr(*COLUMNS, "reason", *origin))
-        Rejects.of_lines(table).write(parsed.where(F.col("reason") != "blank"), load)
+        rejects, rejected = Rejects.of_lines(table), parsed.where(F.col("reason") != "blank")
+        if load is None:
+            rejects.replace_files(rejected, parsed.select("feed", "file_path").distinct())
+        else:
+            rejects.write(rejected, load)
         return merge_into(table, parsed.where(F.col("reason").isNull()), policy)
 
 
-def quarantine(lines: DataFrame, path: str, line_key: str = "line_id") -> DataFrame:
-    """Add the unloadable lines that the quarantine table at ``path`` does not have yet, and return it."""
+def quarantine(lines: DataFrame, path: str) -> DataFrame:
+    """Add the unloadable lines that the quarantine table at ``path`` does not have yet, and return it.
+
+    A line is known by all its columns, and is kept as often as ``lines`` has it.
+    """
     spark, rejected = lines.sparkSession, rejected_lines(lines)
     with update_lock(spark, path):
-        known = read_if_present(spark, path, rejected.schema)
-        rejected.join(known, line_key, "left_anti").write.mode("append").parquet(path)
+        rejected.exceptAll(read_if_present(spark, path, rejected.schema)).write.mode("append").parquet(path)
     return read_if_present(spark, path, rejected.schema)
 
 
-def backfill(logs: DataFrame, table: TimeTable, offsets: Offsets = Offsets.DROP) -> DataFrame:
-    """Insert the readings in the ``body`` of each log that syncs passed over, and return them.
+def backfill(logs: DataFrame, table: TimeTable, mirror: Mirror, offsets: Offsets | None = None) -> DataFrame:
+    """Insert the readings in ``logs`` (feed, file_name, body) that syncs passed over, and return them.
 
-    These are records behind their station's mark that were never stored. No stored row or mark changes.
+    These are records behind their station's mark that were never stored. No stored row or mark changes. Their
+    lines land in the mirror first, so that a day that is rebuilt from it keeps them.
     """
-    records = parse_readings(split_lines(logs.select("body")), COLUMNS, offsets)
-    with table.lock():
+    offsets = table.create(offsets)
+    path = F.concat_ws("/", "feed", "file_name").alias("file_path")
+    lines = spread_lines(split_lines(logs.select(F.lit(BACKFILL_FEED).alias("feed"), path, "body")))
+    with table.lock(), Scratch(table.spark) as scratch:
         stored = table.read()
-        missed = materialize(missed_readings(records, stored, materialize(high_water_marks(stored))))
-        table.append(missed)
-    return missed
+        records = parse_lines(lines, COLUMNS, offsets).where("is_record")
+        missed = scratch.keep(missed_readings(records, stored, scratch.keep(high_water_marks(stored))))
+        mirror.adopt(missed.select(*LINES.names))
+        recovered = materialize(dedup_latest(missed))
+        table.append(recovered)
+    return recovered

@@ -3,7 +3,7 @@
 import math
 from datetime import date
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from vanelog.functions.times import Offsets, date_literal, day_of
@@ -11,9 +11,10 @@ from vanelog.operators.log_quality import compact_lines
 from vanelog.operators.merge import dedup_latest, has_key, has_repeated_keys
 from vanelog.operators.parse import parse_readings, station_logs
 from vanelog.schema import COLUMNS
+from vanelog.sources.mirror import PARTITION_COLUMNS, arrange, with_folders
 from vanelog.sources.outputs import publish
 from vanelog.sources.scratch import Scratch
-from vanelog.sources.table import TimeTable
+from vanelog.sources.table import Partition, TimeTable, open_table, read_definition
 
 ROWS_PER_FILE = 2_000_000
 
@@ -40,64 +41,88 @@ def describe_partitions(table: TimeTable) -> DataFrame:
     )
 
 
-def compact_table(table: TimeTable, rows_per_file: int = ROWS_PER_FILE) -> dict[date, int]:
+def describe_columns(spark: SparkSession, path: str) -> DataFrame:
+    """One row for each column of the table at ``path``: how the table defines it, and how many rows fill it."""
+    rows, definition = open_table(spark, path).read(), read_definition(spark, path)
+    columns = (
+        F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.lit(position).alias("position"),
+            F.lit(field.dataType.simpleString()).alias("data_type"),
+            F.lit(field.name in definition.key).alias("in_key"),
+            F.lit(definition.offsets.value).alias("offset_rule"),
+            F.count("*").alias("stored_rows"),
+            F.count(field.name).alias("filled"),
+        )
+        for position, field in enumerate(definition.schema, start=1)
+    )
+    return rows.agg(F.inline(F.array(*columns)))
+
+
+def compact_table(table: TimeTable, rows_per_file: int = ROWS_PER_FILE) -> dict[Partition, int]:
     """Rewrite the partitions that have far more files than their rows need; return how many each had.
 
-    Row counts and checksums are compared afterwards. A second run finds nothing to do.
+    The rows are first regrouped into a copy. Only if its row count and checksum match does the copy take the place
+    of the old files, which go when all new ones are written. A second run finds nothing to do.
     """
-    period, file_name = table.period.value, "_metadata.file_name"
-    with table.lock():
+    place, file_name = table.partition_columns, "_metadata.file_name"
+    with table.lock(), Scratch(table.spark) as scratch:
         stored = table.scan()
-        sizes = stored.groupBy(period, file_name).count().groupBy(period).agg(F.count("*"), F.sum("count"))
-        found, needed = {}, {}
-        for start, files, rows in sizes.dropna().collect():
-            if files > math.ceil(rows / rows_per_file) * _TOLERATED_EXCESS:
-                found[start], needed[start] = files, math.ceil(rows / rows_per_file)
-        if not needed:
+        needed = F.ceil(F.sum("count") / rows_per_file).alias("needed")
+        sizes = stored.groupBy(*place, file_name).count().groupBy(*place).agg(F.count("*").alias("files"), needed)
+        crowded = scratch.keep(sizes.dropna().where(F.col("files") > F.col("needed") * _TOLERATED_EXCESS))
+        found = {Partition(start, bucket): files for start, bucket, files, _ in crowded.collect()}
+        if not found:
             return {}
-        files_needed = F.expr("map({})".format(", ".join(f"date'{start}', {n}" for start, n in needed.items())))
-        fragmented = stored.where(F.map_contains_key(files_needed, F.col(period)))
-        before = _fingerprint(fragmented.drop(period))
+        fragmented = stored.where(table.is_in(found))
         block = F.xxhash64(file_name, F.floor(F.col("_metadata.row_index") / _ROWS_PER_BLOCK))
+        copy = scratch.keep(_into_files(fragmented.withColumn("block", block), crowded, place))
+        before = _fingerprint(fragmented, table)
+        if _fingerprint(copy, table) != before:
+            raise IntegrityError(f"compacting {table.path} would change its rows; it was left as it was")
         tasks = max(table.spark.sparkContext.defaultParallelism, math.ceil(before["rows"] / rows_per_file))
-        arranged = fragmented.withColumn("file", F.pmod(block, files_needed[F.col(period)]))
-        table.writer(arranged.repartition(tasks, period, "file")).mode("overwrite").parquet(table.path)
-        if _fingerprint(table.read(needed)) != before:
-            raise IntegrityError(f"compacting {table.path} changed its rows")
+        table.writer(copy.repartition(tasks, *place, "file")).mode("overwrite").parquet(table.path)
+        if _fingerprint(table.read(found), table) != before:
+            raise IntegrityError(f"{table.path} does not hold the rows that were written to it")
     return found
 
 
 def compact_mirror(lines: DataFrame, folder: str) -> DataFrame:
-    """Write a copy of the mirror without blank and repeated lines as ``mirror`` in ``folder``; return it.
+    """Publish a copy of the mirror without blank and repeated lines as ``mirror`` in ``folder``; return it.
 
     The copy is a mirror in its own right, and loads to the same table. The old one is left to its owner.
     """
-    compacted = compact_lines(station_logs(lines)).withColumn("folder", F.col("feed")).hint("rebalance", "folder")
-    arranged = compacted.sortWithinPartitions("folder", "file_path", "line_no")
-    return publish(arranged, folder, "mirror", ["folder"]).drop("folder")
+    compacted = with_folders(compact_lines(station_logs(lines)).withColumn("action", F.lit("full")), sync_id=0)
+    return publish(arrange(compacted), folder, "mirror", PARTITION_COLUMNS).drop("action", *PARTITION_COLUMNS)
 
 
-def rebuild_day(table: TimeTable, lines: DataFrame, day: date, offsets: Offsets = Offsets.DROP) -> DataFrame:
+def rebuild_day(table: TimeTable, lines: DataFrame, day: date, offsets: Offsets | None = None) -> DataFrame:
     """Replace one day of the table by what the mirror says, and return that day's rows.
 
     Records count by their own time, whatever file they are in. All other days keep their rows.
     """
-    partition, on_day = [table.period.start_of(day)], has_key() & (day_of("dt") == date_literal(day))
-    logs = station_logs(lines)
-    if Offsets(offsets) is Offsets.DROP:
+    start, on_day = table.period.start_of(day), has_key() & (day_of("dt") == date_literal(day))
+    logs, offsets = station_logs(lines), table.create(offsets)
+    if offsets is Offsets.DROP:
         # Unless it is hidden in escapes, the date stands in the line, which spares parsing all the others.
         logs = logs.where(F.col("line").contains(day.isoformat()) | F.col("line").contains("\\u00"))
     with table.lock(), Scratch(table.spark) as scratch:
         rebuilt = scratch.keep(dedup_latest(parse_readings(logs, COLUMNS, offsets).where(on_day)))
         if rebuilt.isEmpty():
             raise ValueError(f"the mirror holds no reading of {day}")
-        table.replace(table.read(partition).where(~on_day).unionByName(rebuilt))
-        repaired = table.read(partition).where(on_day)
+        table.replace_period(start, table.read_periods([start]).where(~on_day).unionByName(rebuilt))
+        repaired = table.read_periods([start]).where(on_day)
         if has_repeated_keys(repaired):
             raise IntegrityError(f"{day} still has repeated keys in {table.path}")
     return repaired
 
 
-def _fingerprint(rows: DataFrame) -> Row:
-    """The number of ``rows``, and a checksum that does not depend on their order."""
-    return rows.agg(F.count("*").alias("rows"), F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)"))).first()
+def _into_files(rows: DataFrame, crowded: DataFrame, place: list[str]) -> DataFrame:
+    """Give each ``block`` of rows one of the files that its partition needs."""
+    return rows.join(crowded, place).withColumn("file", F.pmod("block", "needed")).drop("block", "files", "needed")
+
+
+def _fingerprint(rows: DataFrame, table: TimeTable) -> Row:
+    """The number of ``rows``, and a checksum of the table's columns that does not depend on the order of rows."""
+    checksum = F.sum(F.xxhash64(*table.schema.names).cast("decimal(20,0)"))
+    return rows.agg(F.count("*").alias("rows"), checksum).first()

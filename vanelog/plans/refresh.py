@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 class Refresh:
     """The id of a refresh's sync, and what its merge changed."""
 
-    sync_id: str
+    sync_id: int
     merged: MergeSummary
 
 
@@ -45,19 +45,18 @@ def refresh(
     host: LogHost,
     mirror: Mirror,
     table: TimeTable,
-    offsets: Offsets = Offsets.DROP,
-    after_sync: Callable[[str], None] | None = None,
+    offsets: Offsets | None = None,
+    after_sync: Callable[[int], None] | None = None,
 ) -> Refresh:
     """Sync all stations from their marks, then merge the mirror into the table. Absent storage is created.
 
     The whole mirror is merged, so lines that an interrupted run landed are picked up by the next. Where that
-    is too much to read each time, :func:`vanelog.streaming.ingest.catch_up` loads only what is new.
+    is too much to read each time, :func:`vanelog.plans.incremental.catch_up` loads only what is new.
 
     ``after_sync`` gets the id of the sync before the table changes, and can veto the merge by raising, say
     when too many downloads failed. A second refresh of the table is refused with ``UpdateInProgress``.
     """
-    mirror.create()
-    table.create()
+    offsets = table.create(offsets)
     with table.lock():
         sync_id = sync_stations(stations, host, high_water_marks(table.read()), mirror, offsets)
         if after_sync:

@@ -1,19 +1,19 @@
 """Stored rollups, and keeping them right when readings come late or are corrected."""
 
-from collections.abc import Callable
-from datetime import date
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vanelog.operators.rollup import BUCKET, ROLLUP, bucketed, rollup, rollup_tiers
+from vanelog.operators.rollup import BUCKET, ROLLUP, TIER_WIDTHS, bucketed, rollup, rollup_tiers
 from vanelog.sources.outputs import publish
-from vanelog.sources.table import Period, TimeTable
+from vanelog.sources.table import Partition, TimeTable
 
 
-def rollup_table(spark: SparkSession, path: str, period: Period = Period.DAY) -> TimeTable:
-    """The table that holds a rollup of one bucket width."""
-    return TimeTable(spark, path, period, ROLLUP, "timestamp")
+def rollup_table(readings: TimeTable, path: str) -> TimeTable:
+    """The table at ``path`` that holds a rollup of one bucket width, partitioned like its readings."""
+    return replace(readings, path=path, schema=ROLLUP, time_column="timestamp")
 
 
 def build_rollup(readings: TimeTable, rollups: TimeTable, width_minutes: int) -> None:
@@ -23,8 +23,8 @@ def build_rollup(readings: TimeTable, rollups: TimeTable, width_minutes: int) ->
 
 def update_rollup(readings: TimeTable, rollups: TimeTable, changes: DataFrame, width_minutes: int) -> None:
     """Recompute the buckets in which ``changes`` fall, after those were merged into ``readings``."""
-    if readings.period != rollups.period:
-        raise ValueError("a rollup must be partitioned by the same period as its readings")
+    if (readings.period, readings.buckets) != (rollups.period, rollups.buckets):
+        raise ValueError("a rollup must be partitioned like its readings")
     refresh_buckets(rollups, changes, width_minutes, readings.read, lambda rows: rollup(rows, width_minutes))
 
 
@@ -37,20 +37,23 @@ def refresh_buckets(
     summary: TimeTable,
     changes: DataFrame,
     width_minutes: int,
-    read: Callable[[set[date]], DataFrame],
+    read: Callable[[set[Partition]], DataFrame],
     summarize: Callable[[DataFrame], DataFrame],
-) -> None:
+) -> set[Partition]:
     """Replace the rows of a stored per-bucket summary for the buckets in which ``changes`` fall.
 
     ``read`` gives the readings of some partitions, and ``summarize`` makes summary rows from readings. A
     bucket is computed anew, not adjusted, so replaced values drop out and repeating the update is harmless.
-    Only the partitions that the changes touch are read or written.
+    Only the partitions that the changes touch are read or written, and those are returned.
     """
     partitions, touched = summary.partitions_of(changes, "dt"), touched_buckets(changes, width_minutes)
     fresh = summarize(bucketed(read(partitions), width_minutes).join(touched, BUCKET, "left_semi"))
     summary.replace(summary.read(partitions).join(touched, BUCKET, "left_anti").unionByName(fresh))
+    return partitions
 
 
-def publish_tiers(readings: DataFrame, folder: str) -> DataFrame:
-    """Write the whole history at every bucket width as ``tiers`` in ``folder``, and return it."""
-    return publish(rollup_tiers(readings), folder, "tiers", ["width_minutes"])
+def publish_tiers(readings: DataFrame, folder: str, widths_minutes: Sequence[int] = TIER_WIDTHS) -> DataFrame:
+    """Write the whole history as ``tiers`` in ``folder``, with a folder for each width and month, and return it."""
+    partition_columns = ["width_minutes", "month"]
+    tiers = rollup_tiers(readings, widths_minutes).hint("rebalance", *partition_columns)
+    return publish(tiers, folder, "tiers", partition_columns)

@@ -3,15 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from vanelog.functions.times import date_literal
-from vanelog.operators.merge import Policy, dedup_latest, has_key, keyed, merge_changes, overwrite_rows
+from vanelog.operators.merge import Policy, changes_between, dedup_latest, has_key, overwrite_rows
 from vanelog.schema import KEY
 from vanelog.sources.rejects import Rejects
 from vanelog.sources.scratch import Scratch, materialize
-from vanelog.sources.table import TimeTable
+from vanelog.sources.table import Partition, TimeTable
 
 
 @dataclass(frozen=True)
@@ -26,17 +25,18 @@ class MergeSummary:
 
 
 def merge_into(table: TimeTable, source: DataFrame, policy: Policy) -> MergeSummary:
-    """Upsert ``source``, which is read several times, into a table whose lock the caller holds."""
-    if not table.partitions():
-        table.append(dedup_latest(source))
-        return MergeSummary(inserted=table.read(table.partitions()).count())
+    """Upsert ``source``, which is read once, into a table whose lock the caller holds."""
+    if not table.periods():
+        written = Observation()
+        table.append(dedup_latest(source).observe(written, F.count("*").alias("rows")))
+        return MergeSummary(inserted=written.get["rows"] if table.periods() else 0)
     with Scratch(table.spark) as scratch:
-        return apply_changes(table, scratch.keep(pending_changes(table, source, policy)))
+        return apply_changes(table, scratch.keep(pending_changes(table, scratch.keep(dedup_latest(source)), policy)))
 
 
-def pending_changes(table: TimeTable, source: DataFrame, policy: Policy) -> DataFrame:
-    """What merging ``source`` would insert and update. Only the partitions that it touches are read."""
-    return merge_changes(table.read(table.partitions_of(keyed(source))), source, policy)
+def pending_changes(table: TimeTable, winners: DataFrame, policy: Policy) -> DataFrame:
+    """What merging rows with distinct keys would insert and update. Only the partitions that they touch are read."""
+    return changes_between(table.read(table.partitions_of(winners)), winners, policy)
 
 
 def apply_changes(table: TimeTable, changes: DataFrame) -> MergeSummary:
@@ -45,15 +45,14 @@ def apply_changes(table: TimeTable, changes: DataFrame) -> MergeSummary:
     A partition is rewritten only if one of its rows is updated. One with only inserts gets new files, which
     is the usual case for fresh readings, and all others stay as they are.
     """
-    updated = F.col("outcome") == "updated"
-    counts = changes.groupBy(table.partition()).agg(F.count_if(~updated), F.count_if(updated)).collect()
-    to_rewrite = [start for start, _, updates in counts if updates]
-    rewritten = table.partition().isin(*map(date_literal, to_rewrite))
+    placed, updated = table.with_partition(changes), F.col("outcome") == "updated"
+    counts = placed.groupBy(*table.partition_columns).agg(F.count_if(~updated), F.count_if(updated)).collect()
+    to_rewrite = [Partition(start, bucket) for start, bucket, _, updates in counts if updates]
     if to_rewrite:
-        table.replace(overwrite_rows(table.read(to_rewrite), changes.where(rewritten)))
+        table.replace(overwrite_rows(table.read(to_rewrite), placed.where(table.is_in(to_rewrite))))
     if len(to_rewrite) < len(counts):
-        table.append(changes.where(~rewritten))
-    return MergeSummary(sum(inserts for _, inserts, _ in counts), sum(updates for _, _, updates in counts))
+        table.append(placed.where(~table.is_in(to_rewrite)))
+    return MergeSummary(sum(inserts for *_, inserts, _ in counts), sum(updates for *_, updates in counts))
 
 
 def insert_missing(table: TimeTable, rows: DataFrame, keys: Sequence[str] = KEY) -> None:
@@ -68,12 +67,26 @@ def apply_deliveries(table: TimeTable, deliveries: DataFrame, policy: Policy) ->
     The result is that of applying the deliveries one by one in order, but the table is written only once:
     where the source wins, only a key's last delivery matters. Rows without a full key go to the rejects.
     """
-    source = deliveries
-    if Policy(policy) is Policy.SOURCE_WINS:
-        source = dedup_latest(deliveries, order=("batch_no", "millis"))
+    order = ("batch_no", "millis") if Policy(policy) is Policy.SOURCE_WINS else ("millis",)
     first, last = deliveries.agg(F.min("batch_no"), F.max("batch_no")).first()
-    with table.lock():
-        Rejects.of_rows(table).write(deliveries.where(~has_key()), f"deliveries-{first}-{last}")
-        changes = materialize(pending_changes(table, source, policy))
+    table.create()
+    with table.lock(), Scratch(table.spark) as scratch:
+        Rejects.of_rows(table).write(_keyless(deliveries), f"deliveries-{first}-{last}")
+        changes = materialize(pending_changes(table, scratch.keep(dedup_latest(deliveries, order)), policy))
         apply_changes(table, changes)
     return changes
+
+
+def import_readings(table: TimeTable, readings: DataFrame, load: str = "import") -> MergeSummary:
+    """Move in readings that were stored elsewhere, unchanged and each key once. No newer stored row is replaced.
+
+    Rows without a full key go to the rejects, under the name ``load``.
+    """
+    table.create()
+    with table.lock():
+        Rejects.of_rows(table).write(_keyless(readings.withColumn("batch_no", F.lit(None).cast("int"))), load)
+        return merge_into(table, readings, Policy.NEWEST_WINS)
+
+
+def _keyless(rows: DataFrame) -> DataFrame:
+    return rows.where(~has_key()).withColumn("reason", F.expr("if(station IS NULL, 'no_station', 'no_time')"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vanelog.operators import extremes, rollup
 from vanelog.operators.reshape import json_records, pivot_wide, select_metric, wide_cells
 from vanelog.operators.rollup import order_rollup, range_rollup
-from vanelog.plans.dashboard import export_records, metric_report, publish_pages
+from vanelog.plans.dashboard import export_records, metric_report, publish_pages, publish_wide, published_series
 from vanelog.plans.rollups import publish_tiers
 from vanelog.queries import sql_parts as sql
 from vanelog.queries.workspace import Workspace
@@ -60,7 +60,7 @@ ROLLUP_YEAR_SQL = _range_rollup("year")
 def rollup_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the whole history at all four bucket widths, so that no chart needs to read single readings."""
     work = Workspace(spark, data_dir)
-    return publish_tiers(work.snapshot.readings(), work.path("rollups"))
+    return publish_tiers(work.snapshot.readings(), work.path("rollups")).drop("month")
 
 
 ROLLUP_TIERS_SQL = " UNION ALL ".join(
@@ -69,9 +69,11 @@ ROLLUP_TIERS_SQL = " UNION ALL ".join(
 
 
 def year_from_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The year chart served from the stored tiers, with only its partial first hour taken from readings."""
-    readings = Snapshot(spark, data_dir).readings()
-    return order_rollup(rollup.range_from_tiers(rollup_tiers(spark, data_dir), readings, "year"))
+    """The year chart served from the stored hourly tier, with only its partial first hour taken from readings."""
+    work = Workspace(spark, data_dir)
+    readings = work.snapshot.readings()
+    hourly = publish_tiers(readings, work.path("rollups"), widths_minutes=[60])
+    return order_rollup(rollup.range_from_tiers(hourly, readings, "year"))
 
 
 YEAR_FROM_TIERS_SQL = ROLLUP_YEAR_SQL
@@ -108,6 +110,24 @@ FROM {_range_values("year")} WHERE station IN {COMPARED_STATIONS} GROUP BY 1 ORD
 """
 
 
+def pivot_all_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the last week with a column for every station and metric in the data, and list those columns."""
+    work = Workspace(spark, data_dir)
+    work.table().append(work.snapshot.readings())
+    publish_wide(work.table(), "week", work.path("charts"))
+    return published_series(spark, "week", work.path("charts"))
+
+
+PIVOT_ALL_STATIONS_SQL = f"""
+WITH points AS MATERIALIZED {_range_values("week")}
+SELECT station || '_' || metric AS column_name, row_number() OVER (ORDER BY metric, station)::INT AS position,
+       station, metric, {sql.iso("min(timestamp) FILTER (value IS NOT NULL)")} AS first_timestamp,
+       {sql.iso("max(timestamp) FILTER (value IS NOT NULL)")} AS last_timestamp, list(value ORDER BY timestamp) AS cells
+FROM (SELECT DISTINCT station, metric FROM points) CROSS JOIN (SELECT DISTINCT timestamp FROM points)
+LEFT JOIN points USING (station, metric, timestamp) GROUP BY station, metric
+"""
+
+
 def comparison_records(
     spark: SparkSession, data_dir: str, stations: tuple[str, ...] = COMPARED_STATIONS
 ) -> DataFrame:

@@ -1,6 +1,10 @@
 """From log lines to the readings table."""
 
+from contextlib import suppress
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vanelog.functions.times import Offsets
 from vanelog.operators.log_quality import file_summary
@@ -9,9 +13,12 @@ from vanelog.operators.merge import keyed
 from vanelog.operators.parse import parse_readings
 from vanelog.plans import maintenance
 from vanelog.plans.load import backfill, load_logs, quarantine
+from vanelog.plans.upsert import import_readings
 from vanelog.queries import sql_parts as sql
 from vanelog.queries.workspace import Workspace
+from vanelog.schema import READINGS
 from vanelog.sources.snapshot import Snapshot
+from vanelog.sources.table import DefinitionConflict, ensure_table, open_table
 
 
 def scan_log_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,10 +89,47 @@ def load_readings_utc(spark: SparkSession, data_dir: str) -> DataFrame:
 LOAD_READINGS_UTC_SQL = f"SELECT * FROM {sql.winners(sql.parsed(sql.STATION_LOGS, utc=True))}"
 
 
+def adopt_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the readings into a table that stores its definition, and describe its columns after each stage."""
+    work = Workspace(spark, data_dir)
+    path, lines, stages = work.path("readings"), work.snapshot.mirror_lines(), []
+
+    def describe() -> None:
+        columns = maintenance.describe_columns(spark, path)
+        stages.append(work.keep(columns.select(F.lit(len(stages) + 1).alias("stage"), "*")))
+
+    ensure_table(spark, path, offsets=Offsets.DROP)
+    describe()
+    import_readings(open_table(spark, path), work.snapshot.readings())
+    describe()
+    with suppress(DefinitionConflict):
+        load_logs(lines, ensure_table(spark, path), Offsets.UTC)
+    describe()
+    load_logs(lines, open_table(spark, path))
+    describe()
+    return reduce(DataFrame.union, stages)
+
+
+_ADOPTED = f"""
+WITH stage_1 AS (SELECT * FROM readings WHERE false), stage_2 AS MATERIALIZED {sql.STORED}, stage_3 AS (FROM stage_2),
+stage_4 AS MATERIALIZED {sql.overwritten(sql.STORED, sql.MIRROR_READINGS)}
+"""
+
+ADOPT_TABLE_SQL = _ADOPTED + " UNION ALL ".join(
+    f"""
+    SELECT {stage} AS stage, '{field.name}' AS column_name, {position} AS position,
+           '{field.dataType.simpleString()}' AS data_type, {position <= 2} AS in_key, 'drop' AS offset_rule,
+           count(*) AS stored_rows, count({field.name}) AS filled
+    FROM stage_{stage}"""
+    for stage in (1, 2, 3, 4)
+    for position, field in enumerate(READINGS, start=1)
+)
+
+
 def backfill_missed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the host's readings that lie behind their station's mark but were never stored; return them."""
     work = Workspace(spark, data_dir)
-    return backfill(served_logs(work.snapshot.host_files()), work.restore_table())
+    return backfill(served_logs(work.snapshot.host_files()), work.restore_table(), work.mirror())
 
 
 BACKFILL_MISSED_READINGS_SQL = f"""

@@ -78,7 +78,7 @@ FROM {sql.winners("incoming_readings")} new LEFT JOIN {sql.STORED} old USING (st
 def update_rollups_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the deliveries, update a stored hourly rollup where they changed something, and return those hours."""
     work, hour = Workspace(spark, data_dir), 60
-    table, rollups = work.restore_table(), rollup_table(spark, work.path("hourly"), work.period)
+    table, rollups = work.restore_table(), rollup_table(work.table(), work.path("hourly"))
     build_rollup(table, rollups, hour)
     changes = apply_deliveries(table, work.snapshot.incoming_readings(), Policy.NEWEST_WINS)
     update_rollup(table, rollups, changes, hour)

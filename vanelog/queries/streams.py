@@ -33,7 +33,7 @@ FROM marked GROUP BY station, batch_no
 def stream_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep five-minute rollups current while readings come late, twice or corrected; return the last state."""
     work = Workspace(spark, data_dir)
-    job = LiveRollup(spark, work.path("rollups"), work.period)
+    job = LiveRollup(spark, work.path("rollups"))
     replay(work.snapshot.incoming_readings(), lambda stream: job.start(stream, every=None))
     return job.rollup()
 
@@ -58,7 +58,7 @@ FROM {sql.metric_values(sql.NEWEST_READINGS)} GROUP BY station, metric
 def stream_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert for each reading beyond the chart limits, however often it is re-sent."""
     work = Workspace(spark, data_dir)
-    job = LimitAlerts(spark, work.path("limits"), work.period)
+    job = LimitAlerts(spark, work.path("limits"))
     replay(work.snapshot.incoming_readings(), lambda stream: job.start(stream, every=None))
     return job.alerts()
 
@@ -72,7 +72,7 @@ QUALIFY row_number() OVER (PARTITION BY station, dt, metric ORDER BY batch_no, v
 def stream_online_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow when each station was online, closing apparent outages when late readings fill them."""
     work = Workspace(spark, data_dir)
-    job = OnlineSpells(spark, work.path("online"), work.period)
+    job = OnlineSpells(spark, work.path("online"))
     replay(work.snapshot.incoming_readings(), lambda stream: job.start(stream, every=None))
     return job.spells()
 

@@ -1,7 +1,5 @@
 """Working storage in which a job can run on a snapshot without changing it."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
 from vanelog.operators.merge import dedup_latest, has_key, has_repeated_keys
@@ -9,10 +7,7 @@ from vanelog.sources.log_tree import export_logs, scan_logs
 from vanelog.sources.mirror import Mirror
 from vanelog.sources.scratch import Scratch
 from vanelog.sources.snapshot import Snapshot
-from vanelog.sources.table import Period, TimeTable
-
-# Below this size, a year of daily partitions would average under about 20 MB each.
-_DAILY_PARTITIONS_FROM_BYTES = 8 << 30
+from vanelog.sources.table import TimeTable
 
 
 class Workspace(Scratch):
@@ -22,15 +17,9 @@ class Workspace(Scratch):
         super().__init__(spark)
         self.snapshot = Snapshot(spark, data_dir)
 
-    @cached_property
-    def period(self) -> Period:
-        """The partition size that suits this much data."""
-        size = sum(map(self.snapshot.size_bytes, ("readings", "incoming_readings", "mirror_lines", "host_files")))
-        return Period.DAY if size >= _DAILY_PARTITIONS_FROM_BYTES else Period.MONTH
-
     def table(self) -> TimeTable:
         """The readings table, which starts out absent."""
-        return TimeTable(self.snapshot.spark, self.path("readings"), self.period)
+        return TimeTable(self.snapshot.spark, self.path("readings"))
 
     def mirror(self) -> Mirror:
         """The mirror, which starts out absent."""
@@ -41,6 +30,7 @@ class Workspace(Scratch):
         table, readings = self.table(), self.snapshot.readings()
         if has_repeated_keys(readings):
             readings = dedup_latest(readings).unionByName(readings.where(~has_key()))
+        table.create()
         table.append(readings)
         return table
 
@@ -49,7 +39,11 @@ class Workspace(Scratch):
         self.mirror().adopt(self.snapshot.mirror_lines())
         return self.mirror()
 
+    def restore_log_tree(self) -> str:
+        """Write the exported lines back into their plain log files, and return the root of that tree."""
+        export_logs(self.snapshot.mirror_lines(), self.path("logs"), order=("line_no", "line_id"))
+        return self.path("logs")
+
     def log_tree_lines(self) -> DataFrame:
-        """Write the exported lines back into their plain log files, and scan that folder tree."""
-        export_logs(self.snapshot.mirror_lines(), self.path("logs"))
-        return scan_logs(self.snapshot.spark, self.path("logs"))
+        """The lines of the restored tree, read from its files."""
+        return scan_logs(self.snapshot.spark, self.restore_log_tree())

@@ -1,17 +1,21 @@
 """Folder operations on any file system that the Spark session can reach."""
 
+import uuid
+from collections.abc import Sequence
+from contextlib import closing
+from dataclasses import dataclass
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# By default a file stream passes over files whose modification time is a week behind the newest, which would
-# lose those that are moved or copied in with their old times.
-FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+# A file stream remembers the files of this long before its newest one, and passes over any that are older still.
+MAX_FILE_AGE = "30d"
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -45,6 +49,40 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, location = hadoop_path(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It gets its name only when it is complete."""
+    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+    system, location = hadoop_path(spark, draft)
+    with closing(system.create(location)) as stream:
+        stream.write(content)
+    rename(spark, draft, path)
+
+
+@dataclass(frozen=True)
+class StoredNumber:
+    """A number that only rises, from 0. It is the name of the one file in ``folder``, so it changes in one step."""
+
+    spark: SparkSession
+    folder: str
+
+    def value(self) -> int:
+        return max((int(name) for name in child_names(self.spark, self.folder) if name.isdigit()), default=0)
+
+    def raise_to(self, number: int) -> None:
+        current = self.value()
+        if 0 < current < number:
+            rename(self.spark, f"{self.folder}/{current}", f"{self.folder}/{number}")
+        elif current < number:
+            write_bytes(self.spark, f"{self.folder}/{number}", b"")
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)
@@ -55,14 +93,8 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataF
     return spark.read.schema(schema).parquet(path) if exists(spark, path) else empty_frame(spark, schema)
 
 
-def stream_new_files(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """The rows of each Parquet file that appears below ``path``. Partition columns come last in ``schema``.
-
-    A file can vanish between listing and reading when its partition is rewritten. It is then skipped, and its
-    rows arrive with the files that replaced it.
-    """
-    make_folder(spark, path)
-    reader = spark.readStream.schema(schema).options(ignoreMissingFiles=True, **FILES_OF_ANY_AGE)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
+def read_folders(spark: SparkSession, path: str, folders: Sequence[str], schema: StructType) -> DataFrame:
+    """Some existing partition folders of the dataset at ``path``. No other folder is listed."""
+    if not folders:
+        return empty_frame(spark, schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*(f"{path}/{folder}" for folder in folders))

@@ -1,50 +1,92 @@
-"""Plain log files in a folder tree of the form ``root/feed/any/depth/name.txt``."""
+"""Plain log files in a folder tree of the form ``root/feed/any/depth/name.txt``.
 
+Spark's own reader hides names that start with a dot or an underscore, fails on a colon, and keeps the list of all
+files in one process. So tasks list, read and write these files through PyArrow, and Spark does the rest.
+"""
+
+import codecs
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vanelog.functions.text import FEED_PREFIX, LOG_SUFFIX
 from vanelog.sources import files
+from vanelog.sources.scratch import materialize
 
-# A "**" in a Spark path matches only one level, hence the recursive lookup. Only a line feed ends a line.
-_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{LOG_SUFFIX}", "lineSep": "\n"}
-
+CHUNK_BYTES = 4 << 20
 
-def scan_logs(spark: SparkSession, root: str) -> DataFrame:
-    """The lines of every ``.txt`` file at any depth below the ``wx_`` folders of ``root``.
+# Hadoop's names for file systems that PyArrow knows under another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_CHUNK = ["feed", "file_path", "start"]
+_READ_AHEAD_BYTES = 64 << 10
 
-    Large files are split over tasks, so ``line_no`` is not known and is null. As everywhere in Spark, names
-    that start with a dot or an underscore count as hidden.
-    """
-    return _with_origin(spark.read.options(**_OPTIONS).text(root), root)
 
+def scan_logs(
+    spark: SparkSession,
+    root: str,
+    numbered: bool = False,
+    feed_prefix: str = FEED_PREFIX,
+    chunk_bytes: int = CHUNK_BYTES,
+) -> DataFrame:
+    """The lines of every ``.txt`` file at any depth below the ``wx_`` folders of ``root``, whatever its name.
 
-def stream_logs(spark: SparkSession, root: str) -> DataFrame:
-    """As :func:`scan_logs`, as a stream. Each file is read once, so files must be complete when they appear."""
-    return _with_origin(spark.readStream.options(**_OPTIONS, **files.FILES_OF_ANY_AGE).text(root), root)
+    Only a line feed ends a line. Large files are read in chunks by several tasks, so ``line_no`` is null unless
+    it is asked for with ``numbered``, which costs a second pass to count each chunk's lines.
+    """
+    uri = arrow_uri(files.qualified(spark, root))
+    listed = _list_logs(spark, uri, feed_prefix)
+    starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(chunk_bytes))
+    chunks = (materialize(listed) if numbered else listed).withColumn("start", F.explode(starts))
+    earlier = F.lit(None).cast("long")
+    if numbered:
+        counts = _read_chunks(chunks, uri, chunk_bytes).withColumn("lines", F.size(F.split("text", "\n"))).drop("text")
+        chunks = materialize(counts)
+        earlier = F.sum("lines").over(Window.partitionBy("feed", "file_path").orderBy("start")) - F.col("lines")
+    texts = _read_chunks(chunks.withColumn("earlier", earlier), uri, chunk_bytes)
+    lines = texts.select("feed", "file_path", "earlier", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    return lines.select("feed", "file_path", (lines.earlier + lines.place + 1).cast("int").alias("line_no"), "line")
+
+
+def stream_logs(spark: SparkSession, root: str, max_file_age: str = files.MAX_FILE_AGE) -> DataFrame:
+    """The lines of the logs that appear in a tree. Each file is read once, so it must be complete by then.
+
+    This is Spark's own file stream. It passes over names that start with a dot or an underscore, which therefore
+    suit unfinished files, and over files last changed ``max_file_age`` before the newest one.
+    """
+    options = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{LOG_SUFFIX}", "maxFileAge": max_file_age}
+    text = spark.readStream.options(**options).text(root, lineSep="\n")
+    depth = urlsplit(arrow_uri(files.qualified(spark, root))).path.rstrip("/").count("/")
+    below_root = rf"(?s)^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth}}}/([^/]++)/(.*)"
+    # The path is percent-encoded, but a plus sign in it stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return text.select(
+        F.regexp_extract(path, below_root, 1).alias("feed"),
+        F.regexp_extract(path, below_root, 2).alias("file_path"),
+        F.lit(None).cast("int").alias("line_no"),
+        F.col("value").alias("line"),
+    ).where(F.col("feed").startswith(FEED_PREFIX))
 
 
-def export_logs(lines: DataFrame, root: str) -> int:
-    """Write lines out as the files ``root/feed/file_path``, and return the number of files.
+def export_logs(lines: DataFrame, root: str, order: Sequence[str] = ("line_no",)) -> int:
+    """Write lines out, sorted by ``order``, as the files ``root/feed/file_path``, and return the number of files.
 
     Spark's writers choose their own file names, so each task streams its sorted lines into the files that
     fall to it. A file gets its name only when it is complete, which makes a retried task harmless.
     """
     files.make_folder(lines.sparkSession, root)
-    root_uri = _uri(lines.sparkSession, root)
+    uri = arrow_uri(files.qualified(lines.sparkSession, root))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = FileSystem.from_uri(root_uri)
+        system, base = FileSystem.from_uri(uri)
         for path, texts in groupby(_runs_of_text(batches), itemgetter(0)):
             if ".." in path.split("/"):
                 raise ValueError(f"{path!r} leads out of the log tree")
@@ -59,33 +101,69 @@ def export_logs(lines: DataFrame, root: str) -> int:
     return (
         lines.withColumn("path", F.concat_ws("/", "feed", "file_path"))
         .repartition("path")
-        .sortWithinPartitions("path", "line_no")
+        .sortWithinPartitions("path", *order)
         .select("path", F.concat("line", F.lit("\n")).cast("binary").alias("text"))
         .mapInArrow(write, "path string")
         .count()
     )
 
 
+def arrow_uri(location: str) -> str:
+    """A qualified Hadoop location as the URI that PyArrow takes for it."""
+    scheme, _, rest = location.partition(":")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
+
+
+def _list_logs(spark: SparkSession, uri: str, feed_prefix: str) -> DataFrame:
+    """(feed, file_path, size) of every log. Each feed's folder is walked by a task, and no other is entered."""
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = FileSystem.from_uri(uri)
+        for feed in (feed for batch in batches for feed in batch["feed"].to_pylist()):
+            found = system.get_file_info(FileSelector(f"{base}/{feed}", recursive=True))
+            if logs := [entry for entry in found if entry.is_file and entry.path.endswith(LOG_SUFFIX)]:
+                paths = [entry.path.removeprefix(f"{base}/{feed}/") for entry in logs]
+                sizes = [entry.size for entry in logs]
+                yield pa.record_batch({"feed": [feed] * len(logs), "file_path": paths, "size": sizes})
+
+    top_system, top = FileSystem.from_uri(uri)
+    folders = (entry for entry in top_system.get_file_info(FileSelector(top)) if entry.type == FileType.Directory)
+    feeds = pa.array([entry.base_name for entry in folders if entry.base_name.startswith(feed_prefix)], pa.string())
+    return spark.createDataFrame(pa.table({"feed": feeds})).mapInArrow(walk, "feed string, file_path string, size long")
+
+
+def _read_chunks(chunks: DataFrame, uri: str, chunk_bytes: int) -> DataFrame:
+    """Add the ``text`` of the lines that begin in each chunk, less the last line feed. Chunks without one go."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = FileSystem.from_uri(uri)
+        for batch in batches:
+            for index, chunk in enumerate(batch.to_pylist()):
+                with system.open_input_file(f"{base}/{chunk['feed']}/{chunk['file_path']}") as log:
+                    first = _line_start(log, chunk["start"], chunk["size"])
+                    text = log.read_at(_line_start(log, chunk["start"] + chunk_bytes, chunk["size"]) - first, first)
+                if text:
+                    lines = (text if first else text.removeprefix(codecs.BOM_UTF8)).removesuffix(b"\n")
+                    yield batch.slice(index, 1).append_column("text", pa.array([lines.decode(errors="replace")]))
+
+    # A chunk's row is tiny, so the number of tasks is fixed instead of following the size of the shuffle.
+    tasks = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return chunks.repartition(tasks, *_CHUNK).mapInArrow(read, chunks.withColumn("text", chunks.feed).schema)
+
+
+def _line_start(log: pa.NativeFile, position: int, size: int) -> int:
+    """Where the first line at or after ``position`` begins; ``size`` if none does."""
+    while 0 < position < size:
+        line_feed = log.read_at(_READ_AHEAD_BYTES, position - 1).find(b"\n")
+        if line_feed >= 0:
+            return min(position + line_feed, size)
+        position += _READ_AHEAD_BYTES
+    return min(position, size)
+
+
 def _runs_of_text(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     """Each batch's consecutive lines of one path, joined."""
     for batch in batches:
         runs = pc.run_end_encode(batch["path"])
         for path, (start, end) in zip(runs.values.to_pylist(), pairwise([0, *runs.run_ends.to_pylist()])):
             yield path, b"".join(batch["text"][start:end].to_numpy(zero_copy_only=False))
-
-
-def _uri(spark: SparkSession, root: str) -> str:
-    return quote(files.qualified(spark, root), safe="/:@")
-
-
-def _with_origin(text: DataFrame, root: str) -> DataFrame:
-    depth = urlsplit(_uri(text.sparkSession, root)).path.rstrip("/").count("/")
-    below_root = rf"(?s)^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth}}}/([^/]++)/(.*)"
-    # The path is percent-encoded, but a plus sign in it stands for itself.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return text.select(
-        F.regexp_extract(path, below_root, 1).alias("feed"),
-        F.regexp_extract(path, below_root, 2).alias("file_path"),
-        F.lit(None).cast("int").alias("line_no"),
-        F.col("value").alias("line"),
-    ).where(F.col("feed").startswith(FEED_PREFIX))

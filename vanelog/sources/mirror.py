@@ -1,23 +1,22 @@
-"""The landing area: a copy of the host's log files, with a folder for each feed."""
+"""The landing area: a copy of the host's log files, by month, by the sync that landed them, and by feed."""
 
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vanelog.functions.text import file_date
-from vanelog.schema import LINES, LONG, TEXT, struct_of
+from vanelog.schema import LINES, LONG, TEXT, TIME, struct_of
 from vanelog.sources import files
+from vanelog.sources.lock import update_lock
 from vanelog.sources.scratch import Scratch
 
-# sync_id names the sync that landed a line, and action says whether it came with a whole file.
-_STORED = struct_of(LINES, sync_id=TEXT, action=TEXT, folder=TEXT)
-
-_FILE = ["feed", "file_path"]
-_SHARED = "appended-"
+PARTITION_COLUMNS = ["month", "sync_id", "folder"]
 
 SYNC_LOG = struct_of(
-    sync_id=TEXT,
+    synced_at=TIME,
     feed=TEXT,
     file_name=TEXT,
     url=TEXT,
@@ -26,86 +25,157 @@ SYNC_LOG = struct_of(
     size_bytes=LONG,
     sha256=TEXT,
     error=TEXT,
+    sync_id=LONG,
 )
 
+# action says whether a line came with a whole file. A null line stands where a replaced file was.
+_STORED = struct_of(LINES, action=TEXT, month=TEXT, sync_id=LONG, folder=TEXT)
+
+_FILE = ["feed", "file_path"]
+_SHARED = "(appended)"
+
 
 @dataclass(frozen=True)
 class Mirror:
     """Log files kept as Parquet rows, one per line, with the file's name and the line's place in it.
 
-    Whole files land in their feed's folder. Lines that are appended later land in a folder that all feeds
-    share for that month, or every poll would leave one tiny file per station. Either way growth shows as new
-    files, which a stream needs: it never looks again at a file that it has read.
+    Everything that adds lines does so under the next ``sync_id``, in folders of its own within the month of each
+    file's name. So what is new since a given sync is found without listing the rest. Whole files land in their
+    feed's folder. Appended lines land in one that all feeds share, or every poll would leave a file per station.
     """
 
     spark: SparkSession
     path: str
 
-    def create(self) -> None:
-        files.make_folder(self.spark, self.path)
+    def create(self) -> str:
+        """Create the mirror unless it exists, and return the name that tells it from any other at the same path."""
+        name_file = f"{self.path}/_sync/name"
+        if not files.exists(self.spark, name_file):
+            files.write_bytes(self.spark, name_file, uuid.uuid4().hex.encode())
+        return files.read_bytes(self.spark, name_file).decode()
 
     def lines(self) -> DataFrame:
         """Every mirrored line."""
-        return self._stored().select(*LINES.names)
+        return self.lines_with_sync().drop("sync_id")
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The mirrored lines as a stream, optionally with a bound on the stored files read per batch."""
-        return files.stream_new_files(self.spark, self.path, _STORED, files_per_batch).select(*LINES.names)
+    def lines_with_sync(self) -> DataFrame:
+        """Every mirrored line with its ``sync_id``. A file's lines are in order of that, then of ``line_no``."""
+        return _present(files.read_if_present(self.spark, self.path, _STORED)).select(*LINES.names, "sync_id")
+
+    def lines_between(self, after: int, until: int) -> DataFrame:
+        """The lines that landed after one sync, up to another. After 0, that includes what a compaction wrote."""
+        if not after:
+            return self.lines_with_sync().where(F.col("sync_id") <= until).drop("sync_id")
+        return _present(self._read(self._folders_of(range(after + 1, until + 1)))).select(*LINES.names)
 
-    def landed_by(self, sync_id: str) -> DataFrame:
+    def has_lines_between(self, after: int, until: int) -> bool:
+        """Whether :meth:`lines_between` has any file to read."""
+        return bool(self._folders_of(range(after + 1, until + 1)) if after else self._month_folders())
+
+    def landed_by(self, sync_id: int) -> DataFrame:
         """The lines that one sync landed, as (feed, file_name, line_no, action, line)."""
-        landed = self._stored().where((F.col("sync_id") == sync_id) & (F.col("line") != ""))
+        landed = self._read(self._folders_of([sync_id])).where(F.col("line") != "")
         return landed.select("feed", F.col("file_path").alias("file_name"), "line_no", "action", "line")
 
-    def sync_log(self) -> DataFrame:
-        """What became of every file that any sync requested. A listing without an answer has no file name."""
-        return files.read_if_present(self.spark, self._log_path(), SYNC_LOG)
-
-    def record(self, outcomes: DataFrame) -> None:
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The mirrored lines as a stream, optionally with a bound on the stored files read per batch.
+
+        A stored file vanishes when a log in it is replaced. If that happens between listing and reading, Spark
+        skips it with a warning, and its other lines arrive with the file that took its place.
+        """
+        self.create()
+        reader = self.spark.readStream.schema(_STORED).options(ignoreMissingFiles=True, maxFileAge=files.MAX_FILE_AGE)
+        bounded = reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+        return _present(bounded.parquet(self.path)).select(*LINES.names)
+
+    def last_sync_id(self) -> int:
+        return self._sync_ids().value()
+
+    @contextmanager
+    def landing(self) -> Iterator[int]:
+        """The sole right to change the mirror, and the ``sync_id`` to do it under."""
+        with update_lock(self.spark, self.path):
+            sync_id = self.last_sync_id() + 1
+            self._sync_ids().raise_to(sync_id)
+            yield sync_id
+
+    def sync_log(self, sync_id: int | None = None) -> DataFrame:
+        """What became of every file that one or any sync wanted. A listing without an answer has no file name."""
+        path = f"{self.path}/_sync/log"
+        if sync_id is None:
+            return files.read_if_present(self.spark, path, SYNC_LOG)
+        return files.read_folders(self.spark, path, self._existing(path, [f"sync_id={sync_id}"]), SYNC_LOG)
+
+    def record(self, outcomes: DataFrame, sync_id: int) -> None:
         """Add to the sync log."""
-        outcomes.select(*SYNC_LOG.names).write.mode("append").parquet(self._log_path())
+        stamped = outcomes.withColumn("synced_at", F.localtimestamp()).select(*SYNC_LOG.names[:-1])
+        stamped.write.parquet(f"{self.path}/_sync/log/sync_id={sync_id}")
 
     def adopt(self, lines: DataFrame) -> None:
-        """Take over lines that were mirrored by other means, such as an existing tree of log files."""
-        self.land_append(lines.withColumns({"sync_id": F.lit("adopted"), "action": F.lit("full")}))
+        """Add lines that were obtained by other means than a sync."""
+        with self.landing() as sync_id:
+            self.land_append(lines.withColumn("action", F.lit("full")), sync_id)
 
-    def land_append(self, lines: DataFrame) -> None:
+    def land_append(self, lines: DataFrame, sync_id: int) -> None:
         """Add lines, keeping what is there. Without lines, no file is written."""
-        self._write(_with_folder(lines), "append")
+        self._write(with_folders(lines, sync_id), "append")
+
+    def land_full(self, lines: DataFrame, replaced: DataFrame, sync_id: int) -> None:
+        """Put ``lines`` in place of the mirrored files ``replaced``.
 
-    def land_full(self, lines: DataFrame, replaced: DataFrame) -> None:
-        """Put ``lines`` in place of the mirrored files ``replaced``, rewriting the folders that hold those."""
-        stored, folder, gone = self._stored(), F.col("folder"), F.col("gone").isNotNull()
-        shared = stored.where(folder.startswith(_SHARED)).join(replaced, _FILE, "left_semi").select(folder)
+        Only the files' own months are searched, and only the folders that hold some of their lines are rewritten.
+        """
+        gone, place = F.col("gone").isNotNull(), ["month", "folder"]
+        homes = with_folders(replaced.withColumn("action", F.explode(F.lit(["full", "append"]))), sync_id)
         with Scratch(self.spark) as scratch:
             # Spark prunes partitions by a join only if the other side is measurably small and has a filter.
-            folders = scratch.keep(shared.union(replaced.select("feed")).distinct()).where(folder > "")
-            kept = (
-                stored.join(folders, "folder", "left_semi")
-                .join(replaced.withColumn("gone", F.lit(True)), _FILE, "left")
-                # Appended lines are blanked, not dropped: a folder that is given no rows would not be rewritten.
-                .where(~gone | (F.col("action") == "append"))
-                .withColumn("line", F.when(gone, "").otherwise(F.col("line")))
+            places = scratch.keep(homes.select(*place).distinct()).where(F.col("folder") > "")
+            months = [f"month={month}" for (month,) in places.select("month").distinct().collect()]
+            stored = self._read(self._existing(self.path, months)).join(places, place, "left_semi")
+            holders = _present(stored).join(replaced, _FILE, "left_semi").select(*PARTITION_COLUMNS).distinct()
+            rewritten = stored.join(holders, PARTITION_COLUMNS, "left_semi")
+            # Replaced lines are nulled, not dropped: a folder that is given no rows would not be rewritten.
+            kept = rewritten.join(replaced.withColumn("gone", F.lit(True)), _FILE, "left").withColumns(
+                {"line": F.when(~gone, F.col("line")), "line_no": F.when(~gone, F.col("line_no"))}
             )
-            self._write(kept.drop("gone").unionByName(_with_folder(lines)), "overwrite")
+            self._write(kept.drop("gone").unionByName(with_folders(lines, sync_id).select(*_STORED.names)), "overwrite")
 
     def _write(self, lines: DataFrame, mode: str) -> None:
         (
-            lines.hint("rebalance", "folder")
-            .sortWithinPartitions("folder", *_FILE, "line_no")
+            arrange(lines.select(*_STORED.names))
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, partitionBy="folder")
+            .parquet(self.path, partitionBy=PARTITION_COLUMNS)
         )
 
-    def _stored(self) -> DataFrame:
-        return files.read_if_present(self.spark, self.path, _STORED)
+    def _read(self, folders: list[str]) -> DataFrame:
+        return files.read_folders(self.spark, self.path, folders, _STORED)
+
+    def _month_folders(self) -> list[str]:
+        return [name for name in files.child_names(self.spark, self.path) if name.startswith("month=")]
+
+    def _folders_of(self, sync_ids: Iterable[int]) -> list[str]:
+        months = self._month_folders()
+        return self._existing(self.path, [f"{month}/sync_id={sync_id}" for sync_id in sync_ids for month in months])
+
+    def _existing(self, path: str, folders: list[str]) -> list[str]:
+        return [folder for folder in folders if files.exists(self.spark, f"{path}/{folder}")]
+
+    def _sync_ids(self) -> files.StoredNumber:
+        return files.StoredNumber(self.spark, f"{self.path}/_sync/last")
+
+
+def with_folders(lines: DataFrame, sync_id: int) -> DataFrame:
+    """Add the partition columns to lines that have an ``action``."""
+    month = F.regexp_extract("file_path", r"(?:\A|/)([0-9]{6})[^/]*\z", 1)
+    folder = F.when(F.col("action") == "append", _SHARED).otherwise(F.col("feed"))
+    return lines.withColumns({"month": F.lpad(month, 6, "0"), "sync_id": F.lit(sync_id).cast(LONG), "folder": folder})
+
 
-    def _log_path(self) -> str:
-        return f"{self.path}/_sync/log"
+def arrange(lines: DataFrame) -> DataFrame:
+    """Lines with their partition columns, spread and sorted for writing. A busy folder is split over tasks."""
+    return lines.hint("rebalance", *PARTITION_COLUMNS).sortWithinPartitions(*PARTITION_COLUMNS, *_FILE, "line_no")
 
 
-def _with_folder(lines: DataFrame) -> DataFrame:
-    shared = F.concat(F.lit(_SHARED), F.substring(file_date(F.col("file_path")), 1, 6))
-    folder = F.when(F.col("action") == "append", shared).otherwise(F.col("feed"))
-    return lines.withColumn("folder", folder).select(*_STORED.names)
+def _present(stored: DataFrame) -> DataFrame:
+    return stored.where(F.col("line").isNotNull())

@@ -1,7 +1,11 @@
-"""Results that are written whole and replaced by the next run."""
+"""Results that are written whole and replaced by the next run.
+
+A dataset has two folders, ``a`` and ``b``, that are written in turn, and a version number that says which is
+current. The number rises only when a write has ended well, so readers have a complete dataset at all times.
+"""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,29 +17,53 @@ log = logging.getLogger(__name__)
 def publish(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as the Parquet dataset ``name`` inside ``folder``, and return a scan of it.
 
-    A dataset that was published under that name before is replaced. Nothing else is ever touched.
+    A dataset that was published under that name before is replaced, and ``rows`` may read from it. Nothing else
+    is ever touched.
     """
-    path = _claim(rows.sparkSession, folder, name)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=list(partition_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
-
-
-def published(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The dataset that was last published under ``name``."""
-    return spark.read.parquet(f"{folder}/{name}")
+    path = _next_version(rows.sparkSession, folder, name, writer.partitionBy(*partition_by).parquet)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def publish_text(lines: DataFrame, folder: str, name: str) -> None:
     """Write one text column as the dataset ``name``. Sorted rows stay sorted across the numbered files."""
-    lines.write.mode("overwrite").text(_claim(lines.sparkSession, folder, name))
+    _next_version(lines.sparkSession, folder, name, lines.write.mode("overwrite").text)
+
+
+def is_published(spark: SparkSession, folder: str, name: str) -> bool:
+    return _version(spark, folder, name).value() > 0
+
+
+def published_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where the dataset lies that was last published under ``name``."""
+    version = _version(spark, folder, name).value()
+    if not version:
+        raise FileNotFoundError(f"nothing is published as {name} in {folder}")
+    return _slot(folder, name, version)
 
 
-def _claim(spark: SparkSession, folder: str, name: str) -> str:
-    """The path of a dataset, after making sure that writing there cannot destroy anyone else's files."""
-    path, receipt = f"{folder}/{name}", f"{folder}/_published/{name}"
-    if files.exists(spark, path) and not files.exists(spark, receipt):
-        raise FileExistsError(f"{path} was not published by this library and will not be replaced")
-    files.make_folder(spark, receipt)
-    log.info("publishing %s", path)
+def published(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The Parquet dataset that was last published under ``name``."""
+    return spark.read.parquet(published_path(spark, folder, name))
+
+
+def _next_version(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> str:
+    version = _version(spark, folder, name)
+    if files.exists(spark, f"{folder}/{name}") and not files.exists(spark, version.folder):
+        raise FileExistsError(f"{folder}/{name} was not published by this library and will not be replaced")
+    files.make_folder(spark, version.folder)
+    number = version.value() + 1
+    path = _slot(folder, name, number)
+    write(path)
+    version.raise_to(number)
+    log.info("published %s", path)
     return path
+
+
+def _version(spark: SparkSession, folder: str, name: str) -> files.StoredNumber:
+    return files.StoredNumber(spark, f"{folder}/{name}/_version")
+
+
+def _slot(folder: str, name: str, version: int) -> str:
+    return f"{folder}/{name}/{'a' if version % 2 else 'b'}"

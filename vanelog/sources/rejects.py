@@ -4,10 +4,12 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vanelog.schema import DELIVERIES, LINES, TEXT, struct_of
-from vanelog.sources.files import read_if_present
+from vanelog.sources.files import empty_frame, read_if_present
+from vanelog.sources.outputs import is_published, publish, published
 from vanelog.sources.table import TimeTable
 
 
@@ -24,13 +26,24 @@ class Rejects:
 
     @classmethod
     def of_rows(cls, table: TimeTable) -> Self:
-        """Delivered readings that lack a station or a time."""
-        return cls(table.spark, f"{table.path}/_rejects/rows", DELIVERIES)
+        """Delivered or imported readings that lack a station or a time, with the reason."""
+        return cls(table.spark, f"{table.path}/_rejects/rows", struct_of(DELIVERIES, reason=TEXT))
 
     def write(self, rows: DataFrame, load: str) -> None:
         """Record the rejects of the named load. Repeating a load replaces them instead of doubling them."""
         rows.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/load={load}")
 
+    def replace_files(self, rows: DataFrame, loaded: DataFrame) -> None:
+        """Record the rejects of the whole files ``loaded`` (feed, file_path). Those of other files stay."""
+        others = self._of_files().join(loaded, ["feed", "file_path"], "left_anti")
+        publish(rows.select(*self.schema.names).unionByName(others), self.path, "_files")
+
     def read(self) -> DataFrame:
-        """The rejects of all loads, each with the name of its ``load``."""
-        return read_if_present(self.spark, self.path, struct_of(self.schema, load=TEXT))
+        """All rejects, each with the name of its ``load``, which is null where whole files were loaded."""
+        named = read_if_present(self.spark, self.path, struct_of(self.schema, load=TEXT))
+        return named.unionByName(self._of_files().withColumn("load", F.lit(None)))
+
+    def _of_files(self) -> DataFrame:
+        if is_published(self.spark, self.path, "_files"):
+            return published(self.spark, self.path, "_files")
+        return empty_frame(self.spark, self.schema)

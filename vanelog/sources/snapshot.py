@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from vanelog.schema import DELIVERIES, INT, LINES, LONG, READINGS, STATIONS, TEXT, struct_of
-from vanelog.sources.files import hadoop_path
 from vanelog.sources.host import RecordedHost
 
 SCHEMAS = {
@@ -17,9 +16,6 @@ SCHEMAS = {
     "incoming_readings": DELIVERIES,
 }
 
-# By default Spark gives a scan task at least this many bytes, however many cores are idle.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -41,12 +37,7 @@ class Snapshot:
         return RecordedHost(self.index_pages(), self.host_files())
 
     def mirror_lines(self) -> DataFrame:
-        """The mirrored lines. Logs compress so well that a small export is spread out for parsing."""
-        lines = self._read("mirror_lines")
-        cores = self.spark.sparkContext.defaultParallelism
-        if self.size_bytes("mirror_lines") < cores * _SMALLEST_SPLIT_BYTES:
-            return lines.repartition(cores, "line_id")
-        return lines
+        return self._read("mirror_lines")
 
     def readings(self) -> DataFrame:
         return self._read("readings")
@@ -54,13 +45,5 @@ class Snapshot:
     def incoming_readings(self) -> DataFrame:
         return self._read("incoming_readings")
 
-    def size_bytes(self, name: str) -> int:
-        """The stored size of a table; 0 if the export lacks it."""
-        system, location = hadoop_path(self.spark, self._path(name))
-        return system.getContentSummary(location).getLength() if system.exists(location) else 0
-
     def _read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
-
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")

@@ -1,21 +1,32 @@
-"""Parquet tables of station rows, partitioned by calendar day or month."""
+"""Parquet tables of station rows, partitioned by calendar day or month, and within that by a hash of the station."""
 
+import json
 from collections.abc import Iterable
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
 from enum import StrEnum
+from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import DateType, StructType
 
-from vanelog.functions.times import day_of
-from vanelog.schema import READINGS, struct_of
+from vanelog.functions.times import Offsets, day_of
+from vanelog.schema import INT, READINGS, struct_of
 from vanelog.sources import files
 from vanelog.sources.lock import update_lock
 
+STATION_BUCKETS = 4
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_EPOCH = date(1970, 1, 1)
+# Parquet readers take a dataset's columns from a file of this name, so they find them in an empty table too.
+_DEFINITION_FILE = "_common_metadata"
+_DEFINITION_ENTRY = b"vanelog"
 
 
 class Period(StrEnum):
@@ -28,12 +39,33 @@ class Period(StrEnum):
         return day if self is Period.DAY else day.replace(day=1)
 
 
+class Partition(NamedTuple):
+    """The unit that is rewritten: one bucket of stations in the period that begins on ``start``."""
+
+    start: date
+    bucket: int
+
+
+class Definition(NamedTuple):
+    """What a table stores about itself."""
+
+    schema: StructType
+    key: tuple[str, str]
+    period: Period
+    buckets: int
+    offsets: Offsets
+
+
+class DefinitionConflict(ValueError):
+    """A job expects other columns, partitions or another clock than the table was created with."""
+
+
 @dataclass(frozen=True)
 class TimeTable:
     """A stored table with a ``station`` column and a time column; by default, the readings.
 
-    A partition is known by its first day. Its value follows from the time, which is part of every key, so a
-    row never moves between partitions. Sets of partitions are bounded by the calendar, not by the data.
+    A row's partition follows from its key, so it never moves. Sets of partitions are bounded by the calendar and
+    the number of buckets, not by the data.
     """
 
     spark: SparkSession
@@ -41,59 +73,84 @@ class TimeTable:
     period: Period = Period.DAY
     schema: StructType = READINGS
     time_column: str = "dt"
+    buckets: int = STATION_BUCKETS
+
+    @property
+    def partition_columns(self) -> list[str]:
+        return [self.period.value, "bucket"]
 
-    def create(self) -> None:
-        """Create the table, without rows, unless it exists."""
-        files.make_folder(self.spark, self.path)
+    def create(self, offsets: Offsets | None = None) -> Offsets:
+        """Store the table's definition unless it has one, and return the offset rule that loads must follow.
+
+        A new table takes ``offsets``, by default the wall clock. An existing one keeps its rows and definition, and
+        refuses a different rule, which would mix two clocks in one key.
+        """
+        stored = read_definition(self.spark, self.path)
+        rule = Offsets(offsets or (stored.offsets if stored else Offsets.DROP))
+        wanted = Definition(self.schema, ("station", self.time_column), self.period, self.buckets, rule)
+        if stored is None:
+            self._refuse_other_layouts()
+            _write_definition(self.spark, self.path, wanted)
+        for aspect, found, expected in zip(wanted._fields, stored or wanted, wanted):
+            if found != expected:
+                raise DefinitionConflict(f"{self.path} was created with {aspect} {found}, not {expected}")
+        return rule
 
     def lock(self, wait_seconds: float = 1.0) -> AbstractContextManager[None]:
         """The right to change the table. Plain Parquet has no transactions, so writers take turns."""
         return update_lock(self.spark, self.path, wait_seconds)
 
-    def partition(self, time_column: str | None = None) -> Column:
-        """The partition that a row's time belongs to."""
-        day = day_of(time_column or self.time_column)
-        return day if self.period is Period.DAY else F.trunc(day, "month")
-
-    def partitions(self) -> set[date]:
-        """The stored partitions, from one listing of the table's folder."""
+    def periods(self) -> set[date]:
+        """The first days of the stored periods, from one listing of the table's folder."""
         found = set()
         for name in files.child_names(self.spark, self.path):
             period, _, value = name.partition("=")
             if value and period != self.period:
-                raise ValueError(f"{self.path} is partitioned by {period}, not by {self.period}")
+                raise DefinitionConflict(f"{self.path} is partitioned by {period}, not by {self.period}")
             if value and value != _NULL_PARTITION:
                 found.add(date.fromisoformat(value))
         return found
 
-    def partitions_of(self, rows: DataFrame, time_column: str | None = None) -> set[date]:
+    def with_partition(self, rows: DataFrame, time_column: str | None = None) -> DataFrame:
+        """``rows`` with the partition columns."""
+        day = day_of(time_column or self.time_column)
+        start = day if self.period is Period.DAY else F.trunc(day, "month")
+        return rows.withColumns({self.period.value: start, "bucket": F.pmod(F.hash("station"), F.lit(self.buckets))})
+
+    def partitions_of(self, rows: DataFrame, time_column: str | None = None) -> set[Partition]:
         """The partitions that ``rows`` belong to, stored or not."""
-        starts = rows.select(self.partition(time_column)).distinct().collect()
-        return {start for (start,) in starts if start}
+        found = self.with_partition(rows, time_column).select(*self.partition_columns).dropna().distinct()
+        return {Partition(*partition) for partition in found.collect()}
+
+    def is_in(self, partitions: Iterable[Partition]) -> Column:
+        """Whether the partition columns name one of ``partitions``."""
+        numbers = ", ".join(f"{(start - _EPOCH).days * self.buckets + bucket}L" for start, bucket in partitions)
+        return F.expr(f"unix_date({self.period}) * {self.buckets}L + bucket IN ({numbers})" if numbers else "false")
+
+    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """The whole table or only some partitions, in which case no other period is even listed."""
+        if partitions is None:
+            return self.scan().drop(*self.partition_columns)
+        wanted = set(partitions)
+        return self.scan(start for start, _ in wanted).where(self.is_in(wanted)).drop(*self.partition_columns)
 
-    def read(self, partitions: Iterable[date] | None = None) -> DataFrame:
-        """The whole table or only some partitions, in which case no other folder is even listed."""
-        return self.scan(partitions).drop(self.period.value)
+    def read_periods(self, starts: Iterable[date]) -> DataFrame:
+        """All stations in some periods."""
+        return self.scan(starts).drop(*self.partition_columns)
 
     def read_recent(self, days: int) -> DataFrame:
-        """The partitions that can hold a row within ``days`` of the newest one."""
-        stored = self.partitions()
+        """The periods that can hold a row within ``days`` of the newest one."""
+        stored = self.periods()
         earliest = date.fromordinal(max(1, max(stored, default=date.min).toordinal() - days))
-        return self.read(start for start in stored if start >= self.period.start_of(earliest))
+        return self.read_periods(start for start in stored if start >= self.period.start_of(earliest))
 
-    def scan(self, partitions: Iterable[date] | None = None) -> DataFrame:
-        """As :meth:`read`, but with the partition column."""
-        schema = self._stored_schema()
-        if partitions is None:
+    def scan(self, starts: Iterable[date] | None = None) -> DataFrame:
+        """The whole table or some periods, with the partition columns."""
+        schema = struct_of(self.schema, **{self.period.value: DateType()}, bucket=INT)
+        if starts is None:
             return files.read_if_present(self.spark, self.path, schema)
-        folders = [f"{self.path}/{self.period}={start}" for start in self.partitions() & set(partitions)]
-        if not folders:
-            return files.empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*sorted(folders))
-
-    def stream(self) -> DataFrame:
-        """Every row that is written to the table. A row comes again whenever its partition is rewritten."""
-        return files.stream_new_files(self.spark, self.path, self._stored_schema()).drop(self.period.value)
+        folders = [f"{self.period}={start}" for start in sorted(self.periods() & set(starts))]
+        return files.read_folders(self.spark, self.path, folders, schema)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files."""
@@ -106,33 +163,70 @@ class TimeTable:
         """
         self.writer(self._balanced(rows)).mode("overwrite").parquet(self.path)
 
+    def replace_period(self, start: date, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of one period. A bucket that has none of them is left empty."""
+        emptied = self.partitions_of(self.read_periods([start])) - self.partitions_of(rows)
+        self.replace(rows)
+        for _, bucket in emptied:
+            folder = f"{self.path}/{self.period}={start}/bucket={bucket}"
+            files.empty_frame(self.spark, self.schema).write.mode("overwrite").parquet(folder)
+
     def writer(self, arranged: DataFrame) -> DataFrameWriter:
-        """A writer for rows that have the partition column and are already spread over tasks."""
+        """A writer for rows that have the partition columns and are already spread over tasks."""
         return (
-            arranged.selectExpr(*self.schema.names, self.period.value)
-            .sortWithinPartitions(self.period.value, "station", self.time_column)
-            .write.partitionBy(self.period.value)
+            arranged.selectExpr(*self.schema.names, *self.partition_columns)
+            .sortWithinPartitions(*self.partition_columns, "station", self.time_column)
+            .write.partitionBy(*self.partition_columns)
             .option("partitionOverwriteMode", "dynamic")
         )
 
-    def _stored_schema(self) -> StructType:
-        return struct_of(self.schema, **{self.period.value: DateType()})
-
     def _balanced(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gives a quiet period one file and splits a busy one over many tasks.
-        return rows.withColumn(self.period.value, self.partition()).hint("rebalance", self.period.value)
+        # Rebalancing gives a quiet partition one file and splits a busy one over many tasks.
+        return self.with_partition(rows).hint("rebalance", *self.partition_columns)
 
+    def _refuse_other_layouts(self) -> None:
+        folder = f"{self.path}/{self.period}={min(stored)}" if (stored := self.periods()) else self.path
+        if any(not name.startswith(("_", ".")) and "=" not in name for name in files.child_names(self.spark, folder)):
+            raise DefinitionConflict(f"{self.path} holds other files; import its rows into a new table instead")
 
-def ensure_table(spark: SparkSession, path: str, period: Period = Period.DAY) -> TimeTable:
-    """The readings table at ``path``. An existing one keeps its period; an absent one is created."""
-    stored = {name.partition("=")[0] for name in files.child_names(spark, path)}
-    table = TimeTable(spark, path, next((found for found in Period if found in stored), Period(period)))
-    table.create()
+
+def ensure_table(
+    spark: SparkSession,
+    path: str,
+    period: Period = Period.DAY,
+    offsets: Offsets | None = None,
+    buckets: int = STATION_BUCKETS,
+) -> TimeTable:
+    """The readings table at ``path``. An existing one keeps its partitioning; an absent one is created.
+
+    Choose ``buckets`` so that one bucket of one period is cheap to rewrite: a few gigabytes at most.
+    """
+    exists = read_definition(spark, path) is not None
+    table = open_table(spark, path) if exists else TimeTable(spark, path, Period(period), buckets=buckets)
+    table.create(offsets)
     return table
 
 
 def open_table(spark: SparkSession, path: str) -> TimeTable:
-    """The readings table at ``path``, which must exist. A mistyped path must not pass for an empty table."""
-    if not files.exists(spark, path):
+    """The table at ``path``, as it defines itself. A mistyped path must not pass for an empty table."""
+    stored = read_definition(spark, path)
+    if stored is None:
         raise FileNotFoundError(f"there is no table at {path}")
-    return ensure_table(spark, path)
+    return TimeTable(spark, path, stored.period, stored.schema, stored.key[1], stored.buckets)
+
+
+def read_definition(spark: SparkSession, path: str) -> Definition | None:
+    """The definition that is stored with the table at ``path``, if there is one."""
+    if not files.exists(spark, f"{path}/{_DEFINITION_FILE}"):
+        return None
+    columns = pq.read_schema(pa.BufferReader(files.read_bytes(spark, f"{path}/{_DEFINITION_FILE}")))
+    rules = json.loads(columns.metadata[_DEFINITION_ENTRY])
+    schema = from_arrow_schema(columns, prefer_timestamp_ntz=True)
+    return Definition(schema, tuple(rules["key"]), Period(rules["period"]), rules["buckets"], Offsets(rules["offsets"]))
+
+
+def _write_definition(spark: SparkSession, path: str, definition: Definition) -> None:
+    rules = {aspect: value for aspect, value in definition._asdict().items() if aspect != "schema"}
+    footer = pa.BufferOutputStream()
+    pq.write_metadata(to_arrow_schema(definition.schema).with_metadata({_DEFINITION_ENTRY: json.dumps(rules)}), footer)
+    files.write_bytes(spark, f"{path}/{_DEFINITION_FILE}", footer.getvalue().to_pybytes())

@@ -4,11 +4,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from vanelog.schema import LONG, struct_of
 from vanelog.sources import files
 
 EVERY = "2 minutes"
@@ -32,8 +30,8 @@ def each_batch(
 class CarriedState:
     """A table that each batch computes from the one that the batch before it left.
 
-    Batches write to two slots in turn. A replayed batch thus finds its input intact, readers always have a
-    complete version, and old versions do not pile up.
+    Batches write to two slots in turn. A replayed batch thus finds its input intact, and old versions do
+    not pile up.
     """
 
     spark: SparkSession
@@ -47,34 +45,7 @@ class CarriedState:
         return files.empty_frame(self.spark, self.schema) if initial is None else initial
 
     def save(self, rows: DataFrame, batch_id: int) -> None:
-        stamped = rows.select(*self.schema.names, F.lit(batch_id).cast(LONG).alias("batch_id"))
-        stamped.write.mode("overwrite").parquet(self._slot(batch_id))
-
-    def latest(self) -> DataFrame:
-        """The newest version that was written to its end."""
-        saved = (self._saved_by(self._slot(parity)) for parity in (0, 1))
-        return self.before(max(saved) + 1)
-
-    def _saved_by(self, slot: str) -> int:
-        if not files.exists(self.spark, f"{slot}/_SUCCESS"):
-            return -1
-        stamp = self.spark.read.schema(struct_of(batch_id=LONG)).parquet(slot).first()
-        return stamp["batch_id"] if stamp else -1
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(self._slot(batch_id))
 
     def _slot(self, batch_id: int) -> str:
         return f"{self.path}/slot={batch_id % 2}"
-
-
-def running_summary(stream: DataFrame, summarize: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
-    """A summary of everything that a stream has held so far, reading only what is new since the last call.
-
-    ``summarize`` must keep the columns, and give the same result for rows as for their summary, however often
-    they repeat; a maximum or a set of distinct values does. Summary and progress are kept in ``folder``.
-    """
-    state = CarriedState(stream.sparkSession, f"{folder}/summary", stream.schema)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        state.save(summarize(state.before(batch_id).unionByName(batch)), batch_id)
-
-    each_batch(stream, handle, f"{folder}/checkpoint", every=None).awaitTermination()
-    return state.latest()

@@ -11,10 +11,15 @@ from vanelog.sources import files
 from vanelog.sources.scratch import Scratch
 
 
-def stream_deliveries(spark: SparkSession, inbox: str, schema: StructType = DELIVERIES) -> DataFrame:
-    """The rows of the deliveries that arrive in ``inbox``. Move a delivery's folder in when it is complete."""
+def stream_deliveries(
+    spark: SparkSession, inbox: str, schema: StructType = DELIVERIES, max_file_age: str = files.MAX_FILE_AGE
+) -> DataFrame:
+    """The rows of the deliveries that arrive in ``inbox``. Move a delivery's folder in when it is complete.
+
+    Its readings may be of any age, but its files must be written within ``max_file_age`` of the newest ones.
+    """
     files.make_folder(spark, inbox)
-    return spark.readStream.schema(schema).options(**files.FILES_OF_ANY_AGE).parquet(inbox)
+    return spark.readStream.schema(schema).option("maxFileAge", max_file_age).parquet(inbox)
 
 
 def replay(deliveries: DataFrame, start: Callable[[DataFrame], StreamingQuery]) -> None:

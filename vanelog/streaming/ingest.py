@@ -8,19 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vanelog.catalog import range_named
 from vanelog.functions.times import Offsets
-from vanelog.operators.marks import high_water_marks
 from vanelog.operators.merge import Policy
-from vanelog.operators.rollup import mask_outliers, range_rollup
+from vanelog.operators.rollup import mask_outliers
+from vanelog.plans.dashboard import range_buckets
 from vanelog.plans.load import merge_lines
-from vanelog.plans.sync import sync_stations
-from vanelog.schema import KEY
-from vanelog.sources.files import exists
-from vanelog.sources.host import LogHost
-from vanelog.sources.lock import update_lock
-from vanelog.sources.mirror import Mirror
-from vanelog.sources.outputs import publish
+from vanelog.sources.outputs import is_published, publish
 from vanelog.sources.table import TimeTable
-from vanelog.streaming.batches import EVERY, LOCK_WAIT_SECONDS, each_batch, running_summary
+from vanelog.streaming.batches import EVERY, LOCK_WAIT_SECONDS, each_batch
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +24,7 @@ def ingest_stream(
     table: TimeTable,
     checkpoint: str,
     every: str | None = EVERY,
-    offsets: Offsets = Offsets.DROP,
+    offsets: Offsets | None = None,
     after_merge: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Upsert each batch of a stream of lines, such as ``Mirror.stream()``, into the table.
@@ -39,45 +33,18 @@ def ingest_stream(
     table independent of how the lines are split, ordered or repeated. Rejects are kept per batch, so a
     bad line is listed once for each time that it lands.
     """
+    rule = table.create(offsets)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         with table.lock(LOCK_WAIT_SECONDS):
-            merged = merge_lines(batch, table, Policy.NEWEST_WINS, offsets, load=f"batch-{batch_id}")
+            merged = merge_lines(batch, table, Policy.NEWEST_WINS, rule, load=f"batch-{batch_id}")
             log.info("batch %d: %s", batch_id, merged)
             if after_merge:
                 after_merge()
 
-    table.create()
     return each_batch(lines, ingest, checkpoint, every)
 
 
-def catch_up(
-    stations: DataFrame, host: LogHost, mirror: Mirror, table: TimeTable, offsets: Offsets = Offsets.DROP
-) -> str:
-    """A refresh that reads only new files: sync, then run the ingest stream until the mirror is used up.
-
-    Returns the id of the sync. Lines that an interrupted run landed are still unread, and are loaded now.
-    """
-    sync_id = sync_incrementally(stations, host, mirror, table, offsets)
-    ingest_stream(mirror.stream(), table, ingest_checkpoint(table), every=None, offsets=offsets).awaitTermination()
-    return sync_id
-
-
-def sync_incrementally(
-    stations: DataFrame, host: LogHost, mirror: Mirror, table: TimeTable, offsets: Offsets = Offsets.DROP
-) -> str:
-    """Sync without scanning table and mirror: marks and known files are carried over from the last call."""
-
-    def newest(times: DataFrame) -> DataFrame:
-        return high_water_marks(times).withColumnRenamed("last_ts", "dt")
-
-    with update_lock(table.spark, f"{table.path}/_marks"):
-        marks = high_water_marks(running_summary(table.stream().select(*KEY), newest, f"{table.path}/_marks"))
-        names = mirror.stream().select("feed", "file_path")
-        mirrored = running_summary(names, lambda rows: rows.distinct(), f"{mirror.path}/_files")
-        return sync_stations(stations, host, marks, mirror, offsets, mirrored)
-
-
 def ingest_checkpoint(table: TimeTable) -> str:
     """A place for the ingest's progress inside the table's folder, so that neither can outlive the other."""
     return f"{table.path}/_ingest"
@@ -90,7 +57,7 @@ def live_dashboard(
     checkpoint: str,
     range_name: str = "day",
     every: str | None = EVERY,
-    offsets: Offsets = Offsets.DROP,
+    offsets: Offsets | None = None,
 ) -> StreamingQuery:
     """Ingest lines, and after each batch publish a range's masked rollup as ``chart`` in ``folder``.
 
@@ -99,8 +66,8 @@ def live_dashboard(
     span = range_named(range_name)
 
     def publish_chart() -> None:
-        publish(mask_outliers(range_rollup(table.read_recent(span.days), span.name)), folder, "chart")
+        publish(mask_outliers(range_buckets(table, span.name)), folder, "chart")
 
-    if not exists(table.spark, f"{folder}/chart"):
+    if not is_published(table.spark, folder, "chart"):
         publish_chart()
     return ingest_stream(lines, table, checkpoint, every, offsets, after_merge=publish_chart)

@@ -8,21 +8,23 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType
 
 from vanelog.catalog import LIMITED_METRICS, Metric, per_metric
+from vanelog.functions.times import floor_minutes
 from vanelog.operators.health import activity_spans, online_spells
 from vanelog.operators.marks import against_marks, high_water_marks
 from vanelog.operators.merge import keyed
+from vanelog.plans.rollups import refresh_buckets
 from vanelog.plans.upsert import insert_missing
 from vanelog.schema import DELIVERIES, INT, KEY, LONG, REAL, TEXT, TIME, struct_of
 from vanelog.sources.files import read_if_present
-from vanelog.sources.outputs import publish
 from vanelog.sources.table import Period, TimeTable
 from vanelog.streaming.batches import EVERY, LOCK_WAIT_SECONDS, CarriedState, each_batch
 
 _MARKS = struct_of(station=TEXT, last_ts=TIME)
 _MARKED = struct_of(DELIVERIES, mark_after=TIME, is_new=BooleanType())
 _ALERTS = struct_of(station=TEXT, dt=TIME, metric=TEXT, value=REAL, batch_no=INT)
-_SEEN = struct_of(station=TEXT, dt=TIME, batch_id=LONG)
-_SPELLS = struct_of(station=TEXT, first_dt=TIME, last_dt=TIME, n_readings=LONG)
+_SEEN = struct_of(station=TEXT, dt=TIME)
+_DAILY_SPELLS = struct_of(station=TEXT, timestamp=TIME, first_dt=TIME, last_dt=TIME, n_readings=LONG)
+_DAY_MINUTES = 24 * 60
 
 
 @dataclass(frozen=True)
@@ -41,8 +43,9 @@ class MarkFilter:
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             marks = state.before(batch_id, first_marks)
-            marked = publish(against_marks(batch, marks), f"{self.folder}/rows", f"batch_id={batch_id}", ["is_new"])
-            times = marked.select(*KEY).union(marks.select("station", "last_ts"))
+            writer = against_marks(batch, marks).write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.parquet(f"{self.folder}/rows/batch_id={batch_id}", partitionBy="is_new")
+            times = keyed(batch).select(*KEY).union(marks.select("station", "last_ts"))
             state.save(high_water_marks(times), batch_id)
 
         return each_batch(deliveries, handle, f"{self.folder}/checkpoint", every)
@@ -96,12 +99,15 @@ class LimitAlerts:
         return self._table().read()
 
     def _table(self) -> TimeTable:
-        return TimeTable(self.spark, f"{self.folder}/alerts", self.period, _ALERTS)
+        return TimeTable(self.spark, f"{self.folder}/alerts", self.period, _ALERTS, buckets=1)
 
 
 @dataclass(frozen=True)
 class OnlineSpells:
-    """Follows when each station was online. Its files lie in ``folder``."""
+    """Follows when each station was online. Its files lie in ``folder``.
+
+    Spells are stored cut at midnight, so a batch recomputes only the days of the stations that it has a time for.
+    """
 
     spark: SparkSession
     folder: str
@@ -109,22 +115,26 @@ class OnlineSpells:
     gap_minutes: int = 60
 
     def start(self, readings: DataFrame, every: str | None = EVERY) -> StreamingQuery:
-        """Watch a stream. Times not seen before are joined to the spells, which they may extend or bridge."""
+        """Watch a stream. New times may extend or bridge spells; one that comes again counts once."""
         seen = TimeTable(self.spark, f"{self.folder}/seen", self.period, _SEEN)
 
-        def handle(batch: DataFrame, batch_id: int) -> None:
+        def summarize(times: DataFrame) -> DataFrame:
+            spans = activity_spans(times.select(*KEY).distinct(), self.gap_minutes)
+            by_day = spans.withColumn("timestamp", floor_minutes("first_dt", _DAY_MINUTES))
+            # To the chaining, each day of a station is a station of its own.
+            spells = online_spells(by_day.withColumn("station", F.struct("station", "timestamp")), self.gap_minutes)
+            return spells.select("station.*", "first_dt", "last_dt", "n_readings")
+
+        def handle(batch: DataFrame, _batch_id: int) -> None:
             with seen.lock(LOCK_WAIT_SECONDS):
-                insert_missing(seen, batch.distinct().withColumn("batch_id", F.lit(batch_id).cast(LONG)))
-                # Reading the new times back by their batch finds them again when the batch is replayed.
-                new_times = seen.read(seen.partitions_of(batch)).where(F.col("batch_id") == batch_id)
-                spans = self._state().before(batch_id).unionByName(activity_spans(new_times, self.gap_minutes))
-                self._state().save(online_spells(spans, self.gap_minutes), batch_id)
+                seen.append(batch.distinct())
+                refresh_buckets(self._days(), batch, _DAY_MINUTES, seen.read, summarize)
 
         return each_batch(keyed(readings).select(*KEY), handle, f"{self.folder}/checkpoint", every)
 
     def spells(self) -> DataFrame:
-        """Each station's spells, including the last, still open one."""
-        return self._state().latest()
+        """Each station's spells, joined across midnight, including the last, still open one."""
+        return online_spells(self._days().read(), self.gap_minutes)
 
-    def _state(self) -> CarriedState:
-        return CarriedState(self.spark, f"{self.folder}/spells", _SPELLS)
+    def _days(self) -> TimeTable:
+        return TimeTable(self.spark, f"{self.folder}/spells", self.period, _DAILY_SPELLS, "timestamp")

@@ -5,19 +5,20 @@ summarized anew from their winners. Appending means that a correction never rewr
 batch that is replayed only adds copies, which cannot change a winner.
 """
 
-from dataclasses import dataclass
-from datetime import date
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vanelog.operators.extremes import DAILY_EXTREMES, combine_extremes, daily_extremes
+from vanelog.functions.times import day_of
+from vanelog.operators.extremes import DAILY_EXTREMES, combine_extremes, daily_extremes, merged_extremes
 from vanelog.operators.merge import dedup_latest, keyed
-from vanelog.operators.rollup import rollup
+from vanelog.operators.rollup import BUCKET, rollup
 from vanelog.plans.rollups import refresh_buckets, rollup_table
 from vanelog.sources.files import exists
 from vanelog.sources.outputs import publish, published
-from vanelog.sources.table import Period, TimeTable
+from vanelog.sources.table import Partition, Period, TimeTable
 from vanelog.streaming.batches import EVERY, LOCK_WAIT_SECONDS, each_batch
 
 
@@ -32,7 +33,7 @@ class LiveRollup:
 
     def start(self, readings: DataFrame, every: str | None = EVERY) -> StreamingQuery:
         """Follow a stream, updating the rollup after each batch."""
-        history = TimeTable(self.spark, f"{self.folder}/history", self.period)
+        history = self._history()
 
         def summarize(versions: DataFrame) -> DataFrame:
             return rollup(dedup_latest(versions), self.width_minutes)
@@ -48,16 +49,20 @@ class LiveRollup:
         """The current rollup."""
         return self._table().read()
 
+    def _history(self) -> TimeTable:
+        return TimeTable(self.spark, f"{self.folder}/history", self.period)
+
     def _table(self) -> TimeTable:
-        return rollup_table(self.spark, f"{self.folder}/rollup", self.period)
+        return rollup_table(self._history(), f"{self.folder}/rollup")
 
 
 @dataclass(frozen=True)
 class LiveExtremes:
     """The all-time extremes of a stored table and a stream together. Its files lie in ``folder``.
 
-    A running minimum could not take back a corrected record. Extremes are therefore kept per station and
-    day; those of the touched days are recomputed, and all days are then combined. ``stored`` is only read.
+    A running minimum could not take back a corrected record. Extremes are therefore kept per station for each day,
+    each month and all time, and a batch recomputes only those that it touches, each from the level below.
+    ``stored`` is only read.
     """
 
     stored: TimeTable
@@ -65,9 +70,9 @@ class LiveExtremes:
 
     def start(self, readings: DataFrame, every: str | None = EVERY) -> StreamingQuery:
         """Follow a stream, publishing the extremes after each batch."""
-        history = TimeTable(self.stored.spark, f"{self.folder}/history", self.stored.period)
+        history = replace(self.stored, path=f"{self.folder}/history")
 
-        def versions(partitions: set[date]) -> DataFrame:
+        def versions(partitions: set[Partition]) -> DataFrame:
             return self.stored.read(partitions).unionByName(history.read(partitions))
 
         def summarize(rows: DataFrame) -> DataFrame:
@@ -76,20 +81,47 @@ class LiveExtremes:
         def handle(batch: DataFrame, _batch_id: int) -> None:
             with history.lock(LOCK_WAIT_SECONDS):
                 history.append(batch)
-                refresh_buckets(self._days(), batch, 24 * 60, versions, summarize)
-            self._publish()
+                self._roll_up(batch, refresh_buckets(self._days(), batch, 24 * 60, versions, summarize))
 
         if not exists(self.stored.spark, f"{self.folder}/checkpoint"):
             self._days().replace(daily_extremes(self.stored.read()))
-            self._publish()
+            self._months().replace(_by_month(self._days().read()))
+            publish(combine_extremes(self._months().read()), self.folder, "extremes")
         return each_batch(keyed(readings), handle, f"{self.folder}/checkpoint", every)
 
     def extremes(self) -> DataFrame:
         """The extremes as last published."""
         return published(self.stored.spark, self.folder, "extremes")
 
-    def _publish(self) -> None:
-        publish(combine_extremes(self._days().read()), self.folder, "extremes")
+    def _roll_up(self, batch: DataFrame, changed: set[Partition]) -> None:
+        """Recompute the touched months from their days, and the touched stations from their months."""
+        days, months = self._days(), self._months()
+        touched_months = {Partition(Period.MONTH.start_of(start), bucket) for start, bucket in changed}
+        buckets = {bucket for _, bucket in changed}
+        their_days = {
+            Partition(start, bucket)
+            for start in days.periods()
+            for bucket in buckets
+            if (Period.MONTH.start_of(start), bucket) in touched_months
+        }
+        touched = batch.select("station", _month_of("dt").alias("timestamp")).distinct()
+        fresh = _by_month(days.read(their_days)).join(touched, BUCKET, "left_semi")
+        months.replace(months.read(touched_months).join(touched, BUCKET, "left_anti").unionByName(fresh))
+
+        their_months = months.read(Partition(start, bucket) for start in months.periods() for bucket in buckets)
+        fresh = combine_extremes(their_months.join(touched, "station", "left_semi"))
+        publish(self.extremes().join(touched, "station", "left_anti").unionByName(fresh), self.folder, "extremes")
 
     def _days(self) -> TimeTable:
-        return TimeTable(self.stored.spark, f"{self.folder}/days", self.stored.period, DAILY_EXTREMES, "timestamp")
+        return replace(self.stored, path=f"{self.folder}/days", schema=DAILY_EXTREMES, time_column="timestamp")
+
+    def _months(self) -> TimeTable:
+        return replace(self._days(), path=f"{self.folder}/months", period=Period.MONTH)
+
+
+def _month_of(time: str) -> Column:
+    return F.trunc(day_of(time), "month").cast("timestamp_ntz")
+
+
+def _by_month(days: DataFrame) -> DataFrame:
+    return merged_extremes(days.withColumn("timestamp", _month_of("timestamp")), BUCKET)
