@@ -79,7 +79,7 @@ def test_records_keep_their_times_when_no_station_has_the_metric():
 
 def test_exported_records_are_json_lines_in_time_order(spark, small_export, tmp_path):
     records = export_records(Snapshot(spark, small_export).readings(), "lux", "week", str(tmp_path))
-    written = [line for part in sorted(tmp_path.glob("week_lux/part-*")) for line in part.read_text().splitlines()]
+    written = [line for part in sorted(tmp_path.glob("week_lux/*/part-*")) for line in part.read_text().splitlines()]
     assert written == [record for _, record in rows(records, "timestamp", "record")] and len(written) > 1
 
 

@@ -58,11 +58,12 @@ def sync_incrementally(
     with update_lock(spark, folder):
         if not is_published(spark, folder, "marks"):
             publish(high_water_marks(table.read()), folder, "marks")
-        marks, before = published(spark, folder, "marks"), synced.value()
-        known = _files(mirror.lines_between(before, mirror.last_sync_id()))
-        if before:
-            known = _overlaid(published(spark, folder, "files"), known)
+        before, last = synced.value(), mirror.last_sync_id()
+        if not before or mirror.has_lines_between(before, last):
+            unknown = _files(mirror.lines_between(before, last))
+            publish(_overlaid(published(spark, folder, "files"), unknown) if before else unknown, folder, "files")
 
+        marks, known = published(spark, folder, "marks"), published(spark, folder, "files")
         sync_id = sync_stations(stations, host, marks, mirror, offsets, known)
         if not before or mirror.has_lines_between(before, sync_id):
             times = parse_readings(station_logs(mirror.lines_between(before, sync_id)), KEY, offsets).select(*KEY)
