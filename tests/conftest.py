@@ -10,6 +10,9 @@ from vanelog.session import build_session
 from vanelog.sources.mirror import Mirror
 from vanelog.sources.table import TimeTable
 
+# Tiny jobs never repay the optimizing compiler, and Hadoop starts a process for each local file that it creates.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=vfork"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -21,8 +24,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
-            # Tiny jobs never repay the optimizing compiler, which would keep several cores busy.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             "spark.driver.memory": "3g",
         },
     )

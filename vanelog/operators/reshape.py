@@ -13,6 +13,7 @@ from vanelog.catalog import METRIC_NAMES, RANGE_NAMES, Metric, per_metric
 from vanelog.functions.text import series_name, series_title
 from vanelog.functions.times import iso_seconds
 from vanelog.operators.rollup import mask_outliers
+from vanelog.session import shuffle_partitions
 
 
 def pivot_wide(buckets: DataFrame, stations: Sequence[str] | None = None, masked: bool = False) -> DataFrame:
@@ -111,10 +112,9 @@ def series_arrays(buckets: DataFrame, metric: Metric, masked: bool = True) -> Da
         lambda time: F.struct(time.alias("timestamp"), F.lit(None).cast("double").alias("value")),
     )
     # Filling can multiply the data, so the number of tasks is fixed instead of shrinking with the input.
-    tasks = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         charted.where(value.isNotNull())
-        .repartition(tasks, "station")
+        .repartition(shuffle_partitions(buckets), "station")
         .groupBy("station")
         .agg(F.collect_list(point).alias("points"))
         .withColumn("axis", axis)

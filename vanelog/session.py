@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     # Split a hot key in a join even where that costs the next step a shuffle.
@@ -23,16 +23,23 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("vanelog").config(map={**SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     if is_local(spark):
-        # On one machine, hundreds of shuffle tasks, or a task for each folder to list, are only overhead.
+        # On one machine, hundreds of shuffle tasks, or a task for each folder to list, are only overhead, and a file
+        # is cheap to open.
         for_one_machine = {
             "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
             "spark.sql.sources.parallelPartitionDiscovery.threshold": 10_000,
+            "spark.sql.files.openCostInBytes": "512kb",
         }
         for name, value in for_one_machine.items():
             spark.conf.set(name, spark.conf.get(name, None) or value)
     return spark
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """The number of tasks that the session gives a shuffle before adapting it to the data."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in this one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

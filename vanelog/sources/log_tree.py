@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vanelog.functions.text import FEED_PREFIX, LOG_SUFFIX
+from vanelog.schema import TEXT, struct_of
+from vanelog.session import shuffle_partitions
 from vanelog.sources import files
 from vanelog.sources.scratch import materialize
 
@@ -147,8 +149,7 @@ def _read_chunks(chunks: DataFrame, uri: str, chunk_bytes: int) -> DataFrame:
                     yield batch.slice(index, 1).append_column("text", pa.array([lines.decode(errors="replace")]))
 
     # A chunk's row is tiny, so the number of tasks is fixed instead of following the size of the shuffle.
-    tasks = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return chunks.repartition(tasks, *_CHUNK).mapInArrow(read, chunks.withColumn("text", chunks.feed).schema)
+    return chunks.repartition(shuffle_partitions(chunks), *_CHUNK).mapInArrow(read, struct_of(chunks.schema, text=TEXT))
 
 
 def _line_start(log: pa.NativeFile, position: int, size: int) -> int:

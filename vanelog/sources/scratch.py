@@ -30,7 +30,7 @@ class Scratch:
     def keep(self, frame: DataFrame) -> DataFrame:
         """Compute ``frame`` once and return a scan of the written result, free of its lineage."""
         path = self.path(uuid.uuid4().hex)
-        frame.write.parquet(path)
+        frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
         return self._spark.read.schema(frame.schema).parquet(path)
 
     def __enter__(self) -> Self:
