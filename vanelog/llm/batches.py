@@ -78,7 +78,3 @@ class _Pickled:
 
     def __reduce__(self) -> tuple:
         return pickle.loads, (self._pickled,)
-
-
-def shuffle_partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -16,8 +16,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vanelog.llm.batches import BATCH_BYTES, balanced_slices, byte_sizes, share, shuffle_partitions
+from vanelog.llm.batches import BATCH_BYTES, balanced_slices, byte_sizes, share
 from vanelog.llm.words import scramble, shingle_sets
+from vanelog.session import shuffle_partitions
 from vanelog.sources.scratch import materialize
 
 _PACKED = "block long, entries binary"

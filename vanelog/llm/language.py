@@ -17,9 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vanelog.llm.batches import BATCH_BYTES, balanced_slices, byte_sizes, share, shuffle_partitions, with_batch_columns
+from vanelog.llm.batches import BATCH_BYTES, balanced_slices, byte_sizes, share, with_batch_columns
 from vanelog.llm.sampling import stratified_sample
 from vanelog.llm.words import Words, ranges, split_words, utf8_bytes
+from vanelog.session import shuffle_partitions
 from vanelog.sources.scratch import Scratch
 
 UNDETERMINED = "und"
