@@ -7,6 +7,7 @@ import pytest
 
 from tests.builders import frame, rows
 from tests.llm.corpus import with_clashes
+from vanelog.llm import neighbours
 from vanelog.llm.neighbours import build_index, nearest_neighbours, probes_for_recall, search
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -20,7 +21,7 @@ def brute_force(points, query, k=10):
     return [(query, rank, other, distances[other]) for rank, other in enumerate(order, start=1)]
 
 
-def test_a_full_scan_is_exact_and_a_tuned_one_has_the_recall():
+def test_a_full_scan_is_exact_and_a_tuned_one_has_the_recall(monkeypatch):
     random = np.random.default_rng(0)
     centres = random.normal(size=(12, 56))[random.integers(12, size=3000)]
     points = (centres + random.normal(size=(3000, 56))).astype("f4")
@@ -32,6 +33,7 @@ def test_a_full_scan_is_exact_and_a_tuned_one_has_the_recall():
     assert index.lists.where("shards > 1").count() == 1
 
     assert rows(search(index, queries, 10, index.list_count, significance=0)) == wanted
+    monkeypatch.setattr(neighbours, "_SECTION_SHARDS", 1)
     probes = probes_for_recall(index)
     found = set(rows(search(index, queries, 10, probes), "query_id", "vec_id", "score"))
     assert probes < index.list_count / 2

@@ -25,6 +25,7 @@ from vanelog.sources.scratch import materialize
 
 _BLOCK_COLUMNS = 16
 _SHARD_VALUES = 1 << 15
+_SECTION_SHARDS = 64
 _BATCH_QUERIES = 128
 _WORKING_CELLS = 1 << 21
 _FOUND = "query_id long, vec_id long, score double, probe int"
@@ -126,7 +127,7 @@ def _search(index: VectorIndex, queries: DataFrame, k: int, probes: int, signifi
 
 
 def _scan_lists(index: VectorIndex, visits: DataFrame, k: int, limits: np.ndarray) -> DataFrame:
-    """Bring each batch of a list's queries to each of its shards."""
+    """Bring each batch of a list's queries to each of its shards. It is shuffled once for a section of many."""
     rotation = index.rotation
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,13 +135,14 @@ def _scan_lists(index: VectorIndex, visits: DataFrame, k: int, limits: np.ndarra
             for pair in batch.to_struct_array():
                 yield _scan_shard(pair, rotation.value, k, limits)
 
+    sections = F.sequence(F.lit(0), F.floor((F.col("shards") - 1) / _SECTION_SHARDS))
     demand = visits.groupBy("list").agg(F.ceil(F.count("*") / _BATCH_QUERIES).alias("batches"))
     return (
         visits.join(materialize(demand.join(index.lists, "list")), "list")
         .groupBy("list", "shards", F.pmod(F.xxhash64("query_id"), "batches"))
         .agg(F.collect_list(F.struct("query_id", "vector", "radius", "probe")).alias("queries"))
-        .select("list", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"), "queries")
-        .join(index.shards, ["list", "shard"])
+        .select("list", F.explode(sections).alias("section"), "queries")
+        .join(index.shards.withColumn("section", F.floor(F.col("shard") / _SECTION_SHARDS)), ["list", "section"])
         .mapInArrow(scan, _FOUND)
     )
 
