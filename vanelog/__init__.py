@@ -9,6 +9,8 @@ Each layer builds on the ones listed before it:
 - ``plans``: batch jobs that read and write storage.
 - ``streaming``: Structured Streaming jobs that keep storage current.
 - ``queries``: ready-made runs of all these over an exported snapshot.
+
+The optional package ``llm`` prepares text corpora. It uses some of these layers, and none of them uses it.
 """
 
 import sys

@@ -18,7 +18,7 @@ from vanelog.plans.load import merge_lines
 from vanelog.plans.refresh import Refresh
 from vanelog.plans.sync import sync_stations
 from vanelog.plans.upsert import MergeSummary
-from vanelog.schema import KEY
+from vanelog.schema import KEY, MARKS, TEXT, struct_of
 from vanelog.sources.files import StoredNumber
 from vanelog.sources.host import LogHost
 from vanelog.sources.lock import update_lock
@@ -26,6 +26,8 @@ from vanelog.sources.mirror import Mirror
 from vanelog.sources.outputs import is_published, publish, published
 from vanelog.sources.table import TimeTable
 
+_KNOWN_FILES = struct_of(feed=TEXT, file_path=TEXT, sha256=TEXT)
+
 
 def catch_up(
     stations: DataFrame, host: LogHost, mirror: Mirror, table: TimeTable, offsets: Offsets | None = None
@@ -63,7 +65,7 @@ def sync_incrementally(
             unknown = _files(mirror.lines_between(before, last))
             publish(_overlaid(published(spark, folder, "files"), unknown) if before else unknown, folder, "files")
 
-        marks, known = published(spark, folder, "marks"), published(spark, folder, "files")
+        marks, known = published(spark, folder, "marks", MARKS), published(spark, folder, "files", _KNOWN_FILES)
         sync_id = sync_stations(stations, host, marks, mirror, offsets, known)
         if not before or mirror.has_lines_between(before, sync_id):
             times = parse_readings(station_logs(mirror.lines_between(before, sync_id)), KEY, offsets).select(*KEY)

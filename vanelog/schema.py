@@ -79,3 +79,6 @@ LINES = struct_of(feed=TEXT, file_path=TEXT, line_no=INT, line=TEXT)
 
 # The registry of feeds to sync. base_url ends in a slash, and label is an optional display name.
 STATIONS = struct_of(station=TEXT, base_url=TEXT, label=TEXT)
+
+# Each station's newest time, from which its next sync starts.
+MARKS = struct_of(station=TEXT, last_ts=TIME)

@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from vanelog.sources import files
 
@@ -43,9 +44,9 @@ def published_path(spark: SparkSession, folder: str, name: str) -> str:
     return _slot(folder, name, version)
 
 
-def published(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet dataset that was last published under ``name``."""
-    return spark.read.parquet(published_path(spark, folder, name))
+def published(spark: SparkSession, folder: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """The Parquet dataset that was last published under ``name``. Naming its ``schema`` saves a job."""
+    return spark.read.load(published_path(spark, folder, name), "parquet", schema)
 
 
 def _next_version(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> str:

@@ -45,5 +45,5 @@ class Rejects:
 
     def _of_files(self) -> DataFrame:
         if is_published(self.spark, self.path, "_files"):
-            return published(self.spark, self.path, "_files")
+            return published(self.spark, self.path, "_files", self.schema)
         return empty_frame(self.spark, self.schema)

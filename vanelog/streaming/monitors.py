@@ -14,12 +14,11 @@ from vanelog.operators.marks import against_marks, high_water_marks
 from vanelog.operators.merge import keyed
 from vanelog.plans.rollups import refresh_buckets
 from vanelog.plans.upsert import insert_missing
-from vanelog.schema import DELIVERIES, INT, KEY, LONG, REAL, TEXT, TIME, struct_of
+from vanelog.schema import DELIVERIES, INT, KEY, LONG, MARKS, REAL, TEXT, TIME, struct_of
 from vanelog.sources.files import read_if_present
 from vanelog.sources.table import Period, TimeTable
 from vanelog.streaming.batches import EVERY, LOCK_WAIT_SECONDS, CarriedState, each_batch
 
-_MARKS = struct_of(station=TEXT, last_ts=TIME)
 _MARKED = struct_of(DELIVERIES, mark_after=TIME, is_new=BooleanType())
 _ALERTS = struct_of(station=TEXT, dt=TIME, metric=TEXT, value=REAL, batch_no=INT)
 _SEEN = struct_of(station=TEXT, dt=TIME)
@@ -39,7 +38,7 @@ class MarkFilter:
 
         Marks rise between deliveries, not within one, also when a backlog brings several in one batch.
         """
-        state = CarriedState(self.spark, f"{self.folder}/marks", _MARKS)
+        state = CarriedState(self.spark, f"{self.folder}/marks", MARKS)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             marks = state.before(batch_id, first_marks)
