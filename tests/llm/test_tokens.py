@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from tests.builders import frame
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
 from vanelog.llm.bpe import Decoder, Encoder, decode_tokens, encode_and_decode, encode_texts
-from vanelog.llm.segments import can_be_cut, split_segments
+from vanelog.llm.segments import SegmentMemo, can_be_cut, split_segments
 from vanelog.llm.token_counts import count_tokens
 from vanelog.llm.vocabularies import BYTE_BPE, WORD_BPE, read_tokenizer
 
@@ -96,3 +96,15 @@ def test_bytes_come_back_exactly_and_unusable_ids_are_passed_over(spark):
     assert encode_and_decode(documents([]), definition).isEmpty()
     ids = frame(enumerate([None, [], [64, None, -1, 10**6, 65], [127]]), "doc_id long, token_ids array<int>")
     assert by_id(decode_tokens(ids, definition), "decoded") == ["", "", "ab", "\ufffd"]
+
+
+def test_a_full_memo_and_long_segments_are_still_answered():
+    memo, computed = SegmentMemo(pa.string(), capacity=2, longest=3), []
+
+    def compute(segments):
+        computed.append(segments.to_pylist())
+        return [segment.upper() for segment in computed[-1]]
+
+    for asked in (["long", "a"], ["b", "a", "c"], ["c", "long", "b", "a"], []):
+        assert memo.results(pa.array(asked, pa.string()), compute).to_pylist() == [text.upper() for text in asked]
+    assert computed == [["long", "a"], ["b", "c"], ["c", "long"], []]

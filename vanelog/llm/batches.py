@@ -39,6 +39,8 @@ def with_batch_columns(
             for part in balanced_slices(byte_sizes(array), batch_bytes):
                 columns = [pa.array(column, field.type) for column, field in zip(compute(array[part]), fields)]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
+                # Workers are reused, and Arrow would hold on to what each kind of work has freed.
+                pa.default_memory_pool().release_unused()
 
     # A filter is not pushed through a generator, so filtering on a result does not compute it a second time.
     result = f"result_{uuid.uuid4().hex}"

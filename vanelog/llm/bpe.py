@@ -9,7 +9,6 @@ entered twice. The ``tokenizers`` library only normalizes text and splits it int
 import json
 import math
 import re
-from array import array
 
 import ahocorasick
 import numpy as np
@@ -24,7 +23,9 @@ from vanelog.llm.segments import SegmentMemo, can_be_cut, split_segments
 
 # The last symbol of a word is moved this far up the code points, so that a token's word-end mark takes no room.
 _WORD_END_SHIFT = 0x1000
-_COMPATIBILITY_ENTRIES = 500_000
+_COMPATIBILITY_ENTRIES = 170_000
+# Ids, decoded text and the steps between them take some twenty times the memory of their text.
+_BATCH_BYTES = 1 << 20
 
 
 def encode_texts(docs: DataFrame, tokenizer: dict) -> DataFrame:
@@ -33,7 +34,9 @@ def encode_texts(docs: DataFrame, tokenizer: dict) -> DataFrame:
     They are those of the ``tokenizers`` library with no special tokens added. Null counts as empty.
     """
     encoder = share(docs.sparkSession, Encoder(tokenizer))
-    return with_batch_columns(docs, F.col("text"), lambda texts: [encoder.value.encode(texts)], "token_ids array<int>")
+    return with_batch_columns(
+        docs, F.col("text"), lambda texts: [encoder.value.encode(texts)], "token_ids array<int>", _BATCH_BYTES
+    )
 
 
 def decode_tokens(encoded: DataFrame, tokenizer: dict) -> DataFrame:
@@ -55,7 +58,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: dict, packed: bool = False) ->
         return [ids.value_lengths(), _pack(ids) if packed else ids, decoder.decode(ids)]
 
     schema = f"n_tokens long, token_ids {'binary' if packed else 'array<int>'}, decoded string"
-    return with_batch_columns(docs, F.col("text"), both_ways, schema)
+    return with_batch_columns(docs, F.col("text"), both_ways, schema, _BATCH_BYTES)
 
 
 class MergeTable:
@@ -115,7 +118,7 @@ class Encoder:
         self._around_added = re.compile(f"({longest_first or '(?!)'})")
         self._word_end = model.get("end_of_word_suffix") or ""
         self._merges = MergeTable(max(model["vocab"].values()) + 1)
-        self._memo = SegmentMemo()
+        self._memo = SegmentMemo(pa.list_(pa.int32()))
 
         spelling = self._spellings(model)
         token_of = {symbols: token for token, symbols in spelling.items()}
@@ -129,13 +132,15 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         segments = split_segments(texts)
-        packed = self._memo.results(segments.vocabulary, lambda fresh: list(map(self._encode_segment, fresh)))
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        by_segment = _lists(lengths, pa.array(np.frombuffer(b"".join(packed), np.int32)))
-        return _lists(segments.sum_by_row(lengths, len(texts)), by_segment.take(segments.entry).flatten())
+        encoded = self._memo.results(segments.vocabulary, self._encode_segments)
+        lengths = segments.sum_by_row(encoded.value_lengths().to_numpy(), len(texts))
+        return _lists(lengths, encoded.take(segments.entry).flatten())
 
-    def _encode_segment(self, segment: str) -> bytes:
-        ids = array("i")
+    def _encode_segments(self, segments: pa.Array) -> list[list[int]]:
+        return list(map(self._encode_segment, segments.to_numpy(zero_copy_only=False)))
+
+    def _encode_segment(self, segment: str) -> list[int]:
+        ids = []
         for part in self._around_added.split(segment):
             if part in self._added:
                 ids.append(self._added[part])
@@ -143,7 +148,7 @@ class Encoder:
             normal = part if self._normalizer is None else self._normalizer.normalize_str(part)
             for word, _ in self._splitter.pre_tokenize_str(normal):
                 ids.extend(self._encode_word(_ending_word(word) if self._word_end else word))
-        return ids.tobytes()
+        return ids
 
     def _encode_word(self, symbols: str) -> list[int]:
         """Positions count the symbols that are left. Of the matches at one place, the longest is reported first."""

@@ -8,10 +8,10 @@ into punctuation, and none depends on what precedes it.
 import re
 import string
 from collections.abc import Callable
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from vanelog.llm.words import Words, utf8_bytes
 
@@ -68,21 +68,27 @@ def split_segments(texts: pa.Array) -> Words:
 
 
 class SegmentMemo:
-    """Results for the first short segments that a worker meets, which soon include all the frequent ones."""
+    """Results for the first short segments that a worker meets, which soon include all the frequent ones.
 
-    def __init__(self, capacity: int = 400_000, longest: int = 32):
-        self._known: dict[str, object] = {}
+    They are held in two Arrow arrays, which take a fifth of the memory of a dictionary.
+    """
+
+    def __init__(self, result_type: pa.DataType, capacity: int = 250_000, longest: int = 32):
+        self._segments, self._results = pa.array([], pa.large_string()), pa.array([], result_type)
         self._capacity, self._longest = capacity, longest
 
-    def results(self, segments: pa.Array, compute: Callable[[list[str]], list]) -> list:
-        """One result for each segment. ``compute`` is called once, with those that are not remembered."""
-        asked = segments.to_numpy(zero_copy_only=False)
-        results = list(map(self._known.get, asked))
-        missing = [at for at, result in enumerate(results) if result is None]
-        for at, result in zip(missing, compute(asked[missing].tolist())):
-            results[at] = result
-        short = ((asked[at], results[at]) for at in missing if len(asked[at]) <= self._longest)
-        self._known.update(islice(short, self._capacity - len(self._known)))
+    def results(self, segments: pa.Array, compute: Callable[[pa.Array], list]) -> pa.Array:
+        """One result for each of some distinct segments. ``compute`` is called once, with those not remembered."""
+        place = pc.index_in(segments.cast(pa.large_string()), self._segments).fill_null(-1).to_numpy()
+        missing = place < 0
+        fresh = segments.filter(missing).cast(pa.large_string())
+        computed = pa.array(compute(fresh), self._results.type)
+        place = np.where(missing, len(self._results) + np.cumsum(missing) - 1, place)
+        results = pa.concat_arrays([self._results, computed]).take(place)
+        if room := self._capacity - len(self._segments):
+            short = np.flatnonzero(pc.binary_length(fresh).to_numpy() <= self._longest)[:room]
+            self._segments = pa.concat_arrays([self._segments, fresh.take(short)])
+            self._results = pa.concat_arrays([self._results, computed.take(short)])
         return results
 
 

@@ -36,17 +36,16 @@ class _Counter:
     def __init__(self, definition: dict):
         self._tokenizer = Tokenizer.from_str(json.dumps(definition))
         self._can_be_cut = can_be_cut(definition)
-        self._memo = SegmentMemo()
+        self._memo = SegmentMemo(pa.int64())
 
     def count(self, texts: pa.Array) -> np.ndarray:
         segments = split_segments(texts) if self._can_be_cut else Words.of(texts.fill_null(""), np.arange(len(texts)))
-        lengths = np.array(self._memo.results(segments.vocabulary, self._lengths), np.int64)
+        lengths = self._memo.results(segments.vocabulary, self._lengths).to_numpy()
         return segments.sum_by_row(lengths, len(texts)).astype(np.int64)
 
-    def _lengths(self, segments: list[str]) -> list[int]:
-        sizes = byte_sizes(pa.array(segments, pa.large_string()))
+    def _lengths(self, segments: pa.Array) -> list[int]:
         return [
             len(encoding)
-            for batch in balanced_slices(sizes, _ENCODED_BYTES)
-            for encoding in self._tokenizer.encode_batch_fast(segments[batch], add_special_tokens=False)
+            for batch in balanced_slices(byte_sizes(segments), _ENCODED_BYTES)
+            for encoding in self._tokenizer.encode_batch_fast(segments[batch].to_pylist(), add_special_tokens=False)
         ]
