@@ -37,7 +37,7 @@ def test_held_out_documents_are_classified_and_a_rerun_agrees():
 
 def test_scoring_averages_the_features_that_training_sees():
     features, values = Features(pa.array(ODD_TEXTS), 97), np.random.default_rng(0).normal(size=97)
-    from_bags = [shares @ values[bag] for bag, shares in zip(*features.bags())]
+    from_bags = [shares @ values[bag] for bag, shares in features.bags()]
     assert features.means(values) == pytest.approx(from_bags, abs=1e-6)
 
 

@@ -9,6 +9,7 @@ each pass.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vanelog.llm.batches import share, with_batch_columns
+from vanelog.llm.batches import BATCH_BYTES, balanced_slices, byte_sizes, share, with_batch_columns
 from vanelog.llm.sampling import bounded_sample
 from vanelog.llm.words import hash_strings, ranges, scramble, split_words
 from vanelog.sources.scratch import Scratch
@@ -75,18 +76,15 @@ class Features:
         pairs = np.bincount(self._words.row, per_bucket[self._pairs], self._rows)
         return (own + pairs) / np.maximum(self._words.sum_by_row(self._own_counts + 1, self._rows), 1)
 
-    def bags(self) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    def bags(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each text's distinct buckets, and the share of its features in each."""
         by_word = self._own[np.argsort(self._owner, kind="stable")]
         starts = np.cumsum(self._own_counts) - self._own_counts
-        buckets, shares = [], []
         for start, stop in pairwise(np.searchsorted(self._words.row, np.arange(self._rows + 1))):
             entry = self._words.entry[start:stop]
             own = by_word[ranges(starts[entry], self._own_counts[entry])]
             distinct, counts = np.unique(np.append(own, self._pairs[start:stop]), return_counts=True)
-            buckets.append(distinct)
-            shares.append((counts / max(counts.sum(), 1)).astype(np.float32))
-        return buckets, shares
+            yield distinct, (counts / max(counts.sum(), 1)).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -116,17 +114,11 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, training: Training =
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("label"))
     sample = bounded_sample(known, training.sample_rows, F.col("doc_id"))
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    bags = with_batch_columns(
-        texts.groupBy("doc_id", "label").agg(F.max("text").alias("text")),
-        F.col("text"),
-        lambda batch: Features(batch, training.buckets).bags(),
-        "buckets array<int>, shares array<float>",
-    )
     parameters = np.zeros((training.buckets + 3, training.dimensions), np.float32)
     parameters[-2:] = np.random.default_rng(training.seed).normal(size=(2, training.dimensions))
     model = QualityModel(parameters)
     with Scratch(docs.sparkSession) as scratch:
-        examples = scratch.keep(bags.drop("text"))
+        examples = scratch.keep(texts.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
         if shards := math.ceil(examples.count() / training.shard_rows):
             sharded = examples.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
             for number in range(training.passes):
@@ -161,18 +153,21 @@ def _descend(start: QualityModel, shard: pa.Table, training: Training, number: i
     """One pass of stochastic gradient descent on the cross-entropy. The rate falls to 0 over all passes."""
     model = QualityModel(start.parameters.copy())
     vectors, offset, output = model.layers
-    labels, bags, shares = (shard[name].to_numpy() for name in ("label", "buckets", "shares"))
+    labels, texts = shard["label"].to_numpy(), shard["text"]
+    batches = (texts[part].combine_chunks() for part in balanced_slices(byte_sizes(texts), BATCH_BYTES))
+    bags = [bag for batch in batches for bag in Features(batch, training.buckets).bags()]
     random = np.random.default_rng([training.seed, number])
     order = np.concatenate([random.permutation(len(shard)) for _ in range(0, training.steps, len(shard))])
     rates = training.learning_rate * (1 - (number + np.arange(training.steps) / training.steps) / training.passes)
     for example, rate in zip(order, rates):
-        used = vectors.take(bags[example], 0)
-        hidden = shares[example] @ used + offset
+        buckets, shares = bags[example]
+        used = vectors.take(buckets, 0)
+        hidden = shares @ used + offset
         logits = output @ hidden
         chances = np.exp(logits - np.logaddexp.reduce(logits))
         error = (rate * ([1 - labels[example], labels[example]] - chances)).astype(np.float32)
         gradient = error @ output
-        vectors[bags[example]] = used + np.outer(shares[example], gradient)
+        vectors[buckets] = used + np.outer(shares, gradient)
         # These two take part in every step with their full weight, and would swing widely at the vectors' rate.
         offset += 0.01 * gradient
         output += 0.01 * np.outer(error, hidden)
