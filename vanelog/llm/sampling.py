@@ -2,9 +2,11 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vanelog.llm.columns import literal_array
+
 
 def bounded_sample(frame: DataFrame, rows: int, key: Column) -> DataFrame:
     """The ``rows`` rows whose keys have the least hashes, or all if there are fewer."""
@@ -13,12 +15,19 @@ def bounded_sample(frame: DataFrame, rows: int, key: Column) -> DataFrame:
 
 
 def stratified_sample(frame: DataFrame, rows: int, key: Column, stratum: str, sizes: list[int]) -> DataFrame:
-    """Up to ``rows`` rows of each stratum. Strata are numbered from 0, and ``sizes`` counts their rows."""
+    """Up to ``rows`` rows of each stratum. Strata are numbered from 0, and ``sizes`` counts their rows.
+
+    Only the hashes of the likely rows are gathered, to find where each stratum is cut. The rows stay where they are.
+    """
     draw = _uniform(key)
-    shares = F.array(*(F.lit(_share(rows, size)) for size in sizes))
-    place = F.row_number().over(Window.partitionBy(stratum).orderBy(draw))
-    ranked = frame.where(draw < shares[F.col(stratum)]).select(F.struct("*").alias("row"), place.alias("place"))
-    return ranked.where(F.col("place") <= rows).select("row.*")
+
+    def below(cuts: list[float]) -> DataFrame:
+        return frame.where(draw < literal_array(cuts, "double")[F.col(stratum)])
+
+    shares, draws = [_share(rows, size) for size in sizes], [[] for _ in sizes]
+    for number, value, copies in sorted(below(shares).groupBy(stratum, draw).count().collect()):
+        draws[number] += [value] * min(copies, rows + 1)
+    return below([found[rows] if len(found) > rows else share for found, share in zip(draws, shares)])
 
 
 def _uniform(key: Column) -> Column:
