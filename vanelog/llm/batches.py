@@ -30,6 +30,7 @@ def with_batch_columns(
 
     Only ``source`` travels to the Python workers.
     """
+    limit_arrow_batches(frame.sparkSession)
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))
 
@@ -48,6 +49,15 @@ def with_batch_columns(
     return computed.withColumns({name: F.col(result)[name] for name in result_type.names}).drop(result)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark send workers less than its default of 64 MB at a time, unless the session names a size itself.
+
+    A batch is held several times over while it travels, outside the JVM's heap.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, spark.conf.get(setting, None) or "7m")
+
+
 def byte_sizes(values: pa.Array) -> np.ndarray:
     """The size of each string, or of each list of numbers; 0 for null."""
     if pa.types.is_list(values.type):

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vanelog.llm.batches import BATCH_BYTES, balanced_slices, byte_sizes, share
+from vanelog.llm.batches import BATCH_BYTES, balanced_slices, byte_sizes, limit_arrow_batches, share
 from vanelog.llm.words import scramble, shingle_sets
 from vanelog.session import shuffle_partitions
 from vanelog.sources.scratch import materialize
@@ -38,6 +38,7 @@ def incidence_rows(docs: DataFrame, width: int, threshold: Fraction, hot_from: i
 
     A shingle that is counted in ``hot_from`` documents is not gathered in one task. That changes no result.
     """
+    limit_arrow_batches(docs.sparkSession)
     census = materialize(_census(docs, width))
     sizes = census.where("is_document").select(F.col("key").alias("doc_id"), F.col("count").alias("n_shingles"), "slot")
     entries = sizes.agg(F.sum("n_shingles")).first()[0] or 0
