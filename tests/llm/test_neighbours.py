@@ -41,7 +41,7 @@ def test_a_full_scan_is_exact_and_a_tuned_one_has_the_recall(monkeypatch):
 
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned():
-    usable = [(0, [1, 0]), (0, [1, 0]), (1, [4, 4]), (2, [1, 5]), (3, [2])]
+    usable = [(0, [1, 0]), (0, [1, 0]), (1, [4, 4]), (2, [1, 5]), (3, [2]), (4, [1.5 * 2.0**127] * 2)]
     unusable = [None, [], [0, -0.0], [1, None], [1, math.nan], [math.inf, 1]]
     vectors = frame([*usable, (None, [1, 1]), *enumerate(unusable, start=10)], VECTORS)
     vectors = with_clashes(vectors, "vector", "list", "score")
@@ -49,6 +49,7 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned():
         (0, 1, 3, 1),
         (0, 2, 1, 5),
         (0, 3, 2, 5),
+        (0, 4, 4, math.sqrt(4.5 * 2.0**254)),
     ]
 
 

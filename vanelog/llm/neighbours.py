@@ -9,14 +9,14 @@ Long lists are split into shards and their queries into batches, so a task holds
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vanelog.llm.batches import balanced_slices, share, with_batch_columns
@@ -28,12 +28,12 @@ _SHARD_VALUES = 1 << 15
 _SECTION_SHARDS = 64
 _BATCH_QUERIES = 128
 _WORKING_CELLS = 1 << 21
-_FOUND = "query_id long, vec_id long, score double, probe int"
+_FOUND = "query_id long, vec_id long, score double, list int"
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``shards`` holds every vector, ``lists`` the number of shards of each list, and ``sample`` what was fitted."""
+    """``shards`` holds every vector, ``lists`` counts each list's vectors and shards, and ``sample`` was fitted."""
 
     dimensions: int
     list_count: int
@@ -69,12 +69,12 @@ def build_index(vectors: DataFrame, sample_rows: int = 20_000, seed: int = 0) ->
 
     listed = materialize(_with_nearest_lists(usable, centroids, 1).withColumn("list", F.col("lists")[0]))
     shard_rows = max(_SHARD_VALUES // dimensions, 1)
-    lists = materialize(listed.groupBy("list").agg(F.ceil(F.count("*") / shard_rows).alias("shards")))
+    lists = materialize(listed.groupBy("list").count().withColumn("shards", F.ceil(F.col("count") / shard_rows)))
 
     def lay_out(members: pa.Table) -> pa.Table:
         originals = _matrix(members["vector"], dimensions)
-        blocks = [block.tobytes() for block in _column_blocks(originals @ rotation.value)]
-        stored = {"ids": [members["vec_id"].to_numpy()], "originals": [originals.tobytes()], "blocks": [blocks]}
+        blocks = [_stored(block, 1e-7) for block in _column_blocks(originals @ rotation.value)]
+        stored = {"ids": [members["vec_id"].to_numpy()], "originals": [_stored(originals, 0)], "blocks": [blocks]}
         return pa.table({"list": members["list"][:1], "shard": members["shard"][:1], **stored})
 
     shards = (
@@ -88,9 +88,15 @@ def build_index(vectors: DataFrame, sample_rows: int = 20_000, seed: int = 0) ->
 
 def probes_for_recall(index: VectorIndex, k: int = 10, recall: float = 0.98, trials: int = 200) -> int:
     """The fewest lists that hold ``recall`` of the true neighbours of ``trials`` vectors, found by a full scan."""
-    trial_queries = bounded_sample(index.sample, trials, F.bitwise_not("vec_id"))
-    exact = _search(index, trial_queries, k, index.list_count, significance=0)
-    places = np.sort(exact.select("probe").toArrow()["probe"].to_numpy())
+    drawn = bounded_sample(index.sample, trials, F.bitwise_not("vec_id")).withColumn("radius", F.lit(math.inf))
+    tried = drawn.withColumnRenamed("vec_id", "query_id").toArrow().sort_by("query_id")
+    if not len(tried):
+        return 1
+    shared = share(drawn.sparkSession, tried.to_struct_array().combine_chunks())
+    exact = _best(_scan(index, index.shards, lambda _: shared.value, k, significance=0), k).toArrow()
+    probed = _nearest_centroids(_matrix(tried["vector"], index.dimensions), index.centroids.value, index.list_count)
+    trial = np.searchsorted(tried["query_id"].to_numpy(), exact["query_id"].to_numpy())
+    places = np.sort(probed.argsort(1)[trial, exact["list"].to_numpy()])
     return int(places[math.ceil(recall * len(places)) - 1]) + 1 if len(places) else 1
 
 
@@ -102,67 +108,71 @@ def search(index: VectorIndex, queries: DataFrame, k: int, probes: int, signific
     than ``k`` vectors. A test abandons a true neighbour with a chance of ``significance``; with 0 and all lists
     the search is exact. Queries follow the rules for indexed rows, and one longer than all of those finds nothing.
     """
-    fitting = _usable(queries).where(F.size("vector") <= index.dimensions)
-    sizes = np.zeros(index.list_count, np.int64)
-    for number, size in index.shards.groupBy("list").agg(F.sum(F.size("ids"))).collect():
-        sizes[number] = size
-    enough = int(np.searchsorted(np.cumsum(np.sort(sizes)), k + 1)) + 1
-    found = _search(index, fitting, k, min(max(probes, enough), index.list_count), significance)
-    return found.select("query_id", "rank", "vec_id", "score")
+    sizes = np.sort(index.lists.toArrow()["count"].to_numpy())
+    enough = index.list_count - len(sizes) + int(np.searchsorted(np.cumsum(sizes), k + 1)) + 1
+    fitting = _usable(queries).where(F.size("vector") <= index.dimensions).withColumnRenamed("vec_id", "query_id")
+    routed = materialize(_with_nearest_lists(fitting, index.centroids, min(max(probes, enough), index.list_count)))
 
+    def scan_lists(asking: DataFrame, lists: Column) -> DataFrame:
+        visits = asking.select("query_id", "vector", "radius", F.explode(lists).alias("list"))
+        return _scan(index, _shards_with_queries(index, visits), lambda pair: pair["queries"].values, k, significance)
 
-def _search(index: VectorIndex, queries: DataFrame, k: int, probes: int, significance: float) -> DataFrame:
-    """Scan each query's nearest list first. Its k-th distance is the radius against which the others are tested."""
-    routed = materialize(_with_nearest_lists(queries, index.centroids, probes).withColumnRenamed("vec_id", "query_id"))
-    limits = _test_limits(index.dimensions, significance)
-
-    def visits(with_radius: DataFrame) -> DataFrame:
-        return with_radius.select("query_id", "vector", "radius", F.posexplode("lists").alias("probe", "list"))
-
-    unbounded = routed.withColumns({"radius": F.lit(math.inf), "lists": F.slice("lists", 1, 1)})
-    first = materialize(_best(_scan_lists(index, visits(unbounded), k, limits), k))
+    # Each query's nearest list comes first. Its k-th distance is the radius against which the others are tested.
+    first = materialize(_best(scan_lists(routed.withColumn("radius", F.lit(math.inf)), F.slice("lists", 1, 1)), k))
     radii = first.where(F.col("rank") == k).select("query_id", F.col("score").alias("radius"))
-    further = visits(routed.join(radii, "query_id", "left").fillna(math.inf, "radius")).where(F.col("probe") > 0)
-    return _best(first.drop("rank").unionByName(_scan_lists(index, further, k, limits)), k)
+    bounded = routed.join(radii, "query_id", "left").fillna(math.inf, "radius")
+    found = first.drop("rank").unionByName(scan_lists(bounded, F.slice("lists", 2, index.list_count)))
+    return _best(found, k).select("query_id", "rank", "vec_id", "score")
 
 
-def _scan_lists(index: VectorIndex, visits: DataFrame, k: int, limits: np.ndarray) -> DataFrame:
+def _shards_with_queries(index: VectorIndex, visits: DataFrame) -> DataFrame:
     """Bring each batch of a list's queries to each of its shards. It is shuffled once for a section of many."""
-    rotation = index.rotation
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for pair in batch.to_struct_array():
-                yield _scan_shard(pair, rotation.value, k, limits)
-
     sections = F.sequence(F.lit(0), F.floor((F.col("shards") - 1) / _SECTION_SHARDS))
     demand = visits.groupBy("list").agg(F.ceil(F.count("*") / _BATCH_QUERIES).alias("batches"))
     return (
         visits.join(materialize(demand.join(index.lists, "list")), "list")
         .groupBy("list", "shards", F.pmod(F.xxhash64("query_id"), "batches"))
-        .agg(F.collect_list(F.struct("query_id", "vector", "radius", "probe")).alias("queries"))
+        .agg(F.collect_list(F.struct("query_id", "vector", "radius")).alias("queries"))
         .select("list", F.explode(sections).alias("section"), "queries")
         .join(index.shards.withColumn("section", F.floor(F.col("shard") / _SECTION_SHARDS)), ["list", "section"])
-        .mapInArrow(scan, _FOUND)
     )
 
 
-def _scan_shard(pair: pa.StructScalar, rotation: np.ndarray, k: int, limits: np.ndarray) -> pa.RecordBatch:
+def _scan(
+    index: VectorIndex,
+    shards: DataFrame,
+    queries_of: Callable[[pa.StructScalar], pa.StructArray],
+    k: int,
+    significance: float,
+) -> DataFrame:
+    rotation, limits = index.rotation, _test_limits(index.dimensions, significance)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard in batch.to_struct_array():
+                yield _scan_shard(shard, queries_of(shard), rotation.value, k, limits)
+
+    return shards.mapInArrow(scan, _FOUND)
+
+
+def _scan_shard(
+    shard: pa.StructScalar, queries: pa.StructArray, rotation: np.ndarray, k: int, limits: np.ndarray
+) -> pa.RecordBatch:
     """The ``k`` nearest in one shard, within its radius, for each query of one batch."""
-    ids, queries = pair["ids"].values.to_numpy(), pair["queries"].values
-    originals = np.frombuffer(pair["originals"].as_py()).reshape(len(ids), -1)
-    blocks = [np.frombuffer(block.as_py()).reshape(len(ids), -1) for block in pair["blocks"]]
-    query_ids, radius, probe = (queries.field(name).to_numpy() for name in ("query_id", "radius", "probe"))
+    query_ids, radius = queries.field("query_id").to_numpy(), queries.field("radius").to_numpy()
     asked = _matrix(queries.field("vector"), len(rotation))
     asked_blocks = _column_blocks(asked @ rotation)
+    ids = shard["ids"].values.to_numpy()
+    originals = _restored(shard["originals"], len(ids), len(rotation))
+    blocks = [_restored(block, len(ids), like.shape[1]) for block, like in zip(shard["blocks"], asked_blocks)]
 
     partial = _squared_distances(asked_blocks[0], blocks[0])
     if len(ids) > k:
         # Any k others bound the radius, and those that start best bound it well. One more allows for the query itself.
         promising = np.argpartition(partial, k)[:, : k + 1]
         radius = np.minimum(radius, _distances(asked[:, None], originals[promising]).max(1))
-    # The allowance covers what rotating loses in precision, so that ties and copies are not abandoned.
-    allowed = np.outer(limits, radius**2) + 1e-9 * (radius**2 + np.square(asked).sum(1))
+    # The allowance covers what the rotated vectors lack in precision, so ties and copies are not abandoned.
+    allowed = np.outer(limits, radius**2) + 1e-6 * (radius**2 + np.square(asked).sum(1))
 
     query, candidate = np.nonzero((partial <= allowed[0][:, None]) & (query_ids[:, None] != ids))
     partial = partial[query, candidate]
@@ -174,8 +184,8 @@ def _scan_shard(pair: pa.StructScalar, rotation: np.ndarray, k: int, limits: np.
     score = _distances(asked[query], originals[candidate])
     order = np.lexsort((ids[candidate], score, query))
     best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
-    found = [query_ids[query[best]], ids[candidate[best]], score[best], probe[query[best]]]
-    return pa.record_batch(found, names=["query_id", "vec_id", "score", "probe"])
+    found = [query_ids[query[best]], ids[candidate[best]], score[best], pa.repeat(shard["list"], len(best))]
+    return pa.record_batch(found, names=["query_id", "vec_id", "score", "list"])
 
 
 def _test_limits(dimensions: int, significance: float) -> np.ndarray:
@@ -238,6 +248,18 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     return matrix
 
 
+def _stored(matrix: np.ndarray, tolerance: float) -> bytes:
+    """In single precision, unless that changes a value by more than the relative ``tolerance``."""
+    with np.errstate(over="ignore"):
+        single = matrix.astype(np.float32)
+    return (single if np.allclose(single, matrix, tolerance, 0) else matrix).tobytes()
+
+
+def _restored(stored: pa.BinaryScalar, rows: int, columns: int) -> np.ndarray:
+    values = stored.as_buffer()
+    return np.frombuffer(values, f"f{len(values) // (rows * columns)}").reshape(rows, columns).astype(np.float64)
+
+
 def _column_blocks(matrix: np.ndarray) -> list[np.ndarray]:
     return [matrix[:, start : start + _BLOCK_COLUMNS].copy() for start in range(0, matrix.shape[1], _BLOCK_COLUMNS)]
 
