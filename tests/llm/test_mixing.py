@@ -37,6 +37,22 @@ def test_what_small_sources_cannot_give_is_shared_again_until_none_is_over():
     ]
 
 
+@pytest.mark.parametrize("budget", [0.45, 0.55, 1.4, 2.6])
+def test_short_documents_make_up_for_a_long_one(budget):
+    sizes = enumerate([3000, 900, 900] + [10] * 520)
+    docs = frame([(number, "web", size) for number, size in sizes], "doc_id long, source string, n long")
+    mixed = mix_sources(docs, schedules(web=[1, 2]), F.col("n"), budget).toPandas()
+    assert mixed.taken.sum() == pytest.approx(budget * 10_000, abs=5)
+    assert (mixed.taken / mixed.n).between(int(budget >= 1), 3).all()
+    assert mixed.positions.explode().dropna().between(0, 1).all()
+
+
+def test_a_long_document_does_not_crowd_the_others_out_of_a_repeated_source():
+    docs = frame([(0, "web", 90), (1, "web", 5), (2, "web", 5)], "doc_id long, source string, n long")
+    mixed = mix_sources(docs, schedules(web=[1]), F.col("n"), budget=1.6)
+    assert rows(mixed, "doc_id", "taken") == [(0, 180), (1, 5), (2, 5)]
+
+
 def test_the_stream_follows_each_schedule_and_does_not_depend_on_partitions(spark):
     docs, plan = sized(early=500, late=500, ends=500), schedules(early=[2, 0], late=[0, 2], ends=[3, 0, 0, 3])
     stream = training_order(mix_sources(docs, plan, F.col("n"))).toPandas()

@@ -3,6 +3,10 @@
 A source's *schedule* is its weight at evenly spaced points from the start of training (0) to its end (1), joined
 by straight lines. The area under it decides the source's share of the budget, and the area up to a point is the
 source's cumulative demand there. A document is placed where that demand reaches the document's middle.
+
+Documents are taken whole, so one that is a large part of its source could put it far off its target. A source is
+therefore read in two *lanes* that follow the same schedule: its few long documents, and the rest, which make up for
+what those take too much or too little.
 """
 
 from collections.abc import Sequence
@@ -16,6 +20,8 @@ from vanelog.sources.scratch import materialize
 
 # Weights are added up as decimals, since a sum of doubles depends on the order in which tasks finish.
 _EXACT = "decimal(38,15)"
+# A document is long if its source would hold fewer than this many like it, which also bounds their number.
+_MOST_LONG = 20
 
 
 def mix_sources(
@@ -31,7 +37,8 @@ def mix_sources(
     ``schedules`` has (source, weights array<double>). ``size`` defaults to the words of ``text``. The sources
     share ``budget`` times the size of the corpus. None gives more than ``max_epochs`` times its own size; what
     it cannot give is shared among the others by weight. A source is read in a shuffled order, again and again,
-    in whole documents, so it misses its target by half a document at most.
+    in whole documents. It misses its target by half a short document at most, unless it has too few of those
+    to make up for half a long one. If its target is at least its size, each of its documents is used.
 
     Adds ``size``, the ``source_size`` and ``target`` of the source, the amount ``taken`` with repeats, and the
     ``positions`` from 0 to 1 at which the document is used.
@@ -54,24 +61,25 @@ def mix_sources(
     stretches = materialize(rows.groupBy("key", "stretch").agg(F.sum("size").alias("stretch_size")))
     sources = stretches.groupBy("key").agg(F.sum("stretch_size").alias("source_size"))
     targets = _targets(materialize(sources.join(_integrated(schedules), "key", "left")), budget, max_epochs)
-    earlier = F.sum("stretch_size").over(Window.partitionBy("key").orderBy("stretch")) - F.col("stretch_size")
-    starts = materialize(stretches.withColumn("stretch_start", earlier).join(targets, "key"))
+    lanes = materialize(_lanes(rows, materialize(stretches.join(sources, "key")), targets, max_epochs))
 
-    so_far = Window.partitionBy("key", "stretch").orderBy("shuffled", "size").rowsBetween(Window.unboundedPreceding, 0)
-    epochs = F.ceil(F.try_divide(F.col("target") - F.col("middle"), F.col("source_size")))
+    in_order = Window.partitionBy("key", "stretch", "is_long").orderBy("shuffled", "size")
+    so_far = F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    copies = _copies(F.col("middle"), F.col("lane_target"), F.col("lane_size"))
     placed = (
-        rows.join(starts, ["key", "stretch"])
-        .withColumn("middle", F.col("stretch_start") + F.sum("size").over(so_far) - F.col("size") / 2)
-        .withColumn("copies", F.when(F.col("size") > 0, F.greatest(epochs, F.lit(0))).otherwise(0).cast("int"))
+        rows.join(lanes, ["key", "stretch"])
+        .where(F.col("is_long") == _is_long())
+        .withColumn("middle", F.col("stretch_start") + so_far - F.col("size") / 2)
+        .withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0).cast("int"))
     )
-    middles = F.transform(F.array_repeat("middle", F.col("copies")), lambda at, epoch: at + epoch * placed.source_size)
+    middles = F.transform(F.array_repeat("middle", F.col("copies")), lambda at, epoch: at + epoch * F.col("lane_size"))
     return unwrap(
         placed,
         size=F.col("size"),
         source_size=F.col("source_size"),
         target=F.col("target"),
         taken=F.col("size") * F.col("copies"),
-        positions=F.transform(middles, lambda at: _invert(at / F.col("target"), F.col("weights"), F.col("areas"))),
+        positions=F.transform(middles, lambda at: _invert(at / F.col("lane_target"), F.col("weights"), F.col("areas"))),
     )
 
 
@@ -128,6 +136,44 @@ def _targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
         rate = raised
 
 
+def _lanes(rows: DataFrame, stretches: DataFrame, targets: DataFrame, max_epochs: int) -> DataFrame:
+    """For each stretch of each lane, where in the lane it starts, with the size and target of lane and source."""
+    lane, source = Window.partitionBy("key", "is_long"), Window.partitionBy("key")
+    long_sizes, lane_size, target = F.col("long_sizes"), F.col("lane_size"), F.col("target")
+
+    def total(amounts: Column) -> Column:
+        return F.aggregate(amounts, F.lit(0).cast("long"), lambda so_far, amount: so_far + amount)
+
+    def taken(size: Column, end: Column) -> Column:
+        return size * _copies(end - size / 2, F.col("long_target"), total(long_sizes))
+
+    rest = target - total(F.zip_with(long_sizes, running(long_sizes), taken))
+    least = F.when(target >= F.col("source_size"), lane_size).otherwise(0)
+    short_target = F.least(F.greatest(rest, least), lane_size * max_epochs)
+    long_documents = F.collect_list(F.when(_is_long(), F.struct("shuffled", "size")))
+    return (
+        rows.join(stretches, ["key", "stretch"])
+        .groupBy("key", "stretch", _is_long().alias("is_long"))
+        .agg(F.sum("size").alias("part"), long_documents.alias("long_documents"))
+        .join(targets, "key")
+        .withColumn("stretch_start", F.sum("part").over(lane.orderBy("stretch")) - F.col("part"))
+        .withColumn("lane_size", F.sum("part").over(lane))
+        .withColumn("long_sizes", F.sort_array(F.flatten(F.collect_list("long_documents").over(source)))["size"])
+        .withColumn("long_target", F.try_divide(target * total(long_sizes), F.col("source_size")))
+        .withColumn("lane_target", F.when(F.col("is_long"), F.col("long_target")).otherwise(short_target))
+        .drop("part", "long_documents", "long_sizes", "long_target")
+    )
+
+
+def _is_long() -> Column:
+    return F.col("size") * _MOST_LONG > F.col("source_size")
+
+
+def _copies(middle: Column, target: Column, lane_size: Column) -> Column:
+    """How often a lane that is read again and again up to ``target`` passes a document's middle."""
+    return F.greatest(F.ceil(F.try_divide(target - middle, lane_size)), F.lit(0))
+
+
 def _invert(share: Column, weights: Column, areas: Column) -> Column:
     """The point of training at which ``share`` of the area under a schedule has been passed."""
     area, strips = share * F.element_at(areas, -1), F.size(areas) - 1
