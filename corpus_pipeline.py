@@ -11,7 +11,7 @@ from vanelog.llm.bpe import encode_and_decode
 from vanelog.llm.columns import unwrap, wrap
 from vanelog.llm.jaccard import drop_near_duplicates
 from vanelog.llm.language import Pieces, identify_language, train_language_model
-from vanelog.llm.mixing import mix_sources, schedules_in_turn, training_order
+from vanelog.llm.mixing import mix_sources, number_stream, schedules_in_turn, training_order
 from vanelog.llm.queries import CURRICULUM, read_table
 from vanelog.llm.secret_scan import find_secrets, labelled_samples, redact_secrets, train_randomness_model
 from vanelog.llm.vocabularies import MULTILINGUAL_PIECES, WORD_BPE, read_pieces, read_tokenizer
@@ -51,10 +51,10 @@ def order_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, none for a null text, and a digest of the text decoded from them."""
-    encoded = encode_and_decode(docs, read_tokenizer(WORD_BPE))
+    """Each row's token ids, none for a null text, a digest of the text decoded from them, and its turn in training."""
+    encoded = encode_and_decode(number_stream(docs), read_tokenizer(WORD_BPE))
     digest = F.sha2("decoded", 256).alias("decoded_sha256")
-    return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", digest)
+    return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", digest, "sequence")
 
 
 STAGES = [

@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
+
 import corpus_pipeline
 from tests.builders import frame, rows
 from tests.llm.corpus import DOCUMENTS, documents, prose, with_clashes
@@ -40,6 +42,8 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
     encoded = corpus_pipeline.tokenize(spark, after["source_mixing"], "")
     complete = encoded.where("n_tokens = size(token_ids) AND n_tokens > 0")
     assert rows(complete, "doc_id") == rows(after["source_mixing"], "doc_id")
+    stored = [pq.read_table(file)["doc_id"].to_pylist() for file in sorted(after["source_mixing"].inputFiles())]
+    assert rows(encoded, "sequence", "doc_id") == list(enumerate(doc_id for ids in stored for doc_id in ids))
 
 
 def test_no_documents_pass_all_stages(spark, tmp_path):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, rows
 from tests.llm.corpus import DOCUMENTS, documents, with_clashes
-from vanelog.llm.mixing import mix_sources, schedules_in_turn, training_order
+from vanelog.llm.mixing import mix_sources, number_stream, schedules_in_turn, training_order
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -75,6 +75,20 @@ def test_the_stream_follows_each_schedule_and_does_not_depend_on_partitions(spar
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
 
 
+def test_a_stored_stream_is_numbered_in_its_order_although_larger_files_are_read_first(spark, tmp_path):
+    uneven = spark.range(0, 4000, numPartitions=4).where("id % 1000 <= id div 1000 * 300")
+    with_clashes(uneven, "_metadata", "file", "place", "sequence").write.parquet(str(tmp_path / "stream"))
+    numbered = number_stream(spark.read.parquet(str(tmp_path / "stream"))).toPandas()
+    assert not numbered.id.is_monotonic_increasing
+    assert list(numbered.sort_values("id").sequence) == list(range(1804))
+    assert set(numbered.file) == set(numbered["_metadata"]) == {"mine"}
+
+
+def test_a_stream_that_was_never_stored_is_numbered_as_it_comes(spark):
+    numbered = number_stream(spark.range(9, 0, -1, numPartitions=3))
+    assert [number for _, number in rows(numbered, "sequence", "id")] == list(range(9, 0, -1))
+
+
 def test_schedules_are_handed_out_by_code_point_with_null_last():
     names = ["B", "a", "src10", "src2", "～", "😀", None]
     dealt = schedules_in_turn(frame([(name,) for name in names * 2], "source string"), [[5], [2], [1]])

@@ -11,6 +11,7 @@ what those take too much or too little.
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,6 +90,24 @@ def training_order(mixed: DataFrame) -> DataFrame:
     return unwrap(uses, epoch=F.col("epoch"), position=F.col("at")).drop("positions").orderBy("position", "doc_id")
 
 
+def number_stream(stream: DataFrame) -> DataFrame:
+    """Add the ``sequence`` number, from 0, of each row of a training order that was written as Parquet and reread.
+
+    Spark names the files in their order but reads them by size, so the order is taken from each row's file and its
+    place there. Rows that no longer know their file get rising numbers, with gaps, in their present order.
+    """
+    try:
+        origin = stream.metadataColumn("_metadata")
+    except AnalysisException:
+        return stream.withColumn("sequence", F.monotonically_increasing_id())
+    rows = wrap(stream, file=origin["file_path"], place=origin["row_index"])
+    files = rows.groupBy("file").agg((F.max("place") + 1).alias("places"))
+    # From 100,000 files on, the number in a name has more digits.
+    earlier = F.sum("places").over(Window.orderBy(F.length("file"), "file")) - F.col("places")
+    starts = materialize(files.select("file", earlier.alias("earlier")))
+    return unwrap(rows.join(starts, "file", "left"), sequence=F.col("earlier") + F.col("place"))
+
+
 def schedules_in_turn(docs: DataFrame, cycle: Sequence[Sequence[float]]) -> DataFrame:
     """Hand the schedules of ``cycle`` to the sources of ``docs`` in turn, by code point and with null last."""
     # The ids rise along a range sort: the task in the upper bits, the place within the task in the lower 33.
