@@ -40,6 +40,19 @@ def test_a_full_scan_is_exact_and_a_tuned_one_has_the_recall(monkeypatch):
     assert len(found & {(query, other, score) for query, _, other, score in wanted}) >= 0.95 * len(wanted)
 
 
+def test_the_recall_holds_when_the_lists_are_fitted_to_a_small_share_of_the_table(monkeypatch):
+    random = np.random.default_rng(1)
+    points = (random.normal(size=(500, 64)).repeat(12, 0) + 0.3 * random.normal(size=(6000, 64))).astype("f4")
+    vectors = frame(enumerate(points.tolist()), VECTORS)
+    index, queries = build_index(vectors, sample_rows=240), vectors.where("vec_id % 13 = 0")
+    wanted = {(query, found[2]) for query in range(0, 6000, 13) for found in brute_force(points, query)}
+    monkeypatch.setattr(neighbours, "build_index", lambda _: index)
+
+    results = [nearest_neighbours(vectors, queries), search(index, queries, 10, probes_for_recall(index))]
+    recalls = [len(wanted & set(rows(found, "query_id", "vec_id"))) / len(wanted) for found in results]
+    assert min(recalls) >= 0.95
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned():
     usable = [(0, [1, 0]), (0, [1, 0]), (1, [4, 4]), (2, [1, 5]), (3, [2]), (4, [1.5 * 2.0**127] * 2)]
     unusable = [None, [], [0, -0.0], [1, None], [1, math.nan], [math.inf, 1]]

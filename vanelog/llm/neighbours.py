@@ -33,7 +33,7 @@ _FOUND = "query_id long, vec_id long, score double, list int"
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``shards`` holds every vector, ``lists`` counts each list's vectors and shards, and ``sample`` was fitted."""
+    """``shards`` lays out all of ``vectors`` for scanning, and ``lists`` counts each list's vectors and shards."""
 
     dimensions: int
     list_count: int
@@ -41,13 +41,13 @@ class VectorIndex:
     rotation: Broadcast
     lists: DataFrame
     shards: DataFrame
-    sample: DataFrame
+    vectors: DataFrame
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float = 0.98) -> DataFrame:
-    """Index ``vectors``, measure how many lists must be probed for ``recall``, and ``search`` for ``queries``."""
+    """Index ``vectors``, measure how many lists ``queries`` must probe for ``recall``, and ``search`` for them."""
     index = build_index(vectors)
-    return search(index, queries, k, probes_for_recall(index, k, recall))
+    return search(index, queries, k, probes_for_recall(index, k, recall, queries=queries))
 
 
 def build_index(vectors: DataFrame, sample_rows: int = 20_000, seed: int = 0) -> VectorIndex:
@@ -60,7 +60,7 @@ def build_index(vectors: DataFrame, sample_rows: int = 20_000, seed: int = 0) ->
     spark, usable = vectors.sparkSession, materialize(_usable(vectors))
     count, longest = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
     dimensions = longest or 1
-    sample = materialize(bounded_sample(usable, sample_rows, F.col("vec_id")))
+    sample = bounded_sample(usable, sample_rows, F.col("vec_id"))
     points = _matrix(sample.toArrow().sort_by("vec_id")["vector"], dimensions)
     random = np.random.default_rng(seed)
     list_count = max(1, min(math.isqrt(count), len(points) // 8))
@@ -83,12 +83,19 @@ def build_index(vectors: DataFrame, sample_rows: int = 20_000, seed: int = 0) ->
         .groupBy("list", "shard")
         .applyInArrow(lay_out, "list int, shard long, ids array<long>, originals binary, blocks array<binary>")
     )
-    return VectorIndex(dimensions, list_count, centroids, rotation, lists, materialize(shards), sample)
+    return VectorIndex(dimensions, list_count, centroids, rotation, lists, materialize(shards), usable)
 
 
-def probes_for_recall(index: VectorIndex, k: int = 10, recall: float = 0.98, trials: int = 200) -> int:
-    """The fewest lists that hold ``recall`` of the true neighbours of ``trials`` vectors, found by a full scan."""
-    drawn = bounded_sample(index.sample, trials, F.bitwise_not("vec_id")).withColumn("radius", F.lit(math.inf))
+def probes_for_recall(
+    index: VectorIndex, k: int = 10, recall: float = 0.98, trials: int = 200, queries: DataFrame | None = None
+) -> int:
+    """The fewest lists that hold ``recall`` of the true neighbours of ``trials`` vectors, found by a full scan.
+
+    The trials are drawn from ``queries``, or from all indexed vectors if the queries are not given.
+    """
+    candidates = index.vectors if queries is None else _searchable(index, queries)
+    # Hashed otherwise than the k-means sample: a vector that shaped a centroid finds its neighbours in too few lists.
+    drawn = bounded_sample(candidates, trials, F.bitwise_not("vec_id")).withColumn("radius", F.lit(math.inf))
     tried = drawn.withColumnRenamed("vec_id", "query_id").toArrow().sort_by("query_id")
     if not len(tried):
         return 1
@@ -110,7 +117,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int, probes: int, signific
     """
     sizes = np.sort(index.lists.toArrow()["count"].to_numpy())
     enough = index.list_count - len(sizes) + int(np.searchsorted(np.cumsum(sizes), k + 1)) + 1
-    fitting = _usable(queries).where(F.size("vector") <= index.dimensions).withColumnRenamed("vec_id", "query_id")
+    fitting = _searchable(index, queries).withColumnRenamed("vec_id", "query_id")
     routed = materialize(_with_nearest_lists(fitting, index.centroids, min(max(probes, enough), index.list_count)))
 
     def scan_lists(asking: DataFrame, lists: Column) -> DataFrame:
@@ -214,6 +221,10 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return usable.groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
 
+def _searchable(index: VectorIndex, queries: DataFrame) -> DataFrame:
+    return _usable(queries).where(F.size("vector") <= index.dimensions)
+
+
 def _with_nearest_lists(vectors: DataFrame, centroids: Broadcast, count: int) -> DataFrame:
     def nearest(batch: pa.Array) -> list[list[np.ndarray]]:
         return [list(_nearest_centroids(_matrix(batch, centroids.value.shape[1]), centroids.value, count))]
