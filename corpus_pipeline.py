@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vanelog.llm.bpe import encode_and_decode
 from vanelog.llm.columns import unwrap, wrap
 from vanelog.llm.jaccard import drop_near_duplicates
-from vanelog.llm.language import Pieces, identify_language, train_language_model
+from vanelog.llm.language import Pieces, language_coverage, train_language_model
 from vanelog.llm.mixing import mix_sources, number_stream, schedules_in_turn, training_order
 from vanelog.llm.queries import CURRICULUM, read_table
 from vanelog.llm.secret_scan import find_secrets, labelled_samples, redact_secrets, train_randomness_model
@@ -23,10 +23,15 @@ LEAST_LANGUAGE_SCORE = 0.65
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not clearly in one language, and fill in a missing ``lang``.
 
+    A text is clearly in a language if both the language's probability and the share of words that may belong to it
+    reach ``LEAST_LANGUAGE_SCORE``. Random letters, mixed texts and unlearned languages fall short of that share,
+    though one or two words are too few to tell.
+
     The languages are learned from the documents that name theirs. If none does, no document is kept.
     """
     model = train_language_model(docs, Pieces(read_pieces(MULTILINGUAL_PIECES)))
-    known = identify_language(wrap(docs, text=F.col("text")), model).where(F.col("score") >= LEAST_LANGUAGE_SCORE)
+    scored = language_coverage(wrap(docs, text=F.col("text")), model)
+    known = scored.where(F.least("score", "coverage") >= LEAST_LANGUAGE_SCORE)
     return unwrap(known.withColumn("row", F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))))
 
 

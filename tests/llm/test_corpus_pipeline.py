@@ -1,6 +1,7 @@
 """The stages of the corpus pipeline. The password here is made up for the test."""
 
 import random
+import string
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -46,6 +47,23 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
     assert rows(encoded, "sequence", "doc_id") == list(enumerate(doc_id for ids in stored for doc_id in ids))
 
 
+def test_junk_mixed_texts_and_unlearned_languages_go_at_any_length(spark):
+    # The texts, the junk and the key are made up for the test.
+    chance = random.Random(15)
+    labelled = [(prose(chance, 100, lang), lang) for lang in ["en", "de"] * 20]
+    clean = [prose(chance, words, lang) for lang in ("en", "de") for words in (1, 5, 3000)]
+    clean += [f"{prose(chance, 90)} {prose(chance, 10, 'de')}", f"{prose(chance, 5)} {chance.randbytes(64).hex()}"]
+    unclear = []
+    for words in (100, 3000):
+        junk = " ".join("".join(chance.choices(string.ascii_lowercase, k=chance.randint(2, 9))) for _ in range(words))
+        mixed = f"{prose(chance, words // 2)} {prose(chance, words // 2, 'de')}"
+        unclear += [junk, mixed, prose(chance, words, "ru"), chance.randbytes(words).hex()]
+    texts = labelled + [(text, None) for text in clean + unclear]
+    docs = frame([(number, text, lang, "a", len(text)) for number, (text, lang) in enumerate(texts)], DOCUMENTS)
+    kept = corpus_pipeline.keep_known_languages(spark, with_clashes(docs, "coverage"), "")
+    assert rows(kept, "doc_id") == [(number,) for number in range(len(labelled) + len(clean))]
+
+
 def test_no_documents_pass_all_stages(spark, tmp_path):
     documents([]).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

@@ -9,6 +9,7 @@ and are passed over. A run of more than 100 letters is read as several words.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,12 @@ UNDETERMINED = "und"
 _UNSEEN_SHARE = 0.01
 # A lattice holds a number for each of its bytes and each language.
 _LATTICE_CELLS = 1 << 21
+# A word is foreign to a language if something else makes it this many times as likely.
+_FOREIGN_ODDS = 10
+# A few words say little about a share, so a text is given the benefit of this many standard errors.
+_STANDARD_ERRORS = 2
+# Keys, hashes and the like, which fall into many short words of no language.
+_CODE = "^[!-~]*[0-9][!-~]*$"
 
 
 class Pieces:
@@ -119,12 +126,43 @@ class LanguageModel:
         by_word = np.empty((len(self.languages), len(words.vocabulary)), np.float32)
         for part in balanced_slices(byte_sizes(words.vocabulary), _LATTICE_CELLS // len(self.languages)):
             by_word[:, part] = Lattice(self.pieces, words.vocabulary[part]).log_likelihoods(self.log_chances).T
+        return self._decide(texts, words, by_word)
+
+    def coverage(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As ``predict``, and the greatest plausible share of each text's words that belong to one language."""
+        if not self.languages:
+            return *self.predict(texts), np.zeros(len(texts))
+        words, prose = _words_and_prose(texts)
+        by_word = np.empty((len(self.languages), len(words.vocabulary)), np.float32)
+        native = np.empty(by_word.shape, bool)
+        untrained = np.full(len(self.log_chances), -np.log(len(self.log_chances)))
+        for part in balanced_slices(byte_sizes(words.vocabulary), _LATTICE_CELLS // len(self.languages)):
+            lattice = Lattice(self.pieces, words.vocabulary[part])
+            by_word[:, part] = lattice.log_likelihoods(self.log_chances).T
+            data, offsets = utf8_bytes(words.vocabulary[part])
+            shuffled = np.add.reduceat(self._log_byte_chances[:, data], offsets[:-1], 1)
+            rival = np.maximum(shuffled, np.maximum(by_word[:, part].max(0), lattice.log_likelihoods(untrained)))
+            native[:, part] = rival - by_word[:, part] < np.log(_FOREIGN_ODDS)
+        best, confidence = self._decide(texts, words, by_word)
+        own = np.max([prose.sum_by_row(belongs, len(texts)) for belongs in native], 0)
+        plausible = _greatest_plausible_share(own, np.bincount(prose.row, minlength=len(texts)))
+        return best, confidence, np.where(confidence > 0, plausible, 0.0)
+
+    def _decide(self, texts: pa.Array, words: Words, by_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         joint = np.column_stack([words.sum_by_row(scores, len(texts)) for scores in by_word]) + self.log_priors
         confidence = 1 / np.exp(joint - joint.max(1, keepdims=True)).sum(1)
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
         best = np.array(self.languages, object)[joint.argmax(1)]
         return np.where(has_letter, best, UNDETERMINED), np.where(has_letter, confidence, 0.0)
 
+    @cached_property
+    def _log_byte_chances(self) -> np.ndarray:
+        """How common each byte is, with a row for each language."""
+        data = np.frombuffer(b"".join(self.pieces.pieces), np.uint8)
+        lengths = np.fromiter(map(len, self.pieces.pieces), np.int64)
+        counts = np.array([np.bincount(data, np.exp(column).repeat(lengths), 256) for column in self.log_chances.T])
+        return np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32)
+
 
 def train_language_model(
     labelled: DataFrame, pieces: Pieces, docs_per_language: int = 1000, iterations: int = 3
@@ -159,9 +197,35 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def language_coverage(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """As ``identify_language``, and add as ``coverage`` the share of the words that may belong to one language.
+
+    ``score`` nears 1 with length however badly all languages fit, and ``coverage`` does not. A word is foreign if it
+    is far likelier in another learned language, as the language's bytes in random order, or with all pieces equally
+    likely. The share is the upper end of its confidence interval, and 0 where the language is undetermined.
+    Runs of ASCII with a digit, such as keys and hashes, count only in a text that has no other words.
+    """
+    shared = share(docs.sparkSession, model)
+    schema = "lang_pred string, score double, coverage double"
+    return with_batch_columns(docs, F.col("text"), lambda texts: shared.value.coverage(texts), schema, 4 << 20)
+
+
 def letter_words(texts: pa.Array) -> Words:
     """The words that are scored. The costly patterns see each distinct run between spaces only once."""
+    return _letter_parts(split_words(texts))
+
+
+def _words_and_prose(texts: pa.Array) -> tuple[Words, Words]:
+    """``letter_words``, and the same without the parts of codes in each text that has other words."""
     runs = split_words(texts)
+    parts = _letter_parts(runs._replace(row=np.arange(len(runs.row))))
+    row = runs.row[parts.row]
+    coded = pc.match_substring_regex(runs.vocabulary, _CODE).to_numpy(zero_copy_only=False)[runs.entry[parts.row]]
+    counted = ~coded | (np.bincount(row[~coded], minlength=len(texts)) == 0)[row]
+    return parts._replace(row=row), Words(parts.vocabulary, parts.entry[counted], row[counted])
+
+
+def _letter_parts(runs: Words) -> Words:
     letters = pc.replace_substring_regex(pc.utf8_lower(runs.vocabulary), r"[^\pL\pM]+", " ")
     parts = split_words(pc.replace_substring_regex(letters, "[^ ]{100}", r"\0 "))
     per_run = np.bincount(parts.row, minlength=len(runs.vocabulary))
@@ -205,6 +269,13 @@ def _piece_counts(words: DataFrame, pieces: Pieces, log_chances: np.ndarray) ->
     return np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), log_chances.size).reshape(log_chances.shape)
 
 
+def _greatest_plausible_share(hits: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The upper end of Wilson's score interval."""
+    squared = _STANDARD_ERRORS**2
+    spread = np.sqrt(hits * (totals - hits) / np.maximum(totals, 1) + squared / 4)
+    return (hits + squared / 2 + _STANDARD_ERRORS * spread) / (totals + squared)
+
+
 def _smoothed(counts: np.ndarray) -> np.ndarray:
     seen = counts / np.maximum(counts.sum(0), 1)
     return np.log((1 - _UNSEEN_SHARE) * seen + _UNSEEN_SHARE / len(counts)).astype(np.float32)
