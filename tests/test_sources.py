@@ -13,6 +13,7 @@ from tests.builders import frame, lines, readings, rows
 from vanelog.operators.marks import high_water_marks
 from vanelog.plans.sync import download_logs, sync_stations
 from vanelog.schema import LINES, STATIONS
+from vanelog.sources import log_tree
 from vanelog.sources.files import exists
 from vanelog.sources.host import HttpHost, fetch_files
 from vanelog.sources.lock import UpdateInProgress, update_lock
@@ -77,6 +78,28 @@ def test_a_log_tree_keeps_every_line_and_its_origin(spark, tmp_path):
     assert rows(scan_logs(spark, str(root))) == [(feed, path, None, line) for feed, path, _, line in wanted]
 
 
+def test_spark_reads_ordinary_names_and_every_log_is_read_once_and_alike(spark, tmp_path, monkeypatch):
+    root = tmp_path / "logs [1]"
+    ordinary = ["wx_a/1.txt", "wx_a/day=1/[2]*.txt", "wx_a/in.txt/3.txt", "wx_{b,c}*/1.txt", "wx_d\\e/1.txt"]
+    unusual = ["wx_a/_1.txt", "wx_a/.in/1.txt", "wx_a/_day=1/1.txt", "wx_a/_metadata.txt", "wx_a/in._COPYING_/1.txt"]
+    unusual += ["wx_a/10:30.txt", "wx_a/10:30/1.txt", "wx_f:g/1.txt"]
+    for path in [*ordinary, *unusual, "wx_loose.txt"]:
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        # The damaged byte is made up for the test.
+        (root / path).write_bytes(b"\xef\xbb\xbfa\rb\r\n\nbad \xff\nlast")
+
+    def wanted(paths):
+        return sorted((*path.split("/", 1), line) for path in paths for line in ("a\rb\r", "", "bad \ufffd", "last"))
+
+    def found():
+        return sorted(rows(scan_logs(spark, str(root)).where("is_valid_utf8(line)"), "feed", "file_path", "line"))
+
+    assert found() == wanted(ordinary + unusual)
+    read_chunks = log_tree._read_chunks
+    monkeypatch.setattr(log_tree, "_read_chunks", lambda *arguments: read_chunks(*arguments).limit(0))
+    assert found() == wanted(ordinary)
+
+
 @pytest.mark.parametrize("chunk_bytes", [1, 7, 1 << 20])
 def test_lines_keep_their_numbers_however_a_file_is_cut(spark, tmp_path, chunk_bytes):
     texts = ["first", "", "ü" * 40, "", "", "no final line feed"]

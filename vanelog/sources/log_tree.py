@@ -1,11 +1,12 @@
 """Plain log files in a folder tree of the form ``root/feed/any/depth/name.txt``.
 
-Spark's own reader hides names that start with a dot or an underscore, fails on a colon, and keeps the list of all
-files in one process. So tasks list, read and write these files through PyArrow, and Spark does the rest.
+Spark's own reader takes the ordinary names. It hides those that start with a dot or an underscore, fails on a colon,
+and does not number lines. In those cases, and to write files under given names, tasks go through PyArrow.
 """
 
 import codecs
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from itertools import groupby, pairwise
@@ -30,6 +31,7 @@ CHUNK_BYTES = 4 << 20
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _CHUNK = ["feed", "file_path", "start"]
 _READ_AHEAD_BYTES = 64 << 10
+_HIDDEN_OR_REFUSED = r"(^|/)[._]|\._COPYING_/|:"
 
 
 def scan_logs(
@@ -42,20 +44,24 @@ def scan_logs(
     """The lines of every ``.txt`` file at any depth below the ``wx_`` folders of ``root``, whatever its name.
 
     Only a line feed ends a line. Large files are read in chunks by several tasks, so ``line_no`` is null unless
-    it is asked for with ``numbered``, which costs a second pass to count each chunk's lines.
+    it is asked for with ``numbered``, which costs a second pass to count each chunk's lines. ``chunk_bytes`` holds
+    for the files that PyArrow reads; Spark splits the others as the session says.
     """
-    uri = arrow_uri(files.qualified(spark, root))
-    listed = _list_logs(spark, uri, feed_prefix)
-    starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(chunk_bytes))
-    chunks = (materialize(listed) if numbered else listed).withColumn("start", F.explode(starts))
-    earlier = F.lit(None).cast("long")
-    if numbered:
-        counts = _read_chunks(chunks, uri, chunk_bytes).withColumn("lines", F.size(F.split("text", "\n"))).drop("text")
-        chunks = materialize(counts)
-        earlier = F.sum("lines").over(Window.partitionBy("feed", "file_path").orderBy("start")) - F.col("lines")
-    texts = _read_chunks(chunks.withColumn("earlier", earlier), uri, chunk_bytes)
-    lines = texts.select("feed", "file_path", "earlier", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    return lines.select("feed", "file_path", (lines.earlier + lines.place + 1).cast("int").alias("line_no"), "line")
+    location = files.qualified(spark, root)
+    uri = arrow_uri(location)
+    feeds = _list_feeds(uri, feed_prefix)
+    listed = _list_logs(spark, uri, feeds)
+    folders = [f"{location}/{feed}" for feed in feeds if not re.search(_HIDDEN_OR_REFUSED, f"{feed}/")]
+    if numbered or not folders or ":" in urlsplit(uri).path:
+        return _read_lines(listed, uri, numbered, chunk_bytes)
+
+    # Spark takes each path for a glob.
+    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) for folder in folders]
+    text = spark.read.text(literal, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"*{LOG_SUFFIX}")
+    # This depends on the path alone, so Spark applies it before it opens a file.
+    unusual = F.concat_ws("/", "feed", "file_path").rlike(_HIDDEN_OR_REFUSED)
+    ordinary = _with_origin(text, uri).where(~unusual).withColumn("line", F.make_valid_utf8("line"))
+    return ordinary.unionByName(_read_lines(listed.where(unusual), uri, False, chunk_bytes))
 
 
 def stream_logs(spark: SparkSession, root: str, max_file_age: str = files.MAX_FILE_AGE) -> DataFrame:
@@ -66,16 +72,7 @@ def stream_logs(spark: SparkSession, root: str, max_file_age: str = files.MAX_FI
     """
     options = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{LOG_SUFFIX}", "maxFileAge": max_file_age}
     text = spark.readStream.options(**options).text(root, lineSep="\n")
-    depth = urlsplit(arrow_uri(files.qualified(spark, root))).path.rstrip("/").count("/")
-    below_root = rf"(?s)^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth}}}/([^/]++)/(.*)"
-    # The path is percent-encoded, but a plus sign in it stands for itself.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return text.select(
-        F.regexp_extract(path, below_root, 1).alias("feed"),
-        F.regexp_extract(path, below_root, 2).alias("file_path"),
-        F.lit(None).cast("int").alias("line_no"),
-        F.col("value").alias("line"),
-    ).where(F.col("feed").startswith(FEED_PREFIX))
+    return _with_origin(text, arrow_uri(files.qualified(spark, root))).where(F.col("feed").startswith(FEED_PREFIX))
 
 
 def export_logs(lines: DataFrame, root: str, order: Sequence[str] = ("line_no",)) -> int:
@@ -116,7 +113,27 @@ def arrow_uri(location: str) -> str:
     return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
 
 
-def _list_logs(spark: SparkSession, uri: str, feed_prefix: str) -> DataFrame:
+def _with_origin(text: DataFrame, uri: str) -> DataFrame:
+    """The rows of Spark's text source over the tree at ``uri``, as lines without numbers."""
+    depth = urlsplit(uri).path.rstrip("/").count("/")
+    below_root = rf"(?s)^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth}}}/([^/]++)/(.*)"
+    # The path is percent-encoded, but a plus sign in it stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return text.select(
+        F.regexp_extract(path, below_root, 1).alias("feed"),
+        F.regexp_extract(path, below_root, 2).alias("file_path"),
+        F.lit(None).cast("int").alias("line_no"),
+        F.col("value").alias("line"),
+    )
+
+
+def _list_feeds(uri: str, feed_prefix: str) -> list[str]:
+    system, base = FileSystem.from_uri(uri)
+    folders = (entry for entry in system.get_file_info(FileSelector(base)) if entry.type == FileType.Directory)
+    return [entry.base_name for entry in folders if entry.base_name.startswith(feed_prefix)]
+
+
+def _list_logs(spark: SparkSession, uri: str, feeds: list[str]) -> DataFrame:
     """(feed, file_path, size) of every log. Each feed's folder is walked by a task, and no other is entered."""
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,10 +145,22 @@ def _list_logs(spark: SparkSession, uri: str, feed_prefix: str) -> DataFrame:
                 sizes = [entry.size for entry in logs]
                 yield pa.record_batch({"feed": [feed] * len(logs), "file_path": paths, "size": sizes})
 
-    top_system, top = FileSystem.from_uri(uri)
-    folders = (entry for entry in top_system.get_file_info(FileSelector(top)) if entry.type == FileType.Directory)
-    feeds = pa.array([entry.base_name for entry in folders if entry.base_name.startswith(feed_prefix)], pa.string())
-    return spark.createDataFrame(pa.table({"feed": feeds})).mapInArrow(walk, "feed string, file_path string, size long")
+    folders = spark.createDataFrame(pa.table({"feed": pa.array(feeds, pa.string())}))
+    return folders.mapInArrow(walk, "feed string, file_path string, size long")
+
+
+def _read_lines(listed: DataFrame, uri: str, numbered: bool, chunk_bytes: int) -> DataFrame:
+    """The lines of the listed logs, read through PyArrow."""
+    starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(chunk_bytes))
+    chunks = (materialize(listed) if numbered else listed).withColumn("start", F.explode(starts))
+    earlier = F.lit(None).cast("long")
+    if numbered:
+        counts = _read_chunks(chunks, uri, chunk_bytes).withColumn("lines", F.size(F.split("text", "\n"))).drop("text")
+        chunks = materialize(counts)
+        earlier = F.sum("lines").over(Window.partitionBy("feed", "file_path").orderBy("start")) - F.col("lines")
+    texts = _read_chunks(chunks.withColumn("earlier", earlier), uri, chunk_bytes)
+    lines = texts.select("feed", "file_path", "earlier", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    return lines.select("feed", "file_path", (lines.earlier + lines.place + 1).cast("int").alias("line_no"), "line")
 
 
 def _read_chunks(chunks: DataFrame, uri: str, chunk_bytes: int) -> DataFrame:
