@@ -1,5 +1,6 @@
 """The ready-made corpus queries on the sample tables."""
 
+import hashlib
 import re
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
+from tests.llm.corpus import documents
 from vanelog.llm import queries
 
 
@@ -52,3 +54,13 @@ def test_recall_of_the_neighbours(spark, medium_export):
     }
     found = {(row.query_id, row.vec_id) for row in queries.embedding_neighbours(spark, medium_export).collect()}
     assert len(found) == len(wanted) and len(found & wanted) >= 0.9 * len(wanted)
+
+
+def test_a_reported_assignment_spans_its_whole_match(spark, tmp_path):
+    # The credentials are made up for the test.
+    text = f"😀 Token = '{'0123456789abcdef' * 2}' password: short"
+    documents([text]).write.parquet(str(tmp_path / "documents.parquet"))
+    [found] = queries.secret_findings(spark, str(tmp_path)).collect()
+    assert (found.n_assign, found.n_access, found.n_hex) == (1, 0, 1)
+    assert found.spans.startswith("assign:2:43,hex:11:43")
+    assert found.base_sha256 == hashlib.sha256(b"assign:2:43,hex:11:43").hexdigest()

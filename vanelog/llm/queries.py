@@ -68,7 +68,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     fixed = [rule.kind for rule in RULES]
-    return find_secrets(docs, train_randomness_model(labelled_samples(docs))).select(
+    return find_secrets(docs, train_randomness_model(labelled_samples(docs)), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in fixed),
         F.sha2(listed(of_kind(*fixed)), 256).alias("base_sha256"),

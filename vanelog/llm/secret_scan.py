@@ -99,14 +99,18 @@ def labelled_samples(docs: DataFrame, sample_docs: int = 200, generated: int = 4
     return ordinary.union(numbers.select(_random_string(F.col("id")), F.lit(True))).toDF("sample", "is_random")
 
 
-def find_secrets(docs: DataFrame, model: RandomnessModel, threshold: float = 8.0) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, model: RandomnessModel, threshold: float = 8.0, whole_matches: bool = False
+) -> DataFrame:
     """Add ``secrets``: the (kind, start, end) of every find in the whole ``text``, in code points, end exclusive.
 
     Matches of one kind do not overlap, and those of different kinds may. They are ordered by start, then as in
     ``RULES``, with ``random`` last: tokens that score above ``threshold``. A null or empty text has none.
+
+    The span of an assignment is its value, which is what to redact. With ``whole_matches`` it starts at the keyword.
     """
     text = F.coalesce("text", F.lit(""))
-    found = [_spans(text, rule, priority, lambda _: F.lit(True)) for priority, rule in enumerate(RULES)]
+    found = [_spans(text, rule, priority, lambda _: F.lit(True), whole_matches) for priority, rule in enumerate(RULES)]
     found.append(_spans(text, RANDOM, len(RULES), lambda token: model.score(token) > threshold))
     return docs.withColumn(
         "secrets",
@@ -135,12 +139,12 @@ def redact_secrets(scanned: DataFrame, marker: str = "[SECRET]") -> DataFrame:
     return scanned.withColumn("text", F.when(F.size(secrets) > 0, redacted).otherwise(text))
 
 
-def _spans(text: Column, rule: Rule, priority: int, accept: Callable[[Column], Column]) -> Column:
+def _spans(text: Column, rule: Rule, priority: int, accept: Callable[[Column], Column], whole: bool = False) -> Column:
     """Where a rule finds secrets. Spark tells no match positions, so the matches and gaps are measured instead."""
 
     def secret_length(match: Column) -> Column:
         secret = F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match
-        return F.when((F.length(secret) >= rule.shortest) & accept(secret), F.length(secret))
+        return F.when((F.length(secret) >= rule.shortest) & accept(secret), F.length(match if whole else secret))
 
     def locate(matches: Column, lengths: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(matches))
