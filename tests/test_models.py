@@ -12,7 +12,8 @@ from vanelog.models.anomalies import score_anomalies
 from vanelog.models.forecast import forecast_temperature, predict_rain
 from vanelog.models.imputation import impute_temperature
 from vanelog.models.regimes import weather_regimes
-from vanelog.operators.merge import keyed
+from vanelog.operators.merge import Policy, keyed
+from vanelog.plans.upsert import merge_into
 from vanelog.queries import weather
 from vanelog.sources.snapshot import Snapshot
 
@@ -132,3 +133,10 @@ def test_every_awkward_key_gets_one_finite_score(spark, awkward_export):
     keys = keyed(Snapshot(spark, awkward_export).readings()).select("station", "dt").distinct()
     assert rows(found, "station", "dt") == rows(keys)
     assert all(math.isfinite(score) for (score,) in rows(found, "score"))
+
+
+def test_rain_is_predicted_in_a_session_that_has_loaded_a_table(table):
+    hours = (reading(f"2024-03-01 {hour:02}:00", rain_inc_in=0.1 * (hour // 6 % 2)) for hour in range(24))
+    merge_into(table, readings(*hours), Policy.NEWEST_WINS)
+    chances = [chance for _, chance in rows(predict_rain(table.read(), holdout_hours=8), "target_hour", "probability")]
+    assert [chance > 0.5 for chance in chances] == [False] * 3 + [True] * 5

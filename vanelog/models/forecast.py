@@ -7,7 +7,7 @@ hour before that. Models learn from the older examples and are scored on the new
 import math
 from collections.abc import Mapping
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -90,11 +90,22 @@ def predict_rain(readings: DataFrame, holdout_hours: int = HOLDOUT_HOURS) -> Dat
         scored = recent.withColumn("chance", F.lit(0.5))
     else:
         model = LogisticRegression(regParam=0.01, family="binomial", tol=1e-4).fit(past)
-        scored = model.transform(recent).withColumn("chance", vector_to_array(F.col("probability"))[1])
+        scored = recent.withColumn("chance", _chance(model))
     rained = (F.col("label") > 0).alias("rained")
     return scored.select("station", "target_hour", rained, F.col("chance").alias("probability"))
 
 
+def _chance(model: LogisticRegressionModel) -> Column:
+    """The model's probability for ``features``, from its coefficients alone.
+
+    ``transform`` would send the training summary to the tasks, and with it the session, which cannot be serialized
+    once any job in it has observed a metric.
+    """
+    features = vector_to_array(F.col("features"))
+    margin = sum(features[place] * weight for place, weight in enumerate(model.coefficients.toArray().tolist()))
+    return 1 / (1 + F.exp(-(margin + model.intercept)))
+
+
 def _hourly(readings: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
     hours = readings.groupBy("station", truncate_time("dt", "hour").alias("hour"))
     return hours.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
