@@ -42,23 +42,31 @@ def pivot_wide(buckets: DataFrame, stations: Sequence[str] | None = None, masked
     return wide.select(_time_label(), *cells).orderBy("timestamp")
 
 
-def wide_columns(wide: DataFrame) -> DataFrame:
-    """One row for each series of a range's wide table, with all its ``cells`` in time order, nulls included."""
-    names = wide.columns[1:]
-    slots = [f"cell_{position}" for position in range(len(names))]
-    cells = wide.toDF("timestamp", *slots).selectExpr(
-        "timestamp", f"posexplode(cast(array({', '.join(slots)}) AS array<double>)) AS (place, value)"
-    )
-    filled_at = F.when(F.col("value").isNotNull(), F.col("timestamp"))
-    series = cells.groupBy("place").agg(
-        F.min(filled_at).alias("first_timestamp"),
-        F.max(filled_at).alias("last_timestamp"),
-        F.sort_array(F.collect_list(F.struct("timestamp", "value")))["value"].alias("cells"),
+def wide_layout(buckets: DataFrame) -> tuple[DataFrame, dict[str, list[str]]]:
+    """What :func:`pivot_wide` holds, for a fleet of any size: its rows by station, and each metric's stations."""
+    series = {}
+    for metric, station in sorted(_series_in(buckets)):
+        series.setdefault(metric, []).append(station)
+    values = (F.col(metric).cast("double") for metric in series)
+    return _charted(buckets).select(_time_label(), "station", *values), series
+
+
+def wide_columns(pieces: DataFrame) -> DataFrame:
+    """One row for each series of a range's wide table, with all its ``cells`` in time order, nulls included.
+
+    ``pieces`` is the table as :func:`vanelog.sources.wide_table.read_wide` gives it.
+    """
+    # Empty cells compress to nearly nothing, so the number of tasks is fixed instead of shrinking with the shuffle.
+    spread = pieces.repartition(shuffle_partitions(pieces), "position")
+    series = spread.groupBy("position", "column_name").agg(
+        F.min("first").alias("first_timestamp"),
+        F.max("last").alias("last_timestamp"),
+        F.flatten(F.sort_array(F.collect_list(F.struct("part", "cells")))["cells"]).alias("cells"),
     )
-    name, parts = F.lit(names).cast("array<string>")[F.col("place")], rf"(?s)\A(.*)_({'|'.join(METRIC_NAMES)})\z"
+    name, parts = F.col("column_name"), rf"(?s)\A(.*)_({'|'.join(METRIC_NAMES)})\z"
     return series.select(
-        name.alias("column_name"),
-        (F.col("place") + 1).alias("position"),
+        name,
+        "position",
         F.regexp_extract(name, parts, 1).alias("station"),
         F.regexp_extract(name, parts, 2).alias("metric"),
         "first_timestamp",

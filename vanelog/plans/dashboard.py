@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from vanelog.catalog import RANGES, metric_named, range_named
 from vanelog.functions.text import series_title
 from vanelog.operators.extremes import describe_metrics, label_stations, station_extremes
-from vanelog.operators.reshape import chart_points, metric_records, pivot_wide, series_arrays, wide_columns
+from vanelog.operators.reshape import chart_points, metric_records, series_arrays, wide_columns, wide_layout
 from vanelog.operators.rollup import all_range_rollups, range_rollup
-from vanelog.session import exact_column_names
-from vanelog.sources.outputs import publish, publish_text, published
+from vanelog.sources.outputs import publish, publish_side_by_side, publish_text, published_path
 from vanelog.sources.scratch import Scratch, materialize
 from vanelog.sources.table import TimeTable
+from vanelog.sources.wide_table import read_wide
 
 Readings = TimeTable | DataFrame
 
@@ -65,17 +65,16 @@ def export_records(readings: Readings, metric_name: str, range_name: str, folder
 def publish_wide(readings: Readings, range_name: str, folder: str) -> None:
     """Write a range in time order as ``wide_<range>`` in ``folder``, with a column for every series in the data.
 
-    Stations may differ only in case, so read the table with ``spark.sql.caseSensitive`` set.
+    Stations may differ only in case, so let Spark read the table within :func:`vanelog.session.exact_column_names`.
     """
     buckets = range_buckets(readings, range_name)
-    with Scratch(buckets.sparkSession) as scratch, exact_column_names(buckets.sparkSession):
-        publish(pivot_wide(scratch.keep(buckets)), folder, f"wide_{range_name}")
+    with Scratch(buckets.sparkSession) as scratch:
+        publish_side_by_side(*wide_layout(scratch.keep(buckets)), folder, f"wide_{range_name}")
 
 
 def published_series(spark: SparkSession, range_name: str, folder: str) -> DataFrame:
     """The table that :func:`publish_wide` wrote, as one row for each of its series."""
-    with exact_column_names(spark):
-        return materialize(wide_columns(published(spark, folder, f"wide_{range_name}")))
+    return wide_columns(read_wide(spark, published_path(spark, folder, f"wide_{range_name}")))
 
 
 def _within(readings: Readings, range_name: str) -> DataFrame:

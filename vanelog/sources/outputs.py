@@ -5,12 +5,13 @@ current. The number rises only when a write has ended well, so readers have a co
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from vanelog.sources import files
+from vanelog.sources.wide_table import write_wide
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +33,11 @@ def publish_text(lines: DataFrame, folder: str, name: str) -> None:
     _next_version(lines.sparkSession, folder, name, lines.write.mode("overwrite").text)
 
 
+def publish_side_by_side(points: DataFrame, series: Mapping[str, Sequence[str]], folder: str, name: str) -> None:
+    """Write the Parquet dataset ``name`` with a column for each of the ``series``; see :func:`write_wide`."""
+    _next_version(points.sparkSession, folder, name, lambda path: write_wide(points, series, path))
+
+
 def is_published(spark: SparkSession, folder: str, name: str) -> bool:
     return _version(spark, folder, name).value() > 0
 
