@@ -92,7 +92,7 @@ def compact_mirror(lines: DataFrame, folder: str) -> DataFrame:
 
     The copy is a mirror in its own right, and loads to the same table. The old one is left to its owner.
     """
-    compacted = with_folders(compact_lines(station_logs(lines)).withColumn("action", F.lit("full")), sync_id=0)
+    compacted = with_folders(compact_lines(station_logs(lines)).withColumn("action", F.lit("full")), 0, F.col("feed"))
     return publish(arrange(compacted), folder, "mirror", PARTITION_COLUMNS).drop("action", *PARTITION_COLUMNS)
 
 

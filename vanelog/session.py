@@ -1,7 +1,7 @@
 """A Spark session with the settings that suit these jobs. Any other session works as well."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,13 +45,22 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-@contextmanager
-def exact_column_names(spark: SparkSession) -> Iterator[None]:
+def exact_column_names(spark: SparkSession) -> AbstractContextManager[None]:
     """For the time being, let the session tell columns apart whose names differ only in case."""
-    setting = "spark.sql.caseSensitive"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+    return _setting(spark, "spark.sql.caseSensitive", "true")
+
+
+def listing_in_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the time being, list folders with a few tasks for each core. A task costs far more than a folder does."""
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    return _setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(tasks))
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        spark.conf.set(name, before)

@@ -9,6 +9,8 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from vanelog.session import listing_in_batches
+
 # A file stream remembers the files of this long before its newest one, and passes over any that are older still.
 MAX_FILE_AGE = "30d"
 
@@ -90,11 +92,13 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet folder with the given schema, or no rows if nothing has been written there yet."""
-    return spark.read.schema(schema).parquet(path) if exists(spark, path) else empty_frame(spark, schema)
+    with listing_in_batches(spark):
+        return spark.read.schema(schema).parquet(path) if exists(spark, path) else empty_frame(spark, schema)
 
 
 def read_folders(spark: SparkSession, path: str, folders: Sequence[str], schema: StructType) -> DataFrame:
     """Some existing partition folders of the dataset at ``path``. No other folder is listed."""
     if not folders:
         return empty_frame(spark, schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*(f"{path}/{folder}" for folder in folders))
+    with listing_in_batches(spark):
+        return spark.read.schema(schema).option("basePath", path).parquet(*(f"{path}/{folder}" for folder in folders))

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vanelog.schema import LINES, LONG, TEXT, TIME, struct_of
@@ -15,6 +15,9 @@ from vanelog.sources.scratch import Scratch
 
 PARTITION_COLUMNS = ["month", "sync_id", "folder"]
 
+# The most folders that one landing spreads the whole files of a month over.
+FEED_FOLDERS = 16
+
 SYNC_LOG = struct_of(
     synced_at=TIME,
     feed=TEXT,
@@ -41,7 +44,8 @@ class Mirror:
 
     Everything that adds lines does so under the next ``sync_id``, in folders of its own within the month of each
     file's name. So what is new since a given sync is found without listing the rest. Whole files land in their
-    feed's folder. Appended lines land in one that all feeds share, or every poll would leave a file per station.
+    feed's folder, which it shares with others where many feeds land at once; see :func:`feed_folder`. Appended lines
+    land in one that all feeds share, or every poll would leave a file per station.
     """
 
     spark: SparkSession
@@ -118,7 +122,7 @@ class Mirror:
 
     def land_append(self, lines: DataFrame, sync_id: int) -> None:
         """Add lines, keeping what is there. Without lines, no file is written."""
-        self._write(with_folders(lines, sync_id), "append")
+        self._write(_placed(lines, sync_id), "append")
 
     def land_full(self, lines: DataFrame, replaced: DataFrame, sync_id: int) -> None:
         """Put ``lines`` in place of the mirrored files ``replaced``.
@@ -126,19 +130,20 @@ class Mirror:
         Only the files' own months are searched, and only the folders that hold some of their lines are rewritten.
         """
         gone, place = F.col("gone").isNotNull(), ["month", "folder"]
-        homes = with_folders(replaced.withColumn("action", F.explode(F.lit(["full", "append"]))), sync_id)
+        folders = F.array("feed", _pooled_folder(), F.lit(_SHARED))
+        homes = replaced.select(_month().alias("month"), F.explode(folders).alias("folder"))
         with Scratch(self.spark) as scratch:
             # Spark prunes partitions by a join only if the other side is measurably small and has a filter.
-            places = scratch.keep(homes.select(*place).distinct()).where(F.col("folder") > "")
+            places = scratch.keep(homes.distinct()).where(F.col("folder") > "")
             months = [f"month={month}" for (month,) in places.select("month").distinct().collect()]
             stored = self._read(self._existing(self.path, months)).join(places, place, "left_semi")
             holders = _present(stored).join(replaced, _FILE, "left_semi").select(*PARTITION_COLUMNS).distinct()
-            rewritten = stored.join(holders, PARTITION_COLUMNS, "left_semi")
+            rewritten = stored.join(scratch.keep(holders).where(F.col("folder") > ""), PARTITION_COLUMNS, "left_semi")
             # Replaced lines are nulled, not dropped: a folder that is given no rows would not be rewritten.
             kept = rewritten.join(replaced.withColumn("gone", F.lit(True)), _FILE, "left").withColumns(
                 {"line": F.when(~gone, F.col("line")), "line_no": F.when(~gone, F.col("line_no"))}
             )
-            self._write(kept.drop("gone").unionByName(with_folders(lines, sync_id).select(*_STORED.names)), "overwrite")
+            self._write(kept.drop("gone").unionByName(_placed(lines, sync_id).select(*_STORED.names)), "overwrite")
 
     def _write(self, lines: DataFrame, mode: str) -> None:
         (
@@ -165,11 +170,19 @@ class Mirror:
         return files.StoredNumber(self.spark, f"{self.path}/_sync/last")
 
 
-def with_folders(lines: DataFrame, sync_id: int) -> DataFrame:
-    """Add the partition columns to lines that have an ``action``."""
-    month = F.regexp_extract("file_path", r"(?:\A|/)([0-9]{6})[^/]*\z", 1)
-    folder = F.when(F.col("action") == "append", _SHARED).otherwise(F.col("feed"))
-    return lines.withColumns({"month": F.lpad(month, 6, "0"), "sync_id": F.lit(sync_id).cast(LONG), "folder": folder})
+def feed_folder(lines: DataFrame) -> Column:
+    """The folder for the whole files in ``lines``: their feed's own, or among many feeds one of a fixed pool.
+
+    A folder for every feed of a large fleet would make each read of the mirror list and open as many tiny files.
+    """
+    feeds = lines.select("feed").distinct().count()
+    return F.col("feed") if feeds <= FEED_FOLDERS else _pooled_folder()
+
+
+def with_folders(lines: DataFrame, sync_id: int, whole_files: Column) -> DataFrame:
+    """Add the partition columns to lines that have an ``action``. ``whole_files`` is a :func:`feed_folder`."""
+    folder = F.when(F.col("action") == "append", _SHARED).otherwise(whole_files)
+    return lines.withColumns({"month": _month(), "sync_id": F.lit(sync_id).cast(LONG), "folder": folder})
 
 
 def arrange(lines: DataFrame) -> DataFrame:
@@ -177,5 +190,17 @@ def arrange(lines: DataFrame) -> DataFrame:
     return lines.hint("rebalance", *PARTITION_COLUMNS).sortWithinPartitions(*PARTITION_COLUMNS, *_FILE, "line_no")
 
 
+def _placed(lines: DataFrame, sync_id: int) -> DataFrame:
+    return with_folders(lines, sync_id, feed_folder(lines.where(F.col("action") == "full")))
+
+
+def _month() -> Column:
+    return F.lpad(F.regexp_extract("file_path", r"(?:\A|/)([0-9]{6})[^/]*\z", 1), 6, "0")
+
+
+def _pooled_folder() -> Column:
+    return F.concat(F.lit("(pool-"), F.pmod(F.hash("feed"), F.lit(FEED_FOLDERS)).cast("string"), F.lit(")"))
+
+
 def _present(stored: DataFrame) -> DataFrame:
     return stored.where(F.col("line").isNotNull())
