@@ -45,3 +45,9 @@ def test_many_feeds_share_folders_and_a_replaced_log_spares_its_neighbours(mirro
     with mirror.landing() as sync_id:
         mirror.land_full(new.selectExpr("*", "'full' action"), new.select("feed", "file_path"), sync_id)
     assert rows(mirror.lines()) == rows(new.union(fleet_lines(MORNING, FEEDS[1:])))
+
+
+def test_more_readings_are_searched_for_runs_by_more_tasks(spark):
+    count = 1200 * spark.sparkContext.defaultParallelism
+    moments = hourly_moments(every_minute(count).select("station", "dt"), readings_per_task=300)
+    assert moments.rdd.getNumPartitions() == count // 300 and moments.count() == count

@@ -4,6 +4,7 @@ A plain window over a station or a feed sends all of its rows to one task. These
 into chunks, work on the chunks in parallel, and pass only a summary of each chunk on to its neighbours.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +15,8 @@ from vanelog.functions.times import minutes, truncate_time
 Aggregate = Callable[[Column], Column]
 Combine = Callable[[Column, Column], Column]
 
+READINGS_PER_TASK = 200_000
+
 _LINES_PER_BLOCK = 100_000
 
 
@@ -66,10 +69,15 @@ def _before(
     return joined.withColumn("_before", combine(F.col("_before"), F.col("_carried"))).drop("_carried")
 
 
-def hourly_moments(points: DataFrame) -> DataFrame:
-    """The distinct (station, dt, ...) rows with their ``hour`` and ``n_readings``, spread by station and hour."""
+def hourly_moments(points: DataFrame, readings_per_task: int = READINGS_PER_TASK) -> DataFrame:
+    """The distinct (station, dt, ...) rows with their ``hour`` and ``n_readings``, spread by station and hour.
+
+    Finding runs takes many times the memory that these narrow rows have in a shuffle. So ``points`` is counted first,
+    and the number of tasks follows its rows instead of their bytes.
+    """
+    tasks = max(points.sparkSession.sparkContext.defaultParallelism, math.ceil(points.count() / readings_per_task))
     moments = points.groupBy(*points.columns).agg(F.count("*").alias("n_readings"))
-    return moments.withColumn("hour", truncate_time("dt", "hour")).repartition("station", "hour")
+    return moments.withColumn("hour", truncate_time("dt", "hour")).repartition(tasks, "station", "hour")
 
 
 def find_runs(moments: DataFrame, keys: Sequence[str], breaks: Combine, min_length: int = 1) -> DataFrame:
