@@ -51,3 +51,17 @@ def test_more_readings_are_searched_for_runs_by_more_tasks(spark):
     count = 1200 * spark.sparkContext.defaultParallelism
     moments = hourly_moments(every_minute(count).select("station", "dt"), readings_per_task=300)
     assert moments.rdd.getNumPartitions() == count // 300 and moments.count() == count
+
+
+def test_compaction_never_gives_two_full_files_to_one_task(table, monkeypatch):
+    for hour in (10, 11):
+        table.append(readings(*(reading(f"2024-03-{day:02} {hour}:00") for day in range(1, 21))))
+    writer, loads = TimeTable.writer, []
+
+    def count_and_write(target, arranged):
+        loads.extend(rows(arranged.groupBy(F.spark_partition_id()).count(), "count"))
+        return writer(target, arranged)
+
+    monkeypatch.setattr(TimeTable, "writer", count_and_write)
+    maintenance.compact_table(table, rows_per_file=2)
+    assert loads == [(2,)] * 20

@@ -3,6 +3,7 @@
 import math
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,20 +69,21 @@ def compact_table(table: TimeTable, rows_per_file: int = ROWS_PER_FILE) -> dict[
     place, file_name = table.partition_columns, "_metadata.file_name"
     with table.lock(), Scratch(table.spark) as scratch:
         stored = table.scan()
-        needed = F.ceil(F.sum("count") / rows_per_file).alias("needed")
-        sizes = stored.groupBy(*place, file_name).count().groupBy(*place).agg(F.count("*").alias("files"), needed)
-        crowded = scratch.keep(sizes.dropna().where(F.col("files") > F.col("needed") * _TOLERATED_EXCESS))
-        found = {Partition(start, bucket): files for start, bucket, files, _ in crowded.collect()}
+        totals = F.count("*").alias("files"), F.sum("count").alias("rows")
+        sizes = stored.groupBy(*place, file_name).count().groupBy(*place).agg(*totals)
+        sizes = sizes.withColumn("needed", F.ceil(F.col("rows") / rows_per_file))
+        crowded = sizes.dropna().where(F.col("files") > F.col("needed") * _TOLERATED_EXCESS).collect()
+        found = {Partition(start, bucket): files for start, bucket, files, *_ in crowded}
         if not found:
             return {}
         fragmented = stored.where(table.is_in(found))
         block = F.xxhash64(file_name, F.floor(F.col("_metadata.row_index") / _ROWS_PER_BLOCK))
-        copy = scratch.keep(_into_files(fragmented.withColumn("block", block), crowded, place))
+        shares, tasks = _share_out(table.spark, crowded, rows_per_file)
+        copy = scratch.keep(_into_files(fragmented.withColumn("block", block), shares, place))
         before = _fingerprint(fragmented, table)
         if _fingerprint(copy, table) != before:
             raise IntegrityError(f"compacting {table.path} would change its rows; it was left as it was")
-        tasks = max(table.spark.sparkContext.defaultParallelism, math.ceil(before["rows"] / rows_per_file))
-        table.writer(copy.repartition(tasks, *place, "file")).mode("overwrite").parquet(table.path)
+        table.writer(copy.repartitionById(tasks, "task")).mode("overwrite").parquet(table.path)
         if _fingerprint(table.read(found), table) != before:
             raise IntegrityError(f"{table.path} does not hold the rows that were written to it")
     return found
@@ -117,9 +119,26 @@ def rebuild_day(table: TimeTable, lines: DataFrame, day: date, offsets: Offsets
     return repaired
 
 
-def _into_files(rows: DataFrame, crowded: DataFrame, place: list[str]) -> DataFrame:
-    """Give each ``block`` of rows one of the files that its partition needs."""
-    return rows.join(crowded, place).withColumn("file", F.pmod("block", "needed")).drop("block", "files", "needed")
+def _share_out(spark: SparkSession, crowded: list[Row], rows_per_file: int) -> tuple[DataFrame, int]:
+    """The partitions, each with the ``first_task`` that writes it, and the number of tasks.
+
+    Small partitions share a task until it is full, and a large file has one to itself. Hashing them to tasks would
+    let several large files meet in one.
+    """
+    capacity = min(rows_per_file, math.ceil(sum(size.rows for size in crowded) / spark.sparkContext.defaultParallelism))
+    shares, task, load = [], 0, 0
+    for size in crowded:
+        if load and load + size.rows > capacity:
+            task, load = task + 1, 0
+        shares.append({**size.asDict(), "first_task": task})
+        task, load = task + size.needed - 1, load + size.rows
+    return spark.createDataFrame(pa.Table.from_pylist(shares)), task + 1
+
+
+def _into_files(rows: DataFrame, shares: DataFrame, place: list[str]) -> DataFrame:
+    """Give each ``block`` of rows the ``task`` that writes one of the files that its partition needs."""
+    task = (F.col("first_task") + F.pmod("block", "needed")).cast("int").alias("task")
+    return rows.join(F.broadcast(shares), place).select(*rows.columns, task).drop("block")
 
 
 def _fingerprint(rows: DataFrame, table: TimeTable) -> Row:
