@@ -65,3 +65,11 @@ def test_compaction_never_gives_two_full_files_to_one_task(table, monkeypatch):
     monkeypatch.setattr(TimeTable, "writer", count_and_write)
     maintenance.compact_table(table, rows_per_file=2)
     assert loads == [(2,)] * 20
+
+
+@pytest.mark.parametrize(("words", "most_candidates"), [(1, 400), (1 << 20, 10)])
+def test_a_bitmap_of_keys_loses_no_match_and_no_row(words, most_candidates):
+    stored = every_minute(1000).union(readings(reading(None), reading(MORNING, None)))
+    candidates, others = merge.split_by_keys(stored, every_minute(10), words)
+    assert set(rows(every_minute(10))) <= set(rows(candidates)) and candidates.count() <= most_candidates
+    assert rows(candidates.union(others)) == rows(stored)

@@ -6,7 +6,10 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vanelog.schema import KEY, VALUE_COLUMNS
+from vanelog.schema import COLUMNS, KEY, VALUE_COLUMNS
+
+# A bitmap of keys has at most this many words of 64 bits, so it can always be broadcast.
+_BITMAP_WORDS = 1 << 20
 
 
 class Policy(StrEnum):
@@ -25,9 +28,34 @@ def keyed(readings: DataFrame) -> DataFrame:
     return readings.where(has_key())
 
 
+def repeated_keys(readings: DataFrame) -> DataFrame:
+    """The stations and times that occur more than once."""
+    return keyed(readings).groupBy(*KEY).count().where(F.col("count") > 1).drop("count")
+
+
 def has_repeated_keys(readings: DataFrame) -> bool:
     """Whether any station and time occur twice. Only the keys are read and shuffled."""
-    return not keyed(readings).groupBy(*KEY).count().where(F.col("count") > 1).isEmpty()
+    return not repeated_keys(readings).isEmpty()
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame, words: int = _BITMAP_WORDS) -> tuple[DataFrame, DataFrame]:
+    """The rows whose station and time may be among ``keys``, and those whose are certainly not. No row is shuffled.
+
+    The keys are hashed into a bitmap of bounded size, so the first part needs an exact step after it: the more keys
+    there are, the more other rows it has. Rows with one key stay together.
+    """
+    typed = ", ".join(f"cast({name} AS {rows.schema[name].dataType.simpleString()})" for name in KEY)
+    word = F.expr(f"pmod(shiftright(xxhash64({typed}), 6), {words})")
+    bit = F.expr(f"shiftleft(1L, int(xxhash64({typed}) & 63))")
+    bitmap = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
+
+
+def annotate(rows: DataFrame, notes: DataFrame) -> DataFrame:
+    """A left join by station and time that shuffles only the rows that may have a note."""
+    candidates, others = split_by_keys(rows, notes)
+    return candidates.join(notes, KEY, "left").unionByName(others, allowMissingColumns=True)
 
 
 def dedup_latest(readings: DataFrame, order: Sequence[str] = ("millis",), count_as: str | None = None) -> DataFrame:
@@ -63,17 +91,23 @@ def merge_changes(stored: DataFrame, source: DataFrame, policy: Policy) -> DataF
 
 
 def changes_between(stored: DataFrame, winners: DataFrame, policy: Policy) -> DataFrame:
-    """As :func:`merge_changes`, in a single join, where neither side has a key twice."""
+    """As :func:`merge_changes`, without ranking versions, where neither side has a key twice."""
 
     def versions(rows: DataFrame, name: str) -> DataFrame:
         return keyed(rows).selectExpr(*KEY, f"{_ranked(('millis',))} AS {name}")
 
-    return _changes(versions(winners, "new").join(versions(stored, "old"), KEY, "left"), policy)
+    candidates, _ = split_by_keys(stored, winners)
+    return _changes(versions(winners, "new").join(versions(candidates, "old"), KEY, "left"), policy)
 
 
-def overwrite_rows(target: DataFrame, rows: DataFrame) -> DataFrame:
-    """``target`` with ``rows`` added, each in place of any row with its key. A null key never matches."""
-    return rows.selectExpr(*target.columns).unionByName(target.join(rows.select(*KEY), KEY, "left_anti"))
+def overwrite_rows(target: DataFrame, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+    """``target`` with ``rows`` added, each in place of any row with its key. A null key never matches.
+
+    A caller that knows which of ``rows`` have a match can pass those as ``replacing``.
+    """
+    keys = (rows if replacing is None else replacing).select(*KEY)
+    candidates, others = split_by_keys(target, keys)
+    return rows.selectExpr(*target.columns).unionByName(candidates.join(keys, KEY, "left_anti")).unionByName(others)
 
 
 def upsert(target: DataFrame, source: DataFrame, policy: Policy = Policy.SOURCE_WINS) -> DataFrame:

@@ -49,7 +49,8 @@ def apply_changes(table: TimeTable, changes: DataFrame) -> MergeSummary:
     counts = placed.groupBy(*table.partition_columns).agg(F.count_if(~updated), F.count_if(updated)).collect()
     to_rewrite = [Partition(start, bucket) for start, bucket, _, updates in counts if updates]
     if to_rewrite:
-        table.replace(overwrite_rows(table.read(to_rewrite), placed.where(table.is_in(to_rewrite))))
+        rows = placed.where(table.is_in(to_rewrite))
+        table.replace(overwrite_rows(table.read(to_rewrite), rows, replacing=changes.where(updated)))
     if len(to_rewrite) < len(counts):
         table.append(placed.where(~table.is_in(to_rewrite)))
     return MergeSummary(sum(inserts for *_, inserts, _ in counts), sum(updates for *_, updates in counts))

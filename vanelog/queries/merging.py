@@ -44,7 +44,7 @@ def upsert_newest_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     table = work.restore_table()
     changes = apply_deliveries(table, work.snapshot.incoming_readings(), Policy.NEWEST_WINS)
-    return keyed(table.read()).join(changes.select(*KEY, "outcome"), KEY, "left").fillna({"outcome": "kept"})
+    return merge.annotate(keyed(table.read()), changes.select(*KEY, "outcome")).fillna({"outcome": "kept"})
 
 
 _DIFFERS = " OR ".join(f"new.{name} IS DISTINCT FROM old.{name}" for name in VALUE_COLUMNS)
