@@ -9,6 +9,7 @@ import pytest
 
 from tests.builders import frame, rows
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, shingles, with_clashes
+from vanelog.llm import jaccard
 from vanelog.llm.jaccard import drop_near_duplicates, jaccard_join
 from vanelog.llm.tiles import overlap_counts
 
@@ -65,6 +66,24 @@ def test_skipping_tiles_within_a_component_loses_no_component(texts):
     assert rows(found) == [row[:3] for row in brute_force(texts, Fraction("0.75"))]
 
 
+def test_near_copies_that_are_too_far_apart_to_link_never_meet(monkeypatch):
+    chance, multiply, met = random.Random(5), jaccard._Product._multiply, []
+
+    def count_and_multiply(product, blocked, meetings):
+        met.append(meetings.count())
+        return multiply(product, blocked, meetings)
+
+    def variant(number):
+        changed = {chance.randrange(start, start + 15) for start in (5, 28, 51, 74)}
+        return " ".join(f"own{number}" if at in changed else f"word{at}" for at in range(104))
+
+    monkeypatch.setattr(jaccard._Product, "_multiply", count_and_multiply)
+    texts = list(map(variant, range(200)))
+    found = jaccard_join(documents(texts), count_links=False, block_weight=3000)
+    assert rows(found) == [row[:3] for row in brute_force(texts, Fraction("0.75"))]
+    assert met == [0, 0]
+
+
 def test_the_product_is_right_for_sparse_and_dense_columns():
     random_bits = np.random.default_rng(0).random((2, 300, 400)) < np.geomspace(0.002, 0.9, 400)
     left, right = (pa.chunked_array([list(map(np.flatnonzero, matrix))]) for matrix in random_bits)

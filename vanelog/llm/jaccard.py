@@ -5,7 +5,8 @@ the product, worked out by one task. Three bounds follow from the sizes of the s
 
 - A row with too few shared columns links with nothing.
 - Two linked rows share one of their rarest columns, so a row visits only the blocks that hold one of those.
-- Two linked rows are alike in size, so it passes over blocks where that column's rows are too small or too large.
+- Two rows overlap in no more columns than either has from their rarest shared one on. So at each column a row has room
+  for partners up to some size, and it passes over blocks where that column's rows are too large or lack room for it.
 
 A tile reports each of its rows once, with a count of its links and one row that it is connected to. So pairs never
 become Spark rows, and a large group of near copies is shared out over many tasks. Counting the links in such a
@@ -16,7 +17,7 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vanelog.llm.columns import unwrap, wrap
@@ -121,13 +122,11 @@ class _Product:
         # Then all meet, but for the rows of the component that most of a column's rows are already in.
         regrouped = distinct.join(_roots(found), "doc_id", "left").withColumn("group", F.coalesce("root", "doc_id"))
         blocked = self._blocked(self.scratch.keep(regrouped))
-        groups = self._prefixes(blocked).groupBy("column", "group").count().groupBy("column")
+        prefixes = self._prefixes(blocked)
+        groups = prefixes.groupBy("column", "group").count().groupBy("column")
         leading = groups.agg(F.max_by("group", F.struct("count", "group")).alias("leading"), F.count("*").alias("n"))
-        prefixes = (
-            self._prefixes(blocked)
-            .join(self.scratch.keep(leading.where(F.col("n") > 1)), "column")
-            .withColumn("leads", F.col("group") == F.col("leading"))
-        )
+        prefixes = prefixes.join(self.scratch.keep(leading.where(F.col("n") > 1)), "column")
+        prefixes = prefixes.withColumn("leads", F.col("group") == F.col("leading"))
         met_by = F.when(F.col("leads"), F.lit([False])).otherwise(F.lit([False, True]))
         holders = self.scratch.keep(_holders(prefixes.withColumn("leads", F.explode(met_by)), "leads"))
         return found.union(self._multiply(blocked, prefixes.join(holders, ["column", "leads"])))
@@ -142,18 +141,27 @@ class _Product:
         return self.scratch.keep(self.rows.select("doc_id", "size", "columns").join(placed, "doc_id"))
 
     def _prefixes(self, blocked: DataFrame) -> DataFrame:
-        """Each row's rarest columns: so many that the others are too few for a link."""
-        needed = F.expr(f"(size * {self.bound.numerator} - 1) div {self.bound.denominator} + 1")
+        """Each row's rarest columns: so many that the others are too few for a link.
+
+        ``room`` is the size of the largest row that it can link with if they share no rarer column. A column is left
+        out where none of its rows fits.
+        """
+        top, bottom = self.bound.as_integer_ratio()
+        needed = F.expr(f"(size * {top} - 1) div {bottom} + 1")
         rarest = F.slice("columns", 1, (F.size("columns") - needed + 1).cast("int"))
-        return blocked.select("doc_id", "group", "block", "size", F.explode(rarest).alias("column"))
+        row, shared = ["doc_id", "group", "block", "size"], F.size("columns").cast("long").alias("shared")
+        entries = blocked.select(*row, shared, F.posexplode(rarest).alias("rarer", "column")).select(
+            *row, "column", F.expr(f"(shared - rarer) * {top + bottom} div {top} - size AS room")
+        )
+        limits = self.scratch.keep(entries.groupBy("column").agg(*_limits()))
+        return self.scratch.keep(entries.join(limits, "column").where(_fits()).select(*entries.columns))
 
     def _multiply(self, blocked: DataFrame, meetings: DataFrame) -> DataFrame:
         """Send each row to its tiles with the blocks that ``meetings`` of prefixes and holders name."""
         top, bottom = self.bound.as_integer_ratio()
         visits = (
             meetings.where((F.col("first_id") != F.col("doc_id")) | (F.col("last_id") != F.col("doc_id")))
-            .where(F.col("largest") * bottom >= F.col("size") * top)
-            .where(F.col("smallest") * top <= F.col("size") * bottom)
+            .where(_fits())
             .select("doc_id", "other_block")
             .distinct()
         )
@@ -173,14 +181,22 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
 
 
 def _holders(prefixes: DataFrame, *keys: str) -> DataFrame:
-    """For each column and block, the range of the ids and of the sizes of the rows that have it among their rarest."""
+    """For each column and block, the range of the ids and the limits of the rows that have it among their rarest."""
     return prefixes.groupBy("column", *keys, F.col("block").alias("other_block")).agg(
         F.min("doc_id").alias("first_id"),
         F.max("doc_id").alias("last_id"),
-        F.min("size").alias("smallest"),
-        F.max("size").alias("largest"),
+        *_limits(),
     )
 
 
+def _limits() -> list[Column]:
+    return [F.min("size").alias("smallest"), F.max("room").alias("most_room")]
+
+
+def _fits() -> Column:
+    """Whether a row has room for one of some rows with these :func:`_limits`, and one of them has room for it."""
+    return (F.col("smallest") <= F.col("room")) & (F.col("size") <= F.col("most_room"))
+
+
 def _roots(found: DataFrame) -> DataFrame:
     return connected_components(found.select("doc_id", "connected_to")).toDF("doc_id", "root")
