@@ -47,6 +47,13 @@ def test_many_feeds_share_folders_and_a_replaced_log_spares_its_neighbours(mirro
     assert rows(mirror.lines()) == rows(new.union(fleet_lines(MORNING, FEEDS[1:])))
 
 
+def test_a_stream_follows_few_files_for_many_feeds(mirror, table, tmp_path):
+    mirror.adopt(fleet_lines(MORNING))
+    stream = ingest_stream(mirror.stream(FEED_FOLDERS), table, str(tmp_path / "checkpoint"), every=None)
+    stream.awaitTermination()
+    assert stream.lastProgress.batchId == 0 and table.read().count() == len(FEEDS)
+
+
 def test_more_readings_are_searched_for_runs_by_more_tasks(spark):
     count = 1200 * spark.sparkContext.defaultParallelism
     moments = hourly_moments(every_minute(count).select("station", "dt"), readings_per_task=300)
