@@ -54,6 +54,11 @@ def test_a_stream_follows_few_files_for_many_feeds(mirror, table, tmp_path):
     assert stream.lastProgress.batchId == 0 and table.read().count() == len(FEEDS)
 
 
+def test_a_refresh_lands_few_files_for_many_feeds(mirror, table):
+    assert refresh(registry(*FEEDS), fleet_host(MORNING), mirror, table).merged.inserted == len(FEEDS)
+    assert len(data_files(mirror.path)) <= FEED_FOLDERS
+
+
 def test_more_readings_are_searched_for_runs_by_more_tasks(spark):
     count = 1200 * spark.sparkContext.defaultParallelism
     moments = hourly_moments(every_minute(count).select("station", "dt"), readings_per_task=300)
