@@ -59,6 +59,12 @@ def test_a_refresh_lands_few_files_for_many_feeds(mirror, table):
     assert len(data_files(mirror.path)) <= FEED_FOLDERS
 
 
+def test_catching_up_reads_few_files_for_many_feeds(mirror, table):
+    done = catch_up(registry(*FEEDS), fleet_host(MORNING), mirror, table)
+    assert done.merged.inserted == len(FEEDS)
+    assert len(mirror.lines_between(0, done.sync_id).inputFiles()) <= FEED_FOLDERS
+
+
 def test_more_readings_are_searched_for_runs_by_more_tasks(spark):
     count = 1200 * spark.sparkContext.defaultParallelism
     moments = hourly_moments(every_minute(count).select("station", "dt"), readings_per_task=300)
