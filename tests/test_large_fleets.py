@@ -65,6 +65,22 @@ def test_catching_up_reads_few_files_for_many_feeds(mirror, table):
     assert len(mirror.lines_between(0, done.sync_id).inputFiles()) <= FEED_FOLDERS
 
 
+def test_the_folders_of_a_tree_are_listed_by_few_tasks(spark, tmp_path):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    feeds = [f"wx_{number}" for number in range(40 * context.defaultParallelism)]
+    export_logs(fleet_lines(MORNING, feeds), str(tmp_path))
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", 32)
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        scanned = scan_logs(session, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert max(tracker.getStageInfo(stage).numTasks for stage in stages) <= 4 * context.defaultParallelism
+    assert scanned.count() == len(feeds)
+
+
 def test_more_readings_are_searched_for_runs_by_more_tasks(spark):
     count = 1200 * spark.sparkContext.defaultParallelism
     moments = hourly_moments(every_minute(count).select("station", "dt"), readings_per_task=300)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from vanelog.functions.text import FEED_PREFIX, LOG_SUFFIX
 from vanelog.schema import TEXT, struct_of
-from vanelog.session import shuffle_partitions
+from vanelog.session import listing_in_batches, shuffle_partitions
 from vanelog.sources import files
 from vanelog.sources.scratch import materialize
 
@@ -31,6 +31,9 @@ CHUNK_BYTES = 4 << 20
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _CHUNK = ["feed", "file_path", "start"]
 _READ_AHEAD_BYTES = 64 << 10
+_BYTES_PER_TASK = 128 << 20
+# Opening a log takes about as long as parsing this much of it.
+_BYTES_PER_OPEN = 32 << 10
 _HIDDEN_OR_REFUSED = r"(^|/)[._]|\._COPYING_/|:"
 
 
@@ -50,18 +53,22 @@ def scan_logs(
     location = files.qualified(spark, root)
     uri = arrow_uri(location)
     feeds = _list_feeds(uri, feed_prefix)
-    listed = _list_logs(spark, uri, feeds)
+    listed = materialize(_list_logs(spark, uri, feeds))
     folders = [f"{location}/{feed}" for feed in feeds if not re.search(_HIDDEN_OR_REFUSED, f"{feed}/")]
     if numbered or not folders or ":" in urlsplit(uri).path:
         return _read_lines(listed, uri, numbered, chunk_bytes)
 
     # Spark takes each path for a glob.
     literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) for folder in folders]
-    text = spark.read.text(literal, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"*{LOG_SUFFIX}")
+    with listing_in_batches(spark):
+        text = spark.read.text(literal, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"*{LOG_SUFFIX}")
     # This depends on the path alone, so Spark applies it before it opens a file.
     unusual = F.concat_ws("/", "feed", "file_path").rlike(_HIDDEN_OR_REFUSED)
     ordinary = _with_origin(text, uri).where(~unusual).withColumn("line", F.make_valid_utf8("line"))
-    return ordinary.unionByName(_read_lines(listed.where(unusual), uri, False, chunk_bytes))
+    # Spark reckons megabytes for each file, and so would start a task for every few dozen small logs.
+    weight = listed.agg(F.sum(F.col("size") + _BYTES_PER_OPEN)).first()[0] or 0
+    tasks = max(2 * spark.sparkContext.defaultParallelism, weight // _BYTES_PER_TASK)
+    return ordinary.coalesce(tasks).unionByName(_read_lines(listed.where(unusual), uri, False, chunk_bytes))
 
 
 def stream_logs(spark: SparkSession, root: str, max_file_age: str = files.MAX_FILE_AGE) -> DataFrame:
@@ -152,7 +159,7 @@ def _list_logs(spark: SparkSession, uri: str, feeds: list[str]) -> DataFrame:
 def _read_lines(listed: DataFrame, uri: str, numbered: bool, chunk_bytes: int) -> DataFrame:
     """The lines of the listed logs, read through PyArrow."""
     starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(chunk_bytes))
-    chunks = (materialize(listed) if numbered else listed).withColumn("start", F.explode(starts))
+    chunks = listed.withColumn("start", F.explode(starts))
     earlier = F.lit(None).cast("long")
     if numbered:
         counts = _read_chunks(chunks, uri, chunk_bytes).withColumn("lines", F.size(F.split("text", "\n"))).drop("text")
