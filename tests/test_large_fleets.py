@@ -65,6 +65,14 @@ def test_catching_up_reads_few_files_for_many_feeds(mirror, table):
     assert len(mirror.lines_between(0, done.sync_id).inputFiles()) <= FEED_FOLDERS
 
 
+def test_an_adopted_tree_is_pooled_and_comes_back_file_by_file(spark, mirror, tmp_path):
+    export_logs(fleet_lines(MORNING), str(tmp_path / "old"))
+    adopt_logs(str(tmp_path / "old"), mirror)
+    assert len(data_files(mirror.path)) <= FEED_FOLDERS
+    assert export_mirror(mirror, str(tmp_path / "new")) == len(FEEDS)
+    assert rows(scan_logs(spark, str(tmp_path / "new"), numbered=True)) == rows(fleet_lines(MORNING))
+
+
 def test_the_folders_of_a_tree_are_listed_by_few_tasks(spark, tmp_path):
     context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
     feeds = [f"wx_{number}" for number in range(40 * context.defaultParallelism)]
