@@ -73,6 +73,13 @@ def test_an_adopted_tree_is_pooled_and_comes_back_file_by_file(spark, mirror, tm
     assert rows(scan_logs(spark, str(tmp_path / "new"), numbered=True)) == rows(fleet_lines(MORNING))
 
 
+def test_a_sync_that_replaces_every_log_writes_few_files(mirror):
+    mirror.adopt(fleet_lines(MORNING))
+    sync_stations(registry(*FEEDS), fleet_host(NOON), frame([], MARKS), mirror)
+    assert rows(mirror.lines()) == rows(fleet_lines(NOON))
+    assert len(data_files(mirror.path)) <= 2 * FEED_FOLDERS
+
+
 def test_the_folders_of_a_tree_are_listed_by_few_tasks(spark, tmp_path):
     context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
     feeds = [f"wx_{number}" for number in range(40 * context.defaultParallelism)]
