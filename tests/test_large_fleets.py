@@ -122,3 +122,15 @@ def test_a_bitmap_of_keys_loses_no_match_and_no_row(words, most_candidates):
     candidates, others = merge.split_by_keys(stored, every_minute(10), words)
     assert set(rows(every_minute(10))) <= set(rows(candidates)) and candidates.count() <= most_candidates
     assert rows(candidates.union(others)) == rows(stored)
+
+
+def test_an_import_ranks_only_the_keys_that_repeat(table, monkeypatch):
+    best_versions, ranked = merge.best_versions, []
+
+    def count_and_rank(versions, *arguments):
+        ranked.append(versions.count())
+        return best_versions(versions, *arguments)
+
+    monkeypatch.setattr(merge, "best_versions", count_and_rank)
+    assert import_readings(table, every_minute(100, millis=1).union(every_minute(2, millis=2))) == MergeSummary(100)
+    assert ranked == [4] and rows(table.read().groupBy("millis").count()) == [(1, 98), (2, 2)]

@@ -69,6 +69,12 @@ def dedup_latest(readings: DataFrame, order: Sequence[str] = ("millis",), count_
     return best_versions(readings, "best", order).selectExpr(*KEY, *(f"best.{name}" for name in kept), *counts)
 
 
+def dedup_repeated(readings: DataFrame, repeated: DataFrame) -> DataFrame:
+    """As :func:`dedup_latest`, given the :func:`repeated_keys`. Reads twice, but spares most rows sort and shuffle."""
+    candidates, single = split_by_keys(keyed(readings).select(*COLUMNS), repeated)
+    return dedup_latest(candidates).unionByName(single)
+
+
 def best_versions(readings: DataFrame, name: str, order: Sequence[str] = ("millis",)) -> DataFrame:
     """Per key, its number of ``copies`` and the winning values as the struct ``name``.
 

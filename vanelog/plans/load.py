@@ -50,7 +50,7 @@ def merge_lines(
             rejects.replace_files(rejected, parsed.select("feed", "file_path").distinct())
         else:
             rejects.write(rejected, load)
-        return merge_into(table, parsed.where(F.col("reason").isNull()), policy)
+        return merge_into(table, parsed.where(F.col("reason").isNull()), policy, from_files=True)
 
 
 def quarantine(lines: DataFrame, path: str) -> DataFrame:

@@ -6,7 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from vanelog.operators.merge import Policy, changes_between, dedup_latest, has_key, overwrite_rows
+from vanelog.operators.merge import (
+    Policy,
+    changes_between,
+    dedup_latest,
+    dedup_repeated,
+    has_key,
+    overwrite_rows,
+    repeated_keys,
+)
 from vanelog.schema import KEY
 from vanelog.sources.rejects import Rejects
 from vanelog.sources.scratch import Scratch, materialize
@@ -24,14 +32,18 @@ class MergeSummary:
         return f"{self.inserted} readings inserted, {self.updated} updated"
 
 
-def merge_into(table: TimeTable, source: DataFrame, policy: Policy) -> MergeSummary:
-    """Upsert ``source``, which is read once, into a table whose lock the caller holds."""
-    if not table.periods():
-        written = Observation()
-        table.append(dedup_latest(source).observe(written, F.count("*").alias("rows")))
-        return MergeSummary(inserted=written.get["rows"] if table.periods() else 0)
+def merge_into(table: TimeTable, source: DataFrame, policy: Policy, from_files: bool = False) -> MergeSummary:
+    """Upsert ``source`` into a table whose lock the caller holds.
+
+    It is read once, unless it comes straight ``from_files``. Then reading it again is cheaper than sorting it all.
+    """
     with Scratch(table.spark) as scratch:
-        return apply_changes(table, scratch.keep(pending_changes(table, scratch.keep(dedup_latest(source)), policy)))
+        winners = dedup_repeated(source, scratch.keep(repeated_keys(source))) if from_files else dedup_latest(source)
+        if not table.periods():
+            written = Observation()
+            table.append(winners.observe(written, F.count("*").alias("rows")))
+            return MergeSummary(inserted=written.get["rows"] if table.periods() else 0)
+        return apply_changes(table, scratch.keep(pending_changes(table, scratch.keep(winners), policy)))
 
 
 def pending_changes(table: TimeTable, winners: DataFrame, policy: Policy) -> DataFrame:
@@ -86,7 +98,7 @@ def import_readings(table: TimeTable, readings: DataFrame, load: str = "import")
     table.create()
     with table.lock():
         Rejects.of_rows(table).write(_keyless(readings.withColumn("batch_no", F.lit(None).cast("int"))), load)
-        return merge_into(table, readings, Policy.NEWEST_WINS)
+        return merge_into(table, readings, Policy.NEWEST_WINS, from_files=True)
 
 
 def _keyless(rows: DataFrame) -> DataFrame:
