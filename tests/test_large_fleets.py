@@ -134,3 +134,9 @@ def test_an_import_ranks_only_the_keys_that_repeat(table, monkeypatch):
     monkeypatch.setattr(merge, "best_versions", count_and_rank)
     assert import_readings(table, every_minute(100, millis=1).union(every_minute(2, millis=2))) == MergeSummary(100)
     assert ranked == [4] and rows(table.read().groupBy("millis").count()) == [(1, 98), (2, 2)]
+
+
+def test_annotating_equals_a_left_join():
+    stored = every_minute(50).union(every_minute(1)).union(readings(reading(None)))
+    notes = every_minute(3).union(readings(reading(None))).selectExpr("station", "dt", "7 AS last_batch")
+    assert rows(merge.annotate(stored, notes)) == rows(stored.join(notes, ["station", "dt"], "left"))

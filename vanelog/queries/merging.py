@@ -30,7 +30,7 @@ def upsert_source_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     table, deliveries = work.restore_table(), work.snapshot.incoming_readings()
     apply_deliveries(table, deliveries, Policy.SOURCE_WINS)
     last_batches = keyed(deliveries).groupBy(*KEY).agg(F.max("batch_no").alias("last_batch"))
-    return keyed(table.read()).join(last_batches, KEY, "left")
+    return merge.annotate(keyed(table.read()), work.keep(last_batches))
 
 
 UPSERT_SOURCE_WINS_SQL = f"""
