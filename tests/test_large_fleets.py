@@ -140,3 +140,13 @@ def test_annotating_equals_a_left_join():
     stored = every_minute(50).union(every_minute(1)).union(readings(reading(None)))
     notes = every_minute(3).union(readings(reading(None))).selectExpr("station", "dt", "7 AS last_batch")
     assert rows(merge.annotate(stored, notes)) == rows(stored.join(notes, ["station", "dt"], "left"))
+
+
+def test_a_day_is_rebuilt_from_many_small_logs_by_few_tasks(spark, table, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    logs = [("wx_a", f"{number}.txt", 1, log_line(MORNING, f"wx_{number}")) for number in range(2000)]
+    export_logs(frame(logs, LINES), str(tmp_path / "logs"))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "64m")
+    assert scan_logs(session, str(tmp_path / "logs")).rdd.getNumPartitions() <= 2 * cores + 4
+    assert maintenance.rebuild_day(table, scan_logs(spark, str(tmp_path / "logs")), date(2024, 3, 1)).count() == 2000
