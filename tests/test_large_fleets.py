@@ -150,3 +150,9 @@ def test_a_day_is_rebuilt_from_many_small_logs_by_few_tasks(spark, table, tmp_pa
     session.conf.set("spark.sql.files.openCostInBytes", "64m")
     assert scan_logs(session, str(tmp_path / "logs")).rdd.getNumPartitions() <= 2 * cores + 4
     assert maintenance.rebuild_day(table, scan_logs(spark, str(tmp_path / "logs")), date(2024, 3, 1)).count() == 2000
+
+
+def test_a_compacted_mirror_has_few_files_for_many_feeds(tmp_path):
+    compacted = maintenance.compact_mirror(fleet_lines(MORNING), str(tmp_path))
+    assert rows(compacted, *LINES.names) == rows(fleet_lines(MORNING))
+    assert len(compacted.inputFiles()) <= FEED_FOLDERS

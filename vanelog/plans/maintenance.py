@@ -12,7 +12,7 @@ from vanelog.operators.log_quality import compact_lines
 from vanelog.operators.merge import dedup_latest, has_key, has_repeated_keys
 from vanelog.operators.parse import parse_readings, station_logs
 from vanelog.schema import COLUMNS
-from vanelog.sources.mirror import PARTITION_COLUMNS, arrange, with_folders
+from vanelog.sources.mirror import PARTITION_COLUMNS, arrange, feed_folder, with_folders
 from vanelog.sources.outputs import publish
 from vanelog.sources.scratch import Scratch
 from vanelog.sources.table import Partition, TimeTable, open_table, read_definition
@@ -94,7 +94,8 @@ def compact_mirror(lines: DataFrame, folder: str) -> DataFrame:
 
     The copy is a mirror in its own right, and loads to the same table. The old one is left to its owner.
     """
-    compacted = with_folders(compact_lines(station_logs(lines)).withColumn("action", F.lit("full")), 0, F.col("feed"))
+    logs = station_logs(lines)
+    compacted = with_folders(compact_lines(logs).withColumn("action", F.lit("full")), 0, feed_folder(logs))
     return publish(arrange(compacted), folder, "mirror", PARTITION_COLUMNS).drop("action", *PARTITION_COLUMNS)
 
 
