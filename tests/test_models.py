@@ -137,6 +137,6 @@ def test_every_awkward_key_gets_one_finite_score(spark, awkward_export):
 
 def test_rain_is_predicted_in_a_session_that_has_loaded_a_table(table):
     hours = (reading(f"2024-03-01 {hour:02}:00", rain_inc_in=0.1 * (hour // 6 % 2)) for hour in range(24))
-    merge_into(table, readings(*hours), Policy.NEWEST_WINS)
+    merge_into(table, table.spark.createDataFrame(readings(*hours).toArrow(), table.schema), Policy.NEWEST_WINS)
     chances = [chance for _, chance in rows(predict_rain(table.read(), holdout_hours=8), "target_hour", "probability")]
     assert [chance > 0.5 for chance in chances] == [False] * 3 + [True] * 5
