@@ -13,9 +13,11 @@ from vanelog.plans.incremental import catch_up
 from vanelog.plans.refresh import refresh
 from vanelog.plans.sync import adopt_logs, export_mirror, sync_stations
 from vanelog.plans.upsert import MergeSummary, import_readings
+from vanelog.queries.workspace import Workspace
 from vanelog.schema import LINES, MARKS
 from vanelog.sources.log_tree import export_logs, scan_logs
 from vanelog.sources.mirror import FEED_FOLDERS
+from vanelog.sources.scratch import Scratch
 from vanelog.sources.table import TimeTable
 from vanelog.streaming.ingest import ingest_stream
 
@@ -54,6 +56,37 @@ def test_a_stream_follows_few_files_for_many_feeds(mirror, table, tmp_path):
     assert stream.lastProgress.batchId == 0 and table.read().count() == len(FEEDS)
 
 
+def test_a_stream_stages_the_readings_of_a_batch_only_once(mirror, table, tmp_path, monkeypatch):
+    keep, staged = Scratch.keep, []
+
+    def keep_and_count(scratch, result):
+        kept = keep(scratch, result)
+        staged.append(kept.count())
+        return kept
+
+    table.append(readings(*(reading(MORNING, feed, hostname=feed) for feed in FEEDS[1:])))
+    mirror.adopt(fleet_lines(MORNING).union(lines(log_line(MORNING, FEEDS[1], millis=7))))
+    monkeypatch.setattr(Scratch, "keep", keep_and_count)
+    ingest_stream(mirror.stream(), table, str(tmp_path / "checkpoint"), every=None).awaitTermination()
+    assert [count for count in staged if count > 2] == [len(FEEDS) + 1]
+    assert rows(table.read(), "station", "millis") == [(feed, 7 if feed == FEEDS[1] else None) for feed in FEEDS]
+
+
+def test_restoring_a_table_ranks_only_the_keys_that_repeat(spark, tmp_path, monkeypatch):
+    best_versions, ranked = merge.best_versions, []
+
+    def count_and_rank(versions, *arguments):
+        ranked.append(versions.count())
+        return best_versions(versions, *arguments)
+
+    monkeypatch.setattr(merge, "best_versions", count_and_rank)
+    keyless = readings(*[reading(None, millis=3), reading(MORNING, None, millis=3)] * 2)
+    exported = every_minute(100, millis=1).union(every_minute(2, millis=2)).union(keyless)
+    exported.write.parquet(str(tmp_path / "readings.parquet"))
+    table = Workspace(spark, str(tmp_path)).restore_table()
+    assert ranked == [4] and rows(table.read().groupBy("millis").count()) == [(1, 98), (2, 2), (3, 4)]
+
+
 def test_a_refresh_lands_few_files_for_many_feeds(mirror, table):
     assert refresh(registry(*FEEDS), fleet_host(MORNING), mirror, table).merged.inserted == len(FEEDS)
     assert len(data_files(mirror.path)) <= FEED_FOLDERS

@@ -96,13 +96,16 @@ def merge_changes(stored: DataFrame, source: DataFrame, policy: Policy) -> DataF
     return _changes(match_stored(stored, source), policy)
 
 
-def changes_between(stored: DataFrame, winners: DataFrame, policy: Policy) -> DataFrame:
-    """As :func:`merge_changes`, without ranking versions, where neither side has a key twice."""
+def changes_between(stored: DataFrame, winners: DataFrame, policy: Policy, keys: DataFrame | None = None) -> DataFrame:
+    """As :func:`merge_changes`, without ranking versions, where neither side has a key twice.
+
+    A caller that has the keys of ``winners`` in rows that are cheaper to read can pass those as ``keys``.
+    """
 
     def versions(rows: DataFrame, name: str) -> DataFrame:
         return keyed(rows).selectExpr(*KEY, f"{_ranked(('millis',))} AS {name}")
 
-    candidates, _ = split_by_keys(stored, winners)
+    candidates, _ = split_by_keys(stored, winners if keys is None else keys)
     return _changes(versions(winners, "new").join(versions(candidates, "old"), KEY, "left"), policy)
 
 

@@ -12,6 +12,7 @@ from vanelog.operators.merge import (
     dedup_latest,
     dedup_repeated,
     has_key,
+    keyed,
     overwrite_rows,
     repeated_keys,
 )
@@ -35,7 +36,8 @@ class MergeSummary:
 def merge_into(table: TimeTable, source: DataFrame, policy: Policy, from_files: bool = False) -> MergeSummary:
     """Upsert ``source`` into a table whose lock the caller holds.
 
-    It is read once, unless it comes straight ``from_files``. Then reading it again is cheaper than sorting it all.
+    It is read once, unless it comes straight ``from_files``. Then reading it again is cheaper than sorting it all,
+    or than writing another copy.
     """
     with Scratch(table.spark) as scratch:
         winners = dedup_repeated(source, scratch.keep(repeated_keys(source))) if from_files else dedup_latest(source)
@@ -43,12 +45,20 @@ def merge_into(table: TimeTable, source: DataFrame, policy: Policy, from_files:
             written = Observation()
             table.append(winners.observe(written, F.count("*").alias("rows")))
             return MergeSummary(inserted=written.get["rows"] if table.periods() else 0)
-        return apply_changes(table, scratch.keep(pending_changes(table, scratch.keep(winners), policy)))
+        if from_files:
+            changes = pending_changes(table, winners, policy, keys=keyed(source))
+        else:
+            changes = pending_changes(table, scratch.keep(winners), policy)
+        return apply_changes(table, scratch.keep(changes))
 
 
-def pending_changes(table: TimeTable, winners: DataFrame, policy: Policy) -> DataFrame:
-    """What merging rows with distinct keys would insert and update. Only the partitions that they touch are read."""
-    return changes_between(table.read(table.partitions_of(winners)), winners, policy)
+def pending_changes(table: TimeTable, winners: DataFrame, policy: Policy, keys: DataFrame | None = None) -> DataFrame:
+    """What merging rows with distinct keys would insert and update. Only the partitions that they touch are read.
+
+    Given other rows with the same ``keys``, which may repeat there, ``winners`` is computed only once.
+    """
+    keys = winners if keys is None else keys
+    return changes_between(table.read(table.partitions_of(keys)), winners, policy, keys)
 
 
 def apply_changes(table: TimeTable, changes: DataFrame) -> MergeSummary:

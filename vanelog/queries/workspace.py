@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vanelog.operators.merge import dedup_latest, has_key, has_repeated_keys
+from vanelog.operators.merge import dedup_repeated, has_key, repeated_keys
 from vanelog.sources.log_tree import export_logs, scan_logs
 from vanelog.sources.mirror import Mirror
 from vanelog.sources.scratch import Scratch
@@ -28,8 +28,9 @@ class Workspace(Scratch):
     def restore_table(self) -> TimeTable:
         """Fill the table with the exported readings. Copies of a key become one row; keyless rows stay."""
         table, readings = self.table(), self.snapshot.readings()
-        if has_repeated_keys(readings):
-            readings = dedup_latest(readings).unionByName(readings.where(~has_key()))
+        repeated = self.keep(repeated_keys(readings))
+        if not repeated.isEmpty():
+            readings = dedup_repeated(readings, repeated).unionByName(readings.where(~has_key()))
         table.create()
         table.append(readings)
         return table
