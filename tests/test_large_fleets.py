@@ -1,6 +1,8 @@
 """What must stay bounded as the fleet grows: folders, tasks and shuffled rows. All stations and logs are made up."""
 
+import re
 from datetime import date, timedelta
+from itertools import takewhile
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,6 +108,26 @@ def test_an_adopted_tree_is_pooled_and_comes_back_file_by_file(spark, mirror, tm
     assert rows(scan_logs(spark, str(tmp_path / "new"), numbered=True)) == rows(fleet_lines(MORNING))
 
 
+def test_adopting_a_tree_replaces_its_logs_without_broadcasting_its_lines(mirror, tmp_path, monkeypatch, capsys):
+    keep, broadcast = Scratch.keep, []
+
+    def explain_and_keep(scratch, result):
+        result.explain()
+        steps = [(len(indent), step) for indent, step in re.findall(r"(?m)^([ :+]+)- (.*)", capsys.readouterr().out)]
+        for place, (depth, step) in enumerate(steps, start=1):
+            if "BroadcastExchange" in step:
+                broadcast.extend(below for _, below in takewhile(lambda entry: entry[0] > depth, steps[place:]))
+        return keep(scratch, result)
+
+    mirror.adopt(fleet_lines(MORNING))
+    export_logs(fleet_lines(NOON, FEEDS[:2]).union(fleet_lines(NOON, FEEDS[:1])), str(tmp_path / "logs"))
+    monkeypatch.setattr(Scratch, "keep", explain_and_keep)
+    adopt_logs(str(tmp_path / "logs"), mirror)
+    assert broadcast and not [step for step in broadcast if "MapInArrow" in step]
+    expected = fleet_lines(NOON, [FEEDS[0], *FEEDS[:2]]).union(fleet_lines(MORNING, FEEDS[2:]))
+    assert rows(mirror.lines(), "feed", "line") == rows(expected, "feed", "line")
+
+
 def test_a_sync_that_replaces_every_log_writes_few_files(mirror):
     mirror.adopt(fleet_lines(MORNING))
     sync_stations(registry(*FEEDS), fleet_host(NOON), frame([], MARKS), mirror)
